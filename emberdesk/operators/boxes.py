@@ -1,71 +1,83 @@
-"""Nested bounding boxes over points, so that a search can take or skip a crowd as a whole."""
+"""Nested bounding boxes over points, so that a search can take or skip a crowd as a whole.
+
+The points are sorted along a space-filling curve. Short runs of them are the leaves, and runs of
+boxes are the boxes one level up (Kamel and Faloutsos, "On packing R-trees", CIKM 1993). One sort
+thus gives a balanced tree, however unevenly the points lie.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberdesk.functions.geometry import floor_div
+from emberdesk.operators.keys import assign_ids
 from emberdesk.operators.skew import sized_join
-from emberdesk.session import MAX_BOX_POINTS
-from emberdesk.storage import checkpoint, measured_checkpoint
-
-# What a box has in common with its points.
-BOX_KEY = ("depth", "parent", "part", "label")
+from emberdesk.session import LEAF_POINTS
+from emberdesk.storage import measured_checkpoint
 
-# The points are written out after this many subdivisions, to keep their plan short.
-_DEPTHS_PER_CHECKPOINT = 4
+_CHILDREN = 16
 
 
 @dataclass(frozen=True)
 class Level:
     """The boxes of one depth.
 
-    Besides its key a box has its number of ``points``, ``is_leaf``, and ``low_*`` and ``high_*``
-    for each axis. ``id`` and the axes' own columns are those of its point with the lowest id,
-    and its children name that id as their ``parent``.
+    A box has its number ``box``, that of the box around it as ``parent``, its count of ``points``,
+    and ``low_*`` and ``high_*`` for each axis. ``id`` and the axes' own columns are those of its
+    point with the lowest id, and ``high_id`` is the highest.
     """
 
     boxes: DataFrame
     size: int
 
-    def join(self, visitors: DataFrame, how: str = "inner") -> DataFrame:
-        """Pair each visitor with the boxes of its ``parent``."""
-        return sized_join(visitors, self.boxes, self.size, ["parent"], how)
+    def join(self, visitors: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return sized_join(visitors, self.boxes, self.size, keys)
 
 
 @dataclass(frozen=True)
 class BoxTree:
-    """``levels`` of boxes from the top down, and the ``points`` with the key of their leaf."""
+    """``levels`` of boxes from the top down, and the ``points`` with the ``box`` of their leaf."""
 
     levels: list[Level]
     points: DataFrame
+    size: int
 
-    @classmethod
-    def build(cls, points: DataFrame, axes: Sequence[str], cuts: int) -> BoxTree:
-        """Subdivide until every box has few points or only identical ones.
+    def join_points(self, visitors: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return sized_join(visitors, self.points, self.size, keys)
 
-        ``points`` have a unique ``id`` and whole-number ``axes``. Their ``parent``, a number, and
-        ``label`` say which share a top box. A crowded box is cut in ``cuts`` along every axis.
+    @classmethod
+    def build(
+        cls,
+        points: DataFrame,
+        axes: Mapping[str, int],
+        groups: Sequence[str] = (),
+        largest_group: int | None = None,
+    ) -> BoxTree:
+        """Pack ``points``, which have a unique ``id`` and a whole number on each axis.
+
+        ``axes`` gives each axis the length over which the curve runs before it starts anew.
+        No box mixes ``groups``. A group has only a few boxes at the top level, and without
+        groups the ``parent`` of these is 0.
         """
-        points = checkpoint(points.withColumns({"depth": F.lit(0), "part": F.lit(0).cast("long")}))
-        levels = []
-        while True:
-            boxes, size = measured_checkpoint(
-                _enclose(points.where(F.col("depth") == len(levels)), axes),
-                crowded=F.count_if(~F.col("is_leaf")),
-            )
-            levels.append(Level(boxes, size["rows"]))
-            if not size["crowded"]:
-                return cls(levels, points)
-            points = _subdivide(points, boxes, size["crowded"], axes, cuts)
-            if len(levels) % _DEPTHS_PER_CHECKPOINT == 0:
-                points = checkpoint(points)
+        leaf_points = LEAF_POINTS.of(points.sparkSession)
+        on_curve = points.withColumnRenamed("id", "_id").withColumn("_curve", _z_order(axes))
+        ranked, count = assign_ids(on_curve, [*groups, "_curve", "_id"], after=-1)
+        points = ranked.withColumns(
+            {"box": floor_div(F.col("id"), leaf_points), "id": F.col("_id")}
+        ).drop("_id", "_curve")
+
+        sides = {f"{side}_{axis}": F.col(axis) for axis in axes for side in ("low", "high")}
+        contents = points.withColumns({**sides, "high_id": F.col("id"), "points": F.lit(1)})
+        levels, capacity = [], leaf_points
+        while not levels or capacity < (largest_group or count):
+            boxes, size = measured_checkpoint(_enclose(contents, list(axes), groups))
+            levels.insert(0, Level(boxes, size["rows"]))
+            contents, capacity = boxes.withColumn("box", F.col("parent")), capacity * _CHILDREN
+        return cls(levels, points, count)
 
 
 def gap(axis: str, origin: Column) -> Column:
@@ -78,40 +90,27 @@ def span(axis: str, origin: Column) -> Column:
     return F.greatest(origin - F.col(f"low_{axis}"), F.col(f"high_{axis}") - origin)
 
 
-def _enclose(points: DataFrame, axes: Sequence[str]) -> DataFrame:
-    is_small = F.col("points") <= MAX_BOX_POINTS.of(points.sparkSession)
-    is_one_spot = reduce(and_, [F.col(f"low_{axis}") == F.col(f"high_{axis}") for axis in axes])
+def _z_order(axes: Mapping[str, int]) -> Column:
+    """The position along a Z-shaped curve: the axes, scaled alike, with their bits interleaved."""
+    bits = 60 // len(axes)
+    position = F.lit(0)
+    for axis, length in axes.items():
+        scaled = (F.pmod(axis, F.lit(length)) / length * 2**bits).cast("long")
+        # Reading binary digits in a higher base puts zeros between them.
+        position = position * 2 + F.conv(F.bin(scaled), 2 ** len(axes), 10).cast("long")
+    return position
+
+
+def _enclose(contents: DataFrame, axes: Sequence[str], groups: Sequence[str]) -> DataFrame:
     return (
-        points.groupBy(*BOX_KEY)
+        contents.groupBy(*groups, "box")
         .agg(
-            F.count("*").alias("points"),
+            F.sum("points").alias("points"),
             F.min("id").alias("id"),
+            F.max("high_id").alias("high_id"),
             *[F.min_by(axis, "id").alias(axis) for axis in axes],
-            *[F.min(axis).alias(f"low_{axis}") for axis in axes],
-            *[F.max(axis).alias(f"high_{axis}") for axis in axes],
-        )
-        .withColumn("is_leaf", is_small | is_one_spot)
-    )
-
-
-def _subdivide(
-    points: DataFrame, boxes: DataFrame, crowded: int, axes: Sequence[str], cuts: int
-) -> DataFrame:
-    """Move the points of crowded boxes one level down."""
-    sides = [f"{side}_{axis}" for axis in axes for side in ("low", "high")]
-    extents = boxes.where(~F.col("is_leaf")).select(*BOX_KEY, F.col("id").alias("box"), *sides)
-    part = F.lit(0)
-    for axis in axes:
-        low, high = F.col(f"low_{axis}"), F.col(f"high_{axis}")
-        part = part * cuts + floor_div(F.col(axis) - low, floor_div(high - low, cuts) + 1)
-    return (
-        sized_join(points, extents, crowded, BOX_KEY, "left")
-        .withColumns(
-            {
-                "depth": F.col("depth") + F.isnotnull("box").cast("int"),
-                "parent": F.coalesce("box", "parent"),
-                "part": F.coalesce(part, "part"),
-            }
+            *[F.min(f"low_{axis}").alias(f"low_{axis}") for axis in axes],
+            *[F.max(f"high_{axis}").alias(f"high_{axis}") for axis in axes],
         )
-        .select(*points.columns)
+        .withColumn("parent", floor_div(F.col("box"), _CHILDREN))
     )

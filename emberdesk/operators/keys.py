@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberdesk.storage import checkpoint
@@ -32,7 +32,9 @@ def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return batch.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def assign_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> tuple[DataFrame, int]:
+def assign_ids(
+    rows: DataFrame, order: Sequence[Column | str], after: int = 0
+) -> tuple[DataFrame, int]:
     """Number ``rows`` in ``order`` as ``id``, from ``after + 1`` on. Also returns their count.
 
     The rows are sorted across all tasks and checkpointed, so that a retried task cannot number

@@ -3,59 +3,63 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberdesk.operators.boxes import BOX_KEY, BoxTree, gap, span
-from emberdesk.operators.skew import salted_join
+from emberdesk.operators.boxes import BoxTree, gap, span
+from emberdesk.session import shuffle_tasks
 from emberdesk.storage import checkpoint
 
+_CURVE_LENGTH = 2**30
+
+# Stands for any squared distance that a 64-bit number cannot hold.
+_VERY_FAR = 2**63 - 1
+
 
 def _squared(dx: Column, dy: Column) -> Column:
-    """A squared distance, exact even between the farthest coordinates."""
-    dx, dy = dx.cast("decimal(12,0)"), dy.cast("decimal(12,0)")
-    return dx * dx + dy * dy
+    return F.coalesce(F.try_add(F.try_multiply(dx, dx), F.try_multiply(dy, dy)), F.lit(_VERY_FAR))
 
 
 def nearest_points(sites: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Join each site to its ``k`` nearest points, ties to the lowest id.
 
-    ``sites`` have ``site_x``, ``site_y`` and a unique ``site``; ``points`` have ``x``, ``y``, a
-    unique ``id`` and any other columns. Adds ``position`` from 1 and ``squared_distance``.
+    ``sites`` have ``site_x`` and ``site_y``; ``points`` have ``x``, ``y`` and a unique ``id``.
+    The other columns of both are kept. Adds ``position`` from 1, and ``distance``.
 
-    Every site walks down a tree of boxes. At each level, the boxes whose far corners are nearest
-    and that hold ``k`` points between them give a distance within which the answer must lie, and
-    all boxes beyond it are dropped.
+    Every site walks down a tree of boxes. At each level, the boxes that are nearest even at their
+    worst and hold ``k`` points between them give a bound, and all that cannot beat it are dropped.
     """
-    at_spot = F.row_number().over(Window.partitionBy("x", "y").orderBy("id"))
-    eligible = points.withColumn("at_spot", at_spot).where(F.col("at_spot") <= k).drop("at_spot")
-    top = {"parent": F.lit(0).cast("long"), "label": F.lit(0)}
-    tree = BoxTree.build(eligible.withColumns(top), ("x", "y"), cuts=16)
-
+    tree = BoxTree.build(points, {"x": _CURVE_LENGTH, "y": _CURVE_LENGTH})
     x, y = F.col("site_x"), F.col("site_y")
-    child = F.struct(
-        _squared(span("x", x), span("y", y)).alias("far"),
-        _squared(gap("x", x), gap("y", y)).alias("near"),
-        "points",
-        "id",
-        *BOX_KEY,
-    )
-    site = Window.partitionBy("site")
-    enough = F.when(F.col("within_far") >= k, F.col("box.far"))
-    visits = checkpoint(sites.withColumn("parent", top["parent"])).withColumn("box", F.lit(None))
+    extremes = {
+        "near": _squared(gap("x", x), gap("y", y)),
+        "far": _squared(span("x", x), span("y", y)),
+    }
+    site = Window.partitionBy("_site")
+    by_worst = site.orderBy("far", "high_id")
+    whole_site = by_worst.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_enough = (F.sum("points").over(by_worst) >= k) & (F.col("far") < _VERY_FAR)
+    bound = F.min(F.when(is_enough, F.array("far", "high_id"))).over(whole_site)
+    can_beat = F.isnull("bound") | (F.array("near", "id") <= F.col("bound"))
+
+    visitor = [*sites.columns, "_site"]
+    at_top = {"_site": F.monotonically_increasing_id(), "box": F.lit(0).cast("long")}
+    tasks = shuffle_tasks(sites.sparkSession)
+    visits = checkpoint(sites.withColumns(at_top)).repartition(tasks, "_site")
     for level in tree.levels:
         visits = (
-            # A leaf has no children and so stays as it is.
-            level.join(visits, "left")
-            .withColumn("box", F.when(F.isnull("id"), F.col("box")).otherwise(child))
-            .withColumn("within_far", F.sum("box.points").over(site.orderBy("box.far")))
-            .withColumn("bound", F.min(enough).over(site))
-            .where(F.isnull("bound") | (F.col("box.near") <= F.col("bound")))
-            .select(*sites.columns, "box", F.col("box.id").alias("parent"))
+            level.join(visits.withColumnRenamed("box", "parent"), ["parent"])
+            .withColumns(extremes)
+            .withColumn("bound", bound)
+            .where(can_beat)
+            .select(*visitor, "box")
         )
 
-    leaves = checkpoint(visits.select(*sites.columns, *[f"box.{name}" for name in BOX_KEY]))
+    dx, dy = F.col("x") - x, F.col("y") - y
+    wide_x, wide_y = dx.cast("decimal(18,0)"), dy.cast("decimal(18,0)")
+    squared = _squared(dx, dy)
+    if_very_far = F.when(squared == _VERY_FAR, wide_x * wide_x + wide_y * wide_y)
     return (
-        salted_join(leaves, tree.points, BOX_KEY)
-        .withColumn("squared_distance", _squared(F.col("x") - x, F.col("y") - y))
-        .withColumn("position", F.row_number().over(site.orderBy("squared_distance", "id")))
+        tree.join_points(checkpoint(visits), ["box"])
+        .withColumn("position", F.row_number().over(site.orderBy(squared, if_very_far, "id")))
         .where(F.col("position") <= k)
-        .drop(*BOX_KEY)
+        .withColumn("distance", F.hypot(dx, dy))
+        .drop("_site", "box")
     )

@@ -7,26 +7,28 @@ out of reach is skipped, and only those on the border are opened. No crowd is ev
 itself point by point.
 
 Points have a unique ``id``, a ``label``, and whole-number coordinates ``x``, ``y`` and ``t``.
-The point from which a search starts is called the probe.
+Those from which a search starts are called probes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberdesk.functions.geometry import floor_div
-from emberdesk.operators.boxes import BOX_KEY, BoxTree, gap, span
+from emberdesk.operators.boxes import BoxTree, gap, span
 from emberdesk.operators.skew import salted_join, sized_join
-from emberdesk.session import MAX_BOX_POINTS
+from emberdesk.session import MAX_CELL_POINTS, shuffle_tasks
 from emberdesk.storage import measured_checkpoint, stage
 
 _AXES = ("x", "y", "t")
-_PROBE = tuple(f"probe_{name}" for name in ("id", "label", *_AXES))
-_CUTS_PER_AXIS = 4
+_POINT = ("id", "label", *_AXES)
+_PROBE = tuple(f"probe_{name}" for name in _POINT)
+
+# The points that share a tree of boxes.
+_CROWD = ("cell", "label")
 
 
 def _squared(dx: Column, dy: Column) -> Column:
@@ -51,17 +53,26 @@ class Reach:
     earliest: int
     latest: int
 
-    def cell(self, x: Column, y: Column, t: Column) -> Column:
-        """A number for the cell of a position. Cells that share one are merely searched together."""
-        width, duration = 2 * self.radius + 1, self.latest - self.earliest + 1
-        return F.xxhash64(floor_div(x, width), floor_div(y, width), floor_div(t, duration))
+    @property
+    def _extents(self) -> dict[str, tuple[int, int]]:
+        sideways = (-self.radius, self.radius)
+        return {"x": sideways, "y": sideways, "t": (self.earliest, self.latest)}
+
+    @property
+    def cell_sides(self) -> dict[str, int]:
+        return {axis: high - low + 1 for axis, (low, high) in self._extents.items()}
+
+    def cell(self) -> Column:
+        """A number for the point's cell. Cells that share one are merely searched together."""
+        return F.xxhash64(*[floor_div(F.col(axis), side) for axis, side in self.cell_sides.items()])
 
     def cells_touched(self) -> Column:
         """A cell is as large as the reach, so the reach's corners lie in all that it touches."""
-        sideways = (-self.radius, self.radius)
-        corners = product(sideways, sideways, (self.earliest, self.latest))
-        x, y, t = (F.col(f"probe_{axis}") for axis in _AXES)
-        return F.array_distinct(F.array(*[self.cell(x + a, y + b, t + c) for a, b, c in corners]))
+        ends = [
+            [floor_div(F.col(f"probe_{axis}") + end, high - low + 1) for end in (low, high)]
+            for axis, (low, high) in self._extents.items()
+        ]
+        return F.array_distinct(F.array(*[F.xxhash64(*corner) for corner in product(*ends)]))
 
     def holds_point(self) -> Column:
         return self._holds(_distance(), "t", "t")
@@ -80,20 +91,23 @@ class Reach:
         )
 
 
-def linked_labels(points: DataFrame, reach: Reach, allowed: Column) -> DataFrame:
-    """The distinct pairs of ``probe_label`` and ``label`` that have a point within reach.
+# Given probes with the boxes that they touch: what is found at once, and the visits to go on with.
+Examine = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
-    ``allowed`` is a condition on the two. Points may bring a ``probe_label`` of their own. The
-    search for a pair ends with its first find.
+
+def linked_labels(probes: DataFrame, points: DataFrame, reach: Reach, allowed: Column) -> DataFrame:
+    """The distinct pairs of ``probe_label`` and ``label`` with a point within a probe's reach.
+
+    ``allowed`` is a condition on the two. The search for a pair ends with its first find.
     """
     pair = ["probe_label", "label"]
 
-    def still_unlinked(visits: DataFrame) -> DataFrame:
+    def examine(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
         linked = visits.where(reach.holds_point()).select(*pair).distinct()
         linked, size = measured_checkpoint(linked)
-        return sized_join(visits, linked, size["rows"], pair, "left_anti")
+        return linked, sized_join(visits, linked, size["rows"], pair, "left_anti")
 
-    return _search(points, reach, allowed, still_unlinked).select(*pair).distinct()
+    return _search(probes, points, reach, allowed, examine).select(*pair).distinct()
 
 
 def count_neighbours(points: DataFrame, reach: Reach, allowed: Column) -> DataFrame:
@@ -103,18 +117,25 @@ def count_neighbours(points: DataFrame, reach: Reach, allowed: Column) -> DataFr
     ``labels`` and ``nearest_id``; nearness is in place, with ties to the lowest id.
     """
 
-    def on_border_or_nearer(visits: DataFrame) -> DataFrame:
+    def examine(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_whole = reach.holds_box()
+        counted = visits.where(is_whole & F.isnull("only_within"))
+        # A box that has been counted is opened only if it may hold the nearest point.
         find = F.when(reach.holds_point(), F.struct(_distance().alias("distance"), "id"))
         at_best = F.struct(_box_distance(gap).alias("distance"), "id")
-        ranked = visits.withColumn("best", F.min(find).over(Window.partitionBy("probe_id")))
-        return ranked.where(~reach.holds_box() | (at_best < F.col("best")))
+        opened = (
+            visits.withColumn("best", F.min(find).over(Window.partitionBy("probe_id")))
+            .where(~is_whole | (at_best <= F.col("best")))
+            .withColumn("only_within", F.when(is_whole, F.col("best.distance")))
+        )
+        return counted.select("probe_id", "label", "points"), opened
 
     # Distance and id in one number, because the least of a struct would sort all the finds.
     id_range = F.lit(str(2**64)).cast("decimal(20,0)")
     nearness = F.col("distance").cast("long").cast("decimal(16,0)") * id_range + F.col("id")
     return (
-        _search(points, reach, allowed, on_border_or_nearer)
-        .groupBy(F.col("probe_id"))
+        _search(points, points, reach, allowed, examine)
+        .groupBy("probe_id")
         .agg(
             F.sum("points").alias("neighbours"),
             F.count_distinct("label").alias("labels"),
@@ -124,68 +145,64 @@ def count_neighbours(points: DataFrame, reach: Reach, allowed: Column) -> DataFr
     )
 
 
-def _finds(pairs: DataFrame, reach: Reach, points: Column) -> DataFrame:
-    """The pairs within reach, each standing for a number of ``points`` not counted elsewhere."""
-    return pairs.where(reach.holds_point()).select(
-        "probe_id",
-        "probe_label",
-        "id",
-        "label",
-        _distance().alias("distance"),
-        points.cast("long").alias("points"),
-    )
-
-
 def _search(
-    points: DataFrame, reach: Reach, allowed: Column, narrow: Callable[[DataFrame], DataFrame]
+    probes: DataFrame, points: DataFrame, reach: Reach, allowed: Column, examine: Examine
 ) -> DataFrame:
-    """All finds. Of the boxes that probes visit, ``narrow`` picks those worth opening."""
-    own = {f"probe_{name}": F.col(name) for name in ("id", "label", *_AXES)}
-    probes = points.withColumns({k: v for k, v in own.items() if k not in points.columns})
-    probes = probes.select(*_PROBE, F.explode(reach.cells_touched()).alias("parent"))
-    points = points.select("id", "label", *_AXES, reach.cell(*map(F.col, _AXES)).alias("parent"))
-
-    is_crowded = F.col("count") > MAX_BOX_POINTS.of(points.sparkSession)
-    crowded, size = measured_checkpoint(points.groupBy("parent").count().where(is_crowded))
+    """All finds: a probe, a ``label``, a number of ``points`` and perhaps one's ``distance``."""
+    probes = probes.select(*_POINT).toDF(*_PROBE)
+    probes = probes.withColumn("cell", F.explode(reach.cells_touched()))
+    points = points.select(*_POINT, reach.cell().alias("cell"))
+
+    def point_by_point(pairs: DataFrame) -> DataFrame:
+        found = {"distance": _distance(), "points": F.lit(1)}
+        return pairs.where(reach.holds_point() & allowed).withColumns(found)
+
+    is_crowded = F.col("count") > MAX_CELL_POINTS.of(points.sparkSession)
+    crowded, size = measured_checkpoint(
+        points.groupBy("cell").count().where(is_crowded), largest=F.max("count")
+    )
     if not size["rows"]:
-        return _finds(probes.join(points, "parent").where(allowed), reach, F.lit(1))
+        return point_by_point(probes.join(points, "cell"))
 
     def in_cells(rows: DataFrame, how: str) -> DataFrame:
-        return sized_join(rows, crowded, size["rows"], ["parent"], how)
+        return sized_join(rows, crowded, size["rows"], ["cell"], how)
 
     # A sparse cell next to a crowd is visited by all of that crowd.
-    sparse = salted_join(in_cells(probes, "left_anti"), in_cells(points, "left_anti"), ["parent"])
-    tree = BoxTree.build(in_cells(points, "left_semi"), _AXES, _CUTS_PER_AXIS)
-    in_crowds = _descend(in_cells(probes, "left_semi"), tree, reach, allowed, narrow)
-    return _finds(sparse.where(allowed), reach, F.lit(1)).unionByName(in_crowds)
+    sparse = salted_join(in_cells(probes, "left_anti"), in_cells(points, "left_anti"), ["cell"])
+    crowds = in_cells(points, "left_semi")
+    tree = BoxTree.build(crowds, reach.cell_sides, _CROWD, size["largest"])
+    finds = point_by_point(sparse)
+    for found in _descend(in_cells(probes, "left_semi"), tree, reach, allowed, examine):
+        finds = finds.unionByName(found, allowMissingColumns=True)
+    return finds
 
 
 def _descend(
-    probes: DataFrame,
-    tree: BoxTree,
-    reach: Reach,
-    allowed: Column,
-    narrow: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Search the boxes level by level.
+    probes: DataFrame, tree: BoxTree, reach: Reach, allowed: Column, examine: Examine
+) -> Iterator[DataFrame]:
+    """The finds of each level of boxes, and then those among the points of the opened leaves.
 
-    A box's first point serves as its sample. A box that has been counted as a whole may still
-    be opened to look for a nearer point, and its finds then count for nothing.
+    A visit with ``only_within`` is to a box whose points have been counted already. Only those
+    within that distance are still of interest.
     """
-    is_new = ~F.col("is_counted")
-    visitors, finds, leaves = probes.withColumn("is_counted", F.lit(False)), [], []
+
+    def is_of_interest(distance: Column) -> Column:
+        return F.isnull("only_within") | (distance <= F.col("only_within"))
+
+    def by_probe(rows: DataFrame) -> DataFrame:
+        """Bringing a probe's rows together is cheaper before a join multiplies them."""
+        return rows.repartition(shuffle_tasks(rows.sparkSession), "probe_id")
+
+    is_touched = allowed & reach.touches_box() & is_of_interest(_box_distance(gap))
+    visitors, keys = probes.withColumn("only_within", F.lit(None).cast("double")), ["cell"]
     for level in tree.levels:
-        visits = level.join(visitors).where(allowed & reach.touches_box())
-        taken = F.when(is_new & reach.holds_box(), F.col("points")).otherwise(0)
-        finds.append(_finds(visits, reach, taken))
-        opened = stage(
-            narrow(visits).select(
-                *_PROBE, *BOX_KEY, "id", "is_leaf", reach.holds_box().alias("is_counted")
-            )
-        )
-        leaves.append(opened.where("is_leaf").drop("id", "is_leaf"))
-        visitors = opened.where(~F.col("is_leaf")).select(
-            *_PROBE, "is_counted", F.col("id").alias("parent")
-        )
-    in_leaves = salted_join(reduce(DataFrame.unionByName, leaves), tree.points, BOX_KEY)
-    return reduce(DataFrame.unionByName, finds, _finds(in_leaves, reach, is_new))
+        found, opened = examine(level.join(by_probe(visitors), keys).where(is_touched))
+        yield found
+        opened = stage(opened.select(*_PROBE, "only_within", *_CROWD, "box"))
+        visitors, keys = opened.withColumnRenamed("box", "parent"), [*_CROWD, "parent"]
+
+    yield (
+        tree.join_points(by_probe(opened), [*_CROWD, "box"])
+        .where(reach.holds_point() & is_of_interest(_distance()))
+        .withColumns({"distance": _distance(), "points": F.isnull("only_within").cast("int")})
+    )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberdesk.session import MAX_BROADCAST_ROWS, MIN_HEAVY_ROWS
+from emberdesk.session import MAX_BROADCAST_ROWS, MIN_HEAVY_ROWS, shuffle_tasks
+from emberdesk.storage import measured_checkpoint
 
 FENCES = "_fences"
 
@@ -27,18 +28,23 @@ def heavy_keys(
     ``count`` is the number of rows, if it is already known.
     """
     spark = rows.sparkSession
-    count = rows.count() if count is None else count
     least_heavy = MIN_HEAVY_ROWS.of(spark)
-    if count < least_heavy:
+    if count is not None and count < least_heavy:
         return None
 
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(count / min(tasks * _SLICES_PER_TASK, _MAX_SLICES), least_heavy / 2, 1)
-    stride = min(_SAMPLES_PER_SLICE, int(slice_rows))
+    # The only pass over the rows samples at the rate that the smallest slices would need.
+    least_slice = max(least_heavy // 2, 1)
+    stride = min(_SAMPLES_PER_SLICE, least_slice)
     position = F.struct(*order) if order else F.lit(0)
+    sample, size = measured_checkpoint(
+        rows.select(*keys, position.alias("_position")).sample(stride / least_slice, seed=0)
+    )
+    if size["rows"] < 2 * stride:
+        return None
+
+    slices = min(shuffle_tasks(spark) * _SLICES_PER_TASK, _MAX_SLICES)
     heavy = (
-        rows.select(*keys, position.alias("_position"))
-        .sample(fraction=stride / slice_rows, seed=0)
+        sample.sample(min(slices * stride / size["rows"], 1.0), seed=1)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_sample"))
         .where(F.size("_sample") >= 2 * stride)

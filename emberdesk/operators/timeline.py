@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from emberdesk.operators.skew import FENCES, attach_bounded, heavy_keys
 
-# Null for the rows of ordinary keys.
 _SLICE = "_slice"
 
+# Filters use this instead of the slice, whose search the optimizer would copy into them at a
+# size that doubles with each step.
+_IS_HEAVY = "_is_heavy"
+
 
 @dataclass(frozen=True)
 class _Ordering:
@@ -165,7 +168,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        return self._sliced.drop(_SLICE)
+        return self._sliced.drop(_SLICE, _IS_HEAVY)
 
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Further measures see only those, and need no new shuffle."""
@@ -173,7 +176,7 @@ class Timeline:
 
     def annotate(self, **measures: Measure) -> Timeline:
         """Add one column per measure."""
-        groups = (*self._keys, _SLICE) if self._has_heavy_keys else self._keys
+        groups = (*self._keys, _SLICE, _IS_HEAVY) if self._has_heavy_keys else self._keys
         ordering = _Ordering(groups, self._order)
         rows = self._sliced.withColumns({name: m.within(ordering) for name, m in measures.items()})
         if self._has_heavy_keys:
@@ -205,7 +208,7 @@ class Timeline:
         slices = _Ordering(self._keys, (_SLICE,))
         carried = [m.carried(F.col(name), slices).alias(name) for name, m in measures.items()]
         return (
-            self._sliced.where(F.col(_SLICE).isNotNull())
+            self._sliced.where(_IS_HEAVY)
             .groupBy(*rows.groups)
             .agg(*[m.summary(rows).alias(name) for name, m in measures.items()])
             .select(*rows.groups, F.struct(*carried).alias("_carried"))
@@ -222,4 +225,4 @@ def _slice(
         fence = F.get(FENCES, F.col(_SLICE) + (2**bit - 1))
         step = F.when(fence <= F.struct(*order), 2**bit).otherwise(0)
         sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + step)
-    return sliced.drop(FENCES)
+    return sliced.withColumn(_IS_HEAVY, F.isnotnull(FENCES)).drop(FENCES)

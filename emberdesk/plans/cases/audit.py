@@ -94,10 +94,11 @@ def _known_codes(tables: Tables, state_code: str) -> DataFrame:
     def codes(name: str, rows: DataFrame, code: str) -> DataFrame:
         return rows.select(F.lit(name), F.lit(""), code)
 
+    plain_tables = ("processo", "area", "cliente", "cep")
     registers = tables["municipio_ba"].unionByName(tables["municipio"])
     in_state = state_municipalities(registers, state_code)
     lists = [
-        *[codes(name, tables[name], f"{name}_id") for name in ("processo", "area", "cliente", "cep")],
+        *[codes(name, tables[name], f"{name}_id") for name in plain_tables],
         codes("state_municipality", in_state, "municipio_id").distinct(),
         tables["catalogo"].select(F.concat(F.lit("catalogo."), "tabela"), F.lit(""), "codigo"),
         tables["municipio"].select(F.lit("municipio"), "uf_id", "municipio_id"),

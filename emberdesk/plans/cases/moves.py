@@ -53,11 +53,6 @@ def moves_into_areas(moves: DataFrame, areas: Sequence[str]) -> DataFrame:
     return moves.where(is_filled(CASE) & enters(areas))
 
 
-def moves_out_of_areas(moves: DataFrame, areas: Sequence[str]) -> DataFrame:
-    """The moves that take a case out of the areas, deleted ones included."""
-    return moves.where(is_filled(CASE) & leaves(areas))
-
-
 def live_moves(moves: DataFrame, current_only: bool = False) -> DataFrame:
     """The undeleted moves that name a case; if asked, only those flagged as current."""
     live = moves.where(is_filled(CASE) & is_undeleted())

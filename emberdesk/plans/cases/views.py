@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberdesk.defaults import SKIPPED_ACRONYMS, STATE_CODE, UNIT_AREAS
 from emberdesk.operators.skew import salted_join
 from emberdesk.plans.cases import lookups, milestones
-from emberdesk.plans.cases.moves import CASE, read_moves
+from emberdesk.plans.cases.moves import CASE, live_moves, read_moves
 from emberdesk.sources.tables import Tables
 
 
@@ -28,7 +28,9 @@ def case_area_milestones(
 
 def case_current_status(spark: SparkSession, source: str) -> DataFrame:
     """The moves that the log flags as current, with the people and areas on both sides."""
-    return milestones.current_status(read_moves(spark, source), Tables(spark, source))
+    flagged = live_moves(read_moves(spark, source), current_only=True)
+    described = milestones.describe_current(flagged, Tables(spark, source))
+    return described.select("move_id", CASE, *milestones.CURRENT_STATUS.values())
 
 
 def case_previous_status(

@@ -39,7 +39,7 @@ def append_new_hotspots(
     """
     tables = Tables(spark, source)
     table = HotspotTable(spark, f"{target or scratch_folder(spark, 'fires')}/hotspots")
-    table.start_from(lambda: tables["foco_calor"])
+    table.inherit(tables.path("foco_calor"))
     offered, found = measured_checkpoint(
         judge_lines(spread(filter_state(tables["foco_linha"], state)), state)
         .where(F.col("verdict") == OK)
@@ -47,6 +47,6 @@ def append_new_hotspots(
         years=F.collect_set(F.year("data")),
     )
     last_stored_id = table.last_id
-    table.insert_ignore(offered, ["linha_id"], found["years"])
+    table.insert_ignore(offered, ["linha_id"], found["years"], number_by="linha_id")
     inserted = table.read(found["years"]).where(F.col("id") > last_stored_id)
     return inserted.select("id", "linha_id", *KEY, *LABELS, "geom.x", "geom.y")

@@ -132,7 +132,8 @@ def hotspot_monthly_anomaly(spark: SparkSession, source: str) -> DataFrame:
 def hotspot_burning_streaks(spark: SparkSession, source: str, *, min_days: int = 2) -> DataFrame:
     """The runs of consecutive days on which a municipality kept burning."""
     # Within a run, the date and its number grow in step.
-    streak = F.unix_date("day") - F.row_number().over(Window.partitionBy("municipio").orderBy("day"))
+    in_order = Window.partitionBy("municipio").orderBy("day")
+    streak = F.unix_date("day") - F.row_number().over(in_order)
     return (
         read_hotspots(spark, source)
         .dropna(subset="municipio")

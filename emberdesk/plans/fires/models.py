@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberdesk.defaults import AS_OF
@@ -228,7 +228,8 @@ def brigade_base_clusters(
             worst = places.withColumns(_nearest_base(bases)).orderBy(*worst_first).first()
             bases = sorted([*bases, (worst["lat"], worst["lon"])])
 
-    position = F.get(F.lit(list(map(list, bases))).cast("array<array<double>>"), F.col("base_id") - 1)
+    positions = F.lit([list(base) for base in bases]).cast("array<array<double>>")
+    position = F.get(positions, F.col("base_id") - 1)
     return loads.select(
         "base_id",
         position[0].alias("base_lat"),

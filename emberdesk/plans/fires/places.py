@@ -47,7 +47,7 @@ def nearest_hotspots_to_sites(
         *plane_position(lon, lat, prefix="site_"),
     )
     points = hotspots.select("id", "data", *plane_position(lon, lat))
-    distance = F.sqrt("squared_distance") / MICRODEGREES
+    distance = F.col("distance") / MICRODEGREES
     return nearest_points(located, points, per_site).select(
         "site.*", "position", "id", "data", distance.alias("distance_degrees")
     )

@@ -5,7 +5,7 @@ Distances are straight lines in the plane of latitude and longitude, and all lim
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberdesk.functions.geometry import MICRODEGREES, floor_div
@@ -14,25 +14,32 @@ from emberdesk.operators.components import connected_components
 from emberdesk.operators.neighbours import Reach, count_neighbours, linked_labels
 from emberdesk.operators.skew import salted_join, spread
 from emberdesk.plans.fires.detections import plane_position, read_hotspots
+from emberdesk.storage import checkpoint, stage
 
 
-def _points(spark: SparkSession, source: str) -> DataFrame:
-    """The detections with whole-number coordinates ``x``, ``y`` and ``t``."""
-    return spread(read_hotspots(spark, source), "id").select(
-        "*", *plane_position(F.col("lon"), F.col("lat")), epoch_micros(F.col("data")).alias("t")
-    )
+def _points(spark: SparkSession, source: str, *columns: str) -> DataFrame:
+    """The detections' ids, whole-number coordinates ``x``, ``y`` and ``t``, and other columns."""
+    position = *plane_position(F.col("lon"), F.col("lat")), epoch_micros(F.col("data")).alias("t")
+    return stage(spread(read_hotspots(spark, source), "id").select("id", *position, *columns))
 
 
 def _limits(degrees: float, hours: float) -> tuple[int, int]:
     return round(degrees * MICRODEGREES), hours * HOUR // MICROSECOND
 
 
+def _patch(radius: int, window: int) -> Column:
+    """Names a cell of space and time so small that all its points are within both limits."""
+    side = math.isqrt(radius**2 // 2) + 1
+    sides = {"x": side, "y": side, "t": window + 1}
+    return F.concat_ws(" ", *[floor_div(F.col(axis), size) for axis, size in sides.items()])
+
+
 def cross_satellite_confirmation(
     spark: SparkSession, source: str, *, degrees: float = 0.01, hours: float = 3
 ) -> DataFrame:
     """For every detection, what other satellites saw at nearly the same place and time."""
     radius, window = _limits(degrees, hours)
-    points = _points(spark, source)
+    points = _points(spark, source, "satelite")
     confirmed = count_neighbours(
         points.dropna(subset="satelite").withColumnRenamed("satelite", "label"),
         Reach(radius, -window, window),
@@ -49,15 +56,21 @@ def cross_satellite_confirmation(
 def new_ignitions(
     spark: SparkSession, source: str, *, degrees: float = 0.02, hours: float = 72
 ) -> DataFrame:
-    """The detections that start a fire: nothing was seen nearby in the hours before."""
+    """The detections that start a fire: nothing was seen nearby in the hours before.
+
+    Only the earliest detections of a small patch can be new, so only they look around.
+    """
     radius, window = _limits(degrees, hours)
-    points = _points(spark, source)
+    points = _points(spark, source, "data", "municipio").withColumn("patch", _patch(radius, window))
+    earliest = points.groupBy("patch").agg(F.min("t").alias("t"))
+    candidates = checkpoint(salted_join(points, earliest, ["patch", "t"], "left_semi"))
     continuing = linked_labels(
-        points.withColumns({"probe_label": F.col("id"), "label": F.lit(0)}),
-        Reach(radius, -window, -1),
+        probes=candidates.withColumn("label", F.col("id")),
+        points=points.withColumn("label", F.lit(0)),
+        reach=Reach(radius, -window, -1),
         allowed=F.lit(True),
     ).select(F.col("probe_label").alias("id"))
-    return points.join(continuing, "id", "left_anti").select("id", "data", "municipio")
+    return candidates.join(continuing, "id", "left_anti").select("id", "data", "municipio")
 
 
 def fire_events(
@@ -70,18 +83,15 @@ def fire_events(
     small even where a fire is dense.
     """
     radius, window = _limits(degrees, hours)
-    side = math.isqrt(radius**2 // 2) + 1
-    sizes = {"x": side, "y": side, "t": window + 1}
-    patch = F.concat_ws(" ", *[floor_div(F.col(axis), size) for axis, size in sizes.items()])
-    points = _points(spark, source).withColumn("label", patch)
+    points = _points(spark, source, "lat", "lon", "data", "satelite")
+    points = points.withColumn("label", _patch(radius, window))
     # Links are mutual, so looking back in time finds them all.
     links = linked_labels(
-        points, Reach(radius, -window, 0), allowed=F.col("label") != F.col("probe_label")
+        points, points, Reach(radius, -window, 0), allowed=F.col("label") != F.col("probe_label")
     )
     fires = connected_components(links).toDF("label", "fire")
-    detections = points.select("label", "id", "lat", "lon", "data", "satelite")
     return (
-        salted_join(detections, fires, ["label"], "left")
+        salted_join(points, fires, ["label"], "left")
         .groupBy(F.coalesce("fire", "label").alias("fire"))
         .agg(
             F.min("id").alias("fire_id"),

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python line of every expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -31,6 +33,11 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Limit:
     """A size at which an operator changes its method. It never affects a result."""
@@ -48,8 +55,11 @@ MIN_HEAVY_ROWS = Limit("spark.emberdesk.minHeavyRows", 50_000)
 # A table with more rows is shuffled with salt instead of being broadcast.
 MAX_BROADCAST_ROWS = Limit("spark.emberdesk.maxBroadcastRows", 200_000)
 
-# A box with more points is subdivided instead of being searched point by point.
-MAX_BOX_POINTS = Limit("spark.emberdesk.maxBoxPoints", 512)
+# A cell of space and time with more points is searched through a tree of boxes.
+MAX_CELL_POINTS = Limit("spark.emberdesk.maxCellPoints", 1_024)
+
+# The points in each leaf of such a tree.
+LEAF_POINTS = Limit("spark.emberdesk.leafPoints", 64)
 
 # The most links of a graph that one task holds in memory.
 MAX_TASK_LINKS = Limit("spark.emberdesk.maxTaskLinks", 500_000)

@@ -1,19 +1,19 @@
 """The hotspot table: one row per place and time, with growing ids, laid out for lookups."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from emberdesk.functions.times import moment
 from emberdesk.operators.keys import assign_ids, dedupe_first, new_keys
 from emberdesk.sinks.table import Table
 from emberdesk.sources.tables import SCHEMAS
+from emberdesk.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,9 @@ KEY = ("lat", "lon", "data")
 LABELS = {"satelite": 30, "pais": 50, "estado": 50, "municipio": 100, "bioma": 50}
 
 # Besides its values, a row records the file or line that supplied it, where that is known.
-_SCHEMA = f"{SCHEMAS['foco_calor']}, feed string, arquivo_id bigint, linha_id bigint"
+_ORIGIN = {"feed": "string", "arquivo_id": "bigint", "linha_id": "bigint"}
+
+_SCHEMA = ", ".join([SCHEMAS["foco_calor"], *map(" ".join, _ORIGIN.items()), "year int"])
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,13 @@ class Box:
 class HotspotTable:
     """Each change is published in one step, so a load is stored wholly or not at all.
 
-    The methods that take a ``batch`` keep its first row per key in ``order``, number the rows
-    in that order, and return those that they stored.
+    The methods that take a ``batch`` keep its first row per key in ``order``, and return the
+    rows that they stored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, partition_by="year")
+        self._spark = spark
+        self._table = Table(spark, path, partition_by="year", schema=_SCHEMA)
 
     @property
     def exists(self) -> bool:
@@ -64,8 +67,15 @@ class HotspotTable:
         return self._table.notes.get("last_id", 0)
 
     def read(self, years: Collection[int] | None = None) -> DataFrame:
-        rows = self._table.read()
-        return (rows if years is None else rows.where(F.col("year").isin(*years))).drop("year")
+        """All rows, or those of some years without touching the other years' files."""
+        rows, notes = self._table.read(), self._table.notes
+        if notes.get("inherited"):
+            inherited = self._inherited(notes["inherited"]).withColumn("year", F.year("data"))
+            current = inherited.where(~F.col("year").isin(*notes.get("replaced_years", [])))
+            rows = rows.unionByName(current, allowMissingColumns=True)
+        if years is not None:
+            rows = rows.where(_in_years(years))
+        return rows.drop("year")
 
     def lookup(self, start: datetime, end: datetime, satellite: str, box: Box) -> DataFrame:
         """One satellite's detections within a box, from ``start`` up to but not at ``end``."""
@@ -73,55 +83,88 @@ class HotspotTable:
         rows = self.read(range(start.year, end.year + 1))
         return rows.where(in_time & (F.col("satelite") == satellite) & box.contains())
 
-    def start_from(self, read_stored: Callable[[], DataFrame]) -> None:
-        """Unless the table exists, read rows that already have their ids and create it of them."""
+    def inherit(self, path: str) -> None:
+        """Unless the table exists, let it start with the Parquet rows of earlier loads.
+
+        They are read where they lie, and must stay as they are until ``compact`` has run.
+        """
         if not self.exists:
-            stored = read_stored()
-            last_id = stored.select(F.max("id")).first()[0]
-            self._table.replace(_clustered(stored), last_id=max(last_id or 0, 0))
+            last_id = self._inherited(path).select(F.max("id")).first()[0]
+            self._table.note(inherited=Location(self._spark, path).uri, last_id=last_id or 0)
+
+    def compact(self) -> None:
+        """Rewrite all rows, inherited ones included, in the order that suits lookups."""
+        rows = self.read().withColumn("year", F.year("data"))
+        self._table.replace(rows.orderBy(*_layout()), inherited=None)
 
     def rebuild(self, batch: DataFrame, order: Sequence[str]) -> DataFrame:
         """Replace the whole table, unless that would leave an existing one empty."""
-        rows, count = assign_ids(dedupe_first(batch, KEY, order), order)
+        rows, count = _number(dedupe_first(batch, KEY, order), after=0)
         if count or not self.exists:
-            self._table.replace(_clustered(rows), last_id=count)
+            self._table.replace(rows, last_id=count, inherited=None)
         else:
             log.warning("nothing was loaded, so the old hotspot table stays")
         return rows
 
     def insert_ignore(
-        self, batch: DataFrame, order: Sequence[str], years: Collection[int] | None = None
+        self,
+        batch: DataFrame,
+        order: Sequence[str],
+        years: Collection[int] | None = None,
+        number_by: str | None = None,
     ) -> DataFrame:
         """Append the rows whose key is new. Stored rows never change.
 
         ``years`` are those in which the batch has rows, if known; no others are then read.
+        The new ids rise with the column ``number_by``, if one is named.
         """
-        if not self.exists:
-            return self.rebuild(batch, order)
         unseen = new_keys(dedupe_first(batch, KEY, order), self.read(years), KEY)
-        rows, count = assign_ids(unseen, order, after=self.last_id)
+        rows, count = _number(unseen, self.last_id, number_by)
         if count:
-            self._table.append(_clustered(rows), last_id=self.last_id + count)
+            self._table.append(rows, last_id=self.last_id + count)
         return rows
 
     def replace_year(self, year: int, batch: DataFrame, order: Sequence[str]) -> DataFrame:
         """Put the batch's rows of one year, if it has any, in place of that year's stored rows."""
         of_year = dedupe_first(batch.where(F.year("data") == year), KEY, order)
-        rows, count = assign_ids(of_year, order, after=self.last_id)
+        rows, count = _number(of_year, self.last_id)
         if count:
-            self._table.replace_partitions(_clustered(rows), [year], last_id=self.last_id + count)
+            replaced = sorted({year, *self._table.notes.get("replaced_years", [])})
+            self._table.replace_partitions(
+                rows, [year], last_id=self.last_id + count, replaced_years=replaced
+            )
         return rows
 
+    def _inherited(self, path: str) -> DataFrame:
+        return self._spark.read.schema(SCHEMAS["foco_calor"]).parquet(path)
+
+
+def _in_years(years: Collection[int]) -> Column:
+    """The years pick folders, and their span picks row groups among the inherited rows."""
+    if not years:
+        return F.lit(False)
+    first, last = datetime.min.replace(year=min(years)), datetime.max.replace(year=max(years))
+    return F.col("year").isin(*years) & F.col("data").between(moment(first), moment(last))
+
+
+def _layout() -> list[Column | str]:
+    """Folders by year and row groups by month, satellite and place stand in for indexes.
+
+    Rows are spread by ranges of this order, so a busy year takes as many tasks as it needs.
+    """
+    return ["year", F.month("data"), "satelite", *KEY]
+
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Rows in the table's schema and order.
+def _number(rows: DataFrame, after: int, number_by: str | None = None) -> tuple[DataFrame, int]:
+    """New rows with ids, in the table's schema and order, and their count.
 
-    Folders by year and row groups sorted by month, satellite and place stand in for indexes.
-    The sort is by range, so a busy year spreads over as many files as it needs.
+    Ids follow the table's order unless another is asked for, so that one sort serves both.
     """
-    columns = [
-        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in StructType.fromDDL(_SCHEMA)
+    origin = [
+        name if name in rows.columns else F.lit(None).cast(kind).alias(name)
+        for name, kind in _ORIGIN.items()
     ]
-    conformed = rows.select(*columns, F.year("data").alias("year"))
-    return conformed.orderBy("year", F.month("data"), "satelite", "lat", "lon", "id")
+    conformed = rows.select(*KEY, *LABELS, "geom", *origin, F.year("data").alias("year"))
+    numbered, count = assign_ids(conformed, [number_by] if number_by else _layout(), after)
+    arrange = numbered.orderBy if number_by else numbered.sortWithinPartitions
+    return arrange(*_layout()), count

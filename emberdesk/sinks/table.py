@@ -34,14 +34,23 @@ class Table:
     micro-batch that a stream has applied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        schema: str | None = None,
+    ):
+        """With a ``schema``, a table that has not been written yet reads as empty."""
         self.spark = spark
         self._root = Location(spark, str(path))
         self._partition_by = partition_by
         published = [name for name in (self._root / "versions").names() if name.endswith(".json")]
-        self._state = {"version": 0, "schema": None, "folders": [], "notes": {}}
         if published:
             self._state = json.loads((self._root / "versions" / published[-1]).read_text())
+        else:
+            columns = schema and StructType.fromDDL(schema).jsonValue()
+            self._state = {"version": 0, "schema": columns, "folders": [], "notes": {}}
 
     @property
     def version(self) -> int:
@@ -56,12 +65,14 @@ class Table:
         return self._state["notes"]
 
     def read(self) -> DataFrame:
-        if not self.exists:
+        if self._state["schema"] is None:
             raise FileNotFoundError(f"no table has been published at {self._root.path}")
         data = self._root / "data"
         schema = StructType.fromJson(self._state["schema"])
         folders = [(data / folder).path for folder in self._state["folders"]]
-        reader = self.spark.read.schema(schema).option("basePath", data.path)
+        reader = self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", data.path)
         return reader.parquet(*folders).select(*schema.names)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
@@ -78,6 +89,10 @@ class Table:
         kept = [folder for folder in self._state["folders"] if not folder.endswith(replaced)]
         return self._publish(rows, kept, notes)
 
+    def note(self, **notes) -> None:
+        """Publish notes without changing the rows."""
+        self._commit(self._state["schema"], self._state["folders"], notes)
+
     def unused_folders(self) -> list[str]:
         """The writes that this version does not read: replaced, stopped or still under way."""
         data = self._root / "data"
@@ -89,10 +104,14 @@ class Table:
             expected = StructType.fromJson(self._state["schema"]).simpleString()
             if rows.schema.simpleString() != expected:
                 raise ValueError(f"the table holds {expected}, not {rows.schema.simpleString()}")
+        self._commit(rows.schema.jsonValue(), kept + self._write(rows), notes)
+        return self.read()
+
+    def _commit(self, schema: dict, folders: list[str], notes: dict) -> None:
         state = {
             "version": self.version + 1,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept + self._write(rows),
+            "schema": schema,
+            "folders": folders,
             "notes": {**self.notes, **notes},
         }
         try:
@@ -101,7 +120,6 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWriteError(self._root.path) from error
         self._state = state
-        return self.read()
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder and return the folders that hold files, relative to ``data``."""

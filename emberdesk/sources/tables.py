@@ -1,6 +1,9 @@
 """The source tables, read from Parquet with declared schemas."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,9 +53,16 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{str(self.folder).rstrip('/')}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self.substitutes:
+            return self.substitutes[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def replacing(self, **substitutes: DataFrame) -> Tables:
+        """The same tables with some taken from elsewhere, such as a staged copy."""
+        return Tables(self.spark, self.folder, {**self.substitutes, **substitutes})

@@ -43,7 +43,7 @@ def stream_hotspot_files(
 ) -> DataFrame:
     """Stream the daily and monthly files into a hotspot table that starts as ``foco_calor``."""
     tables, target = Tables(spark, source), target or scratch_folder(spark, "fires")
-    Loader(spark, target, state).hotspots.start_from(lambda: tables["foco_calor"])
+    Loader(spark, target, state).hotspots.inherit(tables.path("foco_calor"))
     deliveries = tables["foco_arquivo"].where(is_feed(DAILY, MONTHLY))
     stream = replay(deliveries, f"{target}/arrivals", ["recebido_em", "arquivo_id"], batches)
     drain(keep_hotspots(stream, target, state))
@@ -62,12 +62,11 @@ def confirm_daily_lines(sightings: DataFrame) -> DataFrame:
     share a timeline, on which each daily line looks ahead to the next monthly one.
     """
     sightings, size = measured_checkpoint(sightings.distinct())
+    monthly_at = F.when(F.col("is_monthly"), F.col("received_at"))
     is_in_time = F.col("next_monthly") - F.col("received_at") <= F.lit(CONFIRMATION_PERIOD)
     return (
         Timeline.of(sightings, KEY, ["received_at", "is_monthly", "linha_id"], size["rows"])
-        .annotate(
-            next_monthly=running_min(F.when(F.col("is_monthly"), F.col("received_at")), backwards=True)
-        )
+        .annotate(next_monthly=running_min(monthly_at, backwards=True))
         .rows.where(~F.col("is_monthly"))
         .select(
             "linha_id",

@@ -54,7 +54,7 @@ def stream_hotspot_hourly_counts(
     batches: int = REPLAY_BATCHES,
     target: str | None = None,
 ) -> DataFrame:
-    """Stream the feed lines into hourly counts per cell that overlaps and replays do not inflate."""
+    """Stream the feed lines into hourly counts per cell, each detection counted once."""
     target = target or scratch_folder(spark, "hourly")
     drain(keep_hourly_counts(_replay_lines(spark, source, target, batches), target, state))
     return _counts(spark, target).read()

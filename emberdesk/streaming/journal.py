@@ -31,7 +31,8 @@ class Journal:
     def add(self, entries: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Record a batch once, however often it comes. Returns its keys and all their entries."""
         if self._table.notes.get("batch_id", -1) < batch_id:
-            self._table.append(entries.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id=batch_id)
+            numbered = entries.withColumn("_batch", F.lit(batch_id).cast("long"))
+            self._table.append(numbered, batch_id=batch_id)
             if batch_id % _BATCHES_PER_REWRITE == _BATCHES_PER_REWRITE - 1:
                 self._table.replace(self._table.read().orderBy(*self._layout, "_batch"))
 

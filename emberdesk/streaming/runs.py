@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberdesk.session import shuffle_tasks
 from emberdesk.storage import Location, scratch_scope
 
 # A replay takes this many micro-batches unless it is told otherwise.
@@ -49,9 +50,10 @@ def replay(
     spark = rows.sparkSession
     arrivals = Location(spark, folder)
     if not arrivals.exists():
-        files_per_batch = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / batches)
+        files_per_batch = math.ceil(shuffle_tasks(spark) / batches)
         files = rows.repartitionByRange(files_per_batch * batches, *arrival)
         arrivals.create_folder(files.write.parquet)
     file_count = sum(name.endswith(".parquet") for name in arrivals.names())
     per_trigger = max(math.ceil(file_count / batches), 1)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger).parquet(folder)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger)
+    return reader.parquet(folder)

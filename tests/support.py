@@ -20,6 +20,8 @@ from emberdesk.sources.tables import SCHEMAS
 AS_IF_HUGE = {
     session.MIN_HEAVY_ROWS.setting: 4,
     session.MAX_BROADCAST_ROWS.setting: 0,
+    session.MAX_CELL_POINTS.setting: 8,
+    session.LEAF_POINTS.setting: 3,
     session.BLOCK_BYTES.setting: 200,
 }
 
@@ -78,6 +80,10 @@ def as_rows(rows: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     return rows.to_pylist() if isinstance(rows, pa.Table) else list(rows)
 
 
+def pick(rows, columns: Iterable[str]) -> list[dict]:
+    return [{name: row[name] for name in columns} for row in as_rows(rows)]
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [(v is not None, v) for v in row.values() if not isinstance(v, float)]
     return str(exact), [v for v in row.values() if isinstance(v, float)]

@@ -34,6 +34,12 @@ def epoch_micros(time: Column) -> Column:
     return (_exact_seconds(moment(date(1970, 1, 1)), time) * 1_000_000).cast("bigint")
 
 
+def parse_utc(text: Column) -> Column:
+    """Text with a zone offset as the time in UTC; null if it is no time."""
+    since_epoch = F.unix_micros(text.try_cast("timestamp")) * F.lit(MICROSECOND)
+    return moment(date(1970, 1, 1)) + since_epoch
+
+
 def epoch_day(time: Column) -> Column:
     """The number of the time's date, counted from 1970."""
     return F.unix_date(time.cast("date"))

@@ -23,6 +23,8 @@ from emberdesk.plans.fires import (
     proximity,
 )
 from emberdesk.plans.fires import models as fire_models
+from emberdesk.plans.gazette import acts
+from emberdesk.plans.imagery import scenes
 from emberdesk.streaming import cases as case_streams
 from emberdesk.streaming import feeds as feed_streams
 from emberdesk.streaming import fires as fire_streams
@@ -35,6 +37,7 @@ _JOBS = (
     loads.hotspot_load_audit,
     loads.backfill_missing_periods,
     loads.replace_hotspot_year,
+    loads.compact_hotspot_table,
     files.extract_yearly_archives,
     files.inspect_feed_files,
     files.scan_feed_files,
@@ -110,6 +113,10 @@ _JOBS = (
     case_models.predict_unit_turnaround,
     case_models.classify_case_family,
     case_models.predict_next_area,
+    acts.gazette_daily_acts,
+    scenes.imagery_metadata_harvest,
+    scenes.imagery_scene_download,
+    scenes.imagery_scene_processing,
     feed_streams.stream_hotspot_files,
     feed_streams.stream_daily_monthly_confirmation,
     fire_streams.stream_hotspot_hourly_counts,

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +34,6 @@ _ORIGIN_TRUST_MOVES = 50
 # Cases with 128 moves or more are all at the same stage.
 _LAST_STAGE = 14
 
-_WORD_BUCKETS = 2**16
-
 
 def predict_unit_turnaround(
     spark: SparkSession,
@@ -97,13 +96,12 @@ def classify_case_family(
     if not families:
         return cases.select(CASE, FAMILY, F.lit(None).cast("string").alias("predicted_family_id"))
 
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
-    described = hashing.setBinary(True).transform(
-        spread(cases, CASE).withColumn("words", words(F.col("descricao")))
-    )
+    described = spread(cases, CASE).withColumn("words", words(F.col("descricao")))
     is_training = (is_old & F.col(FAMILY).isin(*families)).eqNullSafe(True)
     label = F.array_position(F.lit(families), F.col(FAMILY)) - 1
-    model = NaiveBayes(smoothing=0.1).fit(described.where(is_training).withColumn("label", label))
+    training = checkpoint(described.where(is_training).select("words", label.alias("label")))
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True)
+    model = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.5)]).fit(training)
     predicted = F.get(F.lit(families), F.col("prediction").cast("int"))
     return model.transform(described.where(~is_training)).select(
         CASE, FAMILY, predicted.alias("predicted_family_id")

@@ -97,6 +97,9 @@ class HotspotTable:
         rows = self.read().withColumn("year", F.year("data"))
         self._table.replace(rows.orderBy(*_layout()), inherited=None)
 
+    def unused_folders(self) -> list[str]:
+        return self._table.unused_folders()
+
     def rebuild(self, batch: DataFrame, order: Sequence[str]) -> DataFrame:
         """Replace the whole table, unless that would leave an existing one empty."""
         rows, count = _number(dedupe_first(batch, KEY, order), after=0)

@@ -47,6 +47,12 @@ class SourceError(Exception):
     """The fault lies with the file that is read. A fault of our own storage fails the task."""
 
 
+def _weight(value: object) -> int:
+    if isinstance(value, dict):
+        value = list(value.values())
+    return sum(map(_weight, value)) if isinstance(value, list) else sys.getsizeof(value)
+
+
 def apply_to_rows(
     batches: Iterator[pa.RecordBatch],
     action: Callable[..., dict],
@@ -59,7 +65,7 @@ def apply_to_rows(
         done, outcomes, held = 0, [], 0
         for row in range(batch.num_rows):
             outcomes.append(action(*[batch.column(name)[row].as_py() for name in arguments]))
-            held += sum(map(sys.getsizeof, outcomes[-1].values()))
+            held += _weight(outcomes[-1])
             if held >= _BATCH_BYTES or row == batch.num_rows - 1:
                 old = batch.select(kept).slice(done, len(outcomes))
                 new = pa.RecordBatch.from_pylist(outcomes, outcome)
@@ -79,7 +85,7 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return files, prefix.rstrip("/") + path
 
 
-def _open(uri: str) -> pa.NativeFile:
+def open_file(uri: str) -> pa.NativeFile:
     files, path = _locate(uri)
     return files.open_input_file(path)
 
@@ -96,11 +102,11 @@ def _measure(chunks: Iterable[bytes], write: Callable[[bytes], int] = len) -> di
     return {"size_bytes": size, "sha256": digest.hexdigest()}
 
 
-def _land(chunks: Iterable[bytes], target: str) -> dict:
+def _land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> dict:
     """Make a file appear whole or not at all. One that an earlier attempt landed is kept."""
     files, path = _locate(target)
     if files.get_file_info(path).is_file:
-        with _open(target) as landed:
+        with open_file(target) as landed:
             return {"path": target, **_measure(_chunks(landed.read))}
     folder = posixpath.dirname(path)
     files.create_dir(folder)
@@ -109,6 +115,8 @@ def _land(chunks: Iterable[bytes], target: str) -> dict:
     try:
         with output:
             measures = _measure(chunks, output.write)
+        if sha256 not in (None, measures["sha256"]):
+            raise SourceError("the content does not match its checksum")
     except Exception:
         files.delete_file(draft)
         raise
@@ -125,7 +133,7 @@ def _download(url: str, timeout_s: float) -> Iterator[bytes]:
     deadline = time.monotonic() + timeout_s
     is_web = url.startswith(("http://", "https://"))
     try:
-        with urllib.request.urlopen(url, timeout=timeout_s) if is_web else _open(url) as source:
+        with urllib.request.urlopen(url, timeout=timeout_s) if is_web else open_file(url) as source:
             # ``read1`` returns whatever has arrived, so a trickle cannot outlast the deadline.
             for chunk in _chunks(source.read1 if is_web else source.read):
                 if time.monotonic() > deadline:
@@ -137,10 +145,10 @@ def _download(url: str, timeout_s: float) -> Iterator[bytes]:
         raise SourceError(f"{type(error).__name__}: {error}") from error
 
 
-def fetch(url: str, target: str, timeout_s: float) -> dict:
+def fetch(url: str, target: str, timeout_s: float, sha256: str | None = None) -> dict:
     """Land a file from a web server or another file system."""
     try:
-        return _land(_download(url, timeout_s), target)
+        return _land(_download(url, timeout_s), target, sha256)
     except SourceError as error:
         return {"error": str(error)}
 
@@ -157,7 +165,7 @@ def extract(path: str | None, wanted: str | None, target: str) -> dict:
     """Land the first member of a ZIP archive whose path ends with ``wanted``."""
     if path is None or wanted is None:
         return {"status": "absent"}
-    with _open(path) as source:
+    with open_file(path) as source:
         try:
             archive = zipfile.ZipFile(source)
         except _ARCHIVE_ERRORS as error:
@@ -176,7 +184,7 @@ def _block_lines(path: str | None, start: int, length: int) -> list[bytes]:
     """The non-blank lines that begin within a byte range, without their line ends."""
     if path is None:
         return []
-    with _open(path) as file:
+    with open_file(path) as file:
         if start == 0:
             parts = [file.read(length)]
         else:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberdesk.operators.skew import spread
+from emberdesk.session import shuffle_tasks
 from emberdesk.sources import file_tasks
 from emberdesk.storage import Location
 
@@ -22,6 +23,13 @@ FETCH_TIMEOUT_S = 300
 _LANDED = "path string, size_bytes bigint, sha256 string, error string"
 
 
+def share_out(work: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that each stand for much work. By their size, Spark would use a single task."""
+    spark = work.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return work.repartition(max(cores, min(shuffle_tasks(spark), 4 * cores)), *keys)
+
+
 def for_each_row(
     rows: DataFrame,
     action: Callable[..., dict],
@@ -53,10 +61,13 @@ def _target(rows: DataFrame, folder: str, name: Column) -> Column:
 
 
 def fetch_files(manifest: DataFrame, folder: str, timeout_s: float = FETCH_TIMEOUT_S) -> DataFrame:
-    """Download each ``url``. Adds ``path``, ``size_bytes`` and ``sha256``, or else ``error``."""
-    cores = manifest.sparkSession.sparkContext.defaultParallelism
-    arguments = [F.col("url"), _target(manifest, folder, F.col("nome")), F.lit(timeout_s)]
-    shared_out = manifest.repartition(cores, "arquivo_id")
+    """Download each ``url``. Adds ``path``, ``size_bytes`` and ``sha256``, or else ``error``.
+
+    If the manifest already has a ``sha256``, a file that does not match it is not landed.
+    """
+    promised = F.col("sha256") if "sha256" in manifest.columns else F.lit(None).cast("string")
+    arguments = [F.col("url"), _target(manifest, folder, F.col("nome")), F.lit(timeout_s), promised]
+    shared_out = share_out(manifest, "arquivo_id")
     return for_each_row(shared_out, file_tasks.fetch, arguments, _LANDED, drop=["url"])
 
 

@@ -25,7 +25,8 @@ def _replay_moves(spark: SparkSession, source: str, target: str, batches: int) -
     return replay(log, f"{target}/arrivals", ["move_id"], batches)
 
 
-def _positions(spark: SparkSession, target: str) -> KeyedTable:
+def position_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that ``keep_case_positions`` keeps current."""
     return KeyedTable(spark, f"{target}/positions", [CASE])
 
 
@@ -53,7 +54,7 @@ def keep_case_positions(
     )
 
     def update(changed: DataFrame, _: int) -> None:
-        _positions(log.sparkSession, target).upsert(changed)
+        position_table(log.sparkSession, target).upsert(changed)
 
     return each_batch(positions, target, update, mode="update")
 
@@ -69,7 +70,7 @@ def stream_case_positions(
     """Stream the movement log into a table of where every case is."""
     target = target or scratch_folder(spark, "positions")
     drain(keep_case_positions(_replay_moves(spark, source, target, batches), target, areas))
-    return _positions(spark, target).read()
+    return position_table(spark, target).read()
 
 
 def _span_ends(rows: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def find_deadlines(spans: DataFrame, areas: Sequence[str]) -> DataFrame:
     )
 
 
-def _deadlines(spark: SparkSession, target: str) -> KeyedTable:
+def deadline_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that ``keep_unit_deadlines`` keeps current."""
     return KeyedTable(spark, f"{target}/deadlines", [CASE])
 
 
@@ -114,7 +116,7 @@ def keep_unit_deadlines(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         cases, spans = Journal(spark, f"{target}/spans", [CASE]).add(_span_ends(batch), batch_id)
-        _deadlines(spark, target).upsert(find_deadlines(spans, areas), cleared=cases)
+        deadline_table(spark, target).upsert(find_deadlines(spans, areas), cleared=cases)
 
     return each_batch(moves, target, update)
 
@@ -125,7 +127,7 @@ def overdue_moves(spark: SparkSession, target: str, now: date | datetime) -> Dat
     The table holds open deadlines from the start, so a case needs no further move to fall due.
     """
     is_overdue = F.isnotnull("resolved_at") | (F.col("due_at") < moment(now))
-    return _deadlines(spark, target).read().where(is_overdue)
+    return deadline_table(spark, target).read().where(is_overdue)
 
 
 def stream_unit_deadlines(

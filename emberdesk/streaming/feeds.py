@@ -51,7 +51,8 @@ def stream_hotspot_files(
     return hotspots.select("id", *KEY, *LABELS, F.isnotnull("arquivo_id").alias("is_new"))
 
 
-def _confirmations(spark: SparkSession, target: str) -> KeyedTable:
+def confirmation_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that ``keep_confirmations`` keeps current."""
     return KeyedTable(spark, f"{target}/confirmations", ["linha_id"])
 
 
@@ -92,7 +93,7 @@ def keep_confirmations(
     def update(batch: DataFrame, batch_id: int) -> None:
         journal = Journal(spark, f"{target}/sightings", KEY, partition_by="year")
         _, touched_sightings = journal.add(batch, batch_id)
-        _confirmations(spark, target).upsert(confirm_daily_lines(touched_sightings))
+        confirmation_table(spark, target).upsert(confirm_daily_lines(touched_sightings))
 
     return each_batch(sightings, target, update)
 
@@ -112,4 +113,4 @@ def stream_daily_monthly_confirmation(
         for feed in (DAILY, MONTHLY)
     )
     drain(keep_confirmations(daily, monthly, target, state))
-    return _confirmations(spark, target).read()
+    return confirmation_table(spark, target).read()

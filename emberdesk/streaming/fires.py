@@ -28,7 +28,8 @@ def _replay_lines(spark: SparkSession, source: str, target: str, batches: int) -
     return replay(Tables(spark, source)["foco_linha"], f"{target}/arrivals", ["linha_id"], batches)
 
 
-def _counts(spark: SparkSession, target: str) -> KeyedTable:
+def count_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that ``keep_hourly_counts`` keeps current."""
     return KeyedTable(spark, f"{target}/counts", ["hour", *CELL])
 
 
@@ -41,7 +42,7 @@ def keep_hourly_counts(lines: DataFrame, target: str, state: str = STATE) -> Dat
     )
 
     def update(changed: DataFrame, _: int) -> None:
-        _counts(lines.sparkSession, target).upsert(changed)
+        count_table(lines.sparkSession, target).upsert(changed)
 
     return each_batch(counts, target, update, mode="update")
 
@@ -57,7 +58,7 @@ def stream_hotspot_hourly_counts(
     """Stream the feed lines into hourly counts per cell, each detection counted once."""
     target = target or scratch_folder(spark, "hourly")
     drain(keep_hourly_counts(_replay_lines(spark, source, target, batches), target, state))
-    return _counts(spark, target).read()
+    return count_table(spark, target).read()
 
 
 def summarise_days(detections: DataFrame) -> DataFrame:
@@ -110,7 +111,8 @@ def find_episodes(days: DataFrame) -> DataFrame:
     )
 
 
-def _alerts(spark: SparkSession, target: str) -> KeyedTable:
+def alert_table(spark: SparkSession, target: str) -> KeyedTable:
+    """The table that ``keep_fire_alerts`` keeps current."""
     return KeyedTable(spark, f"{target}/alerts", CELL)
 
 
@@ -123,7 +125,7 @@ def keep_fire_alerts(lines: DataFrame, target: str, state: str = STATE) -> DataS
 
     def update(batch: DataFrame, batch_id: int) -> None:
         _, days = Journal(spark, f"{target}/days", CELL).add(summarise_days(batch), batch_id)
-        _alerts(spark, target).upsert(find_episodes(days))
+        alert_table(spark, target).upsert(find_episodes(days))
 
     return each_batch(_new_detections(lines, state), target, update)
 
@@ -139,4 +141,4 @@ def stream_fire_alert_episodes(
     """Stream the feed lines into one alert per spell of sustained fire activity in a cell."""
     target = target or scratch_folder(spark, "alerts")
     drain(keep_fire_alerts(_replay_lines(spark, source, target, batches), target, state))
-    return _alerts(spark, target).read()
+    return alert_table(spark, target).read()

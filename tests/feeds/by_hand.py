@@ -114,8 +114,8 @@ def load(files: list[dict], table: dict[tuple, dict]) -> list[dict]:
         in_state = [line for line in lines or [] if line["estado"] == "BAHIA"]
         offered = [detection(line) for line in in_state if is_complete(line)]
         if lines is None:
-            unpacked = unpack(file)[0]
-            status = {"absent": "absent", "extracted": "missing_columns"}.get(unpacked, "bad_archive")
+            problems = {"absent": "absent", "extracted": "missing_columns"}
+            status = problems.get(unpack(file)[0], "bad_archive")
         elif None in offered:
             status = "rejected"
         else:
@@ -123,5 +123,6 @@ def load(files: list[dict], table: dict[tuple, dict]) -> list[dict]:
             for row in offered:
                 table.setdefault(key_of(row), {**row, **origin})
         counts = len(lines or []), len(in_state), len(in_state) - len(offered), len(offered)
-        audit.append({**origin, "status": status, **dict(zip(COUNTS, (*counts, len(table) - before)))})
+        inserted = len(table) - before
+        audit.append({**origin, "status": status, **dict(zip(COUNTS, (*counts, inserted)))})
     return audit

@@ -72,7 +72,8 @@ def test_lines_keep_their_numbers_across_blocks(spark, as_if_huge, request, tabl
 def test_blocks_of_any_size_hold_every_line_once(tmp_path_factory, text, length):
     path = tmp_path_factory.mktemp("blocks") / "file.csv"
     size = path.write_bytes(text.encode("utf-8-sig"))
-    blocks = [file_tasks.decode_block(str(path), at, length, "utf-8") for at in range(0, size, length)]
+    starts = range(0, size, length)
+    blocks = [file_tasks.decode_block(str(path), start, length, "utf-8") for start in starts]
     expected = [line.removesuffix("\r") for line in text.split("\n") if line.strip("\r")]
     assert "\n".join(block["text"] for block in blocks if block["text"]) == "\n".join(expected)
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from emberdesk.plans.feeds import lines, loads
-from emberdesk.sinks.hotspot_table import KEY, LABELS
+from emberdesk.sinks.hotspot_table import KEY, LABELS, HotspotTable
 from emberdesk.sinks.table import Table
 from emberdesk.sources.feeds import CELLS, DAILY, YEARLY, due_days
 from emberdesk.storage import Location
@@ -58,7 +58,10 @@ def test_yearly_files_rebuild_the_table(spark, odd):
 
 @pytest.mark.parametrize(
     ("job", "feed", "tables"),
-    [(loads.load_hotspots_monthly, "mensal", "medium"), (loads.load_hotspots_daily, "diario", "odd")],
+    [
+        (loads.load_hotspots_monthly, "mensal", "medium"),
+        (loads.load_hotspots_daily, "diario", "odd"),
+    ],
 )
 def test_appending_keeps_stored_rows(spark, as_if_huge, request, job, feed, tables):
     source = request.getfixturevalue(tables)
@@ -138,8 +141,13 @@ def test_a_year_is_swapped_and_others_stay(spark, odd, tmp_path):
 
     again = as_rows(loads.replace_hotspot_year(spark, odd, target=str(tmp_path)))
     assert [row["change"] for row in again] == ["unchanged"] * len(after)
-    ids = [row["id"] for row in as_rows(loads.Loader(spark, str(tmp_path), "BAHIA").hotspots.read())]
-    assert len(ids) == len(set(ids)) == len(stored) - len(before) + len(after)
+    rows = as_rows(HotspotTable(spark, tmp_path / "hotspots").read())
+    assert len(rows) == len({row["id"] for row in rows}) == len(stored) - len(before) + len(after)
+
+    assert loads.compact_hotspot_table(spark, target=str(tmp_path)).count() == 2
+    compacted = HotspotTable(spark, tmp_path / "hotspots").read()
+    assert_same_rows(compacted, rows)
+    assert all(str(tmp_path) in file for file in compacted.inputFiles())
 
 
 def test_a_stopped_load_is_completed_once_by_running_it_again(spark, tmp_path, monkeypatch):
@@ -161,7 +169,8 @@ def test_a_stopped_load_is_completed_once_by_running_it_again(spark, tmp_path, m
         (Decimal("-11"), -11.0, "SAT_A", "PERTO"),
         (Decimal("95"), 95.0, "SAT_A", "PERTO"),
     ]
-    assert_same_rows(loads.load_hotspots_daily(spark, source, days=["20240102"], target=target), rows)
+    again = loads.load_hotspots_daily(spark, source, days=["20240102"], target=target)
+    assert_same_rows(again, rows)
     audit = Table(spark, f"{target}/audit").read().select("run", "reason", *by_hand.COUNTS)
     assert set(map(tuple, audit.collect())) == {
         (1, "bad_number in data line 9", 9, 7, 2, 5, 0),
@@ -198,7 +207,8 @@ def test_lines_are_appended_in_order_and_only_once(spark, odd, as_if_huge, tmp_p
 def test_the_states_lines_are_either_valid_or_quarantined(spark, odd, tmp_path):
     verdicts = lines.validate_hotspot_lines(spark, odd, target=str(tmp_path))
     valid, quarantine = (Table(spark, tmp_path / name).read() for name in ("valid", "quarantine"))
-    assert_same_rows(valid.select("linha_id", *KEY), verdicts.where("verdict = 'ok'").drop("verdict"))
+    good = verdicts.where("verdict = 'ok'").drop("verdict")
+    assert_same_rows(valid.select("linha_id", *KEY), good)
     bad = {r["linha_id"]: r["verdict"] for r in as_rows(verdicts)}
     raw = {line["linha_id"]: line for line in table_rows(odd, "foco_linha")}
     expected = [{**raw[i], "verdict": v} for i, v in bad.items() if v not in ("ok", "other_state")]

@@ -253,7 +253,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "cliente": [{"cliente_id": k, "cep_id": dice.maybe(codes)} for k in clients[1:]],
         "cep": _records(
             "cep_id municipio_id uf_id",
-            [("1", "1", "BA"), ("2", "1", "SE"), ("3", "1", None), ("", "1", "ba"), ("4", None, "")],
+            [(code, "1", uf) for code, uf in {"1": "BA", "2": "SE", "3": None, "": "ba"}.items()]
+            + [("4", None, "")],
         ),
         "municipio": _records(
             "municipio_id uf_id municipio",

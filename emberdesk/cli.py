@@ -15,6 +15,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberdesk.functions.geometry import Box
 from emberdesk.jobs import JOBS
 from emberdesk.session import build_session
 from emberdesk.sources.database import Database
@@ -22,26 +23,29 @@ from emberdesk.sources.database import Database
 _HELP = {
     DataFrame: "a Parquet file or folder",
     Database: "a JSON file with the database's url and, if need be, properties and connections",
+    Box: "south, north, west and east, in degrees",
     date: "yyyy-MM-dd",
     datetime: "yyyy-MM-ddTHH:mm:ss",
 }
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, takes_many = parameter.annotation, False
+    kind, values = parameter.annotation, None
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if typing.get_origin(kind) is Sequence:
-        kind, takes_many = typing.get_args(kind)[0], True
+        kind, values = typing.get_args(kind)[0], "+"
+    elif kind is Box:
+        kind, values = float, len(Box._fields)
     is_required = parameter.default is parameter.empty
     default = "" if is_required or parameter.default is None else "(default: %(default)s)"
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=kind if kind in (int, float) else getattr(kind, "fromisoformat", str),
-        nargs="+" if takes_many else None,
+        nargs=values,
         required=is_required,
         default=None if is_required else parameter.default,
-        help=f"{_HELP.get(kind, '')} {default}".strip(),
+        help=f"{_HELP.get(parameter.annotation, '')} {default}".strip(),
     )
 
 
@@ -68,6 +72,8 @@ def _arguments(job: Callable, options: argparse.Namespace, spark: SparkSession)
             value = spark
         elif parameter.annotation is DataFrame:
             value = spark.read.parquet(value)
+        elif parameter.annotation is Box:
+            value = Box(*value)
         elif parameter.annotation is Database:
             # Credentials come from a file, since a command line is visible to other users.
             value = Database(spark, **json.loads(Path(value).read_text()))

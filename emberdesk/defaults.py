@@ -2,9 +2,13 @@
 
 from datetime import date
 
-# The state whose fires and cases are followed: its name in the feeds and its postal acronym.
+from emberdesk.functions.geometry import Box
+
+# The state whose fires and cases are followed: its name in the feeds, its postal acronym, and
+# a rectangle around it.
 STATE = "BAHIA"
 STATE_CODE = "BA"
+STATE_BOX = Box(south=-19, north=-8, west=-47, east=-37)
 
 # The first year for which a yearly feed exists.
 FIRST_YEAR = 2003

@@ -3,11 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from emberdesk.functions.geometry import DEGREES
+
 # What the feeds write for a missing value.
 MISSING_TOKENS = ("", "NA", "NaN", "null")
 
-DEGREES = "decimal(10,6)"
-
 _NUMBER = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 _TIME = r"\A(?!0000)[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 

@@ -1,17 +1,37 @@
 """Points, their text form, and exact positions on a grid."""
 
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The spatial system of plain longitude and latitude (WGS 84).
 SRID = 4326
 
+DEGREES = "decimal(10,6)"
 MICRODEGREES = 1_000_000
 
+CELL = ("cell_lat", "cell_lon")
+
 _COORDINATE = r"([+-]?[0-9]+(?:\.[0-9]+)?)"
 _POINT_TEXT = rf"\ASRID=([0-9]+);POINT\({_COORDINATE} {_COORDINATE}\)\z"
 
 
+class Box(NamedTuple):
+    """A rectangle on the map, in degrees, borders included."""
+
+    south: float
+    north: float
+    west: float
+    east: float
+
+    def contains(self, lat: Column, lon: Column) -> Column:
+        """Bounds of the coordinates' own type let a Parquet scan apply the test."""
+        south, north, west, east = (F.lit(Decimal(str(side))).cast(DEGREES) for side in self)
+        return lat.between(south, north) & lon.between(west, east)
+
+
 def point(x: Column, y: Column, srid: int = SRID) -> Column:
     """A typed point from longitude ``x`` and latitude ``y``."""
     return F.struct(F.lit(srid).alias("srid"), x.alias("x"), y.alias("y"))
@@ -60,6 +80,3 @@ def grid_cell(cells_per_degree: Column | int) -> list[Column]:
         F.floor(F.col(axis) * cells_per_degree).cast("int").alias(f"cell_{axis}")
         for axis in ("lat", "lon")
     ]
-
-
-CELL = ("cell_lat", "cell_lon")

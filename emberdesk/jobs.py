@@ -50,6 +50,8 @@ _JOBS = (
     quality.feed_arrival_delay,
     quality.feed_column_profile,
     quality.state_filter_losses,
+    quality.resent_feed_files,
+    quality.misplaced_hotspots,
     exports.hotspot_clustered_lookup,
     exports.export_hotspot_points,
     exports.publish_hotspots_to_database,

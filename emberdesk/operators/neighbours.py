@@ -27,6 +27,9 @@ _AXES = ("x", "y", "t")
 _POINT = ("id", "label", *_AXES)
 _PROBE = tuple(f"probe_{name}" for name in _POINT)
 
+# The width of a cell. Wider ones mean more comparisons, but fewer copies of a probe to shuffle.
+_REACHES_PER_CELL = 3
+
 # The points that share a tree of boxes.
 _CROWD = ("cell", "label")
 
@@ -53,24 +56,22 @@ class Reach:
     earliest: int
     latest: int
 
-    @property
-    def _extents(self) -> dict[str, tuple[int, int]]:
-        sideways = (-self.radius, self.radius)
-        return {"x": sideways, "y": sideways, "t": (self.earliest, self.latest)}
-
     @property
     def cell_sides(self) -> dict[str, int]:
-        return {axis: high - low + 1 for axis, (low, high) in self._extents.items()}
+        width = _REACHES_PER_CELL * (2 * self.radius + 1)
+        return {"x": width, "y": width, "t": self.latest - self.earliest + 1}
 
     def cell(self) -> Column:
         """A number for the point's cell. Cells that share one are merely searched together."""
         return F.xxhash64(*[floor_div(F.col(axis), side) for axis, side in self.cell_sides.items()])
 
     def cells_touched(self) -> Column:
-        """A cell is as large as the reach, so the reach's corners lie in all that it touches."""
+        """No cell is smaller than the reach, so the reach's corners lie in all that it touches."""
+        sideways = (-self.radius, self.radius)
+        offsets = {"x": sideways, "y": sideways, "t": (self.earliest, self.latest)}
         ends = [
-            [floor_div(F.col(f"probe_{axis}") + end, high - low + 1) for end in (low, high)]
-            for axis, (low, high) in self._extents.items()
+            [floor_div(F.col(f"probe_{axis}") + offset, side) for offset in offsets[axis]]
+            for axis, side in self.cell_sides.items()
         ]
         return F.array_distinct(F.array(*[F.xxhash64(*corner) for corner in product(*ends)]))
 

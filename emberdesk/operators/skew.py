@@ -105,7 +105,7 @@ def salted_join(
 def sized_join(
     rows: DataFrame, table: DataFrame, table_rows: int, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a narrow ``table`` of known size: by broadcast if it is small, else with salt."""
+    """Join to a narrow ``table`` of at most ``table_rows``: broadcast if few, else with salt."""
     if table_rows <= MAX_BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how)
@@ -114,4 +114,6 @@ def sized_join(
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table that has too few files to keep them all busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    # Counted in the JVM, since a large table's file names would cross over one call at a time.
+    files = len(rows._jdf.inputFiles())
+    return rows.repartition(cores, *keys) if files < cores else rows

@@ -152,7 +152,7 @@ class Timeline:
     _sliced: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
-    _has_heavy_keys: bool
+    _heavy: DataFrame | None
 
     @classmethod
     def of(
@@ -164,26 +164,41 @@ class Timeline:
         """
         heavy = heavy_keys(rows, keys, order, count)
         sliced = rows if heavy is None else _slice(rows, heavy, keys, order)
-        return cls(sliced, tuple(keys), tuple(order), heavy is not None)
+        return cls(sliced, tuple(keys), tuple(order), heavy)
 
     @property
     def rows(self) -> DataFrame:
         return self._sliced.drop(_SLICE, _IS_HEAVY)
 
+    @property
+    def _groups(self) -> tuple[str, ...]:
+        """The columns by which the rows are shuffled."""
+        return self._keys if self._heavy is None else (*self._keys, _SLICE, _IS_HEAVY)
+
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Further measures see only those, and need no new shuffle."""
         return replace(self, _sliced=self._sliced.where(condition))
 
+    def look_up(self, table: DataFrame) -> Timeline:
+        """Left-join a table with one row per key. The join and the measures share one shuffle."""
+        if self._heavy is not None:
+            slices = F.sequence(F.lit(0), F.zeroifnull(F.array_size(FENCES)))
+            table = attach_bounded(table, self._heavy, self._keys).select(
+                *table.columns,
+                F.explode(slices).alias(_SLICE),
+                F.isnotnull(FENCES).alias(_IS_HEAVY),
+            )
+        return replace(self, _sliced=self._sliced.join(table, list(self._groups), "left"))
+
     def annotate(self, **measures: Measure) -> Timeline:
         """Add one column per measure."""
-        groups = (*self._keys, _SLICE, _IS_HEAVY) if self._has_heavy_keys else self._keys
-        ordering = _Ordering(groups, self._order)
+        ordering = _Ordering(self._groups, self._order)
         rows = self._sliced.withColumns({name: m.within(ordering) for name, m in measures.items()})
-        if self._has_heavy_keys:
-            rows = attach_bounded(rows, self._carry_overs(measures, ordering), groups)
+        if self._heavy is not None:
+            rows = attach_bounded(rows, self._carry_overs(measures, ordering), self._groups)
 
         def carried(name: str) -> Column:
-            return F.col("_carried")[name] if self._has_heavy_keys else F.lit(None)
+            return F.lit(None) if self._heavy is None else F.col("_carried")[name]
 
         final = {name: m.combine(F.col(name), carried(name)) for name, m in measures.items()}
         return replace(self, _sliced=rows.withColumns(final).drop("_carried"))
@@ -220,7 +235,7 @@ def _slice(
 ) -> DataFrame:
     """Give each row of a heavy key the number of fences at or before it, by binary search."""
     most_fences = max(size for (size,) in heavy.select(F.size(FENCES)).collect())
-    sliced = attach_bounded(rows, heavy.withColumn(_SLICE, F.lit(0)), keys)
+    sliced = attach_bounded(rows, heavy, keys).withColumn(_SLICE, F.lit(0))
     for bit in reversed(range(most_fences.bit_length())):
         fence = F.get(FENCES, F.col(_SLICE) + (2**bit - 1))
         step = F.when(fence <= F.struct(*order), 2**bit).otherwise(0)

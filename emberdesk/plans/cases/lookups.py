@@ -1,8 +1,7 @@
 """Names in place of codes. No lookup drops or adds a row: an unknown code gives null.
 
-The lists of names carry no broadcast hint. Spark broadcasts each as long as its size is under
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles it. Tables that grow with the
-cases are joined with salt, since one client or postal code may dominate.
+The lists of names are broadcast as long as they are small. Tables that grow with the cases are
+joined with salt, since one client or postal code may dominate.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,12 +17,12 @@ NO_MUNICIPALITY = "Sem registro no banco"
 
 def catalog_names(tables: Tables, list_name: str) -> DataFrame:
     """Codes and names of one list of the catalog."""
-    return tables["catalogo"].where(F.col("tabela") == list_name).select("codigo", "nome")
+    return tables.lookup("catalogo").where(F.col("tabela") == list_name).select("codigo", "nome")
 
 
 def area_acronyms(tables: Tables) -> DataFrame:
     """Codes and acronyms of the areas."""
-    return tables["area"].select("area_id", "sigla")
+    return tables.lookup("area").select("area_id", "sigla")
 
 
 def state_municipalities(register: DataFrame, state_code: str) -> DataFrame:
@@ -55,8 +54,8 @@ def municipality_label(municipality_id: Column, own_name: Column, general_name:
 
 def lookup_municipality(cases: DataFrame, tables: Tables, state_code: str) -> DataFrame:
     """Add ``case_municipality``, the name of ``municipio_id`` within the state."""
-    own = state_municipalities(tables["municipio_ba"], state_code)
-    general = state_municipalities(tables["municipio"], state_code)
+    own = state_municipalities(tables.lookup("municipio_ba"), state_code)
+    general = state_municipalities(tables.lookup("municipio"), state_code)
     cases = with_names(cases, own, _own="municipio_id")
     cases = with_names(cases, general, _general="municipio_id")
     label = municipality_label(F.col("municipio_id"), F.col("_own"), F.col("_general"))
@@ -87,7 +86,7 @@ def describe_cases(tables: Tables, state_code: str) -> DataFrame:
 def attach_case_lookups(entries: DataFrame, tables: Tables, state_code: str) -> DataFrame:
     """Add the description of the case, and the names of the entry's area and receiver."""
     entries = with_names(
-        entries, tables["area"].select("area_id", "area"), entry_area="entry_area_id"
+        entries, tables.lookup("area").select("area_id", "area"), entry_area="entry_area_id"
     )
     entries = with_names(entries, area_acronyms(tables), entry_acronym="entry_area_id")
     entries = with_names(entries, catalog_names(tables, "usuario"), entry_user="entry_user_id")
@@ -100,7 +99,7 @@ def client_location(links: DataFrame, tables: Tables) -> DataFrame:
     Both come from the register of municipalities, so a postal code that names a state but no
     known municipality gives neither.
     """
-    municipalities = tables["municipio"].select(
+    municipalities = tables.lookup("municipio").select(
         "municipio_id",
         "uf_id",
         F.col("municipio").alias("client_municipality"),

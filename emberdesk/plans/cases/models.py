@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from emberdesk.defaults import UNIT_AREAS
 from emberdesk.functions.text import words
 from emberdesk.functions.times import DAY, elapsed, moment
-from emberdesk.operators.skew import salted_join, sized_join, spread
+from emberdesk.operators.skew import sized_join, spread
 from emberdesk.operators.timeline import position
 from emberdesk.plans.cases.lookups import catalog_names
 from emberdesk.plans.cases.moves import CASE, case_timeline, read_moves, timed_moves
@@ -117,8 +117,6 @@ def predict_next_area(
     with the logarithm of its moves so far. The origin's usual destinations are the starting
     point, and each clue multiplies their odds by how much more often they were chosen under it.
     """
-    moves = timed_moves(read_moves(spark, source))
-    numbered = case_timeline(moves).annotate(step=position()).rows
     types = Tables(spark, source)["processo"].select(CASE, "tipo_processo_id")
     case_stage = F.least(F.floor(2 * F.log2("step")), F.lit(_LAST_STAGE))
     # Hashes make a null code a value like any other in the joins below.
@@ -128,8 +126,10 @@ def predict_next_area(
         "stage_clue": F.xxhash64(F.lit("stage"), case_stage),
     }
     examples = stage(
-        salted_join(numbered, types, [CASE], "left", skewed_like=moves)
-        .dropna(subset="to_area_id")
+        case_timeline(timed_moves(read_moves(spark, source)))
+        .annotate(step=position())
+        .look_up(types)
+        .rows.dropna(subset="to_area_id")
         .withColumns({**situation, "is_recent": F.col("moved_at") >= moment(since)})
         .select("move_id", "to_area_id", "is_recent", *situation)
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberdesk.defaults import SKIPPED_ACRONYMS, STATE_CODE, UNIT_AREAS
-from emberdesk.operators.skew import salted_join
 from emberdesk.plans.cases import lookups, milestones
 from emberdesk.plans.cases.moves import CASE, live_moves, read_moves
 from emberdesk.sources.tables import Tables
@@ -37,7 +36,7 @@ def case_previous_status(
     spark: SparkSession, source: str, *, skipped_acronyms: Sequence[str] = SKIPPED_ACRONYMS
 ) -> DataFrame:
     """Each case's last real status before its newest move, and how far back that lies."""
-    ranked = milestones.rank_by_recency(read_moves(spark, source))
+    ranked = milestones.rank_by_recency(read_moves(spark, source)).rows
     return milestones.previous_status(ranked, Tables(spark, source), skipped_acronyms)
 
 
@@ -59,8 +58,7 @@ def case_movement_history(spark: SparkSession, source: str) -> DataFrame:
     """All undeleted moves in words, numbered per case from newest to oldest."""
     moves, tables = read_moves(spark, source), Tables(spark, source)
     numbers = tables["processo"].select(CASE, F.col("numero").alias("case_number"))
-    ranked = milestones.rank_by_recency(moves)
-    numbered = salted_join(ranked, numbers, [CASE], "left", skewed_like=moves)
+    numbered = milestones.rank_by_recency(moves).look_up(numbers).rows
     return lookups.describe_moves(numbered, tables).select(
         "move_id",
         CASE,

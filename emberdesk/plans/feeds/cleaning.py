@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from emberdesk.functions.cells import is_number, parse_degrees, parse_timestamp, present
 from emberdesk.functions.geometry import point
+from emberdesk.functions.hints import computed_once
 from emberdesk.sinks.hotspot_table import KEY, LABELS
 
 OK = "ok"
@@ -36,10 +37,9 @@ def parsed_key() -> dict[str, Column]:
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a whole key, with ``lat``, ``lon`` and ``data`` typed."""
-    # Filtering behind a generator keeps the optimizer from parsing every cell a second time.
     key = F.struct(*[value.alias(name) for name, value in parsed_key().items()])
-    others = [name for name in lines.columns if name not in KEY]
-    return lines.select(*others, F.inline(F.array(key))).dropna(subset=list(KEY))
+    keyed = lines.withColumn("key", computed_once(key)).drop(*KEY)
+    return keyed.select("*", "key.*").drop("key").dropna(subset=list(KEY))
 
 
 def judge_lines(lines: DataFrame, state: str) -> DataFrame:
@@ -62,5 +62,5 @@ def judge_lines(lines: DataFrame, state: str) -> DataFrame:
         .when(reduce(or_, [F.length(label) > most for label, most in LABELS.items()]), "too_long")
         .otherwise(OK)
     )
-    parsed = lines.withColumn("detection", F.explode(F.array(detection)))
+    parsed = lines.withColumn("detection", computed_once(detection))
     return parsed.withColumn("verdict", verdict)

@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberdesk.defaults import STATE
+from emberdesk.defaults import STATE, STATE_BOX
 from emberdesk.functions.cells import parse_timestamp, present
+from emberdesk.functions.geometry import Box
 from emberdesk.functions.text import fold_name
 from emberdesk.functions.times import HOUR, elapsed, month_start
 from emberdesk.operators.quantiles import histogram, quantile
+from emberdesk.operators.skew import salted_join
 from emberdesk.plans.feeds.cleaning import filter_state, keyed_lines
 from emberdesk.sinks.hotspot_table import KEY
 from emberdesk.sources.feeds import CELLS, DAILY, MONTHLY, PERIOD, Feed, is_feed
 from emberdesk.sources.tables import Tables
+from emberdesk.storage import checkpoint
 
 
 def reconcile_daily_and_monthly_feeds(
@@ -131,3 +134,51 @@ def state_filter_losses(spark: SparkSession, source: str, *, state: str = STATE)
             F.count_if(~F.col("is_carried")).alias("lost_keys"),
         )
     )
+
+
+def resent_feed_files(spark: SparkSession, source: str) -> DataFrame:
+    """Deliveries that repeat an earlier one of their name byte for byte, and so bring nothing.
+
+    Files are compared by checksum, so their content is never shuffled.
+    """
+    same_file = ["nome", "sha256"]
+    files = checkpoint(
+        Tables(spark, source)["foco_arquivo"]
+        .dropna(subset="conteudo")
+        .withColumns({"sha256": F.sha2("conteudo", 256), "size_bytes": F.length("conteudo")})
+        .drop("conteudo")
+    )
+    first = F.min(F.struct("recebido_em", "arquivo_id")).alias("first")
+    return (
+        salted_join(files, files.groupBy(*same_file).agg(first), same_file)
+        .where(F.col("arquivo_id") != F.col("first.arquivo_id"))
+        .select(
+            "arquivo_id",
+            "nome",
+            F.col("size_bytes").cast("long"),
+            F.col("first.arquivo_id").alias("original_arquivo_id"),
+            elapsed(F.col("first.recebido_em"), F.col("recebido_em"), HOUR).alias("hours_after"),
+        )
+    )
+
+
+def misplaced_hotspots(spark: SparkSession, source: str, *, box: Box = STATE_BOX) -> DataFrame:
+    """Stored detections outside the state's box, which loads accept as they check no range.
+
+    ``fault`` is ``swapped`` or ``sign`` if exchanging the coordinates or flipping a sign brings
+    the detection inside, to ``likely_lat`` and ``likely_lon``; otherwise it is ``unexplained``.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+
+    def repair(fault: str, new_lat: Column, new_lon: Column) -> Column:
+        place = new_lat.alias("likely_lat"), new_lon.alias("likely_lon")
+        return F.when(box.contains(new_lat, new_lon), F.struct(F.lit(fault).alias("fault"), *place))
+
+    flipped = [repair("sign", *place) for place in ((-lat, lon), (lat, -lon), (-lat, -lon))]
+    return (
+        Tables(spark, source)["foco_calor"]
+        .where(~box.contains(lat, lon))
+        .withColumn("repair", F.coalesce(repair("swapped", lon, lat), *flipped))
+        .select("id", *KEY, "municipio", "repair.*")
+        .fillna({"fault": "unexplained"})
+    )

@@ -158,6 +158,7 @@ def satellite_coverage_gaps(
 ) -> DataFrame:
     """Each satellite's long silences, with what others saw meanwhile: 0 is a hole in the table."""
     counts = checkpoint(read_hotspots(spark, source).groupBy("satelite", "day").count())
+    # This window has no partitions, but only one row per day.
     through = F.sum("count").over(Window.orderBy("day"))
     totals = (
         counts.groupBy("day")

@@ -15,6 +15,9 @@ _SKETCH_BITS = 14
 # by less than a tenth of the count that makes a cell reportable.
 _COUNTERS_PER_CELL = 40
 
+# The tasks' sketches are first merged into this many.
+_MERGERS = 512
+
 
 def approx_burned_cells(
     spark: SparkSession, source: str, *, cells_per_degree: int = 100, target: str | None = None
@@ -45,16 +48,25 @@ def approx_hottest_cells(
 ) -> DataFrame:
     """The map cells that hold at least one in ``one_in`` detections, with estimated counts.
 
-    Each task sends one frequent-items sketch of fixed size instead of its cells. No such cell
-    is missed, and none with less than half that share is reported.
+    Each task sends one frequent-items sketch of fixed size instead of its cells, and these are
+    merged in two steps. No such cell is missed, and none with under half that share is reported.
     """
     cell = F.concat_ws(" ", *grid_cell(cells_per_degree))
-    hottest = F.call_function(
-        "approx_top_k", cell, F.lit(2 * one_in), F.lit(_COUNTERS_PER_CELL * one_in)
-    )
+    counters = F.lit(_COUNTERS_PER_CELL * one_in)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    hottest = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
     return (
         read_hotspots(spark, source)
-        .agg(hottest.alias("hottest"), F.count("*").alias("total_rows"))
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(
+            F.call_function("approx_top_k_accumulate", cell, counters).alias("sketch"),
+            F.count("*").alias("total_rows"),
+        )
+        # Grouping leaves no row for an empty table, whose sketch could not be read.
+        .groupBy(F.lit(True))
+        .agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))
+        .withColumn("hottest", hottest)
         .select(F.inline("hottest"), "total_rows")
         .where(F.col("count") * one_in >= 0.75 * F.col("total_rows"))
         .select(

@@ -7,11 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberdesk.defaults import AS_OF
-from emberdesk.functions.geometry import CELL, grid_cell, microdegrees
+from emberdesk.defaults import AS_OF, STATE_BOX
+from emberdesk.functions.geometry import CELL, Box, grid_cell, microdegrees
 from emberdesk.operators.skew import salted_join
 from emberdesk.plans.fires.detections import read_hotspots
-from emberdesk.sinks.hotspot_table import Box
 from emberdesk.storage import checkpoint, measured_checkpoint
 
 # The last finished year is held out, so that every model can be checked against it.
@@ -194,18 +193,10 @@ def _fit_bases(places: DataFrame, count: int, seed: int) -> list[tuple[float, fl
 
 
 def brigade_base_clusters(
-    spark: SparkSession,
-    source: str,
-    *,
-    count: int = 20,
-    south: float = -19,
-    north: float = -8,
-    west: float = -47,
-    east: float = -37,
-    seed: int = 0,
+    spark: SparkSession, source: str, *, count: int = 20, box: Box = STATE_BOX, seed: int = 0
 ) -> DataFrame:
     """Propose two or more brigade bases close to where fires occur within a box."""
-    hotspots = read_hotspots(spark, source).where(Box(south, north, west, east).contains())
+    hotspots = read_hotspots(spark, source).where(box.contains(F.col("lat"), F.col("lon")))
     places = hotspots.select(F.col("lat").cast("double"), F.col("lon").cast("double"))
     bases = _fit_bases(places, count, seed)
     while True:

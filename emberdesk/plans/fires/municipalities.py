@@ -40,7 +40,7 @@ def match_hotspot_municipalities(
         .withColumn("folded", fold_name(F.col("municipio")))
     )
     register = (
-        state_municipalities(Tables(spark, source)["municipio"], state_code)
+        state_municipalities(Tables(spark, source).lookup("municipio"), state_code)
         .withColumnRenamed("municipio", "register_name")
         .withColumn("folded_name", fold_name(F.col("register_name")))
     )
@@ -62,7 +62,7 @@ def fires_and_cases_by_municipality(
 ) -> DataFrame:
     """Detections against cases opened, per municipality and year: where does enforcement lag?"""
     tables = Tables(spark, source)
-    register = state_municipalities(tables["municipio"], state_code)
+    register = state_municipalities(tables.lookup("municipio"), state_code)
     fires = with_municipality_id(
         read_hotspots(spark, source).groupBy("municipio", "year").count(), register
     )
@@ -95,7 +95,7 @@ def hotspots_before_case_opening(
     timeline, and the difference of the running count between them is the answer.
     """
     tables = Tables(spark, source)
-    register = state_municipalities(tables["municipio"], state_code)
+    register = state_municipalities(tables.lookup("municipio"), state_code)
     detections = with_municipality_id(
         read_hotspots(spark, source)
         .groupBy("municipio", "data")

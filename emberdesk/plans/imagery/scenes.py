@@ -114,7 +114,7 @@ def imagery_scene_processing(
     arguments = [F.col(name) for name in ("path", "height", "width", "first_row")]
     processed = stage(
         for_each_row(
-            share_out(strips, SCENE, "first_row"),
+            share_out(strips),
             tile_strip,
             [*arguments, F.lit(tile_pixels), F.lit(burned_below)],
             f"tiles {_TILES}, error string",

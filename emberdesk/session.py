@@ -55,6 +55,9 @@ MIN_HEAVY_ROWS = Limit("spark.emberdesk.minHeavyRows", 50_000)
 # A table with more rows is shuffled with salt instead of being broadcast.
 MAX_BROADCAST_ROWS = Limit("spark.emberdesk.maxBroadcastRows", 200_000)
 
+# A list of names that takes more bytes on disk is not broadcast on purpose.
+MAX_BROADCAST_BYTES = Limit("spark.emberdesk.maxBroadcastBytes", 8 * 1024 * 1024)
+
 # A cell of space and time with more points is searched through a tree of boxes.
 MAX_CELL_POINTS = Limit("spark.emberdesk.maxCellPoints", 1_024)
 

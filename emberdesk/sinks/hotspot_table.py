@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberdesk.functions.geometry import Box
 from emberdesk.functions.times import moment
 from emberdesk.operators.keys import assign_ids, dedupe_first, new_keys
 from emberdesk.sinks.table import Table
@@ -29,24 +28,6 @@ _ORIGIN = {"feed": "string", "arquivo_id": "bigint", "linha_id": "bigint"}
 _SCHEMA = ", ".join([SCHEMAS["foco_calor"], *map(" ".join, _ORIGIN.items()), "year int"])
 
 
-@dataclass(frozen=True)
-class Box:
-    """A rectangle on the map, in degrees, borders included."""
-
-    south: float
-    north: float
-    west: float
-    east: float
-
-    def contains(self) -> Column:
-        """Whether ``lat`` and ``lon`` lie inside. Decimal bounds keep the test in the scan."""
-        south, north, west, east = (
-            F.lit(Decimal(str(side))).cast("decimal(10,6)")
-            for side in (self.south, self.north, self.west, self.east)
-        )
-        return F.col("lat").between(south, north) & F.col("lon").between(west, east)
-
-
 class HotspotTable:
     """Each change is published in one step, so a load is stored wholly or not at all.
 
@@ -81,7 +62,8 @@ class HotspotTable:
         """One satellite's detections within a box, from ``start`` up to but not at ``end``."""
         in_time = (F.col("data") >= moment(start)) & (F.col("data") < moment(end))
         rows = self.read(range(start.year, end.year + 1))
-        return rows.where(in_time & (F.col("satelite") == satellite) & box.contains())
+        in_box = box.contains(F.col("lat"), F.col("lon"))
+        return rows.where(in_time & (F.col("satelite") == satellite) & in_box)
 
     def inherit(self, path: str) -> None:
         """Unless the table exists, let it start with the Parquet rows of earlier loads.

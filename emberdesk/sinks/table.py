@@ -12,6 +12,7 @@ ever deleted; ``unused_folders`` tells what the owner may clear away.
 """
 
 import json
+from bisect import bisect
 from collections.abc import Iterable
 from uuid import uuid4
 
@@ -45,9 +46,8 @@ class Table:
         self.spark = spark
         self._root = Location(spark, str(path))
         self._partition_by = partition_by
-        published = [name for name in (self._root / "versions").names() if name.endswith(".json")]
-        if published:
-            self._state = json.loads((self._root / "versions" / published[-1]).read_text())
+        if version := self._latest_version():
+            self._state = json.loads(self._listing(version).read_text())
         else:
             columns = schema and StructType.fromDDL(schema).jsonValue()
             self._state = {"version": 0, "schema": columns, "folders": [], "notes": {}}
@@ -99,6 +99,17 @@ class Table:
         used = {folder.split("/")[0] for folder in self._state["folders"]}
         return [(data / name).path for name in data.names() if name not in used]
 
+    def _listing(self, version: int) -> Location:
+        return self._root / "versions" / f"{version}.json"
+
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so a search needs no listing of them all."""
+        beyond = 1
+        while self._listing(beyond).exists():
+            beyond *= 2
+        versions = range(1, beyond)
+        return bisect(versions, False, lo=beyond // 2, key=lambda n: not self._listing(n).exists())
+
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict) -> DataFrame:
         if kept:
             expected = StructType.fromJson(self._state["schema"]).simpleString()
@@ -115,8 +126,7 @@ class Table:
             "notes": {**self.notes, **notes},
         }
         try:
-            listing = self._root / "versions" / f"{state['version']:012d}.json"
-            listing.create_text(json.dumps(state))
+            self._listing(state["version"]).create_text(json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(self._root.path) from error
         self._state = state

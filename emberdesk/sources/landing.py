@@ -23,11 +23,11 @@ FETCH_TIMEOUT_S = 300
 _LANDED = "path string, size_bytes bigint, sha256 string, error string"
 
 
-def share_out(work: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows that each stand for much work. By their size, Spark would use a single task."""
+def share_out(work: DataFrame) -> DataFrame:
+    """Deal out rows that each stand for much work. By their size, Spark would use one task."""
     spark = work.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return work.repartition(max(cores, min(shuffle_tasks(spark), 4 * cores)), *keys)
+    return work.repartition(max(cores, min(shuffle_tasks(spark), 4 * cores)))
 
 
 def for_each_row(
@@ -67,8 +67,7 @@ def fetch_files(manifest: DataFrame, folder: str, timeout_s: float = FETCH_TIMEO
     """
     promised = F.col("sha256") if "sha256" in manifest.columns else F.lit(None).cast("string")
     arguments = [F.col("url"), _target(manifest, folder, F.col("nome")), F.lit(timeout_s), promised]
-    shared_out = share_out(manifest, "arquivo_id")
-    return for_each_row(shared_out, file_tasks.fetch, arguments, _LANDED, drop=["url"])
+    return for_each_row(share_out(manifest), file_tasks.fetch, arguments, _LANDED, drop=["url"])
 
 
 def land_files(deliveries: DataFrame, folder: str) -> DataFrame:

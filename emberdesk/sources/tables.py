@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberdesk.session import MAX_BROADCAST_BYTES
+from emberdesk.storage import Location
 
 SCHEMAS = {
     # Feed files as delivered.
@@ -47,22 +48,36 @@ SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
 class Tables:
-    """The tables in a folder, each a Parquet file or folder called ``<name>.parquet``."""
+    """The tables in a folder, each a Parquet file or folder called ``<name>.parquet``.
+
+    A table's files are listed once, so that all parts of a job read the same ones.
+    """
 
-    spark: SparkSession
-    folder: str
-    substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, folder: str, **substitutes: DataFrame):
+        self.spark = spark
+        self._folder = str(folder).rstrip("/")
+        self._substitutes = substitutes
+        self._opened = dict(substitutes)
 
     def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+        return f"{self._folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.substitutes:
-            return self.substitutes[name]
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._opened[name]
+
+    def lookup(self, name: str) -> DataFrame:
+        """A list of names to join to. It is broadcast if its files are small.
+
+        A larger one is shuffled, and Spark's adaptive execution then splits any heavy code.
+        """
+        if name in self._substitutes:
+            return self[name]
+        size = Location(self.spark, self.path(name)).size_bytes()
+        return F.broadcast(self[name]) if size <= MAX_BROADCAST_BYTES.of(self.spark) else self[name]
 
     def replacing(self, **substitutes: DataFrame) -> Tables:
-        """The same tables with some taken from elsewhere, such as a staged copy."""
-        return Tables(self.spark, self.folder, {**self.substitutes, **substitutes})
+        """The same tables with some taken from elsewhere."""
+        return Tables(self.spark, self._folder, **{**self._substitutes, **substitutes})

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,15 +31,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    @property
-    def _hadoop(self):
-        return self.spark._jvm.org.apache.hadoop.fs
-
-    @property
+    @cached_property
     def _path(self):
-        return self._hadoop.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _files(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -54,6 +51,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

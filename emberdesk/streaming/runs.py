@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberdesk.session import shuffle_tasks
 from emberdesk.storage import Location, scratch_scope
 
 # A replay takes this many micro-batches unless it is told otherwise.
@@ -50,7 +49,8 @@ def replay(
     spark = rows.sparkSession
     arrivals = Location(spark, folder)
     if not arrivals.exists():
-        files_per_batch = math.ceil(shuffle_tasks(spark) / batches)
+        splits = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        files_per_batch = math.ceil(splits / batches)
         files = rows.repartitionByRange(files_per_batch * batches, *arrival)
         arrivals.create_folder(files.write.parquet)
     file_count = sum(name.endswith(".parquet") for name in arrivals.names())

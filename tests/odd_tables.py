@@ -114,6 +114,8 @@ def _moves(dice: _Dice) -> list[dict]:
 def _hotspots(dice: _Dice) -> list[dict]:
     keys = {(Decimal("9999.999999"), Decimal("-9999.999999"), TIMES[0])}
     keys.add((Decimal("-9999.5"), Decimal("0.000001"), TIMES[0]))
+    for lat, lon in [(-44, -14), (14, -44), (8, 37)]:
+        keys.add((Decimal(lat), Decimal(lon), TIMES[1]))
     while len(keys) < 600:
         time = dice.mostly(TIMES[4] + dice.choice(SHIFTS[:9]), dice.time())
         keys.add((dice.degrees(-14), dice.degrees(-44), time))
@@ -214,7 +216,8 @@ def _files(dice: _Dice) -> list[dict]:
         periodo = "20240229"[: len(feed.period_format)]
         contents = broken if feed.is_zipped else broken[:3]
         files += [feed_file(feed, periodo, one, len(files) + i) for i, one in enumerate(contents)]
-    return files
+    resent = [{**file, "arquivo_id": 2000 + i} for i, file in enumerate(files[:2] * 3)]
+    return files + resent
 
 
 def _records(columns: str, rows: list[tuple]) -> list[dict]:

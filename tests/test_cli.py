@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from emberdesk import cli
+from emberdesk.functions.geometry import Box
 from emberdesk.jobs import JOBS
 from tests.support import assert_same_rows
 
@@ -29,6 +30,7 @@ def test_every_job_explains_itself(capsys):
 
 def test_a_job_runs_and_saves_its_result(spark, small, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["case_entry_and_exit", "--source", small, "--areas", "0001", "--output", output])
-    expected = JOBS["case_entry_and_exit"](spark, small, areas=["0001"])
+    box = Box(south=-13.5, north=-8, west=-47, east=-37)
+    cli.main(["misplaced_hotspots", "--source", small, "--box", *map(str, box), "--output", output])
+    expected = JOBS["misplaced_hotspots"](spark, small, box=box)
     assert_same_rows(spark.read.parquet(output), expected)

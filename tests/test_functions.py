@@ -49,11 +49,7 @@ def test_lines_split_as_the_standard_library_splits_them(spark):
     dice = random.Random(2)
     lines = ["".join(dice.choices('",, a\\é', k=dice.randint(1, 12))) for _ in range(3_000)]
     lines.append('"' + 'long ""cell"", ' * 5_000 + '",end')
-
-    def values(line):
-        return F.transform(csv_lines.split_cells(line), csv_lines.unquote)
-
-    assert evaluate(spark, values, lines) == [next(csv.reader([line])) for line in lines]
+    check(spark, csv_lines.split_cells, {line: next(csv.reader([line])) for line in lines})
 
 
 def test_names_fold_alike_however_their_accents_are_written(spark):

@@ -7,6 +7,7 @@ import pytest
 from emberdesk.jobs import JOBS
 from emberdesk.plans.cases.moves import read_moves
 from emberdesk.plans.cases.report import routing_report
+from emberdesk.session import MAX_BROADCAST_BYTES
 from emberdesk.sources.tables import Tables
 from tests.support import plan_of, settings
 
@@ -31,9 +32,12 @@ def test_the_report_reduces_the_log_before_every_shuffle(spark, small):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(fim_da_fila,1\)", plan)
 
 
-def test_the_report_forces_no_broadcast(spark, small):
+def test_the_report_broadcasts_only_lists_that_it_has_measured(spark, small):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert "Broadcast" not in report_plan(spark, small)
+        shuffle_keys = set(re.findall(r"hashpartitioning\((\w+)#", report_plan(spark, small)))
+        assert shuffle_keys == {"processo_id", "cliente_id", "cep_id"}
+        with settings(spark, {MAX_BROADCAST_BYTES.setting: 100}):
+            assert "Broadcast" not in report_plan(spark, small)
 
 
 def test_a_lookup_skips_other_years_satellites_and_places(spark, small):

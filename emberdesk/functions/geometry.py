@@ -37,13 +37,17 @@ def point(x: Column, y: Column, srid: int = SRID) -> Column:
     return F.struct(F.lit(srid).alias("srid"), x.alias("x"), y.alias("y"))
 
 
+def finite(number: Column) -> Column:
+    """The double, or null if it is infinite or no number."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def plain_decimal(number: Column) -> Column:
     """A double as text without exponent that reads back exactly; null unless it is finite."""
-    text = number.cast("string")
+    text = finite(number).cast("string")
     # 340 places hold the last digit of the smallest double.
     spelled_out = F.regexp_replace(F.format_string("%.340f", number), r"(?<=[0-9])0+\z", "")
-    is_finite = F.abs(number) < float("inf")
-    return F.when(text.contains("E"), spelled_out).when(is_finite, text)
+    return F.when(text.contains("E"), spelled_out).otherwise(text)
 
 
 def point_ewkt(x: Column, y: Column, srid: int = SRID) -> Column:

@@ -30,6 +30,9 @@ _PROBE = tuple(f"probe_{name}" for name in _POINT)
 # The width of a cell. Wider ones mean more comparisons, but fewer copies of a probe to shuffle.
 _REACHES_PER_CELL = 3
 
+# Boxes are cut by place sooner than by time, since the nearest point is the nearest in place.
+_TIME_STRETCH = 32
+
 # The points that share a tree of boxes.
 _CROWD = ("cell", "label")
 
@@ -171,7 +174,8 @@ def _search(
     # A sparse cell next to a crowd is visited by all of that crowd.
     sparse = salted_join(in_cells(probes, "left_anti"), in_cells(points, "left_anti"), ["cell"])
     crowds = in_cells(points, "left_semi")
-    tree = BoxTree.build(crowds, reach.cell_sides, _CROWD, size["largest"])
+    curve = {**reach.cell_sides, "t": reach.cell_sides["t"] * _TIME_STRETCH}
+    tree = BoxTree.build(crowds, curve, _CROWD, size["largest"])
     finds = point_by_point(sparse)
     for found in _descend(in_cells(probes, "left_semi"), tree, reach, allowed, examine):
         finds = finds.unionByName(found, allowMissingColumns=True)

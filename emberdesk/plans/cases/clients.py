@@ -38,19 +38,14 @@ def client_case_portfolio(
     tables = Tables(spark, source)
     opened = epoch_day(F.col("data_formacao"))
     unit_day = F.when(F.col("reached_unit"), opened)
+    links = _complete_links(tables)
+    owned = links.groupBy(CLIENT, CASE).agg(
+        F.bool_or(F.col("gerador_acao") == "1").alias("is_caused")
+    )
+    unit_cases = cases_reaching(read_moves(spark, source), areas)
+    cases = tables["processo"].select(CASE, "data_formacao").join(unit_cases, CASE, "full")
     spans = (
-        _complete_links(tables)
-        .groupBy(CLIENT, CASE)
-        .agg(F.bool_or(F.col("gerador_acao") == "1").alias("is_caused"))
-        .transform(
-            salted_join,
-            tables["processo"]
-            .select(CASE, "data_formacao")
-            .join(cases_reaching(read_moves(spark, source), areas), CASE, "full"),
-            [CASE],
-            "left",
-            skewed_like=_complete_links(tables),
-        )
+        salted_join(owned, cases, [CASE], "left", skewed_like=links)
         .groupBy(CLIENT, floor_div(opened, repeat_within_days + 1).alias("span"))
         .agg(
             F.count("*").alias("cases"),

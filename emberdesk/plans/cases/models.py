@@ -93,19 +93,25 @@ def classify_case_family(
     in_use = known.join(cases.where(is_old).select(FAMILY).distinct(), FAMILY, "left_semi")
     # The classes of the model: no more than the catalog's families.
     families = sorted(family for (family,) in in_use.collect())
-    if not families:
-        return cases.select(CASE, FAMILY, F.lit(None).cast("string").alias("predicted_family_id"))
+    classes = F.lit(families).cast("array<string>")
 
     described = spread(cases, CASE).withColumn("words", words(F.col("descricao")))
     is_training = (is_old & F.col(FAMILY).isin(*families)).eqNullSafe(True)
-    label = F.array_position(F.lit(families), F.col(FAMILY)) - 1
-    training = checkpoint(described.where(is_training).select("words", label.alias("label")))
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True)
-    model = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.5)]).fit(training)
-    predicted = F.get(F.lit(families), F.col("prediction").cast("int"))
-    return model.transform(described.where(~is_training)).select(
-        CASE, FAMILY, predicted.alias("predicted_family_id")
+    label = F.array_position(classes, F.col(FAMILY)) - 1
+    training, found = measured_checkpoint(
+        described.where(is_training).select("words", label.alias("label")),
+        words=F.sum(F.size("words")),
     )
+    others = described.where(~is_training)
+    if found["words"]:
+        vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True)
+        model = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.5)]).fit(training)
+        others = model.transform(others)
+    else:
+        commonest = training.select(F.mode("label", deterministic=True))
+        others = others.withColumn("prediction", commonest.scalar())
+    predicted = F.get(classes, F.col("prediction").cast("int"))
+    return others.select(CASE, FAMILY, predicted.alias("predicted_family_id"))
 
 
 def predict_next_area(

@@ -35,11 +35,11 @@ def append_new_hotspots(
 ) -> DataFrame:
     """Merge feed lines into the hotspot table, first line first, and return the inserted rows.
 
-    The table is ``hotspots`` under ``target``; if it does not exist it starts as ``foco_calor``.
+    If ``target`` has no hotspot table yet, it starts as the source's ``foco_calor.parquet``.
     """
     tables = Tables(spark, source)
-    table = HotspotTable(spark, f"{target or scratch_folder(spark, 'fires')}/hotspots")
-    table.inherit(tables.path("foco_calor"))
+    table = HotspotTable(spark, target or scratch_folder(spark, "fires"))
+    table.inherit(tables.parquet_path("foco_calor"))
     offered, found = measured_checkpoint(
         judge_lines(spread(filter_state(tables["foco_linha"], state)), state)
         .where(F.col("verdict") == OK)

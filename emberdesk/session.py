@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load or micro-batch generates more classes than the default cache holds for the next.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state is never evicted, so it has to live on disk.

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from emberdesk.functions.geometry import Box
 from emberdesk.functions.times import moment
 from emberdesk.operators.keys import assign_ids, dedupe_first, new_keys
+from emberdesk.schemas import SCHEMAS
 from emberdesk.sinks.table import Table
-from emberdesk.sources.tables import SCHEMAS
 from emberdesk.storage import Location
 
 log = logging.getLogger(__name__)
 
+HOTSPOTS = "foco_calor"
+
 # The satellite is no part of the key: of two that see one place at one time, the first stays.
 KEY = ("lat", "lon", "data")
 
@@ -25,19 +27,19 @@ LABELS = {"satelite": 30, "pais": 50, "estado": 50, "municipio": 100, "bioma": 5
 # Besides its values, a row records the file or line that supplied it, where that is known.
 _ORIGIN = {"feed": "string", "arquivo_id": "bigint", "linha_id": "bigint"}
 
-_SCHEMA = ", ".join([SCHEMAS["foco_calor"], *map(" ".join, _ORIGIN.items()), "year int"])
+_SCHEMA = ", ".join([SCHEMAS[HOTSPOTS], *map(" ".join, _ORIGIN.items()), "year int"])
 
 
 class HotspotTable:
-    """Each change is published in one step, so a load is stored wholly or not at all.
+    """The table ``foco_calor`` in a folder. A load is stored wholly or not at all.
 
     The methods that take a ``batch`` keep its first row per key in ``order``, and return the
     rows that they stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = Table(spark, path, partition_by="year", schema=_SCHEMA)
+        self._table = Table(spark, f"{folder}/{HOTSPOTS}", partition_by="year", schema=_SCHEMA)
 
     @property
     def exists(self) -> bool:
@@ -66,13 +68,14 @@ class HotspotTable:
         return rows.where(in_time & (F.col("satelite") == satellite) & in_box)
 
     def inherit(self, path: str) -> None:
-        """Unless the table exists, let it start with the Parquet rows of earlier loads.
+        """Unless the table exists, let it start with the Parquet rows of earlier loads, if any.
 
         They are read where they lie, and must stay as they are until ``compact`` has run.
         """
-        if not self.exists:
+        earlier = Location(self._spark, path)
+        if not self.exists and earlier.exists():
             last_id = self._inherited(path).select(F.max("id")).first()[0]
-            self._table.note(inherited=Location(self._spark, path).uri, last_id=last_id or 0)
+            self._table.note(inherited=earlier.uri, last_id=last_id or 0)
 
     def compact(self) -> None:
         """Rewrite all rows, inherited ones included, in the order that suits lookups."""
@@ -121,7 +124,7 @@ class HotspotTable:
         return rows
 
     def _inherited(self, path: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS["foco_calor"]).parquet(path)
+        return self._spark.read.schema(SCHEMAS[HOTSPOTS]).parquet(path)
 
 
 def _in_years(years: Collection[int]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from emberdesk.functions.times import clock_text
-from emberdesk.storage import Location
+from emberdesk.storage import Location, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ class Snapshots:
         """All snapshots' rows as text under these column names, after the ``snapshot`` name."""
         schema = StructType([StructField(column, StringType()) for column in columns])
         reader = self.folder.spark.read.schema(schema).options(**CSV_OPTIONS)
-        rows = reader.csv([]).select(F.lit("").alias("snapshot"), "*")
+        rows = no_rows(self.folder.spark, schema).select(F.lit("").alias("snapshot"), "*")
         for name in self.names():
             snapshot = reader.csv((self.folder / name).path)
             rows = rows.unionByName(snapshot.withColumn("snapshot", F.lit(name)))

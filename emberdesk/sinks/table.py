@@ -19,7 +19,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from emberdesk.storage import Location
+from emberdesk.storage import Location, no_rows
 
 _WRITE = "_write"
 
@@ -70,9 +70,9 @@ class Table:
         data = self._root / "data"
         schema = StructType.fromJson(self._state["schema"])
         folders = [(data / folder).path for folder in self._state["folders"]]
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", data.path)
+        if not folders:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", data.path)
         return reader.parquet(*folders).select(*schema.names)
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:

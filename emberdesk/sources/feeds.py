@@ -29,6 +29,7 @@ class Feed:
         return self.file_name.endswith(".zip")
 
 
+# The feeds with their period formats, file names and headers as the publisher writes them.
 YEARLY = Feed(
     "anual", "yyyy", "focos_br_todos-sats_%s.zip", ("latitude", "longitude", "data_pas", *CELLS[3:])
 )

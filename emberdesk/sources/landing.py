@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from emberdesk.operators.skew import spread
 from emberdesk.session import shuffle_tasks
 from emberdesk.sources import file_tasks
-from emberdesk.storage import Location
+from emberdesk.storage import Location, checkpoint
 
 FETCH_TIMEOUT_S = 300
 
@@ -67,7 +67,9 @@ def fetch_files(manifest: DataFrame, folder: str, timeout_s: float = FETCH_TIMEO
     """
     promised = F.col("sha256") if "sha256" in manifest.columns else F.lit(None).cast("string")
     arguments = [F.col("url"), _target(manifest, folder, F.col("nome")), F.lit(timeout_s), promised]
-    return for_each_row(share_out(manifest), file_tasks.fetch, arguments, _LANDED, drop=["url"])
+    outcomes = for_each_row(share_out(manifest), file_tasks.fetch, arguments, _LANDED, drop=["url"])
+    # A repeated download may end differently, so no lost task may cause one from here on.
+    return checkpoint(outcomes)
 
 
 def land_files(deliveries: DataFrame, folder: str) -> DataFrame:

@@ -1,83 +1,63 @@
-"""The source tables, read from Parquet with declared schemas."""
+"""The folder of source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from emberdesk.schemas import SCHEMAS
 from emberdesk.session import MAX_BROADCAST_BYTES
+from emberdesk.sinks.hotspot_table import HOTSPOTS, HotspotTable
+from emberdesk.sinks.table import Table
 from emberdesk.storage import Location
 
-SCHEMAS = {
-    # Feed files as delivered.
-    "foco_arquivo": """
-        arquivo_id bigint, feed string, periodo string, nome string,
-        recebido_em timestamp_ntz, conteudo binary""",
-    # Feed lines, already split into raw text cells.
-    "foco_linha": """
-        linha_id bigint, feed string, periodo string, recebido_em timestamp_ntz,
-        lat string, lon string, data_hora_gmt string, satelite string, municipio string,
-        estado string, pais string, bioma string""",
-    # Stored fire detections.
-    "foco_calor": """
-        id bigint, lat decimal(10,6), lon decimal(10,6), data timestamp_ntz, satelite string,
-        pais string, estado string, municipio string, bioma string,
-        geom struct<srid: int, x: double, y: double>""",
-    # Hand-overs of cases.
-    "movimento_processo": """
-        move_id bigint, processo_id string, data_hora timestamp_ntz,
-        area_usuario_inicio_id string, area_usuario_destino_id string,
-        usuario_inicio_id string, usuario_destino_id string, status_processo_id string,
-        fim_da_fila int, excluido int""",
-    # Cases.
-    "processo": """
-        processo_id string, numero string, descricao string, data_formacao timestamp_ntz,
-        municipio_id string, familia_processo_id string, grupo_tipo_processo_id string,
-        tipo_processo_id string""",
-    # Links between cases and clients, the clients, and their postal codes.
-    "processo_cliente": "processo_id string, cliente_id string, gerador_acao string",
-    "cliente": "cliente_id string, cep_id string",
-    "cep": "cep_id string, municipio_id string, uf_id string",
-    # The general register of municipalities and the state's own.
-    "municipio": "municipio_id string, uf_id string, municipio string",
-    "municipio_ba": "municipio_id string, uf_id string, municipio string",
-    # Areas of the office.
-    "area": "area_id string, area string, sigla string",
-    # Names of users, statuses, families, groups and types, one list per ``tabela``.
-    "catalogo": "tabela string, codigo string, nome string",
-}
-
 
 class Tables:
-    """The tables in a folder, each a Parquet file or folder called ``<name>.parquet``.
+    """The tables in a folder, read with their declared schemas.
 
-    A table's files are listed once, so that all parts of a job read the same ones.
+    Each is a Parquet file or folder called ``<name>.parquet``, unless a load or a staging job
+    keeps it current there as ``<name>``. A table's files are listed once, so that all parts of
+    a job read the same ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **substitutes: DataFrame):
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._folder = Location(spark, str(folder))
         self._substitutes = substitutes
         self._opened = dict(substitutes)
 
-    def path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def parquet_path(self, name: str) -> str:
+        return (self._folder / f"{name}.parquet").path
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def lookup(self, name: str) -> DataFrame:
-        """A list of names to join to. It is broadcast if its files are small.
+        """A list of names to join to. It is broadcast if its Parquet files are small.
 
-        A larger one is shuffled, and Spark's adaptive execution then splits any heavy code.
+        Any other is left to Spark, whose adaptive execution splits heavy codes in a shuffle.
         """
-        if name in self._substitutes:
+        if name in self._substitutes or self._is_kept_current(name):
             return self[name]
-        size = Location(self.spark, self.path(name)).size_bytes()
+        size = Location(self.spark, self.parquet_path(name)).size_bytes()
         return F.broadcast(self[name]) if size <= MAX_BROADCAST_BYTES.of(self.spark) else self[name]
 
     def replacing(self, **substitutes: DataFrame) -> Tables:
         """The same tables with some taken from elsewhere."""
-        return Tables(self.spark, self._folder, **{**self._substitutes, **substitutes})
+        return Tables(self.spark, self._folder.path, **{**self._substitutes, **substitutes})
+
+    def _is_kept_current(self, name: str) -> bool:
+        return Table(self.spark, (self._folder / name).path).exists
+
+    def _open(self, name: str) -> DataFrame:
+        if not self._is_kept_current(name):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.parquet_path(name))
+        if name == HOTSPOTS:
+            rows = HotspotTable(self.spark, self._folder.path).read()
+        else:
+            rows = Table(self.spark, (self._folder / name).path).read()
+        declared = StructType.fromDDL(SCHEMAS[name])
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in declared])

@@ -22,7 +22,7 @@ CONFIRMATION_PERIOD = timedelta(days=45)
 
 
 def keep_hotspots(deliveries: DataFrame, target: str, state: str = STATE) -> DataStreamWriter:
-    """Load a stream of deliveries into the tables ``hotspots`` and ``audit`` under ``target``.
+    """Load a stream of deliveries into the tables ``foco_calor`` and ``audit`` under ``target``.
 
     The table is the only state: a batch that comes again finds its keys stored.
     """
@@ -41,9 +41,9 @@ def stream_hotspot_files(
     batches: int = REPLAY_BATCHES,
     target: str | None = None,
 ) -> DataFrame:
-    """Stream the daily and monthly files into a hotspot table that starts as ``foco_calor``."""
+    """Stream the daily and monthly files into a hotspot table that starts as the source's."""
     tables, target = Tables(spark, source), target or scratch_folder(spark, "fires")
-    Loader(spark, target, state).hotspots.inherit(tables.path("foco_calor"))
+    Loader(spark, target, state).hotspots.inherit(tables.parquet_path("foco_calor"))
     deliveries = tables["foco_arquivo"].where(is_feed(DAILY, MONTHLY))
     stream = replay(deliveries, f"{target}/arrivals", ["recebido_em", "arquivo_id"], batches)
     drain(keep_hotspots(stream, target, state))

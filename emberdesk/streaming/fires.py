@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberdesk.defaults import STATE
 from emberdesk.functions.geometry import CELL, grid_cell
 from emberdesk.functions.times import DAY, epoch_day, hour_start
+from emberdesk.operators.skew import first_occurrences
 from emberdesk.plans.feeds.cleaning import filter_state, keyed_lines
 from emberdesk.sinks.hotspot_table import KEY
 from emberdesk.sinks.keyed_table import KeyedTable
@@ -21,7 +22,7 @@ ALERT_DETECTIONS = 5
 
 def _new_detections(lines: DataFrame, state: str) -> DataFrame:
     """Each place and time once, when it first comes in any feed."""
-    return keyed_lines(filter_state(lines, state)).select(*KEY).dropDuplicates()
+    return first_occurrences(keyed_lines(filter_state(lines, state)).select(*KEY))
 
 
 def _replay_lines(spark: SparkSession, source: str, target: str, batches: int) -> DataFrame:

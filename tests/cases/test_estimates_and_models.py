@@ -102,6 +102,15 @@ def test_the_whole_description_counts_but_not_its_case_or_padding(spark, tmp_pat
     assert [row["predicted_family_id"] for row in rows] == ["fire"] * 2 + ["water"] * 3
 
 
+@pytest.mark.parametrize("families", ["a", "baa"])
+def test_without_any_words_the_commonest_family_is_suggested(spark, tmp_path, families):
+    old = [{FAMILY: family, "data_formacao": datetime(2020, 1, 1)} for family in families]
+    cases = [{"processo_id": str(n), **case} for n, case in enumerate([*old, {"descricao": "new"}])]
+    catalog = [{"tabela": "familia_processo", "codigo": code} for code in "ab"]
+    source = write_tables(tmp_path, processo=cases, catalogo=catalog)
+    assert models.classify_case_family(spark, source).first()["predicted_family_id"] == "a"
+
+
 def test_next_area_beats_the_origins_commonest_destination(spark, medium):
     routed = [m for moves in histories(medium) for m in moves if m[DESTINATION] is not None]
     usual = defaultdict(Counter)

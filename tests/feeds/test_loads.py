@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from emberdesk.plans.feeds import lines, loads
+from emberdesk.plans.feeds.periods import hotspot_period_coverage
 from emberdesk.sinks.hotspot_table import KEY, LABELS, HotspotTable
 from emberdesk.sinks.table import Table
 from emberdesk.sources.feeds import CELLS, DAILY, YEARLY, due_days
@@ -141,11 +142,11 @@ def test_a_year_is_swapped_and_others_stay(spark, odd, tmp_path):
 
     again = as_rows(loads.replace_hotspot_year(spark, odd, target=str(tmp_path)))
     assert [row["change"] for row in again] == ["unchanged"] * len(after)
-    rows = as_rows(HotspotTable(spark, tmp_path / "hotspots").read())
+    rows = as_rows(HotspotTable(spark, tmp_path).read())
     assert len(rows) == len({row["id"] for row in rows}) == len(stored) - len(before) + len(after)
 
     assert loads.compact_hotspot_table(spark, target=str(tmp_path)).count() == 2
-    compacted = HotspotTable(spark, tmp_path / "hotspots").read()
+    compacted = HotspotTable(spark, tmp_path).read()
     assert_same_rows(compacted, rows)
     assert all(str(tmp_path) in file for file in compacted.inputFiles())
 
@@ -179,6 +180,15 @@ def test_a_stopped_load_is_completed_once_by_running_it_again(spark, tmp_path, m
     }
 
 
+def test_reports_read_what_was_loaded_into_their_source_folder(spark, tmp_path):
+    earlier = {"id": 7, "lat": Decimal(0), "lon": Decimal(0), "data": datetime(2020, 1, 1)}
+    delivery = feed_file(DAILY, "20240102", ONE_DAY, 1)
+    folder = write_tables(tmp_path, foco_arquivo=[delivery], foco_calor=[earlier])
+    loads.load_hotspots_daily(spark, folder, target=folder)
+    covered = hotspot_period_coverage(spark, folder).where("not missing")
+    assert dict(covered.select("periodo", "stored_rows").collect()) == {"2020": 1, "2024": 4}
+
+
 def test_a_rebuild_from_a_server_that_has_nothing_keeps_the_old_table(spark, empty, tmp_path):
     text = ONE_DAY.replace(",".join(CELLS), ",".join(YEARLY.header))
     file = feed_file(YEARLY, "2024", text, 1)

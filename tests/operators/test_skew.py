@@ -70,6 +70,16 @@ def test_measures_equal_plain_windows(spark, as_if_huge):
     assert_same_rows(sliced, rows.withColumns(windows))
 
 
+def test_a_lookup_reuses_the_timelines_shuffle(spark, as_if_huge):
+    rows, table = skewed(spark, 900), frame(spark, zip([7, 200, None], "abc"), "key long, v string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        numbered = Timeline.of(rows, ["key"], ["id"]).annotate(n=timeline.position())
+        joined = numbered.look_up(table).rows
+        shuffles = [plan_of(r).count("Exchange hashpartitioning") for r in (numbered.rows, joined)]
+    assert shuffles[1] == shuffles[0] + 1
+    assert_same_rows(joined.drop("n"), rows.join(table, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "right"])
 def test_salted_joins_equal_plain_ones(spark, as_if_huge, how):
     # Identical rows all get the same salt, which leaves the key's other salts empty.

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberdesk import session
-from emberdesk.sources.tables import SCHEMAS
+from emberdesk.schemas import SCHEMAS
 
 # Limits so low that small inputs take the paths meant for heavy keys and large tables.
 AS_IF_HUGE = {

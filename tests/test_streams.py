@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from emberdesk.plans.feeds.loads import Loader
+from emberdesk.schemas import SCHEMAS
 from emberdesk.sinks.hotspot_table import LABELS
 from emberdesk.sinks.keyed_table import KeyedTable
-from emberdesk.sources.tables import SCHEMAS
 from emberdesk.specifications import sql_for
 from emberdesk.streaming import cases, feeds, fires, journal
 from emberdesk.streaming.runs import drain

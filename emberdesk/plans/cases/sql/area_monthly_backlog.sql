@@ -7,12 +7,14 @@ WITH
     QUALIFY held_by IS DISTINCT FROM to_area_id
 ),
 calendar AS (
-    SELECT area_id, unnest(generate_series(first, DATE '2025-10-01', INTERVAL 1 MONTH))::DATE AS month
+    SELECT area_id,
+           unnest(generate_series(first, DATE '2025-10-01', INTERVAL 1 MONTH))::DATE AS month
     FROM (SELECT to_area_id AS area_id, min(month) AS first FROM changes GROUP BY ALL)
 ),
 flows AS (
     SELECT *,
-           (SELECT count(*) FROM changes WHERE to_area_id = area_id AND month = c.month) AS arrivals,
+           (SELECT count(*) FROM changes WHERE to_area_id = area_id AND month = c.month)
+               AS arrivals,
            (SELECT count(*) FROM changes WHERE held_by = area_id AND month = c.month) AS departures
     FROM calendar c
 )

@@ -102,7 +102,7 @@ def _measure(chunks: Iterable[bytes], write: Callable[[bytes], int] = len) -> di
     return {"size_bytes": size, "sha256": digest.hexdigest()}
 
 
-def _land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> dict:
+def land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> dict:
     """Make a file appear whole or not at all. One that an earlier attempt landed is kept."""
     files, path = _locate(target)
     if files.get_file_info(path).is_file:
@@ -126,7 +126,7 @@ def _land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> di
 
 def save(content: bytes | None, target: str) -> dict:
     """Land bytes that came in a table."""
-    return {"error": "nothing was delivered"} if content is None else _land([content], target)
+    return {"error": "nothing was delivered"} if content is None else land([content], target)
 
 
 def _download(url: str, timeout_s: float) -> Iterator[bytes]:
@@ -148,7 +148,7 @@ def _download(url: str, timeout_s: float) -> Iterator[bytes]:
 def fetch(url: str, target: str, timeout_s: float, sha256: str | None = None) -> dict:
     """Land a file from a web server or another file system."""
     try:
-        return _land(_download(url, timeout_s), target, sha256)
+        return land(_download(url, timeout_s), target, sha256)
     except SourceError as error:
         return {"error": str(error)}
 
@@ -174,7 +174,7 @@ def extract(path: str | None, wanted: str | None, target: str) -> dict:
         if member is None:
             return {"status": "no_member", "error": f"the archive holds no {wanted}"}
         try:
-            landed = _land(_unpacked(archive, member), target)
+            landed = land(_unpacked(archive, member), target)
         except SourceError as error:
             return {"status": "corrupt", "error": f"unreadable member: {error}"}
     return {"status": "extracted", "member": member.filename, **landed}

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 _scratch_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -158,21 +160,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Checkpoint ``rows`` and take their number (``rows``) and other aggregates on the way."""
+def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     aggregates = {"rows": F.count(F.lit(1)), **aggregates}
-    observed = rows.observe(observation, *[a.alias(name) for name, a in aggregates.items()])
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *named), observation
+
+
+def measured_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``rows`` and take their number (``rows``) and other aggregates on the way."""
+    observed, observation = _observed(rows, aggregates)
     return checkpoint(observed), observation.get
 
 
+def _copy(rows: DataFrame, path: str) -> DataFrame:
+    # Small row groups bound what a writer or reader holds, however wide the rows are.
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Cut lineage through a Parquet copy.
 
     Unlike a checkpoint, the copy can be read column by column and tells the optimizer its
     true size, which loops of self-joins need: their size estimates multiply at every step.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def measured_stage(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Stage ``rows`` and take their number (``rows``), stored ``bytes`` and other aggregates."""
+    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "stage"))
+    observed, observation = _observed(rows, aggregates)
+    return _copy(observed, folder.path), {**observation.get, "bytes": folder.size_bytes()}

@@ -10,8 +10,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Mapping
-from itertools import chain
+from collections.abc import Iterable, Mapping
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -95,10 +95,11 @@ class BytePairCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null one. No token is special."""
         split = regex.compile(self._pattern).findall
-        pieces = [split(text or "") for text in texts.to_pylist()]
-        coded = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
+        texts = texts.fill_null("").to_pylist()
+        coded, first_pieces = _numbered(map(split, texts))
+        if masks := _masks_for_newer_letters(coded.dictionary):
+            coded, first_pieces = _numbered(_cut_like(t, split(t.translate(masks))) for t in texts)
         ids = self._encode_pieces(coded.dictionary).take(coded.indices)
-        first_pieces = offsets_of([len(own) for own in pieces])
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
@@ -180,6 +181,29 @@ class BytePairCodec:
         piece[:] = ids[1:-1]
 
 
+def _numbered(texts: Iterable[list[str]]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All pieces as numbers among the distinct ones, and where each text's pieces start."""
+    texts = list(texts)
+    pieces = pa.array(list(chain.from_iterable(texts)), pa.binary())
+    return pieces.dictionary_encode(), offsets_of([len(own) for own in texts])
+
+
+def _masks_for_newer_letters(pieces: pa.BinaryArray) -> dict[int, str]:
+    """A non-character for each letter or digit here that is newer than Arrow's Unicode tables.
+
+    ``regex`` takes up new versions of Unicode sooner than Arrow and the common encoders do, which
+    split such a character off as a symbol.
+    """
+    characters = "".join(set(b"".join(pieces.to_pylist()).decode()))
+    letters = pa.array(regex.findall(r"[\p{L}\p{N}]", characters), pa.string())
+    unknown = letters.filter(pc.invert(pc.utf8_is_printable(letters)))
+    return dict.fromkeys(map(ord, unknown.to_pylist()), "\uffff")
+
+
+def _cut_like(text: str, pieces: list[str]) -> list[str]:
+    return [text[start:stop] for start, stop in pairwise(accumulate(map(len, pieces), initial=0))]
+
+
 def _packed(ids: pa.ListArray) -> pa.BinaryArray:
     offsets = pc.multiply_checked(ids.offsets, pa.scalar(4, pa.int32()))
     data = pa.py_buffer(ids.values.to_numpy().astype("<u4"))

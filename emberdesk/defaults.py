@@ -13,6 +13,9 @@ STATE_BOX = Box(south=-19, north=-8, west=-47, east=-37)
 # The first year for which a yearly feed exists.
 FIRST_YEAR = 2003
 
+# The first day whose gazette is collected.
+FIRST_GAZETTE_DAY = date(2022, 9, 9)
+
 # The day the source tables were extracted. No job reads the wall clock, so that runs can be
 # repeated; scheduled runs pass their own date.
 AS_OF = date(2025, 10, 20)

@@ -14,6 +14,8 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+EPOCH = date(1970, 1, 1)
+
 
 def moment(value: date | datetime) -> Column:
     """A literal time; a date stands for its midnight."""
@@ -31,13 +33,13 @@ def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970, exactly."""
-    return (_exact_seconds(moment(date(1970, 1, 1)), time) * 1_000_000).cast("bigint")
+    return (_exact_seconds(moment(EPOCH), time) * 1_000_000).cast("bigint")
 
 
 def parse_utc(text: Column) -> Column:
     """Text with a zone offset as the time in UTC; null if it is no time."""
     since_epoch = F.unix_micros(text.try_cast("timestamp")) * F.lit(MICROSECOND)
-    return moment(date(1970, 1, 1)) + since_epoch
+    return moment(EPOCH) + since_epoch
 
 
 def epoch_day(time: Column) -> Column:

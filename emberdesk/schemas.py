@@ -37,4 +37,10 @@ SCHEMAS = {
     "area": "area_id string, area string, sigla string",
     # Names of users, statuses, families, groups and types, one list per ``tabela``.
     "catalogo": "tabela string, codigo string, nome string",
+    # The gazette's editions as its publisher lists them, and the deliveries of their pages.
+    "diario_edicao": "edicao_id bigint, dia date, caderno string, paginas int",
+    "diario_pagina": """
+        pagina_id bigint, edicao_id bigint, pagina int, recebido_em timestamp_ntz, texto string""",
+    # Satellite scenes: a STAC item and a GeoTIFF file each.
+    "cena": "cena_id bigint, publicada_em timestamp_ntz, item string, conteudo binary",
 }

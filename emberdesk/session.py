@@ -1,10 +1,19 @@
 """The recommended session, and the size limits that operators read from it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Streaming state is never evicted, so it has to live on disk.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -14,11 +23,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state is never evicted, so it has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_SETTINGS,
     # Recording the Python line of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -35,6 +40,19 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, the session has those of the ``settings`` that it does not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,7 +60,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which an operator changes its method. It never affects a result."""
+    """A size at which an operator changes its method. Results differ by rounding at most."""
 
     setting: str
     default: int
@@ -74,3 +92,9 @@ MAX_TASK_UNKNOWNS = Limit("spark.emberdesk.maxTaskUnknowns", 3_000)
 
 # Text files are read in blocks of this many bytes.
 BLOCK_BYTES = Limit("spark.emberdesk.blockBytes", 8 * 1024 * 1024)
+
+
+def is_broadcastable(spark: SparkSession, size: Mapping[str, int]) -> bool:
+    """Whether a table that was measured to have these ``rows`` and ``bytes`` may be broadcast."""
+    is_few = size["rows"] <= MAX_BROADCAST_ROWS.of(spark)
+    return is_few and size["bytes"] <= MAX_BROADCAST_BYTES.of(spark)

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from emberdesk.operators.skew import salted_join
 from emberdesk.sinks.table import Table
 
-# After this many upserts the table is rewritten without its outdated rows.
-_UPSERTS_PER_REWRITE = 32
-
 
 class KeyedTable:
     """Upserts append their rows under a revision number, and reads keep each key's latest.
@@ -45,7 +42,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._table.replace(_entries(rows, revision=0), revision=0)
+        self._table.replace(_entries(rows, revision=0), revision=0, keys=self._keys)
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows of their keys, which must not be null.
@@ -62,7 +59,7 @@ class KeyedTable:
             markers = _entries(cleared.select(*self._keys), revision, is_marker=True)
             entries = entries.unionByName(markers, allowMissingColumns=True)
         self._table.append(entries, revision=revision)
-        if revision >= _UPSERTS_PER_REWRITE:
+        if self._table.is_worth_rewriting:
             self.replace(self.read())
 
 

@@ -23,6 +23,10 @@ from emberdesk.storage import Location, no_rows
 
 _WRITE = "_write"
 
+# Appends are weighed every so often. A rewrite is due when they come to this share of the first
+# write, or are so many that listing them would slow every read.
+_APPENDS_PER_LOOK, _REWRITE_SHARE, _MOST_APPENDS = 8, 0.5, 1_024
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another run changed the table after this one opened it. Run again to include its work."""
@@ -64,12 +68,25 @@ class Table:
     def notes(self) -> dict:
         return self._state["notes"]
 
+    @property
+    def folders(self) -> list[Location]:
+        return [self._root / "data" / folder for folder in self._state["folders"]]
+
+    @property
+    def is_worth_rewriting(self) -> bool:
+        """Whether enough has been appended to pay for writing the whole table again."""
+        first, *appended = self.folders
+        if not appended or len(appended) % _APPENDS_PER_LOOK:
+            return False
+        least = first.size_bytes() * _REWRITE_SHARE
+        return len(appended) >= _MOST_APPENDS or sum(f.size_bytes() for f in appended) >= least
+
     def read(self) -> DataFrame:
         if self._state["schema"] is None:
             raise FileNotFoundError(f"no table has been published at {self._root.path}")
         data = self._root / "data"
         schema = StructType.fromJson(self._state["schema"])
-        folders = [(data / folder).path for folder in self._state["folders"]]
+        folders = [folder.path for folder in self.folders]
         if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", data.path)

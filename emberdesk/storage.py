@@ -5,8 +5,9 @@ Everything here lives where all executors can reach it, so losing one loses no d
 
 from __future__ import annotations
 
+import json
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -47,6 +48,10 @@ class Location:
         """The path with its file system spelled out."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def parent(self) -> Location:
         return Location(self.spark, self.uri.rpartition("/")[0] + "/")
@@ -58,6 +63,10 @@ class Location:
         """The size of this file, or of all files under this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def stamp(self) -> tuple[int, int]:
+        """A size and a time of change, which differ once this file or folder is rewritten."""
+        return self.size_bytes(), self._files.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -154,6 +163,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Sequence[str]], *columns: str) -> DataFrame:
+    """A few rows of text, which unlike ``createDataFrame`` need no Python worker to be read."""
+    values = F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(values).alias("row"))
+    return listed.select(*[F.col("row")[at].alias(name) for at, name in enumerate(columns)])
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -1,5 +1,6 @@
 import pytest
 
+from emberdesk.jobs import JOBS
 from emberdesk.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import AS_IF_HUGE, data_folder, settings, write_tables
@@ -54,3 +55,9 @@ def empty(spark, tmp_path_factory) -> str:
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job by name on tables given as lists of rows."""
+    return lambda job, **tables: JOBS[job](spark, write_tables(tmp_path / job, **tables))

@@ -8,7 +8,7 @@ rows.
 import io
 import random
 import zipfile
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from emberdesk.sources.feeds import CELLS, DAILY, FEEDS, Feed
@@ -220,6 +220,24 @@ def _files(dice: _Dice) -> list[dict]:
     return files + resent
 
 
+def _gazette_pages(dice: _Dice) -> list[dict]:
+    """Pages of six editions, the first of them long, that come twice, fail or are not due."""
+    lines = ["PREFEITURA DE ITÁ", " AVISO N° 1/2024\t\r", "PORTARIA Nº 012/2024", "AVISO", ""]
+    lines += ["tipo", "Processo 1 proce\u0301sso", "2020-0000001/abc 2020-0000001/ABC_"]
+    lines += ["ÍNDICE 2 2021-0000002/X"]
+    pages = [(1, page) for page in range(12)] + [(n, page) for n in range(2, 8) for page in (1, 2)]
+    return [
+        {
+            "pagina_id": number,
+            "edicao_id": edition,
+            "pagina": page,
+            "recebido_em": dice.time(),
+            "texto": None if number % 9 == 8 else "\n".join(dice.choices(lines, k=number % 12)),
+        }
+        for number, (edition, page) in enumerate(pages + pages[:14])
+    ]
+
+
 def _records(columns: str, rows: list[tuple]) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
@@ -282,4 +300,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             [(name, code, f"{name} {code}") for name in lists for code in codes[:3]]
             + [("usuario", "u1", " Same "), ("usuario", "u2", " Same "), ("usuario", "u3", None)],
         ),
+        "diario_edicao": _records(
+            "edicao_id dia paginas",
+            [(1, date(2022, 9, 9), 10), (2, date(2022, 9, 8), 2), (3, date(2025, 10, 20), 2)]
+            + [(4, date(2024, 2, 29), 2), (5, date(2025, 10, 19), 2), (6, date(2025, 10, 19), 3)]
+            + [(8, date(2024, 1, 2), 1), (9, date(2024, 1, 3), 0)],
+        ),
+        "diario_pagina": _gazette_pages(dice),
     }

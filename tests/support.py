@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,6 +85,11 @@ def pick(rows, columns: Iterable[str]) -> list[dict]:
     return [{name: row[name] for name in columns} for row in as_rows(rows)]
 
 
+def values(rows: DataFrame) -> list[tuple]:
+    """The rows as tuples, sorted with nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [(v is not None, v) for v in row.values() if not isinstance(v, float)]
     return str(exact), [v for v in row.values() if isinstance(v, float)]
@@ -106,3 +112,10 @@ def assert_same_rows(actual, expected) -> None:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_values(rows: DataFrame, expected: list[tuple]) -> None:
+    """The rows, sorted with nulls first, are the expected ones, floats to six digits."""
+    near = [tuple(pytest.approx(v) if isinstance(v, float) else v for v in row) for row in expected]
+    found = values(rows)
+    assert found == near, f"{found} instead of {expected}"

@@ -1,45 +1,107 @@
 """Values on a graph that depend on each other, such as ranks and chances of random walks."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberdesk.operators.graph_tasks import solve_system
-from emberdesk.operators.skew import salted_join
+from emberdesk.operators.skew import sized_join
 from emberdesk.session import MAX_TASK_LINKS, MAX_TASK_UNKNOWNS
-from emberdesk.storage import checkpoint, measured_checkpoint, stage
+from emberdesk.storage import checkpoint, measured_checkpoint, measured_stage, stage
+
+# Terms are substituted if they are heavier than the first of these weights that can be afforded.
+_HEAVY_WEIGHTS = (0.0, 1 / 16, 1 / 2)
 
+# Substituting may make this many times the system's rows, or this many rows if that is more.
+_MOST_GROWTH, _CHEAP_ROWS = 16, 1_000_000
 
-def fixed_point(
-    constants: DataFrame, terms: DataFrame, tolerance: float = 1e-11, max_steps: int = 10_000
-) -> DataFrame:
+
+def fixed_point(constants: DataFrame, terms: DataFrame, tolerance: float = 1e-11) -> DataFrame:
     """The least solution of: value(node) = constant(node) + sum of weight * value(other).
 
     ``constants`` has one row (``node``, ``value``) for every node, and ``terms`` has rows
-    (``node``, ``other``, ``weight``). Nothing may be negative. Returns ``node`` and ``value``.
+    (``node``, ``other``, ``weight``). Nothing may be negative, and a finite solution must exist.
+    Returns ``node`` and ``value``.
 
-    A system that fits in one task is solved there directly. A larger one is summed up step by
-    step with joins, until a step adds less than ``tolerance`` to every node.
+    A system that fits in one task is solved there directly. A larger one is first rid of its
+    loops and tight cycles by substitution, and then summed up with joins, for as long as it takes
+    to prove every value's relative error below ``tolerance``.
     """
     spark = constants.sparkSession
+    # A constant is a term without ``other``.
     system, size = measured_checkpoint(
         terms.unionByName(constants.withColumnRenamed("value", "weight"), allowMissingColumns=True),
         unknowns=F.count_if(F.isnull("other")),
     )
     if size["rows"] <= MAX_TASK_LINKS.of(spark) and size["unknowns"] <= MAX_TASK_UNKNOWNS.of(spark):
         return checkpoint(system.coalesce(1).mapInPandas(solve_system, constants.schema))
+    system = _shortened(system, max(_MOST_GROWTH * size["rows"], _CHEAP_ROWS), tolerance)
+    return _summed_up(system, size["unknowns"], tolerance)
+
+
+def _merged(system: DataFrame) -> DataFrame:
+    return system.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+
+
+def _without_loops(system: DataFrame) -> DataFrame:
+    """Solve each equation for its own node: x = w * x + rest gives x = rest / (1 - w)."""
+    is_loop = F.col("node").eqNullSafe(F.col("other")) & (F.col("weight") < 1)
+    loops = system.where(is_loop).select("node", F.col("weight").alias("loop"))
+    scaled = F.col("weight") / (1 - F.zeroifnull("loop"))
+    rest = system.where(~is_loop).join(loops, "node", "left")
+    return rest.select("node", "other", scaled.alias("weight"))
+
 
-    terms = system.dropna(subset="other")
-    state = stage(constants.withColumn("added", F.col("value")))
-    for _ in range(max_steps):
-        if state.where(F.col("added") >= tolerance).isEmpty():
-            return state.drop("added")
-        added = state.where(F.col("added") > 0).select(F.col("node").alias("other"), "added")
-        passed_on = F.col("weight") * F.col("added")
-        state = stage(
-            salted_join(terms, added, ["other"])
-            .select("node", passed_on.alias("value"), passed_on.alias("added"))
-            .unionByName(state.withColumn("added", F.lit(0.0)))
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"), F.sum("added").alias("added"))
+def _shortened(system: DataFrame, most_rows: int, tolerance: float) -> DataFrame:
+    """The same solution from a system whose heavy terms are replaced by what they stand for.
+
+    Each pass doubles the length of the walks that such a term covers.
+    """
+    gathered = -1.0
+    while True:
+        system, size = measured_stage(
+            _without_loops(_merged(system)),
+            constant=F.sum(F.when(F.isnull("other"), F.col("weight"))),
+        )
+        if not size["constant"] or size["constant"] <= gathered * (1 + tolerance):
+            return system
+        gathered = size["constant"]
+
+        lengths = system.groupBy(F.col("node").alias("other")).count()
+        made = [F.sum(F.when(F.col("weight") > w, F.col("count"))) for w in _HEAVY_WEIGHTS]
+        costs = sized_join(system, lengths, size["rows"], ["other"]).agg(*made).first()
+        affordable = [w for w, rows in zip(_HEAVY_WEIGHTS, costs) if rows and rows <= most_rows]
+        if not affordable:
+            return system
+        is_heavy = F.isnotnull("other") & (F.col("weight") > affordable[0])
+        onward = system.toDF("other", "beyond", "factor")
+        substituted = sized_join(system.where(is_heavy), onward, size["rows"], ["other"])
+        system = system.where(~is_heavy).union(
+            substituted.select("node", "beyond", F.col("weight") * F.col("factor"))
         )
-    raise ArithmeticError(f"the values did not settle in {max_steps} steps")
+
+
+def _summed_up(system: DataFrame, unknowns: int, tolerance: float) -> DataFrame:
+    """Add up ever longer walks.
+
+    If doubling their length adds at most a share q to every value, then all longer ones together
+    add at most q * q / (1 - q).
+    """
+    constants = system.where(F.isnull("other")).select("node", F.col("weight").alias("value"))
+    values = constants
+    for doubling in count():
+        before = values.toDF("node", "before")
+        for _ in range(2**doubling):
+            passed_on = sized_join(system, values.toDF("other", "value"), unknowns, ["other"])
+            added = passed_on.select("node", F.col("weight") * F.col("value"))
+            total = F.sum("value").alias("value")
+            values = stage(constants.union(added).groupBy("node").agg(total))
+        growth = F.coalesce(F.try_divide("value", "before") - 1, F.lit(math.inf))
+        grown = values.join(before, "node").where(F.col("value") > 0)
+        share, greatest = grown.agg(*[F.zeroifnull(F.max(c)) for c in (growth, "value")]).first()
+        if not math.isfinite(greatest):
+            raise ArithmeticError("the system has no finite solution")
+        if share < 1 and share * share / (1 - share) <= tolerance:
+            return values

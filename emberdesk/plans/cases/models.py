@@ -1,11 +1,9 @@
 """Models learned from past cases: how long they will stay, their family, and where they go next."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +16,13 @@ from emberdesk.plans.cases.lookups import catalog_names
 from emberdesk.plans.cases.moves import CASE, case_timeline, read_moves, timed_moves
 from emberdesk.plans.cases.stays import first_unit_stays
 from emberdesk.sources.tables import Tables
-from emberdesk.storage import checkpoint, measured_checkpoint, stage
+from emberdesk.storage import checkpoint, measured_checkpoint, measured_stage, stage
 
 FAMILY = "familia_processo_id"
 
+# Every word counts as having been used by this many more cases of every family.
+_SMOOTHING = 0.5
+
 # What sets the length of a stay, strongest first.
 _STAY_FEATURES = ("tipo_processo_id", "to_area_id", FAMILY)
 
@@ -93,25 +94,37 @@ def classify_case_family(
     in_use = known.join(cases.where(is_old).select(FAMILY).distinct(), FAMILY, "left_semi")
     # The classes of the model: no more than the catalog's families.
     families = sorted(family for (family,) in in_use.collect())
-    classes = F.lit(families).cast("array<string>")
 
-    described = spread(cases, CASE).withColumn("words", words(F.col("descricao")))
+    own_words = F.array_distinct(words(F.col("descricao")))
+    described = spread(cases, CASE).withColumn("word", F.explode_outer(own_words))
     is_training = (is_old & F.col(FAMILY).isin(*families)).eqNullSafe(True)
-    label = F.array_position(classes, F.col(FAMILY)) - 1
-    training, found = measured_checkpoint(
-        described.where(is_training).select("words", label.alias("label")),
-        words=F.sum(F.size("words")),
+    others = described.where(~is_training).select(CASE, FAMILY, "word")
+    if not families:
+        return cases.select(CASE, FAMILY, F.lit(None).cast("string").alias("predicted_family_id"))
+
+    # Every word, however rare, has a row with the number of cases that use it in each family.
+    by_family = F.array(*[F.count_if(F.col(FAMILY) == family) for family in families])
+    uses = [F.col("uses")[number] for number in range(len(families))]
+    vocabulary, found = measured_stage(
+        described.where(is_training & F.isnotnull("word"))
+        .groupBy("word")
+        .agg(by_family.alias("uses")),
+        uses=F.array(*[F.zeroifnull(F.sum(own)) for own in uses]),
+    )
+    (sizes,) = cases.where(is_training).agg(by_family).first()
+    scores = [
+        math.log(size)
+        + F.zeroifnull(F.sum(F.log(own + _SMOOTHING).cast("decimal(20,12)")))
+        - F.count("uses") * math.log(total + _SMOOTHING * found["rows"] or 1)
+        for own, size, total in zip(uses, sizes, found["uses"])
+    ]
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return (
+        sized_join(others, vocabulary, found["rows"], ["word"], "left")
+        .groupBy(CASE, FAMILY)
+        .agg(F.array(*scores).alias("scores"))
+        .select(CASE, FAMILY, F.element_at(F.lit(families), best).alias("predicted_family_id"))
     )
-    others = described.where(~is_training)
-    if found["words"]:
-        vocabulary = CountVectorizer(inputCol="words", outputCol="features", binary=True)
-        model = Pipeline(stages=[vocabulary, NaiveBayes(smoothing=0.5)]).fit(training)
-        others = model.transform(others)
-    else:
-        commonest = training.select(F.mode("label", deterministic=True))
-        others = others.withColumn("prediction", commonest.scalar())
-    predicted = F.get(classes, F.col("prediction").cast("int"))
-    return others.select(CASE, FAMILY, predicted.alias("predicted_family_id"))
 
 
 def predict_next_area(

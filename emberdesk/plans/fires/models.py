@@ -1,5 +1,6 @@
 """Models learned from past detections: biomes, seasonal forecasts, risk maps and brigade bases."""
 
+import math
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
@@ -29,6 +30,9 @@ _YEARLY_DECAY = 0.9
 # How many years of evidence pull a cell's month halfway from what the season predicts for it.
 _SEASON_TRUST_YEARS = 30
 
+# Bases have settled once moving them would save no more than this share of the squared distances.
+_SETTLED_GAIN = 0.002
+
 # How many burned months pull a cell halfway from the average of all cells.
 _AVERAGE_TRUST_MONTHS = 2
 
@@ -176,42 +180,51 @@ def _nearest_base(bases: list[tuple[float, float]]) -> dict[str, Column]:
     return {"base_id": F.array_position(distances, least).cast("int"), "distance": least}
 
 
-def _fit_bases(places: DataFrame, count: int, seed: int) -> list[tuple[float, float]]:
-    """Centres by k-means. It iterates over the weighted centres of fine cells, not all places."""
-
-    def centres_by(*cell: Column) -> tuple[DataFrame, dict]:
-        centre = array_to_vector(F.array(F.avg("lat"), F.avg("lon"))).alias("features")
-        return measured_checkpoint(places.groupBy(*cell).agg(centre, F.count("*").alias("weight")))
-
-    centres, size = centres_by(*grid_cell(100))
-    if size["rows"] < 100 * count:
-        centres, size = centres_by(F.col("lat"), F.col("lon"))
-    if size["rows"] <= count:
-        return sorted(map(tuple, centres.select("lat", "lon").collect()))
-    model = KMeans(k=count, weightCol="weight", maxIter=20, tol=0, seed=seed).fit(centres)
+def _first_bases(places: DataFrame, count: int, seed: int) -> list[tuple[float, float]]:
+    """Centres by k-means over the distinct places, each weighted by its detections."""
+    points = places.withColumn("features", array_to_vector(F.array("lat", "lon")))
+    model = KMeans(k=count, weightCol="count", seed=seed).fit(points)
     return sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
 
 
 def brigade_base_clusters(
     spark: SparkSession, source: str, *, count: int = 20, box: Box = STATE_BOX, seed: int = 0
 ) -> DataFrame:
-    """Propose two or more brigade bases close to where fires occur within a box."""
+    """Propose two or more brigade bases close to where fires occur within a box.
+
+    The bases move to the middle of their fires until that would gain next to nothing.
+    """
     hotspots = read_hotspots(spark, source).where(box.contains(F.col("lat"), F.col("lon")))
-    places = hotspots.select(F.col("lat").cast("double"), F.col("lon").cast("double"))
-    bases = _fit_bases(places, count, seed)
+    axes = [F.col(axis).cast("double").alias(axis) for axis in ("lat", "lon")]
+    places, size = measured_checkpoint(hotspots.groupBy(*axes).count())
+    if size["rows"] <= count:
+        bases = sorted(map(tuple, places.select("lat", "lon").collect()))
+    else:
+        bases = _first_bases(places, count, seed)
+    weight = F.col("count")
+    middle = F.array(*[F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("lat", "lon")])
     while True:
         loads = checkpoint(
             places.withColumns(_nearest_base(bases))
             .groupBy("base_id")
             .agg(
-                F.count("*").alias("detections"),
-                F.sum("distance").alias("squared_distance"),
+                F.sum(weight).alias("detections"),
+                F.sum(weight * F.col("distance")).alias("squared_distance"),
+                middle.alias("middle"),
             )
         )
         served = loads.collect()
-        is_exact = not any(base["squared_distance"] for base in served)
+        total = sum(base["squared_distance"] for base in served)
+        is_exact = not total
         if len(served) == len(bases) and (len(bases) == count or is_exact):
-            break
+            gain = sum(
+                base["detections"] * math.dist(base["middle"], bases[base["base_id"] - 1]) ** 2
+                for base in served
+            )
+            if is_exact or gain <= _SETTLED_GAIN * total:
+                break
+            bases = sorted({tuple(base["middle"]) for base in served})
+            continue
         # k-means may leave a base without any fire. It moves to the worst served place.
         bases = [bases[base["base_id"] - 1] for base in served]
         if not is_exact:

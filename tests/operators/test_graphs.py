@@ -50,6 +50,26 @@ def test_fixed_point_is_the_least_solution(spark):
     assert dict(fixed_point(constants, terms).collect()) == pytest.approx(expected, abs=1e-10)
 
 
+def test_walks_that_loop_for_thousands_of_steps_are_followed_to_the_end(spark):
+    nodes = ["goal", "stays", "ping", "pong", "feeds"]
+    constants = frame(spark, [(n, float(n == "goal")) for n in nodes], "node string, value double")
+    links = [("stays", "stays", 0.999), ("stays", "goal", 0.001), ("feeds", "ping", 0.5)]
+    links += [("ping", "pong", 0.9999), ("pong", "ping", 0.9999), ("pong", "goal", 0.0001)]
+    terms = frame(spark, links, "node string, other string, weight double")
+    pong = 1 / 1.9999
+    expected = {"goal": 1, "stays": 1, "ping": 0.9999 * pong, "pong": pong, "feeds": 0.49995 * pong}
+    assert dict(fixed_point(constants, terms).collect()) == pytest.approx(expected, rel=1e-10)
+
+
+def test_a_system_too_dense_to_substitute_is_summed_up_to_its_error_bound(spark, monkeypatch):
+    monkeypatch.setattr("emberdesk.operators.fixed_point._HEAVY_WEIGHTS", (1.0,))
+    constants = frame(spark, [("a", 1.0), ("b", 0.0)], "node string, value double")
+    links = [("a", "b", 0.2), ("b", "a", 0.2)]
+    terms = frame(spark, links, "node string, other string, weight double")
+    found = dict(fixed_point(constants, terms, tolerance=1e-4).collect())
+    assert found == pytest.approx({"a": 1 / 0.96, "b": 0.2 / 0.96}, rel=1e-4)
+
+
 def test_the_likeliest_route_need_not_be_the_shortest(spark):
     links = {("a", "d"): 0.1, ("a", "b"): 0.9, ("b", "c"): 1.0, ("c", "d"): 0.5, ("c", "a"): 0.5}
     links |= {("d", "e"): 1.0, ("e", "d"): 1.0, ("g", "g"): 1.0}

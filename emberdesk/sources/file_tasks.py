@@ -6,16 +6,20 @@ This module travels with the tasks, so executors need not have the package insta
 import codecs
 import hashlib
 import http.client
+import io
 import lzma
 import posixpath
+import queue
 import re
 import struct
 import sys
+import threading
 import time
 import urllib.request
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from uuid import uuid4
 
 import pyarrow as pa
@@ -24,6 +28,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WRONG_CHECKSUM = "the content does not match its checksum"
+
 _CHUNK_BYTES = 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
 
@@ -47,6 +53,38 @@ class SourceError(Exception):
     """The fault lies with the file that is read. A fault of our own storage fails the task."""
 
 
+class StorageError(Exception):
+    """Our own storage failed. It is no ``OSError``, which ``zipfile`` would take for damage."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file on which only impossible positions raise ``OSError``, and failed reads do not."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("a position before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._size - self._position, 0)
+        size = left if size < 0 else min(size, left)
+        try:
+            self._file.seek(min(self._position, self._size))
+            content = self._file.read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        self._position += len(content)
+        return content
+
+
 def _weight(value: object) -> int:
     if isinstance(value, dict):
         value = list(value.values())
@@ -103,11 +141,18 @@ def _measure(chunks: Iterable[bytes], write: Callable[[bytes], int] = len) -> di
 
 
 def land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> dict:
-    """Make a file appear whole or not at all. One that an earlier attempt landed is kept."""
+    """Make a file appear whole or not at all. One that an earlier attempt landed is kept.
+
+    If that one lacks the promised ``sha256``, the right one lands in a folder beside it.
+    """
     files, path = _locate(target)
     if files.get_file_info(path).is_file:
         with open_file(target) as landed:
-            return {"path": target, **_measure(_chunks(landed.read))}
+            measures = _measure(_chunks(landed.read))
+        if sha256 in (None, measures["sha256"]):
+            return {"path": target, **measures}
+        folder, name = posixpath.split(target)
+        return land(chunks, f"{folder}/instead-of-{measures['sha256'][:12]}/{name}", sha256)
     folder = posixpath.dirname(path)
     files.create_dir(folder)
     draft = f"{folder}/.{uuid4().hex}.draft"
@@ -116,7 +161,7 @@ def land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> dic
         with output:
             measures = _measure(chunks, output.write)
         if sha256 not in (None, measures["sha256"]):
-            raise SourceError("the content does not match its checksum")
+            raise SourceError(WRONG_CHECKSUM)
     except Exception:
         files.delete_file(draft)
         raise
@@ -129,26 +174,55 @@ def save(content: bytes | None, target: str) -> dict:
     return {"error": "nothing was delivered"} if content is None else land([content], target)
 
 
+def is_web_address(url: str) -> bool:
+    return url.startswith(("http://", "https://"))
+
+
 def _download(url: str, timeout_s: float) -> Iterator[bytes]:
-    deadline = time.monotonic() + timeout_s
-    is_web = url.startswith(("http://", "https://"))
+    is_web = is_web_address(url)
     try:
         with urllib.request.urlopen(url, timeout=timeout_s) if is_web else open_file(url) as source:
-            # ``read1`` returns whatever has arrived, so a trickle cannot outlast the deadline.
-            for chunk in _chunks(source.read1 if is_web else source.read):
-                if time.monotonic() > deadline:
-                    raise TimeoutError(f"gave up after {timeout_s} s")
-                yield chunk
+            yield from _chunks(source.read1 if is_web else source.read)
             if is_web and source.length:
                 raise EOFError(f"the connection closed {source.length} bytes early")
-    except (OSError, EOFError, ValueError, http.client.HTTPException) as error:
+    except (OSError, EOFError, ValueError, pa.ArrowException, http.client.HTTPException) as error:
         raise SourceError(f"{type(error).__name__}: {error}") from error
 
 
-def fetch(url: str, target: str, timeout_s: float, sha256: str | None = None) -> dict:
+def _in_time(chunks: Iterator[bytes], timeout_s: float) -> Iterator[bytes]:
+    """The chunks, read by a thread of their own so that even a read that hangs can be given up."""
+    deadline, arrived = time.monotonic() + timeout_s, queue.Queue(maxsize=2)
+
+    def time_left() -> float:
+        return max(deadline - time.monotonic(), 0)
+
+    def read() -> None:
+        with suppress(queue.Full):
+            try:
+                for chunk in chunks:
+                    arrived.put(chunk, timeout=time_left())
+                arrived.put(None, timeout=time_left())
+            except Exception as error:
+                arrived.put(error, timeout=time_left())
+
+    threading.Thread(target=read, daemon=True).start()
+    with suppress(queue.Empty):
+        while time_left():
+            chunk = arrived.get(timeout=time_left())
+            if isinstance(chunk, Exception):
+                raise chunk
+            if chunk is None:
+                return
+            yield chunk
+    raise SourceError(f"gave up after {timeout_s} s")
+
+
+def fetch(url: str | None, target: str, timeout_s: float, sha256: str | None = None) -> dict:
     """Land a file from a web server or another file system."""
+    if not url:
+        return {"error": "no address"}
     try:
-        return land(_download(url, timeout_s), target, sha256)
+        return land(_in_time(_download(url, timeout_s), timeout_s), target, sha256)
     except SourceError as error:
         return {"error": str(error)}
 
@@ -167,7 +241,7 @@ def extract(path: str | None, wanted: str | None, target: str) -> dict:
         return {"status": "absent"}
     with open_file(path) as source:
         try:
-            archive = zipfile.ZipFile(source)
+            archive = zipfile.ZipFile(_StoredFile(source))
         except _ARCHIVE_ERRORS as error:
             return {"status": "corrupt", "error": f"no readable archive: {error}"}
         member = next((m for m in archive.infolist() if m.filename.endswith(wanted)), None)

@@ -20,6 +20,8 @@ from emberdesk.storage import Location, checkpoint
 
 FETCH_TIMEOUT_S = 300
 
+_NAME_BYTES = 240
+
 _LANDED = "path string, size_bytes bigint, sha256 string, error string"
 
 
@@ -53,11 +55,16 @@ def for_each_row(
     return inputs.mapInArrow(task, StructType(kept + added.fields))
 
 
+def harmless_name(name: Column) -> Column:
+    """A name from outside as one that stays in its folder and that any file system takes."""
+    plain = F.regexp_replace(F.coalesce(name, F.lit("")), r"[/\\:\p{Cntrl}]|\A\.|\A\z", "-")
+    ending = F.concat(F.lit("-"), F.right(plain, F.lit(_NAME_BYTES // 4)))
+    return F.when(F.octet_length(plain) <= _NAME_BYTES, plain).otherwise(ending)
+
+
 def _target(rows: DataFrame, folder: str, name: Column) -> Column:
-    """Where a file lands. Names come from outside, so none may lead out of its folder."""
-    harmless = F.regexp_replace(name, r"[/\\:\p{Cntrl}]|\A\.|\A\z", "-")
     root = Location(rows.sparkSession, str(folder)).uri
-    return F.concat_ws("/", F.lit(root), F.col("arquivo_id").cast("string"), harmless)
+    return F.concat_ws("/", F.lit(root), F.col("arquivo_id").cast("string"), harmless_name(name))
 
 
 def fetch_files(manifest: DataFrame, folder: str, timeout_s: float = FETCH_TIMEOUT_S) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import threading
 import urllib.error
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from emberdesk.plans.feeds import files
 from emberdesk.sources import file_tasks
 from tests.feeds import by_hand
+from tests.odd_tables import zipped
 from tests.support import as_rows, assert_same_rows, frame, table_rows
 
 
@@ -129,3 +131,50 @@ def test_failed_downloads_leave_a_reason_and_no_file(monkeypatch, tmp_path):
     assert "1 bytes early" in fetch_with(monkeypatch, cut_short, tmp_path)["error"]
     assert "gave up" in fetch_with(monkeypatch, lambda: Response(b"a"), tmp_path, -1)["error"]
     assert files_under(tmp_path) == []
+
+
+def test_a_read_that_hangs_is_given_up(monkeypatch, tmp_path):
+    released = threading.Event()
+    monkeypatch.setattr(file_tasks, "open_file", lambda _: released.wait() and Response())
+    outcome = file_tasks.fetch("/a/folder/feed.csv", str(tmp_path / "feed.csv"), timeout_s=0.2)
+    released.set()
+    assert (outcome, files_under(tmp_path)) == ({"error": "gave up after 0.2 s"}, [])
+
+
+def test_a_long_name_or_a_missing_address_costs_no_other_file(spark, tmp_path):
+    (tmp_path / "served").write_bytes(b"abc")
+    url = str(tmp_path / "served")
+    entries = [(1, "é" * 300, url), (2, "a.csv", None), (3, None, url), (4, "a.csv", "no://x/")]
+    manifest = frame(spark, entries, "arquivo_id bigint, nome string, url string")
+    rows = files.fetch_feed_files(manifest, target=str(tmp_path / "landing"))
+    assert dict(rows.select("arquivo_id", "size_bytes").collect()) == {1: 3, 2: None, 3: 3, 4: None}
+
+
+def test_a_file_landed_earlier_is_held_to_its_checksum(tmp_path):
+    served, landed = tmp_path / "served", tmp_path / "landed"
+    served.write_bytes(b"right")
+    landed.write_bytes(b"rotten")
+    outcome = file_tasks.fetch(str(served), str(landed), 300, measures(b"right")["sha256"])
+    assert Path(outcome["path"]).read_bytes() == b"right"
+    refused = file_tasks.fetch(str(served), str(landed), 300, measures(b"other")["sha256"])
+    assert refused == {"error": file_tasks.WRONG_CHECKSUM}
+
+
+@pytest.mark.parametrize("good_reads", range(6))
+def test_a_storage_fault_fails_the_task_instead_of_the_archive(monkeypatch, tmp_path, good_reads):
+    class Failing(io.BytesIO):
+        reads = 0
+
+        def size(self) -> int:
+            return len(self.getvalue())
+
+        def read(self, size: int) -> bytes:
+            self.reads += 1
+            if self.reads > good_reads:
+                raise OSError("the disk is away")
+            return super().read(size)
+
+    monkeypatch.setattr(file_tasks, "open_file", lambda _: Failing(zipped({"a.csv": b"content"})))
+    with pytest.raises(file_tasks.StorageError):
+        file_tasks.extract("archive.zip", "a.csv", str(tmp_path / "a.csv"))
+    assert files_under(tmp_path) == []

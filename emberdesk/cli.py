@@ -19,18 +19,26 @@ from emberdesk.functions.geometry import Box
 from emberdesk.jobs import JOBS
 from emberdesk.session import build_session
 from emberdesk.sources.database import Database
+from emberdesk.sources.feeds import Server
+from emberdesk.sources.tables import open_table
 
 _HELP = {
-    DataFrame: "a Parquet file or folder",
+    **dict.fromkeys(
+        (DataFrame, DataFrame | None), "a table that a job keeps, or a Parquet file or folder"
+    ),
     Database: "a JSON file with the database's url and, if need be, properties and connections",
     Box: "south, north, west and east, in degrees",
+    Server: "the addresses of the yearly, monthly and daily feed, or one for all",
     date: "yyyy-MM-dd",
     datetime: "yyyy-MM-ddTHH:mm:ss",
 }
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, values = parameter.annotation, None
+    flag, kind, values = f"--{parameter.name.replace('_', '-')}", parameter.annotation, None
+    if kind is bool:
+        parser.add_argument(flag, action="store_true")
+        return
     if isinstance(kind, types.UnionType):
         kind = typing.get_args(kind)[0]
     if typing.get_origin(kind) is Sequence:
@@ -40,7 +48,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     is_required = parameter.default is parameter.empty
     default = "" if is_required or parameter.default is None else "(default: %(default)s)"
     parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=kind if kind in (int, float) else getattr(kind, "fromisoformat", str),
         nargs=values,
         required=is_required,
@@ -70,8 +78,8 @@ def _arguments(job: Callable, options: argparse.Namespace, spark: SparkSession)
         value = getattr(options, name, None)
         if parameter.annotation is SparkSession:
             value = spark
-        elif parameter.annotation is DataFrame:
-            value = spark.read.parquet(value)
+        elif parameter.annotation in (DataFrame, DataFrame | None) and value:
+            value = open_table(spark, value)
         elif parameter.annotation is Box:
             value = Box(*value)
         elif parameter.annotation is Database:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberdesk.session import MAX_BROADCAST_ROWS
 from emberdesk.storage import checkpoint
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
@@ -27,9 +28,17 @@ def dedupe_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     )
 
 
-def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``stored``."""
-    return batch.join(stored.select(*keys), list(keys), "left_anti")
+def new_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Those of the ``count`` rows of ``batch`` whose key is not in ``stored``.
+
+    An anti join cannot broadcast its left side, so a small batch first picks its own keys out of
+    the stored ones where they lie.
+    """
+    keys = list(keys)
+    stored = stored.select(*keys)
+    if count <= MAX_BROADCAST_ROWS.of(batch.sparkSession):
+        stored = stored.join(F.broadcast(batch.select(*keys)), keys, "left_semi")
+    return batch.join(stored, keys, "left_anti")
 
 
 def assign_ids(

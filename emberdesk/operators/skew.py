@@ -1,8 +1,7 @@
 """Finding the keys that are too heavy for one task, and joining in spite of them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,24 +111,12 @@ def sized_join(
     return salted_join(rows, table, keys, how)
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once.
-
-    Unlike an aggregation, a stream's deduplication does not combine rows before its shuffle, so
-    all copies of a much repeated row would go to one task. They are thinned out where they lie.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from alike.aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a table that has too few files to keep them all busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    """Give every core a share of a table that has too few splits to keep them all busy."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     # Counted in the JVM, since a large table's file names would cross over one call at a time.
     files = len(rows._jdf.inputFiles())
-    return rows.repartition(cores, *keys) if files < cores else rows
+    scanned = rows._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    splits = scanned // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return rows.repartition(cores, *keys) if max(files, splits) < cores else rows

@@ -17,6 +17,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from emberdesk.operators.skew import FENCES, attach_bounded, heavy_keys
 
@@ -223,12 +224,21 @@ class Timeline:
         slices = _Ordering(self._keys, (_SLICE,))
         carried = [m.carried(F.col(name), slices).alias(name) for name, m in measures.items()]
         return (
-            self._sliced.where(_IS_HEAVY)
+            self._sliced.where(F.col(_IS_HEAVY) & self._may_be_heavy())
             .groupBy(*rows.groups)
             .agg(*[m.summary(rows).alias(name) for name, m in measures.items()])
             .select(*rows.groups, F.struct(*carried).alias("_carried"))
         )
 
+    def _may_be_heavy(self) -> Column:
+        """A test of the first key that a Parquet scan can apply, to skip the other keys' rows."""
+        key = self._keys[0]
+        if not isinstance(self._heavy.schema[key].dataType, StringType | IntegralType):
+            return F.lit(True)
+        values = {value for (value,) in self._heavy.select(key).collect()}
+        is_listed = F.col(key).isin(sorted(values - {None}))
+        return is_listed | F.isnull(key) if None in values else is_listed
+
 
 def _slice(
     rows: DataFrame, heavy: DataFrame, keys: Sequence[str], order: Sequence[str]

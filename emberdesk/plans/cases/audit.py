@@ -19,6 +19,7 @@ from emberdesk.plans.cases.moves import (
     timed_moves,
 )
 from emberdesk.sources.tables import Tables
+from emberdesk.storage import literal_rows
 
 # Per table, the columns that point elsewhere and the list of codes in which each is looked up.
 FOREIGN_KEYS = {
@@ -131,11 +132,13 @@ def case_reference_integrity(
     used = reduce(DataFrame.union, [_used_codes(tables, name) for name in FOREIGN_KEYS])
     known = _known_codes(tables, state_code).withColumn("is_known", F.lit(True))
     is_orphan = F.isnotnull("code") & F.isnull("is_known")
-    return (
+    reference = ["source_table", "source_column"]
+    references = [(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns]
+    counts = (
         used.groupBy(*used.columns)
         .count()
         .join(known, ["list", "scope", "code"], "left")
-        .groupBy("source_table", "source_column")
+        .groupBy(*reference)
         .agg(
             F.sum("count").alias("total_rows"),
             F.sum(F.when(F.isnull("code"), F.col("count")).otherwise(0)).alias("null_rows"),
@@ -143,3 +146,4 @@ def case_reference_integrity(
             F.count_distinct(F.when(is_orphan, F.col("code"))).alias("orphan_values"),
         )
     )
+    return literal_rows(spark, references, *reference).join(counts, reference, "left").fillna(0)

@@ -41,9 +41,22 @@ WITH used (source_table, source_column, code, is_known) AS (
     SELECT 'cep', 'municipio_id', municipio_id,
            EXISTS (FROM municipio m WHERE m.municipio_id = cep.municipio_id AND m.uf_id = cep.uf_id)
     FROM cep
+), refs AS (
+    SELECT source_table, unnest(source_columns) AS source_column
+    FROM (
+        VALUES ('movimento_processo',
+                ['processo_id', 'area_usuario_inicio_id', 'area_usuario_destino_id',
+                 'usuario_inicio_id', 'usuario_destino_id', 'status_processo_id']),
+               ('processo',
+                ['familia_processo_id', 'grupo_tipo_processo_id', 'tipo_processo_id', 'municipio_id']),
+               ('processo_cliente', ['processo_id', 'cliente_id']),
+               ('cliente', ['cep_id']),
+               ('cep', ['municipio_id'])
+    ) listed (source_table, source_columns)
 )
-SELECT source_table, source_column, count(*) AS total_rows, count(*) - count(code) AS null_rows,
+SELECT source_table, source_column, count(used.source_table) AS total_rows,
+       count(used.source_table) - count(code) AS null_rows,
        count(code) FILTER (NOT is_known) AS orphan_rows,
        count(DISTINCT code) FILTER (NOT is_known) AS orphan_values
-FROM used
+FROM refs LEFT JOIN used USING (source_table, source_column)
 GROUP BY ALL

@@ -9,7 +9,7 @@ from emberdesk.plans.feeds.cleaning import OK, OTHER_STATE, filter_state, judge_
 from emberdesk.sinks.hotspot_table import KEY, LABELS, HotspotTable
 from emberdesk.sinks.table import Table
 from emberdesk.sources.tables import Tables
-from emberdesk.storage import checkpoint, measured_checkpoint, scratch_folder
+from emberdesk.storage import checkpoint, scratch_folder
 
 
 def validate_hotspot_lines(
@@ -21,7 +21,7 @@ def validate_hotspot_lines(
     state's other lines with their raw cells and verdict.
     """
     target = target or scratch_folder(spark, "validation")
-    lines = spread(Tables(spark, source)["foco_linha"]).distinct()
+    lines = spread(Tables(spark, source)["foco_linha"], "linha_id").distinct()
     judged, verdict = checkpoint(judge_lines(lines, state)), F.col("verdict")
     valid = judged.where(verdict == OK).select("linha_id", "feed", "periodo", "detection.*")
     Table(spark, f"{target}/valid").replace(valid)
@@ -35,18 +35,15 @@ def append_new_hotspots(
 ) -> DataFrame:
     """Merge feed lines into the hotspot table, first line first, and return the inserted rows.
 
-    If ``target`` has no hotspot table yet, it starts as the source's ``foco_calor.parquet``.
+    If ``target`` has no hotspot table yet, it starts as the source's hotspots.
     """
-    tables = Tables(spark, source)
     table = HotspotTable(spark, target or scratch_folder(spark, "fires"))
-    table.inherit(tables.parquet_path("foco_calor"))
-    offered, found = measured_checkpoint(
-        judge_lines(spread(filter_state(tables["foco_linha"], state)), state)
-        .where(F.col("verdict") == OK)
-        .select("linha_id", "feed", "detection.*"),
-        years=F.collect_set(F.year("data")),
-    )
+    table.inherit(source)
+    lines = spread(filter_state(Tables(spark, source)["foco_linha"], state))
+    offered = judge_lines(lines, state).where(F.col("verdict") == OK)
     last_stored_id = table.last_id
-    table.insert_ignore(offered, ["linha_id"], found["years"], number_by="linha_id")
-    inserted = table.read(found["years"]).where(F.col("id") > last_stored_id)
+    table.insert_ignore(
+        offered.select("linha_id", "feed", "detection.*"), ["linha_id"], number_by="linha_id"
+    )
+    inserted = table.read().where(F.col("id") > last_stored_id)
     return inserted.select("id", "linha_id", *KEY, *LABELS, "geom.x", "geom.y")

@@ -1,18 +1,24 @@
 """The hotspot table: one row per place and time, with growing ids, laid out for lookups."""
 
+from __future__ import annotations
+
+import hashlib
+import heapq
+import json
 import logging
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from datetime import date, datetime, time
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberdesk.functions.geometry import Box
-from emberdesk.functions.times import moment
+from emberdesk.functions.times import DAY, EPOCH, epoch_day, moment
 from emberdesk.operators.keys import assign_ids, dedupe_first, new_keys
 from emberdesk.schemas import SCHEMAS
 from emberdesk.sinks.table import Table
-from emberdesk.storage import Location
+from emberdesk.storage import Location, measured_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +35,9 @@ _ORIGIN = {"feed": "string", "arquivo_id": "bigint", "linha_id": "bigint"}
 
 _SCHEMA = ", ".join([SCHEMAS[HOTSPOTS], *map(" ".join, _ORIGIN.items()), "year int"])
 
+# A scan is given at most this many ranges of time to test.
+_MOST_SPANS = 32
+
 
 class HotspotTable:
     """The table ``foco_calor`` in a folder. A load is stored wholly or not at all.
@@ -67,20 +76,54 @@ class HotspotTable:
         in_box = box.contains(F.col("lat"), F.col("lon"))
         return rows.where(in_time & (F.col("satelite") == satellite) & in_box)
 
-    def inherit(self, path: str) -> None:
-        """Unless the table exists, let it start with the Parquet rows of earlier loads, if any.
-
-        They are read where they lie, and must stay as they are until ``compact`` has run.
+    def on_days(self, days: Collection[int]) -> DataFrame:
+        """All rows of some days, counted from 1970, and few others. The scan skips the rest."""
+        dates = [EPOCH + day * DAY for day in sorted(days)]
+        is_near = F.lit(False)
+        for first, last in _spans(dates):
+            end = datetime.combine(last, time.max)
+            is_near |= F.col("data").between(moment(first), moment(end))
+        return self.read({day.year for day in dates}).where(is_near)
+
+    def mark(self, name: str) -> int:
+        """The last id at the time when a mark of this name was first asked for."""
+        if name not in self._table.notes:
+            self._table.note(**{name: self.last_id})
+        return self._table.notes[name]
+
+    def inherit(self, source: str) -> None:
+        """Unless the table exists, let it start with the hotspots in a source folder, if any.
+
+        A table that loads keep current there is copied. Plain Parquet rows are read where they
+        lie, and must stay as they are until ``compact`` has run.
         """
-        earlier = Location(self._spark, path)
-        if not self.exists and earlier.exists():
-            last_id = self._inherited(path).select(F.max("id")).first()[0]
-            self._table.note(inherited=earlier.uri, last_id=last_id or 0)
+        if self.exists:
+            return
+        loaded, plain = self._hotspots_in(source)
+        if loaded.exists:
+            self._table.replace(_arranged(loaded.read()), last_id=loaded.last_id)
+        elif plain.exists():
+            self._table.note(inherited=plain.uri, last_id=_last_id(self._inherited(plain.uri)))
+
+    def mirror(self, source: str) -> None:
+        """Make the table a clustered copy of a source folder's hotspots as they are now.
+
+        A table that has had loads of its own is left alone, and so is a copy that is up to date.
+        """
+        if self.exists and not self._table.notes.get("mirrors"):
+            return
+        loaded, plain = self._hotspots_in(source)
+        rows = loaded.read() if loaded.exists else self._inherited(plain.uri)
+        files = sorted(rows.inputFiles())
+        stamp = plain.stamp() if plain.exists() else None
+        content = hashlib.sha256(repr((files, stamp)).encode()).hexdigest()
+        is_itself = self.exists and files == sorted(self.read().inputFiles())
+        if content != self._table.notes.get("mirrors") and not is_itself:
+            self._table.replace(_arranged(rows), last_id=_last_id(rows), mirrors=content)
 
     def compact(self) -> None:
         """Rewrite all rows, inherited ones included, in the order that suits lookups."""
-        rows = self.read().withColumn("year", F.year("data"))
-        self._table.replace(rows.orderBy(*_layout()), inherited=None)
+        self._table.replace(_arranged(self.read()), inherited=None)
 
     def unused_folders(self) -> list[str]:
         return self._table.unused_folders()
@@ -89,27 +132,28 @@ class HotspotTable:
         """Replace the whole table, unless that would leave an existing one empty."""
         rows, count = _number(dedupe_first(batch, KEY, order), after=0)
         if count or not self.exists:
-            self._table.replace(rows, last_id=count, inherited=None)
+            self._table.replace(rows, last_id=count, inherited=None, mirrors=None)
         else:
             log.warning("nothing was loaded, so the old hotspot table stays")
         return rows
 
     def insert_ignore(
-        self,
-        batch: DataFrame,
-        order: Sequence[str],
-        years: Collection[int] | None = None,
-        number_by: str | None = None,
+        self, batch: DataFrame, order: Sequence[str], number_by: str | None = None
     ) -> DataFrame:
         """Append the rows whose key is new. Stored rows never change.
 
-        ``years`` are those in which the batch has rows, if known; no others are then read.
-        The new ids rise with the column ``number_by``, if one is named.
+        Only the batch's days are read, and for a batch that can be broadcast, no stored key is
+        shuffled unless it is in the batch. The new ids rise with the column ``number_by``, if one
+        is named.
         """
-        unseen = new_keys(dedupe_first(batch, KEY, order), self.read(years), KEY)
+        offered, found = measured_checkpoint(
+            dedupe_first(batch, KEY, order), days=F.to_json(F.collect_set(epoch_day(F.col("data"))))
+        )
+        stored = self.on_days(json.loads(found["days"]))
+        unseen = new_keys(offered, stored, KEY, found["rows"])
         rows, count = _number(unseen, self.last_id, number_by)
         if count:
-            self._table.append(rows, last_id=self.last_id + count)
+            self._table.append(rows, last_id=self.last_id + count, mirrors=None)
         return rows
 
     def replace_year(self, year: int, batch: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -119,14 +163,32 @@ class HotspotTable:
         if count:
             replaced = sorted({year, *self._table.notes.get("replaced_years", [])})
             self._table.replace_partitions(
-                rows, [year], last_id=self.last_id + count, replaced_years=replaced
+                rows, [year], last_id=self.last_id + count, replaced_years=replaced, mirrors=None
             )
         return rows
 
+    def _hotspots_in(self, source: str) -> tuple[HotspotTable, Location]:
+        plain = Location(self._spark, f"{source}/{HOTSPOTS}.parquet")
+        return HotspotTable(self._spark, source), plain
+
     def _inherited(self, path: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[HOTSPOTS]).parquet(path)
 
 
+def _last_id(rows: DataFrame) -> int:
+    return rows.select(F.max("id")).first()[0] or 0
+
+
+def _spans(days: Sequence[date]) -> list[tuple[date, date]]:
+    """Cover ascending days with a few spans that leave out the longest gaps between them."""
+    if not days:
+        return []
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > DAY]
+    longest = sorted(heapq.nlargest(_MOST_SPANS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [days[0], *chain.from_iterable(longest), days[-1]]
+    return list(zip(ends[::2], ends[1::2]))
+
+
 def _in_years(years: Collection[int]) -> Column:
     """The years pick folders, and their span picks row groups among the inherited rows."""
     if not years:
@@ -143,16 +205,25 @@ def _layout() -> list[Column | str]:
     return ["year", F.month("data"), "satelite", *KEY]
 
 
+def _conformed(rows: DataFrame, *leading: str) -> DataFrame:
+    """The rows with the table's columns, of which those before the key are ``leading``."""
+    origin = [
+        name if name in rows.columns else F.lit(None).cast(kind).alias(name)
+        for name, kind in _ORIGIN.items()
+    ]
+    return rows.select(*leading, *KEY, *LABELS, "geom", *origin, F.year("data").alias("year"))
+
+
+def _arranged(rows: DataFrame) -> DataFrame:
+    """Rows that have ids, in the table's schema and order."""
+    return _conformed(rows, "id").orderBy(*_layout())
+
+
 def _number(rows: DataFrame, after: int, number_by: str | None = None) -> tuple[DataFrame, int]:
     """New rows with ids, in the table's schema and order, and their count.
 
     Ids follow the table's order unless another is asked for, so that one sort serves both.
     """
-    origin = [
-        name if name in rows.columns else F.lit(None).cast(kind).alias(name)
-        for name, kind in _ORIGIN.items()
-    ]
-    conformed = rows.select(*KEY, *LABELS, "geom", *origin, F.year("data").alias("year"))
-    numbered, count = assign_ids(conformed, [number_by] if number_by else _layout(), after)
+    numbered, count = assign_ids(_conformed(rows), [number_by] if number_by else _layout(), after)
     arrange = numbered.orderBy if number_by else numbered.sortWithinPartitions
     return arrange(*_layout()), count

@@ -14,8 +14,6 @@ from emberdesk.storage import Location, no_rows
 
 log = logging.getLogger(__name__)
 
-RETIRED_FOLDER = "retired"
-
 # Semicolons, doubled quotes, and every blank and line break left as it is.
 CSV_OPTIONS = {
     "sep": ";",
@@ -63,15 +61,15 @@ class Snapshots:
         write_csv(as_text, self.folder / name)
         return name
 
-    def retain(self, day: date) -> list[str]:
-        """Leave only that day's snapshots on offer, and return the names of the others.
+    def retain(self, day: date, archive: str | None = None) -> list[str]:
+        """Leave only that day's snapshots in the folder, and return the names of the others.
 
-        They are archived under ``retired``, not deleted: an export folder belongs to its
-        users. Files that are no snapshots of this title stay where they are.
+        They are not deleted but moved to ``archive``, by default ``<folder>-retired`` beside the
+        folder. Files that are no snapshots of this title stay where they are.
         """
+        archive = Location(self.folder.spark, archive or f"{self.folder.uri}-retired")
         retired = [name for name in self.names() if name[:8] != f"{day:%Y%m%d}"]
         for name in retired:
-            archive = self.folder / RETIRED_FOLDER
             copies = sum(other.startswith(name) for other in archive.names())
             (self.folder / name).move_to(archive / (f"{name}.{copies}" if copies else name))
             log.info("retired snapshot %s", name)

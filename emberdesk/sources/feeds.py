@@ -1,19 +1,27 @@
 """The three fire feeds: their files, their columns and the calendar on which they are due."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberdesk.defaults import FIRST_YEAR
+from emberdesk.operators.keys import assign_ids
+from emberdesk.sources.file_tasks import is_web_address
+from emberdesk.storage import Location, literal_rows
 
 # The cells of a feed line, under the names that the daily and monthly files give them.
 CELLS = ("lat", "lon", "data_hora_gmt", "satelite", "municipio", "estado", "pais", "bioma")
 
 PERIOD = ("feed", "periodo")
 
+# The addresses of the yearly, monthly and daily feed, or one for all of them.
+Server = Sequence[str] | str | None
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -89,18 +97,43 @@ def due_days(spark: SparkSession, as_of: date, first_year: int = FIRST_YEAR) ->
     )
 
 
+def _addresses(server: Server) -> dict[Feed, str]:
+    given = [server] if isinstance(server, str) else list(server)
+    if len(given) not in (1, len(FEEDS)):
+        raise ValueError("give one address, or those of the yearly, monthly and daily feed")
+    return {
+        feed: address.replace("{feed}", feed.name).rstrip("/")
+        for feed, address in zip(FEEDS, cycle(given))
+    }
+
+
+def _listed_files(spark: SparkSession, feed: Feed, address: str) -> DataFrame:
+    """The feed's files at any depth of a folder. A web server cannot be listed."""
+    if is_web_address(address) or not Location(spark, address).exists():
+        return literal_rows(spark, [], "nome", "url")
+    options = {"recursiveFileLookup": True, "pathGlobFilter": feed.file_name % "*"}
+    files = spark.read.format("binaryFile").options(**options).load(address)
+    return files.select(F.substring_index("path", "/", -1), "path").toDF("nome", "url")
+
+
 def server_deliveries(
-    spark: SparkSession, periods: Collection[tuple[str, str]], base_url: str
+    spark: SparkSession, periods: Collection[tuple[str, str]], server: Server
 ) -> DataFrame:
-    """The file that a server should hold for each pair of feed and period.
+    """The files that the feeds' servers hold, or should hold, for each pair of feed and period.
 
-    ``{feed}`` in ``base_url`` stands for the feed's name. The three feeds' periods differ in
-    length, so a period read as a number can identify its file.
+    ``{feed}`` in an address stands for the feed's name. A folder may hold several deliveries of
+    a period in subfolders; they are numbered in the order of those folders' numbers or names.
     """
-    folder = by_feed(lambda feed: base_url.replace("{feed}", feed.name).rstrip("/"))
-    return spark.createDataFrame(sorted(set(periods)), "feed string, periodo string").select(
-        F.col("periodo").cast("bigint").alias("arquivo_id"),
-        *PERIOD,
-        file_name().alias("nome"),
-        F.concat_ws("/", folder, file_name()).alias("url"),
+    addresses = _addresses(server)
+    feeds = [feed for feed in FEEDS if any(name == feed.name for name, _ in periods)]
+    listings = [_listed_files(spark, feed, addresses[feed]) for feed in feeds]
+    listed = reduce(DataFrame.union, listings, literal_rows(spark, [], "nome", "url"))
+    deliveries = (
+        literal_rows(spark, sorted(set(periods)), *PERIOD)
+        .withColumn("nome", file_name())
+        .join(listed, "nome", "left")
+        .withColumn("url", F.coalesce("url", F.concat_ws("/", by_feed(addresses.get), "nome")))
     )
+    subfolder = F.regexp_extract("url", r"([^/]*)/[^/]*\z", 1).try_cast("bigint")
+    numbered, _ = assign_ids(deliveries, [*PERIOD, subfolder, "url"])
+    return numbered.select(F.col("id").alias("arquivo_id"), *PERIOD, "nome", "url")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,16 +11,38 @@ from pyspark.sql.types import StructType
 from emberdesk.schemas import SCHEMAS
 from emberdesk.session import MAX_BROADCAST_BYTES
 from emberdesk.sinks.hotspot_table import HOTSPOTS, HotspotTable
+from emberdesk.sinks.keyed_table import KeyedTable
 from emberdesk.sinks.table import Table
 from emberdesk.storage import Location
 
+# The table whose notes name the ``folder`` and ``tables`` of the case system's current snapshot.
+CASE_SNAPSHOT = "case_snapshot"
+
+
+def conformed(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with the declared columns and types of a source table."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in declared])
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a job keeps at ``path``, or else the Parquet files there."""
+    table, location = Table(spark, path), Location(spark, str(path))
+    if not table.exists:
+        return spark.read.parquet(location.path)
+    if location.name == HOTSPOTS:
+        return HotspotTable(spark, location.parent.path).read()
+    if "keys" in table.notes:
+        return KeyedTable(spark, path, table.notes["keys"]).read()
+    return table.read()
+
 
 class Tables:
     """The tables in a folder, read with their declared schemas.
 
-    Each is a Parquet file or folder called ``<name>.parquet``, unless a load or a staging job
-    keeps it current there as ``<name>``. A table's files are listed once, so that all parts of
-    a job read the same ones.
+    Each is a Parquet file or folder called ``<name>.parquet``, unless the folder has a snapshot of
+    the case system that holds it, or a load or a staging job keeps it current there as ``<name>``.
+    A table's files are listed once, so that all parts of a job read the same ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **substitutes: DataFrame):
@@ -27,37 +51,45 @@ class Tables:
         self._substitutes = substitutes
         self._opened = dict(substitutes)
 
-    def parquet_path(self, name: str) -> str:
-        return (self._folder / f"{name}.parquet").path
-
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]
 
+    def stored(self, name: str) -> tuple[list[Location], StructType]:
+        """Where a table's Parquet data lies, side by side in one folder, and its schema there."""
+        if kept := self._kept_current(name):
+            return kept.folders, kept.read().schema
+        return [self._parquet(name)], self[name].schema
+
     def lookup(self, name: str) -> DataFrame:
         """A list of names to join to. It is broadcast if its Parquet files are small.
 
         Any other is left to Spark, whose adaptive execution splits heavy codes in a shuffle.
         """
-        if name in self._substitutes or self._is_kept_current(name):
+        if name in self._substitutes or self._kept_current(name):
             return self[name]
-        size = Location(self.spark, self.parquet_path(name)).size_bytes()
+        size = self._parquet(name).size_bytes()
         return F.broadcast(self[name]) if size <= MAX_BROADCAST_BYTES.of(self.spark) else self[name]
 
     def replacing(self, **substitutes: DataFrame) -> Tables:
         """The same tables with some taken from elsewhere."""
         return Tables(self.spark, self._folder.path, **{**self._substitutes, **substitutes})
 
-    def _is_kept_current(self, name: str) -> bool:
-        return Table(self.spark, (self._folder / name).path).exists
+    @cached_property
+    def _snapshot(self) -> dict:
+        return Table(self.spark, (self._folder / CASE_SNAPSHOT).path).notes or {"tables": []}
+
+    def _parquet(self, name: str) -> Location:
+        if name in self._snapshot["tables"]:
+            return self._folder / CASE_SNAPSHOT / self._snapshot["folder"] / f"{name}.parquet"
+        return self._folder / f"{name}.parquet"
+
+    def _kept_current(self, name: str) -> Table | None:
+        table = Table(self.spark, (self._folder / name).path)
+        return table if table.exists and name not in self._snapshot["tables"] else None
 
     def _open(self, name: str) -> DataFrame:
-        if not self._is_kept_current(name):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.parquet_path(name))
-        if name == HOTSPOTS:
-            rows = HotspotTable(self.spark, self._folder.path).read()
-        else:
-            rows = Table(self.spark, (self._folder / name).path).read()
-        declared = StructType.fromDDL(SCHEMAS[name])
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in declared])
+        if self._kept_current(name):
+            return conformed(open_table(self.spark, (self._folder / name).path), name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._parquet(name).path)

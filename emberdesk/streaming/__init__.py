@@ -2,5 +2,5 @@
 
 The feeds correct themselves months later and moves are recorded late, so no job sets a
 watermark. Each comes as a ``keep_*`` function, which takes any stream and returns a writer
-ready to start, and as a job that replays a stored table through it.
+ready to start, and as a job that runs it on the files that a source table has gained.
 """

@@ -15,23 +15,18 @@ from emberdesk.sinks.keyed_table import KeyedTable
 from emberdesk.sources.tables import Tables
 from emberdesk.storage import scratch_folder
 from emberdesk.streaming.journal import Journal
-from emberdesk.streaming.runs import REPLAY_BATCHES, drain, each_batch, replay
+from emberdesk.streaming.runs import BATCH_BYTES, PROGRESS, drain, each_batch, follow, merge_batch
 
 DEADLINE_DAYS = 30
 
 
-def _replay_moves(spark: SparkSession, source: str, target: str, batches: int) -> DataFrame:
-    log = Tables(spark, source)["movimento_processo"]
-    return replay(log, f"{target}/arrivals", ["move_id"], batches)
-
-
 def position_table(spark: SparkSession, target: str) -> KeyedTable:
     """The table that ``keep_case_positions`` keeps current."""
     return KeyedTable(spark, f"{target}/positions", [CASE])
 
 
 def keep_case_positions(
-    log: DataFrame, target: str, areas: Sequence[str] = UNIT_AREAS
+    log: DataFrame, target: str, areas: Sequence[str] = UNIT_AREAS, progress: str = PROGRESS
 ) -> DataStreamWriter:
     """Keep the table ``positions`` under ``target``: each case's last move and first in the unit.
 
@@ -53,10 +48,10 @@ def keep_case_positions(
         )
     )
 
-    def update(changed: DataFrame, _: int) -> None:
-        position_table(log.sparkSession, target).upsert(changed)
+    def update(changed: DataFrame, batch_id: int) -> None:
+        merge_batch(position_table(log.sparkSession, target), changed, batch_id)
 
-    return each_batch(positions, target, update, mode="update")
+    return each_batch(positions, f"{target}/{progress}", update, mode="update")
 
 
 def stream_case_positions(
@@ -64,12 +59,13 @@ def stream_case_positions(
     source: str,
     *,
     areas: Sequence[str] = UNIT_AREAS,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     target: str | None = None,
 ) -> DataFrame:
     """Stream the movement log into a table of where every case is."""
     target = target or scratch_folder(spark, "positions")
-    drain(keep_case_positions(_replay_moves(spark, source, target, batches), target, areas))
+    log, progress = follow(Tables(spark, source), "movimento_processo", batch_bytes, *areas)
+    drain(keep_case_positions(log, target, areas, progress))
     return position_table(spark, target).read()
 
 
@@ -98,7 +94,7 @@ def deadline_table(spark: SparkSession, target: str) -> KeyedTable:
 
 
 def keep_unit_deadlines(
-    log: DataFrame, target: str, areas: Sequence[str] = UNIT_AREAS
+    log: DataFrame, target: str, areas: Sequence[str] = UNIT_AREAS, progress: str = PROGRESS
 ) -> DataStreamWriter:
     """Keep the table ``deadlines`` under ``target``, which ``overdue_moves`` reads.
 
@@ -115,19 +111,24 @@ def keep_unit_deadlines(
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        cases, spans = Journal(spark, f"{target}/spans", [CASE]).add(_span_ends(batch), batch_id)
-        deadline_table(spark, target).upsert(find_deadlines(spans, areas), cleared=cases)
+        # Cases are numbered as they are opened, and those of one time tend to move together.
+        thousand = F.left(F.col(CASE), F.length(CASE) - 3)
+        journal = Journal(spark, f"{target}/{progress}/spans", [CASE], thousand)
+        cases, spans = journal.add(_span_ends(batch), batch_id)
+        merge_batch(deadline_table(spark, target), find_deadlines(spans, areas), batch_id, cases)
 
-    return each_batch(moves, target, update)
+    return each_batch(moves, f"{target}/{progress}", update)
 
 
 def overdue_moves(spark: SparkSession, target: str, now: date | datetime) -> DataFrame:
     """The alerts at a time: deadlines that were met late, or are still open and have passed.
 
     The table holds open deadlines from the start, so a case needs no further move to fall due.
+    Moves from ``now`` on are in it too, but do not show until their time has come.
     """
-    is_overdue = F.isnotnull("resolved_at") | (F.col("due_at") < moment(now))
-    return deadline_table(spark, target).read().where(is_overdue)
+    overdue = deadline_table(spark, target).read().where(F.col("due_at") < moment(now))
+    so_far = F.when(F.col("resolved_at") < moment(now), F.col("resolved_at"))
+    return overdue.withColumn("resolved_at", so_far)
 
 
 def stream_unit_deadlines(
@@ -136,11 +137,11 @@ def stream_unit_deadlines(
     *,
     areas: Sequence[str] = UNIT_AREAS,
     as_of: date = AS_OF,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     target: str | None = None,
 ) -> DataFrame:
     """Stream the moves before a date into alerts for cases left in the unit for over 30 days."""
     target = target or scratch_folder(spark, "deadlines")
-    log = _replay_moves(spark, source, target, batches).where(F.col("data_hora") < moment(as_of))
-    drain(keep_unit_deadlines(log, target, areas))
+    log, progress = follow(Tables(spark, source), "movimento_processo", batch_bytes, *areas)
+    drain(keep_unit_deadlines(log, target, areas, progress))
     return overdue_moves(spark, target, as_of)

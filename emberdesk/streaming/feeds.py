@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from emberdesk.defaults import STATE
+from emberdesk.functions.times import epoch_day
 from emberdesk.operators.timeline import Timeline, running_min
 from emberdesk.plans.feeds.cleaning import filter_state, keyed_lines
 from emberdesk.plans.feeds.loads import Loader
-from emberdesk.sinks.hotspot_table import KEY, LABELS
+from emberdesk.sinks.hotspot_table import KEY, LABELS, HotspotTable
 from emberdesk.sinks.keyed_table import KeyedTable
 from emberdesk.sources.feeds import DAILY, MONTHLY, is_feed
 from emberdesk.sources.tables import Tables
 from emberdesk.storage import measured_checkpoint, scratch_folder
 from emberdesk.streaming.journal import Journal
-from emberdesk.streaming.runs import REPLAY_BATCHES, drain, each_batch, replay
+from emberdesk.streaming.runs import BATCH_BYTES, PROGRESS, drain, each_batch, follow, merge_batch
 
 CONFIRMATION_PERIOD = timedelta(days=45)
 
 
-def keep_hotspots(deliveries: DataFrame, target: str, state: str = STATE) -> DataStreamWriter:
+def keep_hotspots(
+    deliveries: DataFrame, target: str, state: str = STATE, progress: str = PROGRESS
+) -> DataStreamWriter:
     """Load a stream of deliveries into the tables ``foco_calor`` and ``audit`` under ``target``.
 
     The table is the only state: a batch that comes again finds its keys stored.
@@ -30,7 +33,7 @@ def keep_hotspots(deliveries: DataFrame, target: str, state: str = STATE) -> Dat
     def load(batch: DataFrame, _: int) -> None:
         Loader(batch.sparkSession, target, state).append(batch)
 
-    return each_batch(deliveries, target, load)
+    return each_batch(deliveries, f"{target}/{progress}", load)
 
 
 def stream_hotspot_files(
@@ -38,17 +41,20 @@ def stream_hotspot_files(
     source: str,
     *,
     state: str = STATE,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     target: str | None = None,
 ) -> DataFrame:
-    """Stream the daily and monthly files into a hotspot table that starts as the source's."""
-    tables, target = Tables(spark, source), target or scratch_folder(spark, "fires")
-    Loader(spark, target, state).hotspots.inherit(tables.parquet_path("foco_calor"))
-    deliveries = tables["foco_arquivo"].where(is_feed(DAILY, MONTHLY))
-    stream = replay(deliveries, f"{target}/arrivals", ["recebido_em", "arquivo_id"], batches)
-    drain(keep_hotspots(stream, target, state))
-    hotspots = Loader(spark, target, state).hotspots.read()
-    return hotspots.select("id", *KEY, *LABELS, F.isnotnull("arquivo_id").alias("is_new"))
+    """Stream the daily and monthly files into a hotspot table that starts as the source's.
+
+    ``is_new`` marks the rows that were added since the stream first started.
+    """
+    target = target or scratch_folder(spark, "fires")
+    table = HotspotTable(spark, target)
+    table.inherit(source)
+    is_new = F.col("id") > table.mark("last_id_before_stream")
+    files, progress = follow(Tables(spark, source), "foco_arquivo", batch_bytes, state)
+    drain(keep_hotspots(files.where(is_feed(DAILY, MONTHLY)), target, state, progress))
+    return HotspotTable(spark, target).read().select("id", *KEY, *LABELS, is_new.alias("is_new"))
 
 
 def confirmation_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -78,7 +84,7 @@ def confirm_daily_lines(sightings: DataFrame) -> DataFrame:
 
 
 def keep_confirmations(
-    daily: DataFrame, monthly: DataFrame, target: str, state: str = STATE
+    daily: DataFrame, monthly: DataFrame, target: str, state: str = STATE, progress: str = PROGRESS
 ) -> DataStreamWriter:
     """Keep the table ``confirmations`` under ``target`` from two streams of feed lines."""
     spark, is_monthly = daily.sparkSession, is_feed(MONTHLY)
@@ -87,15 +93,15 @@ def keep_confirmations(
         F.col("recebido_em").alias("received_at"),
         is_monthly.alias("is_monthly"),
         F.when(~is_monthly, F.col("linha_id")).alias("linha_id"),
-        F.year("data").alias("year"),
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(spark, f"{target}/sightings", KEY, partition_by="year")
-        _, touched_sightings = journal.add(batch, batch_id)
-        confirmation_table(spark, target).upsert(confirm_daily_lines(touched_sightings))
+        journal = Journal(spark, f"{target}/{progress}/sightings", KEY, epoch_day(F.col("data")))
+        _, touched = journal.add(batch.distinct(), batch_id)
+        confirmed = confirm_daily_lines(touched.drop("batch_id"))
+        merge_batch(confirmation_table(spark, target), confirmed, batch_id)
 
-    return each_batch(sightings, target, update)
+    return each_batch(sightings, f"{target}/{progress}", update)
 
 
 def stream_daily_monthly_confirmation(
@@ -103,14 +109,12 @@ def stream_daily_monthly_confirmation(
     source: str,
     *,
     state: str = STATE,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     target: str | None = None,
 ) -> DataFrame:
     """Stream both feeds to see which provisional daily lines the monthly feed confirms."""
-    lines, target = Tables(spark, source)["foco_linha"], target or scratch_folder(spark, "feeds")
-    daily, monthly = (
-        replay(lines.where(is_feed(feed)), f"{target}/arrivals/{feed.name}", ["linha_id"], batches)
-        for feed in (DAILY, MONTHLY)
-    )
-    drain(keep_confirmations(daily, monthly, target, state))
+    target = target or scratch_folder(spark, "feeds")
+    lines, progress = follow(Tables(spark, source), "foco_linha", batch_bytes, state)
+    daily, monthly = (lines.where(is_feed(feed)) for feed in (DAILY, MONTHLY))
+    drain(keep_confirmations(daily, monthly, target, state, progress))
     return confirmation_table(spark, target).read()

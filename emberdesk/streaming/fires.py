@@ -7,26 +7,21 @@ from pyspark.sql.streaming import DataStreamWriter
 from emberdesk.defaults import STATE
 from emberdesk.functions.geometry import CELL, grid_cell
 from emberdesk.functions.times import DAY, epoch_day, hour_start
-from emberdesk.operators.skew import first_occurrences
 from emberdesk.plans.feeds.cleaning import filter_state, keyed_lines
 from emberdesk.sinks.hotspot_table import KEY
 from emberdesk.sinks.keyed_table import KeyedTable
 from emberdesk.sources.tables import Tables
 from emberdesk.storage import checkpoint, scratch_folder
 from emberdesk.streaming.journal import Journal
-from emberdesk.streaming.runs import REPLAY_BATCHES, drain, each_batch, replay
+from emberdesk.streaming.runs import BATCH_BYTES, PROGRESS, drain, each_batch, follow, merge_batch
 
 # An episode raises its alert with this many detections.
 ALERT_DETECTIONS = 5
 
 
-def _new_detections(lines: DataFrame, state: str) -> DataFrame:
-    """Each place and time once, when it first comes in any feed."""
-    return first_occurrences(keyed_lines(filter_state(lines, state)).select(*KEY))
-
-
-def _replay_lines(spark: SparkSession, source: str, target: str, batches: int) -> DataFrame:
-    return replay(Tables(spark, source)["foco_linha"], f"{target}/arrivals", ["linha_id"], batches)
+def _detections(lines: DataFrame, state: str) -> DataFrame:
+    """The place and time of every usable line, as often as it comes."""
+    return keyed_lines(filter_state(lines, state)).select(*KEY)
 
 
 def count_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -34,18 +29,22 @@ def count_table(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(spark, f"{target}/counts", ["hour", *CELL])
 
 
-def keep_hourly_counts(lines: DataFrame, target: str, state: str = STATE) -> DataStreamWriter:
+def keep_hourly_counts(
+    lines: DataFrame, target: str, state: str = STATE, progress: str = PROGRESS
+) -> DataStreamWriter:
     """Keep the table ``counts`` under ``target``: detections per hour and one-degree cell."""
-    counts = (
-        _new_detections(lines, state)
-        .groupBy(hour_start(F.col("data")).alias("hour"), *grid_cell(1))
-        .agg(F.count("*").alias("detections"))
+    spark, group = lines.sparkSession, ["hour", *CELL]
+    located = _detections(lines, state).select(
+        *KEY, hour_start(F.col("data")).alias("hour"), *grid_cell(1)
     )
 
-    def update(changed: DataFrame, _: int) -> None:
-        count_table(lines.sparkSession, target).upsert(changed)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        journal = Journal(spark, f"{target}/{progress}/seen", group, epoch_day(F.col("hour")))
+        _, touched = journal.add(batch.distinct(), batch_id)
+        counts = touched.groupBy(*group).agg(F.count_distinct(*KEY).alias("detections"))
+        merge_batch(count_table(spark, target), counts, batch_id)
 
-    return each_batch(counts, target, update, mode="update")
+    return each_batch(located, f"{target}/{progress}", update)
 
 
 def stream_hotspot_hourly_counts(
@@ -53,12 +52,13 @@ def stream_hotspot_hourly_counts(
     source: str,
     *,
     state: str = STATE,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     target: str | None = None,
 ) -> DataFrame:
     """Stream the feed lines into hourly counts per cell, each detection counted once."""
     target = target or scratch_folder(spark, "hourly")
-    drain(keep_hourly_counts(_replay_lines(spark, source, target, batches), target, state))
+    lines, progress = follow(Tables(spark, source), "foco_linha", batch_bytes, state)
+    drain(keep_hourly_counts(lines, target, state, progress))
     return count_table(spark, target).read()
 
 
@@ -117,7 +117,9 @@ def alert_table(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(spark, f"{target}/alerts", CELL)
 
 
-def keep_fire_alerts(lines: DataFrame, target: str, state: str = STATE) -> DataStreamWriter:
+def keep_fire_alerts(
+    lines: DataFrame, target: str, state: str = STATE, progress: str = PROGRESS
+) -> DataStreamWriter:
     """Keep the table ``alerts`` under ``target``: sustained activity per tenth-degree cell.
 
     A batch replaces all episodes of the cells that it touches, since it may extend or join any.
@@ -125,10 +127,12 @@ def keep_fire_alerts(lines: DataFrame, target: str, state: str = STATE) -> DataS
     spark = lines.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        _, days = Journal(spark, f"{target}/days", CELL).add(summarise_days(batch), batch_id)
-        alert_table(spark, target).upsert(find_episodes(days))
+        seen = Journal(spark, f"{target}/{progress}/seen", KEY, epoch_day(F.col("data")))
+        summaries = Journal(spark, f"{target}/{progress}/days", CELL, F.struct(*CELL))
+        _, days = summaries.add(summarise_days(seen.first_seen(batch, batch_id)), batch_id)
+        merge_batch(alert_table(spark, target), find_episodes(days), batch_id)
 
-    return each_batch(_new_detections(lines, state), target, update)
+    return each_batch(_detections(lines, state), f"{target}/{progress}", update)
 
 
 def stream_fire_alert_episodes(
@@ -136,10 +140,11 @@ def stream_fire_alert_episodes(
     source: str,
     *,
     state: str = STATE,
-    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     target: str | None = None,
 ) -> DataFrame:
     """Stream the feed lines into one alert per spell of sustained fire activity in a cell."""
     target = target or scratch_folder(spark, "alerts")
-    drain(keep_fire_alerts(_replay_lines(spark, source, target, batches), target, state))
+    lines, progress = follow(Tables(spark, source), "foco_linha", batch_bytes, state)
+    drain(keep_fire_alerts(lines, target, state, progress))
     return alert_table(spark, target).read()

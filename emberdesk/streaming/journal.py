@@ -2,49 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberdesk.operators.skew import sized_join
 from emberdesk.sinks.table import Table
 from emberdesk.storage import measured_checkpoint
 
-# After this many batches the journal's many small files are rewritten as few large ones.
-_BATCHES_PER_REWRITE = 64
+_SHELVES = 16_384
 
 
 class Journal:
-    """A table of what each micro-batch contributed to its keys.
+    """A Parquet table of what each micro-batch contributed to its keys.
 
     Spark's own keyed state would hand all rows of a key to one task and keep them in one value.
     From a journal, the touched keys are recomputed with ordinary DataFrame operators.
+
+    Keys with one ``vicinity``, which must follow from the key, lie together on a shelf. Files are
+    sorted by shelf and a batch's shelves are pushed into the scan, so it skips the other keys.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: str | None = None
-    ):
-        """``partition_by`` must follow from the keys; a batch reads only its own partitions."""
-        self._table = Table(spark, path, partition_by)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], vicinity: Column):
+        self._table = Table(spark, path)
         self._keys = list(keys)
-        self._partition_by = partition_by
+        self._shelf = F.pmod(F.hash(vicinity), _SHELVES)
 
     def add(self, entries: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Record a batch once, however often it comes. Returns its keys and all their entries."""
+        """Record a batch once, however often it comes.
+
+        Returns its keys, and all their entries with the ``batch_id`` that brought each.
+        """
         if self._table.notes.get("batch_id", -1) < batch_id:
-            numbered = entries.withColumn("_batch", F.lit(batch_id).cast("long"))
-            self._table.append(numbered, batch_id=batch_id)
-            if batch_id % _BATCHES_PER_REWRITE == _BATCHES_PER_REWRITE - 1:
-                self._table.replace(self._table.read().orderBy(*self._layout, "_batch"))
+            labels = {"batch_id": F.lit(batch_id).cast("long"), "_shelf": self._shelf}
+            shelved = entries.withColumns(labels).sortWithinPartitions("_shelf")
+            self._table.append(shelved, batch_id=batch_id)
+            if self._table.is_worth_rewriting:
+                self._table.replace(self._table.read().orderBy("_shelf", *entries.columns))
 
         journal = self._table.read()
-        partition = F.col(self._partition_by) if self._partition_by else F.lit(0)
-        touched, found = measured_checkpoint(
-            journal.where(F.col("_batch") == batch_id).select(*self._layout).distinct(),
-            partitions=F.collect_set(partition),
-        )
-        nearby = journal.where(partition.isin(*found["partitions"])).drop("_batch")
+        own = journal.where(F.col("batch_id") == batch_id).select("_shelf", *self._keys).distinct()
+        if batch_id == 0:
+            return own.drop("_shelf"), journal.drop("_shelf")
+        own, found = measured_checkpoint(own, shelves=F.concat_ws(",", F.collect_set("_shelf")))
+        nearby = journal.where(f"_shelf IN ({found['shelves'] or -1})").drop("_shelf")
+        touched = own.drop("_shelf")
         return touched, sized_join(nearby, touched, found["rows"], self._keys, "left_semi")
 
-    @property
-    def _layout(self) -> list[str]:
-        return [self._partition_by, *self._keys] if self._partition_by else self._keys
+    def first_seen(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch's keys, and return those that no earlier batch had."""
+        _, entries = self.add(keys.distinct(), batch_id)
+        firsts = entries.groupBy(*self._keys).agg(F.min("batch_id").alias("batch_id"))
+        return firsts.where(F.col("batch_id") == batch_id).drop("batch_id")

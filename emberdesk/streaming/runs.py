@@ -1,21 +1,57 @@
-"""Starting streams, and replaying stored tables through them."""
+"""Following a source table as a stream, and running streams."""
 
-import math
-from collections.abc import Callable, Sequence
+import hashlib
+import re
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberdesk.storage import Location, scratch_scope
+from emberdesk.session import STATE_STORE_SETTINGS, defaults_applied
+from emberdesk.sinks.keyed_table import KeyedTable
+from emberdesk.sources.tables import Tables, conformed
+from emberdesk.storage import scratch_scope
 
-# A replay takes this many micro-batches unless it is told otherwise.
-REPLAY_BATCHES = 3
+# A micro-batch takes new files up to this many bytes, and at least one file.
+BATCH_BYTES = 16 * 1024**3
+
+PROGRESS = "progress"
+
+
+class Followed(NamedTuple):
+    """A stream of a table's ``rows``, and the folder under a target for its ``progress``."""
+
+    rows: DataFrame
+    progress: str
+
+
+def follow(tables: Tables, name: str, batch_bytes: int, *options: object) -> Followed:
+    """Stream a table's own files, those that it has and those that are added to it.
+
+    A table that is rewritten instead of added to would bring its old rows again. That shows in
+    its oldest file, after which the progress is therefore named, together with the ``options``
+    that the results depend on. If either changes, the stream starts afresh.
+    """
+    spark, (folders, stored_schema) = tables.spark, tables.stored(name)
+    pattern = "{%s}" % ",".join(re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", f.name) for f in folders)
+    files = (folders[0].parent / pattern).path
+    listing = spark.read.format("binaryFile").load(files)
+    stamp = F.struct(F.unix_millis("modificationTime"), "path", "length")
+    oldest = listing.select(F.min(stamp).cast("string")).first()[0]
+    origin = hashlib.sha256(repr((oldest, options)).encode()).hexdigest()[:16]
+
+    # Files that are moved in keep their time, and Spark would skip those over a week old.
+    limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    rows = spark.readStream.schema(stored_schema).options(**limits).parquet(files)
+    return Followed(conformed(rows, name), f"{PROGRESS}-{origin}")
 
 
 def each_batch(
-    stream: DataFrame, target: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, progress: str, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that hands every micro-batch to ``apply`` and saves its progress under ``target``.
+    """A writer that hands every micro-batch to ``apply`` and saves its place under ``progress``.
 
     After a stop, the last batch may be handed over again.
     """
@@ -25,35 +61,24 @@ def each_batch(
             apply(batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(apply_and_tidy)
-    return writer.option("checkpointLocation", f"{target}/progress")
+    return writer.option("checkpointLocation", f"{progress}/checkpoint")
+
+
+def merge_batch(
+    table: KeyedTable, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None
+) -> None:
+    """Upsert a batch's results. Those of a stream's first batch take the whole table's place."""
+    if batch_id:
+        table.upsert(rows, cleared)
+    else:
+        table.replace(rows)
 
 
 def drain(writer: DataStreamWriter) -> None:
-    """Process all that has arrived, and stop."""
-    query = writer.trigger(availableNow=True).start()
+    """Process all that has arrived, and stop. State goes to disk unless the session says where."""
+    with defaults_applied(writer._spark, STATE_STORE_SETTINGS):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def replay(
-    rows: DataFrame, folder: str, arrival: Sequence[str], batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Stored rows as a stream of several micro-batches.
-
-    The rows are laid out in ``folder`` as files that each hold a range of ``arrival``. The files
-    come in no set order, so there are late rows. A restart finds the folder and goes on with it,
-    and takes up any files that have been added there since.
-    """
-    spark = rows.sparkSession
-    arrivals = Location(spark, folder)
-    if not arrivals.exists():
-        splits = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-        files_per_batch = math.ceil(splits / batches)
-        files = rows.repartitionByRange(files_per_batch * batches, *arrival)
-        arrivals.create_folder(files.write.parquet)
-    file_count = sum(name.endswith(".parquet") for name in arrivals.names())
-    per_trigger = max(math.ceil(file_count / batches), 1)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger)
-    return reader.parquet(folder)

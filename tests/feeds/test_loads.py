@@ -1,19 +1,33 @@
 """Loading files and lines into the hotspot table."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
+from emberdesk.functions.geometry import Box
+from emberdesk.operators.keys import new_keys
 from emberdesk.plans.feeds import lines, loads
 from emberdesk.plans.feeds.periods import hotspot_period_coverage
+from emberdesk.plans.fires.exports import hotspot_clustered_lookup
 from emberdesk.sinks.hotspot_table import KEY, LABELS, HotspotTable
 from emberdesk.sinks.table import Table
 from emberdesk.sources.feeds import CELLS, DAILY, YEARLY, due_days
+from emberdesk.sources.tables import Tables, open_table
 from emberdesk.storage import Location
 from tests.feeds import by_hand
 from tests.odd_tables import feed_file
-from tests.support import as_rows, assert_same_rows, pick, table_rows, write_tables
+from tests.support import (
+    as_rows,
+    assert_same_rows,
+    pick,
+    plan_of,
+    settings,
+    table_rows,
+    write_tables,
+)
 
 VALUES = (*KEY, *LABELS, "x", "y")
 
@@ -157,7 +171,7 @@ def test_a_stopped_load_is_completed_once_by_running_it_again(spark, tmp_path, m
         feed_file(DAILY, "20240102", ONE_DAY.encode("latin-1"), 2),
     ]
     source, target = write_tables(tmp_path / "in", foco_arquivo=deliveries), str(tmp_path / "out")
-    loads.Loader(spark, target, "BAHIA").hotspots.inherit(f"{source}/foco_calor.parquet")
+    loads.Loader(spark, target, "BAHIA").hotspots.inherit(source)
     with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
         stop.setattr(Location, "create_text", lambda *_: 1 / 0)
         loads.load_hotspots_daily(spark, source, target=target)
@@ -189,6 +203,44 @@ def test_reports_read_what_was_loaded_into_their_source_folder(spark, tmp_path):
     assert dict(covered.select("periodo", "stored_rows").collect()) == {"2020": 1, "2024": 4}
 
 
+def test_lookups_and_new_tables_start_from_what_was_loaded_into_the_source(spark, tmp_path):
+    earlier = {"id": 7, "lat": Decimal(0), "lon": Decimal(0), "data": datetime(2020, 1, 1)}
+    delivery = {**feed_file(DAILY, "20240102", ONE_DAY, 1), "nome": "n" * 300}
+    folder = write_tables(tmp_path, foco_arquivo=[delivery], foco_calor=[earlier])
+    options = {"satellite": "SAT_A", "box": Box(-99, 99, -99, 99), "target": f"{folder}/copy"}
+    assert hotspot_clustered_lookup(spark, folder, **options).count() == 0
+    loads.load_hotspots_daily(spark, folder, target=folder)
+    assert hotspot_clustered_lookup(spark, folder, **options).count() == 3
+    assert loads.load_hotspots_monthly(spark, folder).count() == 5
+    assert open_table(spark, f"{folder}/foco_calor").count() == 5
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        hotspot_clustered_lookup(spark, f"{folder}/mistyped")
+
+
+def test_an_append_reads_only_the_days_of_its_batch(spark, tmp_path, monkeypatch):
+    def batch(*times: datetime):
+        rows = [{"id": 1, "lat": Decimal(0), "lon": Decimal(0), "data": time} for time in times]
+        folder = write_tables(tmp_path / str(len(times)), foco_calor=rows)
+        return Tables(spark, folder)["foco_calor"]
+
+    def watched(offered, stored, *arguments):
+        plans.append(plan_of(stored))
+        return new_keys(offered, stored, *arguments)
+
+    table, plans = HotspotTable(spark, tmp_path), []
+    late = datetime(2024, 5, 6, 23, 59, 59, 999_999)
+    table.inherit(write_tables(tmp_path))
+    table.insert_ignore(batch(late), ["id"])
+    monkeypatch.setattr("emberdesk.sinks.hotspot_table.new_keys", watched)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        added = table.insert_ignore(batch(datetime(2003, 1, 9), datetime(2024, 5, 5), late), ["id"])
+    assert added.count() == 2
+    stored_scan, inherited_scan = re.findall(r"PushedFilters: \[(.*)\]", plans[0])
+    for pushed in (stored_scan, inherited_scan):
+        days = re.findall(r"data,([\d-]+)T", pushed.partition("Or(And(")[2])
+        assert days == ["2003-01-09", "2003-01-09", "2024-05-05", "2024-05-06"]
+
+
 def test_a_rebuild_from_a_server_that_has_nothing_keeps_the_old_table(spark, empty, tmp_path):
     text = ONE_DAY.replace(",".join(CELLS), ",".join(YEARLY.header))
     file = feed_file(YEARLY, "2024", text, 1)

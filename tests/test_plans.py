@@ -5,6 +5,7 @@ import re
 import pytest
 
 from emberdesk.jobs import JOBS
+from emberdesk.operators.skew import spread
 from emberdesk.plans.cases.moves import read_moves
 from emberdesk.plans.cases.report import routing_report
 from emberdesk.session import MAX_BROADCAST_BYTES
@@ -66,3 +67,18 @@ def test_a_standing_case_is_shuffled_in_slices(spark, odd, as_if_huge, name):
     plan = plan_of(JOBS[name](spark, odd))
     assert re.search(r"hashpartitioning\(processo_id#\d+, _slice#", plan)
     assert not SLOW_OPERATORS.search(plan)
+
+
+@pytest.mark.parametrize("name", ["case_previous_status", "case_movement_history", "unit_visits"])
+def test_carry_overs_scan_only_the_standing_cases(spark, odd, as_if_huge, name):
+    plan = plan_of(JOBS[name](spark, odd))
+    scans = re.findall(r"PushedFilters: (.*excluido.*)", plan)
+    assert len(scans) > 1
+    assert sum(not re.search(r"[ \[](In|EqualTo)\(processo_id", scan) for scan in scans) == 1
+
+
+def test_only_a_table_with_few_splits_is_spread_and_distinct_reuses_that_shuffle(spark, small):
+    lines = Tables(spark, small)["foco_linha"]
+    assert plan_of(spread(lines, "linha_id").distinct()).count("Exchange") == 1
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        assert "Exchange" not in plan_of(spread(lines.select("linha_id")))

@@ -14,7 +14,7 @@ from emberdesk import storage
 from emberdesk.sinks import keyed_table
 from emberdesk.sinks.snapshots import Snapshots
 from emberdesk.sinks.table import ConcurrentWriteError, Table
-from tests.support import frame
+from tests.support import frame, values
 
 
 @pytest.fixture
@@ -22,10 +22,6 @@ def snapshots(spark, tmp_path) -> Snapshots:
     return Snapshots(storage.Location(spark, str(tmp_path)), "report")
 
 
-def values(rows) -> list:
-    return sorted(map(tuple, rows.collect()))
-
-
 def failing(spark):
     """Rows of which the last cannot be computed."""
     return spark.range(9, numPartitions=1).where(F.assert_true(F.col("id") < 8).isNull())
@@ -64,7 +60,7 @@ def test_partitions_are_replaced_by_exact_value(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key_also_across_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "_UPSERTS_PER_REWRITE", 2)
+    monkeypatch.setattr("emberdesk.sinks.table._APPENDS_PER_LOOK", 2)
 
     def upsert(rows: list[tuple], cleared: str = "") -> list:
         table = keyed_table.KeyedTable(spark, tmp_path, ["key"])
@@ -78,6 +74,14 @@ def test_upserts_replace_all_rows_of_a_key_also_across_a_rewrite(spark, tmp_path
     assert upsert([(7, "b")], "bd") == [(4, "c"), (5, "a"), (7, "b")]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("emberdesk.sinks.table._APPENDS_PER_LOOK", 1)
+    table = keyed_table.KeyedTable(spark, tmp_path, ["id"])
+    for rows, folders in [(20_000, 1), (1, 2), (1, 3), (15_000, 1)]:
+        table.upsert(spark.range(rows, numPartitions=1))
+        assert len(Table(spark, tmp_path).folders) == folders
+
+
 def test_any_text_survives_a_snapshot(spark, snapshots, tmp_path):
     # Made-up text from the characters that CSV writers get wrong.
     dice, characters = random.Random(4), ";\"\\\n\r\t #'é🔥\N{BYTE ORDER MARK}\N{LINE SEPARATOR}a"
@@ -107,8 +111,9 @@ def test_other_days_snapshots_are_archived_and_other_files_stay(snapshots, tmp_p
     for name in kept + retired:
         (tmp_path / name).write_text(name)
     assert snapshots.retain(date(2025, 1, 2)) == retired
-    assert {path.name for path in tmp_path.iterdir()} == {*kept, "retired"}
-    assert sorted(path.read_text() for path in (tmp_path / "retired").iterdir()) == retired
+    assert {path.name for path in tmp_path.iterdir()} == set(kept)
+    archive = Path(f"{tmp_path}-retired")
+    assert sorted(path.read_text() for path in archive.iterdir()) == retired
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_ends_with_its_scope(spark):

@@ -1,19 +1,38 @@
 """Streams give the same tables whatever is stopped, repeated or late."""
 
+import shutil
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from emberdesk.plans.feeds.loads import Loader
+from emberdesk.plans.feeds.loads import Loader, load_hotspots_daily
 from emberdesk.schemas import SCHEMAS
 from emberdesk.sinks.hotspot_table import LABELS
 from emberdesk.sinks.keyed_table import KeyedTable
+from emberdesk.sinks.table import Table
+from emberdesk.sources.feeds import CELLS, DAILY
+from emberdesk.sources.tables import Tables
 from emberdesk.specifications import sql_for
-from emberdesk.streaming import cases, feeds, fires, journal
+from emberdesk.streaming import cases, feeds, fires
+from emberdesk.streaming.journal import Journal
 from emberdesk.streaming.runs import drain
 from tests.feeds import by_hand
-from tests.support import as_rows, assert_same_rows, pick, run_sql, table_rows, write_tables
+from tests.odd_tables import feed_file
+from tests.support import (
+    as_rows,
+    assert_same_rows,
+    pick,
+    plan_of,
+    run_sql,
+    settings,
+    table_rows,
+    values,
+    write_tables,
+)
 
 
 def stop_after_second(monkeypatch, owner: type, method: str) -> None:
@@ -28,22 +47,77 @@ def stop_after_second(monkeypatch, owner: type, method: str) -> None:
     monkeypatch.setattr(owner, method, stopping)
 
 
+def deliver(source: Path, name: str, odd: str, shares: range) -> str:
+    """Add some quarters of an odd table to a source folder, each as a file of its own."""
+    rows, folder = pq.read_table(f"{odd}/{name}.parquet"), source / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    for share in shares:
+        pq.write_table(rows[share::4], folder / f"{share}.parquet")
+    return str(source)
+
+
 @pytest.mark.parametrize(
-    "job",
+    ("job", "table"),
     [
-        cases.stream_case_positions,
-        cases.stream_unit_deadlines,
-        fires.stream_hotspot_hourly_counts,
-        fires.stream_fire_alert_episodes,
-        feeds.stream_daily_monthly_confirmation,
+        (cases.stream_case_positions, "movimento_processo"),
+        (cases.stream_unit_deadlines, "movimento_processo"),
+        (fires.stream_hotspot_hourly_counts, "foco_linha"),
+        (fires.stream_fire_alert_episodes, "foco_linha"),
+        (feeds.stream_daily_monthly_confirmation, "foco_linha"),
     ],
 )
-def test_a_repeated_batch_counts_nothing_twice(spark, odd, tmp_path, monkeypatch, job):
+def test_a_repeated_batch_counts_nothing_twice_and_new_files_are_followed(
+    spark, odd, tmp_path, monkeypatch, job, table
+):
     stop_after_second(monkeypatch, KeyedTable, "upsert")
-    monkeypatch.setattr(journal, "_BATCHES_PER_REWRITE", 2)
+    monkeypatch.setattr("emberdesk.sinks.table._APPENDS_PER_LOOK", 2)
+    options = {"batch_bytes": 1, "target": str(tmp_path / "out")}
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        job(spark, odd, target=str(tmp_path))
-    assert_same_rows(job(spark, odd, target=str(tmp_path)), run_sql(sql_for(job), odd))
+        job(spark, deliver(tmp_path, table, odd, range(3)), **options)
+    rows = job(spark, deliver(tmp_path, table, odd, range(3, 4)), **options)
+    assert_same_rows(rows, run_sql(sql_for(job), odd))
+    assert len(list((tmp_path / "out").glob("progress*"))) == 1
+
+
+def test_a_source_that_is_rewritten_or_staged_anew_is_counted_afresh(spark, tmp_path):
+    def log(cases_moved: str) -> list[dict]:
+        move = {"data_hora": datetime(2024, 1, 1), "excluido": 0}
+        return [{"move_id": n, "processo_id": case, **move} for n, case in enumerate(cases_moved)]
+
+    def counted(source: str) -> list:
+        positions = cases.stream_case_positions(spark, source, target=str(tmp_path / "out"))
+        return values(positions.select("processo_id", "moves"))
+
+    assert counted(write_tables(tmp_path, movimento_processo=log("ab"))) == [("a", 1), ("b", 1)]
+    assert counted(write_tables(tmp_path, movimento_processo=log("aac"))) == [("a", 2), ("c", 1)]
+    staged = Tables(spark, tmp_path)["movimento_processo"].where("move_id > 0")
+    Table(spark, tmp_path / "movimento_processo").replace(staged)
+    assert counted(str(tmp_path)) == [("a", 1), ("c", 1)]
+
+
+def test_rows_of_an_earlier_load_are_not_new_and_later_deliveries_are(spark, tmp_path):
+    def source_with(days: int) -> str:
+        lines = [f"{day},0,2024-01-0{day} 00:00:00,,,BAHIA,," for day in range(1, days + 1)]
+        texts = [f"{','.join(CELLS)}\n{line}" for line in lines]
+        files = [feed_file(DAILY, "20240101", text, number) for number, text in enumerate(texts)]
+        return write_tables(tmp_path, foco_arquivo=files)
+
+    def streamed(days: int) -> list:
+        rows = feeds.stream_hotspot_files(spark, source_with(days), target=str(tmp_path / "out"))
+        return values(rows.select("lat", "is_new"))
+
+    load_hotspots_daily(spark, source_with(1), target=str(tmp_path))
+    assert streamed(2) == [(1, False), (2, True)]
+    assert streamed(3) == [(1, False), (2, True), (3, True)]
+
+
+def test_a_batch_skips_the_journal_of_untouched_keys(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), ["id"], vicinity=F.col("id"))
+    journal.add(spark.range(1_000), batch_id=0)
+    _, entries = journal.add(spark.range(7, 9), batch_id=1)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        assert "PushedFilters: [In(_shelf, [" in plan_of(entries)
+    assert values(entries) == [(7, 0), (7, 1), (8, 0), (8, 1)]
 
 
 def test_streamed_files_give_the_keys_of_a_batch_load(spark, odd, tmp_path, monkeypatch):
@@ -55,9 +129,12 @@ def test_streamed_files_give_the_keys_of_a_batch_load(spark, odd, tmp_path, monk
                 offers.setdefault(key, []).append(row)
 
     stop_after_second(monkeypatch, Loader, "append")
+    source = deliver(tmp_path, "foco_arquivo", odd, range(4))
+    shutil.copy(f"{odd}/foco_calor.parquet", source)
+    options = {"batch_bytes": 1, "target": str(tmp_path / "out")}
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        feeds.stream_hotspot_files(spark, odd, target=str(tmp_path))
-    rows = as_rows(feeds.stream_hotspot_files(spark, odd, target=str(tmp_path)))
+        feeds.stream_hotspot_files(spark, source, **options)
+    rows = as_rows(feeds.stream_hotspot_files(spark, source, **options))
 
     assert sorted(map(by_hand.key_of, rows)) == sorted(stored | offers)
     assert len({row["id"] for row in rows}) == len(rows)
@@ -97,7 +174,7 @@ def test_a_late_move_withdraws_the_alert_it_disproves(spark, tmp_path):
     hand_over(1, datetime(2024, 1, 1), "in")
     assert (alerts(date(2024, 1, 31)), alerts(date(2024, 2, 1))) == ([], [None])
     hand_over(2, datetime(2024, 3, 1), "out")
-    assert alerts(date(2025, 1, 1)) == [datetime(2024, 3, 1)]
+    assert (alerts(date(2024, 3, 1)), alerts(date(2025, 1, 1))) == ([None], [datetime(2024, 3, 1)])
     hand_over(3, datetime(2024, 1, 31), "out")
     assert alerts(date(2025, 1, 1)) == []
 

@@ -23,8 +23,8 @@ from emberdesk.plans.fires import (
     proximity,
 )
 from emberdesk.plans.fires import models as fire_models
-from emberdesk.plans.gazette import acts
-from emberdesk.plans.imagery import scenes
+from emberdesk.plans.gazette import acts, calendar, search
+from emberdesk.plans.imagery import burns, catalogue, layers, scenes
 from emberdesk.streaming import cases as case_streams
 from emberdesk.streaming import feeds as feed_streams
 from emberdesk.streaming import fires as fire_streams
@@ -55,6 +55,7 @@ _JOBS = (
     exports.hotspot_clustered_lookup,
     exports.export_hotspot_points,
     exports.publish_hotspots_to_database,
+    exports.sync_hotspot_map_database,
     bulletins.hotspot_daily_bulletin,
     bulletins.hotspot_biome_rollup,
     bulletins.hotspot_top_municipalities,
@@ -90,6 +91,7 @@ _JOBS = (
     views.case_catalog,
     views.case_movement_history,
     staging.stage_case_database,
+    staging.snapshot_case_system,
     audit.movement_log_audit,
     audit.repeated_movements,
     audit.case_reference_integrity,
@@ -116,9 +118,15 @@ _JOBS = (
     case_models.classify_case_family,
     case_models.predict_next_area,
     acts.gazette_daily_acts,
-    scenes.imagery_metadata_harvest,
-    scenes.imagery_scene_download,
+    calendar.gazette_collection_calendar,
+    search.gazette_case_mentions,
+    search.search_gazette_acts,
+    catalogue.imagery_metadata_harvest,
+    catalogue.imagery_scene_download,
     scenes.imagery_scene_processing,
+    layers.publish_imagery_layers,
+    burns.map_burn_scars,
+    burns.fetch_scenes_for_fires,
     feed_streams.stream_hotspot_files,
     feed_streams.stream_daily_monthly_confirmation,
     fire_streams.stream_hotspot_hourly_counts,

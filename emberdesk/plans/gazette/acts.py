@@ -1,52 +1,57 @@
-"""The official gazette: from the text pages of daily editions to publications and acts.
+"""The official gazette: from the text pages of its editions to publications and acts.
 
 An edition is a series of publications, each under the name of the body that issues it, and a
 publication is a series of acts, each under its kind and number. Both run on across pages.
 """
 
-import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberdesk.defaults import AS_OF
+from emberdesk.defaults import AS_OF, FIRST_GAZETTE_DAY
+from emberdesk.operators.skew import sized_join, spread
 from emberdesk.operators.timeline import Timeline, position, running_max, running_sum
+from emberdesk.plans.gazette.calendar import EDITION, PAGE, arrived_pages, due_editions
 from emberdesk.sinks.keyed_table import KeyedTable
-from emberdesk.sinks.table import Table
-from emberdesk.sources.csv_files import files_of, profile_blocks, scan_lines
-from emberdesk.sources.landing import land_files
-from emberdesk.storage import checkpoint, measured_checkpoint
+from emberdesk.sources.tables import Tables
+from emberdesk.storage import checkpoint, measured_checkpoint, measured_stage, scratch_folder, stage
 
-log = logging.getLogger(__name__)
+ACT = (EDITION, "act_no")
 
 # The words with which the name of an issuing body begins, and the kinds of act.
-BODIES = ("CONSELHO", "DIRETORIA", "FUNDAÇÃO", "GABINETE", "INSTITUTO", "SECRETARIA")
-ACT_KINDS = ("AVISO", "DECRETO", "DESPACHO", "EDITAL", "EXTRATO", "LEI", "PORTARIA", "RESOLUÇÃO")
+BODIES = ("INSTITUTO", "PREFEITURA", "SECRETARIA")
+ACT_KINDS = ("AVISO", "DECRETO", "EDITAL", "PORTARIA", "RESOLUÇÃO")
 
-# A heading is a whole line in capitals. An act's pattern captures its kind and its number.
-PUBLICATION_HEADING = rf"^(?:{'|'.join(BODIES)}) \P{{Ll}}+$"
-ACT_HEADING = rf"^({'|'.join(ACT_KINDS)})(?: N[º°] ?([^\s,]+))?(?:[ ,]\P{{Ll}}*)?$"
+# Headings are whole lines without their padding. An act's captures its kind and its number.
+RUNNING_HEAD = r"\ADIÁRIO OFICIAL \| [0-9]{2}/[0-9]{2}/[0-9]{4} \| Página [0-9]+\z"
+ISSUER_HEADING = rf"\A(?:{'|'.join(BODIES)}) DE \P{{Ll}}+\z"
+ACT_HEADING = rf"\A({'|'.join(ACT_KINDS)}) N[º°] ([0-9]+/[0-9]{{4}})\z"
 
-# The text of a longer act continues in further rows.
-LINES_PER_PART = 2_000
+
+def split_lines(pages: DataFrame) -> DataFrame:
+    """Each ``line`` of each ``texto`` without its padding, but for blank ones and running heads."""
+    lines = pages.select("*", F.posexplode(F.split("texto", "\n")).alias("line_no", "line"))
+    line = F.btrim("line", F.lit(" \t\r"))
+    is_text = (line != "") & ~line.rlike(RUNNING_HEAD)
+    return lines.where(is_text).withColumn("line", line).drop("texto")
 
 
 def outline_editions(
-    lines: DataFrame, publication_heading: str = PUBLICATION_HEADING, act_heading: str = ACT_HEADING
+    lines: DataFrame, issuer_heading: str = ISSUER_HEADING, act_heading: str = ACT_HEADING
 ) -> DataFrame:
-    """Place each line (``day``, ``page``, ``line_no``, ``line``) in its edition.
+    """Place each of the lines in its edition.
 
-    Adds ``publisher``, and ``publication_no`` and ``act_no``, both counted through the edition.
+    Adds ``issuer``, and ``publication_no`` and ``act_no``, both counted through the edition.
     A line of an act also gets the act's ``kind`` and ``number`` and its own ``act_line``, which
     is 0 for the heading. Lines outside any act have no ``act_no``.
     """
     line = F.col("line")
-    opens_publication, opens_act = line.rlike(publication_heading), line.rlike(act_heading)
+    opens_publication, opens_act = line.rlike(issuer_heading), line.rlike(act_heading)
     here = F.struct("position", line, opens_act.alias("is_act"))
-    lines, size = measured_checkpoint(lines)
+    lines, size = measured_stage(lines)
     placed = (
-        Timeline.of(lines, ["day"], ["page", "line_no"], size["rows"])
+        Timeline.of(lines, [EDITION], ["pagina", "line_no"], size["rows"])
         .annotate(
             position=position(),
             publication_no=running_sum(opens_publication.cast("int")),
@@ -58,63 +63,96 @@ def outline_editions(
         )
     )
     of_act = {
-        "act_no": F.col("act_no"),
+        "act_no": F.col("act_no").cast("int"),
         "kind": F.regexp_extract("heading.line", act_heading, 1),
-        "number": F.nullif(F.regexp_extract("heading.line", act_heading, 2), F.lit("")),
+        "number": F.regexp_extract("heading.line", act_heading, 2),
         "act_line": F.col("position") - F.col("heading.position"),
     }
     return placed.rows.select(
         *lines.columns,
-        "publication_no",
-        F.col("publication.line").alias("publisher"),
+        F.col("publication_no").cast("int"),
+        F.col("publication.line").alias("issuer"),
         *[F.when(F.col("heading.is_act"), value).alias(name) for name, value in of_act.items()],
     )
 
 
-def assemble_acts(outline: DataFrame) -> DataFrame:
-    """One row per act with the ``text`` under its heading; a very long act has several parts."""
-    part = F.floor(F.col("act_line") / LINES_PER_PART) + 1
-    body = F.collect_list(F.when(F.col("act_line") > 0, F.struct("act_line", "line")))
-    act = ["day", "publication_no", "publisher", "act_no", "kind", "number"]
+def summarise_acts(outline: DataFrame) -> DataFrame:
+    """One row per act, however long it is, with the size of its body."""
+    body = F.when(F.col("act_line") > 0, F.col("line"))
     return (
         outline.dropna(subset="act_no")
-        .groupBy(*act, part.alias("part"))
-        .agg(F.array_join(F.sort_array(body)["line"], "\n").alias("text"))
+        .groupBy(*ACT, "dia", "publication_no", "issuer", "kind", "number")
+        .agg(
+            F.min("pagina").alias("first_page"),
+            F.max("pagina").alias("last_page"),
+            F.count(body).alias("body_lines"),
+            F.zeroifnull(F.sum(F.length(body))).alias("body_characters"),
+        )
     )
 
 
+class Gazette:
+    """The tables in a folder: ``acts``, their text in ``lines``, and the collected ``editions``."""
+
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self.folder = folder or scratch_folder(spark, "gazette")
+        self._editions, self._lines, self._acts = (
+            KeyedTable(spark, f"{self.folder}/{name}", [EDITION])
+            for name in ("editions", "lines", "acts")
+        )
+
+    def acts(self) -> DataFrame:
+        return self._acts.read()
+
+    def bodies(self) -> DataFrame:
+        """Every ``line`` under an act's heading, with the act's day, issuer and kind."""
+        return self._lines.read().where(F.col("act_line") > 0)
+
+    def collect(self, tables: Tables, first_day: date, as_of: date, *headings: str) -> None:
+        """Split the complete editions that are new, or of which a page has been delivered anew.
+
+        An edition that lacks a page waits, since text after the hole could go to the wrong act.
+        Editions are recorded last, so the next run takes up whatever was stopped.
+        """
+        editions = due_editions(tables, first_day, as_of)
+        pages = checkpoint(arrived_pages(tables, editions))
+        deliveries = F.bit_xor(F.xxhash64("pagina_id")).alias("deliveries")
+        arrivals = pages.groupBy(EDITION).agg(F.count("*").cast("int").alias("paginas"), deliveries)
+        ready = editions.join(arrivals, [EDITION, "paginas"])
+        if self._editions.exists:
+            ready = ready.join(self._editions.read(), [EDITION, "deliveries"], "left_anti")
+        ready, size = measured_checkpoint(
+            ready.select(*editions.columns, "deliveries"), pages=F.zeroifnull(F.sum("paginas"))
+        )
+        if self._editions.exists and not size["rows"]:
+            return
+
+        wanted = sized_join(pages, ready, size["rows"], [EDITION]).select("pagina_id", "dia")
+        delivered = spread(tables["diario_pagina"], "pagina_id")
+        texts = sized_join(delivered, wanted, size["pages"], ["pagina_id"])
+        lines = split_lines(texts.select("dia", *PAGE, "texto"))
+        outline = stage(outline_editions(lines, *headings))
+        self._lines.upsert(outline, cleared=ready)
+        self._acts.upsert(summarise_acts(outline), cleared=ready)
+        self._editions.upsert(ready)
+
+
 def gazette_daily_acts(
-    pages: DataFrame,
+    spark: SparkSession,
+    source: str,
     *,
-    target: str,
+    first_day: date = FIRST_GAZETTE_DAY,
     as_of: date = AS_OF,
-    publication_heading: str = PUBLICATION_HEADING,
+    issuer_heading: str = ISSUER_HEADING,
     act_heading: str = ACT_HEADING,
+    target: str | None = None,
 ) -> DataFrame:
     """Collect the editions before a date that are still missing, and return all acts so far.
 
-    ``pages`` is a table of deliveries with one text file per ``day`` and ``page``. Under
-    ``target``, ``raw`` keeps the files, and the tables ``lines`` and ``acts`` their content.
-    An edition is entered in ``editions`` last, and only if all its pages came, so the next run
-    takes up whatever failed or was stopped.
+    Under ``target``, ``acts`` has a row per act and ``lines`` their text. A page's latest delivery
+    counts, so a late or corrected page repairs its edition on the next run.
+    ``gazette_collection_calendar`` names the days and pages that are still being waited for.
     """
-    spark = pages.sparkSession
-    editions = Table(spark, f"{target}/editions", schema="day date, pages bigint")
-    # One row per calendar day at most, here and among the incomplete editions.
-    collected = F.broadcast(editions.read())
-    due = pages.where(F.col("day") < F.lit(as_of)).join(collected, "day", "left_anti")
-    blocks, found = measured_checkpoint(
-        profile_blocks(land_files(due, f"{target}/raw")),
-        incomplete=F.collect_set(F.when(F.isnull("path"), F.col("day").cast("string"))),
-    )
-    if incomplete := sorted(found["incomplete"]):
-        log.warning("editions with missing pages wait for the next run: %s", ", ".join(incomplete))
-    blocks = blocks.where(~F.col("day").cast("string").isin(*incomplete))
-
-    lines = scan_lines(blocks, keep=["day", "page"])
-    outline = checkpoint(outline_editions(lines, publication_heading, act_heading))
-    KeyedTable(spark, f"{target}/lines", ["day"]).upsert(outline)
-    acts = KeyedTable(spark, f"{target}/acts", ["day"])
-    acts.upsert(assemble_acts(outline))
-    editions.append(files_of(blocks).groupBy("day").agg(F.count("*").alias("pages")))
-    return acts.read()
+    gazette = Gazette(spark, target)
+    gazette.collect(Tables(spark, source), first_day, as_of, issuer_heading, act_heading)
+    return gazette.acts()

@@ -1,64 +1,87 @@
-"""What a task does with one strip of a scene.
+"""What a task does with a scene or a tile: pick out the clear pixels, or write the raster.
 
 This module travels with the tasks, so executors need not have the package installed.
 """
 
 import sys
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
-from emberdesk.sources.file_tasks import open_file
+from emberdesk.plans.imagery.geotiff import Raster, UnreadableRaster, encode_tile
+from emberdesk.sources.file_tasks import land, open_file
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# An index from -1 to 1 is stored in hundredths, one signed byte per pixel.
-NO_DATA = -128
+PIXELS_PER_DEGREE = 512
+TILE_PIXELS = 256
 
-_BANDS = ("red", "near infrared", "short-wave infrared")
+# The bands of red, near infrared and short-wave infrared, and the one that classifies each pixel.
+REFLECTANCES = ("red", "nir", "swir")
+CLASSES = "scl"
 
+# The classes in which the ground can be seen: vegetation, bare ground and water.
+CLEAR_CLASSES = (4, 5, 6)
 
-def _read_strip(path: str, shape: tuple[int, int], first_row: int, rows: int) -> np.ndarray:
-    """Some rows of all bands, without reading the rest of the file."""
-    height, width = shape
-    rows = min(rows, height - first_row)
-    with open_file(path) as file:
-        np.lib.format.read_magic(file)
-        found, is_by_column, kind = np.lib.format.read_array_header_1_0(file)
-        if found != (len(_BANDS), height, width) or is_by_column:
-            raise ValueError(f"expected {len(_BANDS)} bands of {height} rows, each {width} wide")
-        start, row_bytes = file.tell(), width * kind.itemsize
-        if file.size() < start + len(_BANDS) * height * row_bytes:
-            raise ValueError("the file is cut short")
-        offsets = [start + (band * height + first_row) * row_bytes for band in range(len(_BANDS))]
-        content = b"".join(file.read_at(rows * row_bytes, offset) for offset in offsets)
-    return np.frombuffer(content, kind).reshape(len(_BANDS), rows, width).astype(float)
+# A row of the result covers about this many pixels at most, and so does a batch of rows.
+WINDOW_PIXELS = 2**18
 
 
-def _index(high: np.ndarray, low: np.ndarray, is_valid: np.ndarray) -> np.ndarray:
-    ratio = np.divide(high - low, high + low, out=np.zeros_like(high), where=is_valid)
-    return np.where(is_valid, np.rint(100 * ratio), NO_DATA).astype(np.int8)
+def _clear_pixels(scene: dict) -> Iterator[dict]:
+    """A scene's windows with their clear pixels. None comes unless the whole file can be read."""
+    content, bands = scene["conteudo"], scene["bands"]
+    with open_file(scene["path"]) if content is None else pa.BufferReader(content) as file:
+        raster = Raster(file)
+        if raster.bands != len(bands):
+            raise UnreadableRaster(f"the file has {raster.bands} bands, its item {len(bands)}")
+        deque(raster.windows(WINDOW_PIXELS), maxlen=0)
 
+        left, top = (round(degrees * PIXELS_PER_DEGREE) for degrees in (raster.west, raster.north))
+        for first_row, values in raster.windows(WINDOW_PIXELS):
+            stored = values[[bands.index(name) for name in REFLECTANCES]]
+            reflectances = stored.astype(np.int64) + scene["dn_offset"]
+            has_data = ((stored != 0) & (reflectances > 0)).all(axis=0)
+            shows_ground = np.isin(values[bands.index(CLASSES)], CLEAR_CLASSES)
+            rows, columns = np.nonzero(has_data & shows_ground)
+            yield {
+                "pixels": has_data.size,
+                "x": left + columns,
+                "y": top - 1 - first_row - rows,
+                **dict(zip(REFLECTANCES, reflectances[:, rows, columns])),
+            }
 
-def tile_strip(
-    path: str, height: int, width: int, first_row: int, side: int, burned_below: float
-) -> dict:
-    """A strip's square ``tiles`` with their indexes, or the ``error`` that makes it unreadable."""
+
+def _windows(scene: dict) -> Iterator[dict]:
     try:
-        bands = _read_strip(path, (height, width), first_row, side)
-    except ValueError as error:
-        return {"error": str(error)}
-    (red, near, short_wave), is_valid = bands, (bands > 0).all(axis=0)
-    vegetation, burn = _index(near, red, is_valid), _index(near, short_wave, is_valid)
-    is_burned = is_valid & (burn / 100 < burned_below)
-    windows = [np.s_[:, column : column + side] for column in range(0, width, side)]
-    tiles = [
-        {
-            "valid_pixels": int(is_valid[window].sum()),
-            "burned_pixels": int(is_burned[window].sum()),
-            "ndvi": vegetation[window].tobytes(),
-            "nbr": burn[window].tobytes(),
-        }
-        for window in windows
-    ]
-    return {"tiles": tiles}
+        yield from [{}] if scene["error"] else _clear_pixels(scene)
+    except UnreadableRaster as error:
+        yield {"error": str(error)}
+
+
+def decode_scenes(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Turn each scene into a row per window, or into one row with an ``error``."""
+    rows, pixels = [], 0
+    for batch in batches:
+        for number in range(len(batch)):
+            (scene,) = batch.slice(number, 1).to_pylist()
+            described = {name: scene.get(name) for name in schema.names}
+            for window in _windows(scene):
+                rows.append(described | window)
+                if (pixels := pixels + window.get("pixels", 1)) >= WINDOW_PIXELS:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, pixels = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def write_tile(
+    target: str, level: int, tile_x: int, tile_y: int, places: list[int], values: list[float]
+) -> dict:
+    """Land a tile whose ``places`` count its pixels row by row from the upper left."""
+    image = np.full(TILE_PIXELS**2, np.nan)
+    image[places] = values
+    pixel = 2**level / PIXELS_PER_DEGREE
+    west, north = tile_x * TILE_PIXELS * pixel, (tile_y + 1) * TILE_PIXELS * pixel
+    return land([encode_tile(image.reshape(TILE_PIXELS, -1), west, north, pixel)], target)

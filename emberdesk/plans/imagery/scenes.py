@@ -1,144 +1,123 @@
-"""From a provider's scene metadata to tiles of vegetation and burn indexes.
+"""From the files of satellite scenes to their clear pixels on the grid that all scenes share.
 
-The three jobs form a chain, each taking what the one before returns. Metadata follows the public
-STAC format. A scene is a NumPy file of three bands (red, near infrared and short-wave infrared),
-north up on a grid of degrees, with 0 where there is no data.
+A pixel is clear if it is classed as vegetation, bare ground or water, and all three reflectances
+are present and above zero. Its ``x`` and ``y`` count 512ths of a degree east and north.
 """
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from emberdesk.functions.times import parse_utc
-from emberdesk.plans.imagery.raster_tasks import tile_strip
-from emberdesk.sinks.keyed_table import KeyedTable
+from emberdesk.operators.skew import sized_join, spread
+from emberdesk.plans.imagery.catalogue import SCENE, describe_items
+from emberdesk.plans.imagery.raster_tasks import REFLECTANCES, decode_scenes
 from emberdesk.sinks.table import Table
-from emberdesk.sources.landing import fetch_files, for_each_row, share_out
-from emberdesk.storage import checkpoint, stage
-
-SCENE = "scene_id"
-SIDES = ("west", "south", "east", "north")
-
-_ITEM = """
-    id string, bbox array<double>,
-    properties struct<
-        datetime: string, updated: string, `eo:cloud_cover`: double, `proj:shape`: array<int>
-    >,
-    assets map<string, struct<href: string, `file:checksum`: string>>"""
-
-_TILES = "array<struct<valid_pixels: int, burned_pixels: int, ndvi: binary, nbr: binary>>"
-
-
-def _describe(items: DataFrame, asset: str) -> DataFrame:
-    """Each item's text with its catalogue columns, and the ``fault`` that makes it unusable."""
-    item = F.col("parsed")
-    properties, file = item["properties"], item["assets"][asset]
-    sensed_at = parse_utc(properties["datetime"])
-    # A checksum is a multihash, in which 1220 announces SHA-256.
-    sha256 = F.regexp_substr(file["file:checksum"], F.lit("(?<=^1220)[0-9a-f]{64}$"))
-    has_extent = (F.col("west") < F.col("east")) & (F.col("south") < F.col("north"))
-    fault = (
-        F.when(F.isnull(SCENE), "no JSON with an id")
-        .when(F.isnull("sensed_at"), "no time")
-        .when(~(has_extent & (F.least("height", "width") > 0)).eqNullSafe(True), "no extent")
-        .when(F.isnull("url"), f"no asset {asset}")
-    )
-    return (
-        items.withColumn("parsed", F.from_json("item", _ITEM))
-        .select(
-            "item",
-            item["id"].alias(SCENE),
-            sensed_at.alias("sensed_at"),
-            F.coalesce(parse_utc(properties["updated"]), sensed_at).alias("updated_at"),
-            properties["eo:cloud_cover"].alias("cloud_cover"),
-            *[F.get(item["bbox"], i).alias(side) for i, side in enumerate(SIDES)],
-            F.zeroifnull(F.get(properties["proj:shape"], 0)).alias("height"),
-            F.zeroifnull(F.get(properties["proj:shape"], 1)).alias("width"),
-            file["href"].alias("url"),
-            sha256.alias("sha256"),
-        )
-        .withColumn("fault", fault)
-    )
+from emberdesk.sources.file_tasks import WRONG_CHECKSUM
+from emberdesk.sources.landing import share_out
+from emberdesk.sources.tables import Tables
+from emberdesk.storage import measured_checkpoint, scratch_folder
 
+PIXEL = ("x", "y")
 
-def imagery_metadata_harvest(items: DataFrame, *, target: str, asset: str = "bands") -> DataFrame:
-    """Merge STAC items, JSON in the column ``item``, into a catalogue of scenes and return it.
+_ARRAYS = (*PIXEL, *REFLECTANCES)
+_WINDOW = ", ".join(
+    [
+        "cena_id bigint, acquired_at timestamp_ntz, error string, pixels bigint",
+        *[f"{name} array<bigint>" for name in _ARRAYS],
+        "layer string",
+    ]
+)
 
-    Each scene keeps its latest revision, in whatever order and however often items come. The
-    tables under ``target`` are ``catalogue``, and ``refused`` for this run's unusable items.
-    """
-    spark = items.sparkSession
-    described = checkpoint(_describe(items, asset))
-    refused = described.dropna(subset="fault").select("item", "fault")
-    Table(spark, f"{target}/refused").replace(refused)
-
-    usable = described.where(F.isnull("fault")).drop("item", "fault")
-    revisions = F.struct("updated_at", F.struct(*usable.columns).alias("scene"))
-    latest = usable.groupBy(SCENE).agg(F.max(revisions).alias("latest")).select("latest.scene.*")
-    catalogue = KeyedTable(spark, f"{target}/catalogue", [SCENE])
-    if catalogue.exists:
-        stored = catalogue.read().select(SCENE, F.col("updated_at").alias("stored_at"))
-        is_newer = F.isnull("stored_at") | (F.col("updated_at") > F.col("stored_at"))
-        latest = latest.join(stored, SCENE, "left").where(is_newer).drop("stored_at")
-    catalogue.upsert(latest)
-    return catalogue.read()
-
-
-def imagery_scene_download(
-    catalogue: DataFrame, *, target: str, max_cloud_cover: float = 100, timeout_s: float = 3_600
-) -> DataFrame:
-    """Download the catalogue's clear enough scenes, checking each against its checksum.
 
-    Returns the scenes with the ``path`` of their file or an ``error``, as the table ``downloads``
-    under ``target`` records them. Running again fetches only what has not landed yet.
+def _contrast(high: str, low: str) -> Column:
+    return (F.col(high) - F.col(low)) / (F.col(high) + F.col(low))
+
+
+def _with_indexes(pixels: DataFrame) -> DataFrame:
+    """Add the vegetation index ``ndvi`` and the burn ratio ``nbr``."""
+    return pixels.withColumns({"ndvi": _contrast("nir", "red"), "nbr": _contrast("nir", "swir")})
+
+
+class ProcessedScenes:
+    """The table ``pixels`` in a folder: a row per window of a scene, with arrays of clear pixels.
+
+    A scene that could not be read has a row with an ``error`` instead. Rows lie in a folder per
+    ``layer``, the quarter in which the scene was acquired.
     """
-    wanted = catalogue.where(F.zeroifnull("cloud_cover") <= max_cloud_cover)
-    # A revised scene lands beside the old one instead of being taken for it.
-    revision = F.xxhash64(SCENE, F.coalesce("sha256", F.col("updated_at").cast("string")))
-    manifest = wanted.withColumns({"arquivo_id": revision, "nome": F.concat(SCENE, F.lit(".npy"))})
-    outcomes = fetch_files(manifest, f"{target}/scenes", timeout_s).drop("arquivo_id", "nome")
-    return Table(catalogue.sparkSession, f"{target}/downloads").replace(outcomes)
+
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self.folder = folder or scratch_folder(spark, "imagery")
+        self._table = Table(spark, f"{self.folder}/pixels", partition_by="layer", schema=_WINDOW)
+
+    def windows(self) -> DataFrame:
+        return self._table.read()
+
+    def clear_pixels(self) -> DataFrame:
+        """A row per scene and clear pixel."""
+        pixel = F.inline(F.arrays_zip(*_ARRAYS))
+        return _with_indexes(self.windows().select(SCENE, "acquired_at", "layer", pixel))
+
+    def update(self, tables: Tables, downloads: DataFrame | None = None) -> None:
+        """Decode the scenes that have not been read yet, and add them in one step.
+
+        They are the fetched ones among ``downloads``, or else those of the source table ``cena``.
+        """
+        if downloads is None:
+            digest = F.sha2("conteudo", 256)
+            is_altered = digest != F.col("sha256")
+            error = F.when(F.isnull("conteudo"), "no file").when(is_altered, WRONG_CHECKSUM)
+            described = describe_items(spread(self._unread(tables["cena"]), SCENE))
+            scenes = described.where(F.isnull("fault")).withColumns(
+                {"error": error, "path": F.lit(None).cast("string")}
+            )
+        else:
+            no_bytes = F.lit(None).cast("binary")
+            scenes = share_out(self._unread(downloads)).withColumn("conteudo", no_bytes)
+
+        layer = F.format_string("%d-Q%d", F.year("acquired_at"), F.quarter("acquired_at"))
+        needed = [SCENE, "acquired_at", "bands", "dn_offset", "conteudo", "path", "error"]
+        schema = StructType.fromDDL(_WINDOW)
+        decode = partial(decode_scenes, schema=to_arrow_schema(schema))
+        self._table.append(scenes.select(*needed, layer.alias("layer")).mapInArrow(decode, schema))
+
+    def _unread(self, scenes: DataFrame) -> DataFrame:
+        """The ids are compared first, so that a few new scenes need no shuffle of all files."""
+        if not self._table.exists:
+            return scenes
+        read = self.windows().where(F.isnull("error")).select(SCENE).distinct()
+        unread, size = measured_checkpoint(scenes.select(SCENE).join(read, SCENE, "left_anti"))
+        return sized_join(scenes, unread, size["rows"], [SCENE], "left_semi")
 
 
 def imagery_scene_processing(
-    downloads: DataFrame, *, target: str, tile_pixels: int = 256, burned_below: float = -0.1
+    spark: SparkSession,
+    source: str,
+    *,
+    downloads: DataFrame | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Cut downloaded scenes into map tiles of the vegetation index and the burn ratio.
+    """Decode new scenes into the clear pixels from which layers and burn scars are made.
 
-    Scenes are read in strips, so a large one spreads over many tasks. They replace their own
-    rows of the table ``tiles`` under ``target``, whose ``ndvi`` and ``nbr`` hold a byte per pixel;
-    ``unreadable`` lists this run's failures. Returns all tiles without their pixels.
+    The files are the ``downloads`` of ``imagery_scene_download``, or else those in the source
+    table ``cena``. A scene that could not be read is tried again on the next run. Returns each
+    scene so far with its ``error``, or with its pixels and their mean indexes.
     """
-    spark = downloads.sparkSession
-    first_rows = F.sequence(F.lit(0), F.col("height") - 1, F.lit(tile_pixels))
-    strips = downloads.dropna(subset="path").withColumn("first_row", F.explode(first_rows))
-    arguments = [F.col(name) for name in ("path", "height", "width", "first_row")]
-    processed = stage(
-        for_each_row(
-            share_out(strips),
-            tile_strip,
-            [*arguments, F.lit(tile_pixels), F.lit(burned_below)],
-            f"tiles {_TILES}, error string",
-        )
-    )
-    unreadable = processed.dropna(subset="error").select(SCENE, "error").distinct()
-    Table(spark, f"{target}/unreadable").replace(unreadable)
-
-    top, left = F.col("first_row"), F.col("tile_column") * tile_pixels
-    bottom, right = F.least(top + tile_pixels, "height"), F.least(left + tile_pixels, "width")
-    pixel_width = (F.col("east") - F.col("west")) / F.col("width")
-    pixel_height = (F.col("north") - F.col("south")) / F.col("height")
-    tiles = KeyedTable(spark, f"{target}/tiles", [SCENE])
-    tiles.upsert(
-        processed.select("*", F.posexplode("tiles").alias("tile_column", "tile")).select(
-            SCENE,
-            "sensed_at",
-            (F.col("west") + left * pixel_width).alias("west"),
-            (F.col("north") - bottom * pixel_height).alias("south"),
-            (F.col("west") + right * pixel_width).alias("east"),
-            (F.col("north") - top * pixel_height).alias("north"),
-            (bottom - top).alias("height"),
-            (right - left).alias("width"),
-            "tile.*",
+    scenes = ProcessedScenes(spark, target)
+    scenes.update(Tables(spark, source), downloads)
+    pixel = F.posexplode_outer(F.arrays_zip(*REFLECTANCES)).alias("place", "pixel")
+    pixels = scenes.windows().select(SCENE, "acquired_at", "error", "pixels", pixel)
+    once_per_window = F.when(F.zeroifnull("place") == 0, F.col("pixels"))
+    return (
+        _with_indexes(pixels.select("*", "pixel.*"))
+        .groupBy(SCENE, "acquired_at")
+        .agg(
+            F.when(F.bool_and(F.isnotnull("error")), F.max("error")).alias("error"),
+            F.sum(once_per_window).alias("pixels"),
+            F.count("place").alias("clear_pixels"),
+            F.avg("ndvi").alias("mean_ndvi"),
+            F.avg("nbr").alias("mean_nbr"),
         )
     )
-    return tiles.read().drop("ndvi", "nbr")

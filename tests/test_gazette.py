@@ -1,74 +1,128 @@
-"""Collecting and splitting editions. All gazette text here is made up for the tests."""
+"""Collecting, splitting and searching editions. All gazette text here is made up for the tests."""
 
-from datetime import date
+import math
+from datetime import date, datetime
 
-from emberdesk.plans.gazette import acts
+import pytest
+
+from emberdesk.plans.gazette.acts import Gazette, gazette_daily_acts
+from emberdesk.plans.gazette.calendar import gazette_collection_calendar
+from emberdesk.plans.gazette.search import gazette_case_mentions, search_gazette_acts
 from emberdesk.sinks.table import Table
-from tests.support import frame
-
-MONDAY, TUESDAY, TODAY = date(2025, 3, 3), date(2025, 3, 4), date(2025, 3, 5)
-
-FIRST_PAGE = """\
-Masthead
-SECRETARIA DO MEIO AMBIENTE
-Preamble
-PORTARIA Nº 12/2025, DE 3 DE MARÇO
-Grants a licence under the
-PORTARIA Nº 7 of last year,
-"""
-SECOND_PAGE = """\
-which stays in force.
-
-AVISO
-INSTITUTO DAS ÁGUAS
-Another preamble
-EDITAL DE CONVOCAÇÃO
-LEILÃO
-"""
-
-MONDAYS_ACTS = [
-    (
-        MONDAY,
-        1,
-        "SECRETARIA DO MEIO AMBIENTE",
-        1,
-        "PORTARIA",
-        "12/2025",
-        1,
-        "Grants a licence under the\nPORTARIA Nº 7 of last year,\nwhich stays in force.",
-    ),
-    (MONDAY, 1, "SECRETARIA DO MEIO AMBIENTE", 2, "AVISO", None, 1, ""),
-    (MONDAY, 2, "INSTITUTO DAS ÁGUAS", 3, "EDITAL", None, 1, "LEILÃO"),
+from tests.support import frame, values, write_tables
+
+TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = (date(2025, 3, day) for day in range(4, 9))
+
+PAGES = [
+    "AVISO N° 1/2025\n\t PREFEITURA DE ITÁ \r\nPreamble 2020-0000001/ABC\nPORTARIA Nº 12/2025\n"
+    "Licença 2020-0000001/abc, x2020-0000002/ABC, 2020-0000003/ABCD\nPORTARIA Nº 7/2024, que vale",
+    "água (2020-0000001/ABC) 2021-12345678/XYZ\n\nEDITAL Nº 3/2025\nLICENÇA",
+    "AVISO\n2020-0000001/ABC\nSECRETARIA DE FLORA\nA preamble without an act",
 ]
 
 
-def test_acts_run_across_pages_and_missed_days_are_caught_up(spark, tmp_path):
-    def collect(tuesdays_second_page: bytes | None) -> list[tuple]:
-        pages = [
-            (MONDAY, 2, SECOND_PAGE.encode("latin-1")),
-            (MONDAY, 1, FIRST_PAGE.encode()),
-            (TUESDAY, 1, b"DECRETO"),
-            (TUESDAY, 2, tuesdays_second_page),
-            (TODAY, 1, b"LEI"),
-        ]
-        deliveries = frame(
-            spark,
-            [(number, "page.txt", *page) for number, page in enumerate(pages)],
-            "arquivo_id long, nome string, day date, page int, conteudo binary",
-        )
-        found = acts.gazette_daily_acts(deliveries, target=str(tmp_path), as_of=TODAY)
-        return sorted(map(tuple, found.collect()))
-
-    assert collect(None) == MONDAYS_ACTS
-    assert collect(b"Text") == [*MONDAYS_ACTS, (TUESDAY, 0, None, 1, "DECRETO", None, 1, "Text")]
-    editions = Table(spark, tmp_path / "editions").read().collect()
-    assert sorted(map(tuple, editions)) == [(MONDAY, 2), (TUESDAY, 2)]
-
-
-def test_a_huge_act_is_kept_whole_in_parts(spark, as_if_huge):
-    body = [f"name {number}" for number in range(2 * acts.LINES_PER_PART + 5)]
-    lines = [(MONDAY, *divmod(place, 70), line) for place, line in enumerate(["EDITAL", *body])]
-    edition = frame(spark, lines, "day date, page int, line_no int, line string")
-    parts = acts.assemble_acts(acts.outline_editions(edition)).orderBy("part").collect()
-    assert [part.part for part in parts] == [1, 2, 3]
-    assert "\n".join(part.text for part in parts) == "\n".join(body)
+def edition(edicao_id: int, day: date, pages: int) -> dict:
+    return {"edicao_id": edicao_id, "dia": day, "paginas": pages}
+
+
+def deliveries(*pages: tuple[int, int, str | None]) -> list[dict]:
+    """Rows of ``diario_pagina`` from (edition, page, text), an hour apart."""
+    return [
+        {
+            "pagina_id": number,
+            "edicao_id": edicao_id,
+            "pagina": page,
+            "recebido_em": datetime(2025, 3, 9, number),
+            "texto": text and f"DIÁRIO OFICIAL | 04/03/2025 | Página {page}\n{text}",
+        }
+        for number, (edicao_id, page, text) in enumerate(pages)
+    ]
+
+
+@pytest.fixture(scope="module")
+def source(spark, tmp_path_factory) -> str:
+    cases = [
+        {"processo_id": "b", "numero": "2020-0000001/ABC", "data_formacao": datetime(2020, 1, 1)},
+        {"processo_id": "a", "numero": "2020-0000001/ABC", "data_formacao": datetime(2025, 3, 5)},
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("gazette"),
+        diario_edicao=[edition(1, TUESDAY, 3)],
+        diario_pagina=deliveries(*[(1, number, text) for number, text in enumerate(PAGES, 1)]),
+        processo=cases,
+    )
+
+
+def test_a_late_or_corrected_page_repairs_its_edition(spark, tmp_path):
+    target, came = str(tmp_path / "out"), []
+
+    def acts_after(*pages: tuple) -> list:
+        came.extend(pages)
+        listed = [edition(1, TUESDAY, 3)]
+        source = write_tables(tmp_path, diario_edicao=listed, diario_pagina=deliveries(*came))
+        acts = gazette_daily_acts(spark, source, target=target)
+        return values(acts.select("act_no", "issuer", "kind", "number", "last_page", "body_lines"))
+
+    first = (1, None, "AVISO", "1/2025", 1, 0)
+    assert acts_after((1, 1, PAGES[0]), (1, 3, PAGES[2]), (1, 2, None), (1, 4, "stray")) == []
+    unfinished = (2, "PREFEITURA DE ITÁ", "PORTARIA", "12/2025", 3, 5)
+    assert acts_after((1, 2, "cut sh")) == [first, unfinished]
+    assert acts_after((1, 2, PAGES[1]), (1, 2, None)) == [
+        first,
+        (2, "PREFEITURA DE ITÁ", "PORTARIA", "12/2025", 2, 3),
+        (3, "PREFEITURA DE ITÁ", "EDITAL", "3/2025", 3, 3),
+    ]
+    version = Table(spark, f"{target}/lines").version
+    assert len(acts_after()) == 3 and Table(spark, f"{target}/lines").version == version
+
+
+def test_a_very_long_act_is_one_row_and_keeps_all_its_lines(spark, tmp_path, as_if_huge):
+    lines = [f"line {number}" for number in range(5_000)]
+    pages = deliveries((1, 1, "DECRETO Nº 1/2025"), (1, 2, ""), (1, 3, "\n".join(lines)))
+    source = write_tables(tmp_path, diario_edicao=[edition(1, TUESDAY, 3)], diario_pagina=pages)
+    acts = gazette_daily_acts(spark, source, target=source)
+    assert values(acts.select("act_no", "body_lines")) == [(1, 5_000)]
+    body = Gazette(spark, source).bodies().select("act_line", "line")
+    assert values(body) == list(enumerate(lines, 1))
+
+
+def test_the_calendar_names_missed_days_and_their_pages(spark, tmp_path):
+    editions = [edition(1, TUESDAY, 2), edition(2, WEDNESDAY, 1), edition(3, WEDNESDAY, 1)]
+    editions += [edition(4, THURSDAY, 2), edition(5, SATURDAY, 1)]
+    pages = deliveries((1, 2, ""), (1, 1, "a"), (1, 1, "a"), (2, 1, "a"), (4, 1, None), (4, 3, "a"))
+    source = write_tables(tmp_path, diario_edicao=editions, diario_pagina=pages)
+    days = gazette_collection_calendar(
+        spark, source, first_day=TUESDAY, as_of=SATURDAY, target=f"{source}/missing"
+    )
+    assert values(days) == [
+        (TUESDAY, "complete", 1, 1, 2, 0, datetime(2025, 3, 9, 1)),
+        (WEDNESDAY, "partial", 2, 1, 2, 1, None),
+        (THURSDAY, "missed", 1, 0, 2, 2, None),
+        (FRIDAY, "no_edition", 0, 0, 0, 0, None),
+    ]
+    missing = values(Table(spark, f"{source}/missing").read())
+    assert missing == [(WEDNESDAY, 3, 1), (THURSDAY, 4, 1), (THURSDAY, 4, 2)]
+
+
+def test_citations_stand_alone_in_an_acts_body(spark, source):
+    mentions = gazette_case_mentions(spark, source).drop("edicao_id", "dia", "issuer")
+    assert values(mentions) == [
+        (2, "2020-0000001/ABC", "PORTARIA", 2, 2, "a", -1, True),
+        (2, "2021-12345678/XYZ", "PORTARIA", 1, 0, None, None, True),
+        (3, "2020-0000001/ABC", "EDITAL", 1, 2, "a", -1, False),
+    ]
+
+
+def test_searches_ignore_case_and_accents_and_count_empty_acts(spark, source):
+    texts = [("a", "licenca LICENÇA nowhere"), ("b", None), ("c", "?!")]
+    searches = frame(spark, texts, "codigo string, nome string")
+    found = search_gazette_acts(spark, source, searches=searches)
+
+    def score(words: int) -> float:
+        # Two of three acts have the word, and the three have 0, 23 and 5 words.
+        return math.log(1 + 1.5 / 2.5) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * words / (28 / 3)))
+
+    assert values(found) == [
+        ("a", 1, 1, 3, 1, pytest.approx(score(5))),
+        ("a", 2, 1, 2, 1, pytest.approx(score(23))),
+    ]

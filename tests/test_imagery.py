@@ -1,77 +1,230 @@
-"""From scene metadata to tiles. All scenes and addresses here are made up for the tests."""
+"""Cataloguing, fetching and processing scenes. All items and files are made up for the tests."""
 
 import hashlib
 import json
-from datetime import datetime
+import struct
+import zlib
+from datetime import date, datetime
+from decimal import Decimal
+from itertools import product
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from emberdesk.plans.imagery import scenes
-from emberdesk.plans.imagery.raster_tasks import NO_DATA
-from emberdesk.sinks.keyed_table import KeyedTable
-from emberdesk.sinks.table import Table
-from tests.support import frame
-
-
-def item(name: str, file: Path | None = None, content: bytes | None = None, **properties) -> str:
-    asset = {"href": str(file or "https://example.org/scene.npy")}
-    if content is not None:
-        asset["file:checksum"] = "1220" + hashlib.sha256(content).hexdigest()
-    usual = {"datetime": "2018-02-17T23:30:00-03:00", "proj:shape": [5, 7]}
-    described = {"id": name, "bbox": [-47, -15, -40, -10], "properties": usual | properties}
-    return json.dumps({**described, "assets": {"bands": asset}})
-
-
-def harvest(spark, target: Path, items: list[str | None]):
-    listing = frame(spark, zip(items), "item string")
-    return scenes.imagery_metadata_harvest(listing, target=str(target))
-
-
-def test_the_catalogue_keeps_each_scenes_latest_revision(spark, tmp_path):
-    def revision(name: str, year: int) -> str:
-        return item(name, updated=f"{year}-01-01T00:00:00Z")
-
-    harvest(spark, tmp_path, [revision("a", 2021), revision("a", 2020), revision("b", 2020)])
-    unusable = [None, "{cut", item("c", datetime="soon"), item("d", **{"proj:shape": [5]})]
-    later = [revision("a", 2019), revision("b", 2022), revision("b", 2022)]
-    rows = sorted(harvest(spark, tmp_path, later + unusable).collect())
-    assert [(row.scene_id, row.updated_at.year) for row in rows] == [("a", 2021), ("b", 2022)]
-    assert rows[0].sensed_at == datetime(2018, 2, 18, 2, 30)
-    refused = Table(spark, tmp_path / "refused").read().collect()
-    assert {row.item for row in refused} == set(unusable)
-
-
-def test_tiles_add_up_to_the_scene_and_bad_scenes_stop_nothing(spark, tmp_path):
-    bands = np.random.default_rng(1).integers(0, 9, (3, 5, 7), np.uint16) * 7_000
-    good, cut = tmp_path / "good.npy", tmp_path / "cut.npy"
-    np.save(good, bands)
-    cut.write_bytes(good.read_bytes()[:-1])
-    items = [
-        item("good", good, good.read_bytes()),
-        item("cut", cut),
-        item("altered", good, b"other content"),
-        item("gone", tmp_path / "gone.npy"),
-        item("cloudy", good, **{"eo:cloud_cover": 80}),
+from emberdesk.plans.imagery.burns import choose_scenes, fetch_scenes_for_fires, map_burn_scars
+from emberdesk.plans.imagery.catalogue import imagery_metadata_harvest, imagery_scene_download
+from emberdesk.plans.imagery.geotiff import Raster, UnreadableRaster
+from emberdesk.plans.imagery.layers import publish_imagery_layers
+from emberdesk.plans.imagery.scenes import imagery_scene_processing
+from emberdesk.sources.tables import open_table
+from tests.support import frame, table_rows, values, write_tables
+
+# Pixels as red, near infrared, short-wave infrared and class.
+GREEN, BURNT, CLOUD = (100, 300, 100, 4), (100, 100, 100, 5), (100, 900, 100, 9)
+
+
+def tiff(pixels, left=0, top=0, order="<", by_band=False, deflate=True, strip_rows=2) -> bytes:
+    """A file of rows × columns × bands whose upper-left corner is at a corner of the grid."""
+    image = np.array(pixels, f"{order}u2")
+    height, width, bands = image.shape
+    planes = np.split(image, bands, axis=2) if by_band else [image]
+    firsts = range(0, height, strip_rows)
+    strips = [plane[row : row + strip_rows].tobytes() for plane in planes for row in firsts]
+    strips = [zlib.compress(strip) if deflate else strip for strip in strips]
+    sizes = [len(strip) for strip in strips]
+    tags = {256: [width], 257: [height], 258: [16] * bands, 259: [8 if deflate else 1]}
+    tags |= {273: [8 + sum(sizes[:n]) for n in range(len(sizes))], 277: [bands], 278: [strip_rows]}
+    tags |= {279: sizes, 284: [1 + by_band], 33922: [0, 0, 0, left / 512, top / 512, 0]}
+    data, directory = b"".join(strips), struct.pack(f"{order}H", len(tags))
+    for tag, numbers in tags.items():
+        kind, code = (12, "d") if tag == 33922 else (4, "I")
+        value = struct.pack(f"{order}{len(numbers)}{code}", *numbers)
+        if len(value) > 4:
+            data, value = data + value, struct.pack(f"{order}I", 8 + len(data))
+        directory += struct.pack(f"{order}HHI4s", tag, kind, len(numbers), value)
+    magic = b"II*\0" if order == "<" else b"MM\0*"
+    return magic + struct.pack(f"{order}I", 8 + len(data)) + data + directory
+
+
+def scene(cena_id, time, content=None, bbox=(0, 0, 1, 1), promised=None, **properties) -> dict:
+    file = {"href": "a.tif", "eo:bands": [{"name": band} for band in ("red", "nir", "swir", "scl")]}
+    if promised:
+        file["file:checksum"] = "1220" + hashlib.sha256(promised).hexdigest()
+    item = {"bbox": bbox, "properties": {"datetime": time, **properties}, "assets": {"data": file}}
+    listed = datetime(2025, 1, cena_id)
+    return dict(cena_id=cena_id, publicada_em=listed, item=json.dumps(item), conteudo=content)
+
+
+def provider(folder: Path, scenes: list[dict]) -> str:
+    for own in scenes:
+        day = folder / f"items/day={own['publicada_em']:%Y-%m-%d}"
+        day.mkdir(parents=True, exist_ok=True)
+        line = json.dumps({**own, "conteudo": None}, default=datetime.isoformat)
+        (day / "items.json").write_text(line)
+        if own["conteudo"] is not None:
+            (folder / f"scenes/{own['cena_id']}").mkdir(parents=True, exist_ok=True)
+            (folder / f"scenes/{own['cena_id']}/a.tif").write_bytes(own["conteudo"])
+    return str(folder)
+
+
+def decoded(content: bytes, pixels: int = 10) -> np.ndarray:
+    windows = list(Raster(pa.BufferReader(content)).windows(pixels))
+    assert [first for first, _ in windows[1:]] == [first + w.shape[1] for first, w in windows[:-1]]
+    return np.concatenate([window for _, window in windows], axis=1).transpose(1, 2, 0)
+
+
+@pytest.mark.parametrize("layout", [*product("<>", [False, True], [False, True], [1, 3, 99])])
+def test_every_layout_of_a_file_gives_the_same_image(layout):
+    image = np.random.default_rng(0).integers(2**16, size=(7, 5, 4))
+    assert (decoded(tiff(image, 0, 0, *layout)) == image).all()
+
+
+def test_no_damage_to_a_file_raises_anything_but_its_own_error():
+    content = tiff([[GREEN, BURNT]] * 3)
+    for at in range(len(content)):
+        with pytest.raises(UnreadableRaster):
+            decoded(content[:at])
+        for byte in (b"\0", b"\x0c", b"\xff"):
+            try:
+                decoded(content[:at] + byte + content[at + 1 :])
+            except UnreadableRaster:
+                continue
+
+
+def test_valid_items_are_catalogued_and_the_others_recorded(spark, tmp_path):
+    time = "2024-03-01T22:30:00.5-03:00"
+    scenes = [scene(1, time, bbox=[-10, 5, 0, 20, 6, 100]), scene(2, time, bbox=[179, 1, -179, 2])]
+    scenes += [scene(3, "2024-02-30T00:00:00Z"), scene(4, "2024-03-01T00:00:00")]
+    scenes += [scene(5, time, bbox=[1, 2, 3]), *[scene(n, time) for n in (6, 7, 8)]]
+    scenes[5]["item"], scenes[6]["item"] = scenes[5]["item"][:-1], None
+    scenes[7]["item"] = scenes[7]["item"].replace("swir", "green")
+    source = write_tables(tmp_path, cena=scenes)
+    imagery_metadata_harvest(spark, source, last_day=date(2025, 1, 1), target=source)
+    catalogue = imagery_metadata_harvest(spark, source, first_day=date(2025, 1, 2), target=source)
+    assert values(catalogue.select("cena_id", "acquired_at", "west", "south", "east", "north")) == [
+        (1, datetime(2024, 3, 2, 1, 30, 0, 500_000), -10, 5, 20, 6),
+        (2, datetime(2024, 3, 2, 1, 30, 0, 500_000), 179, 1, -179, 2),
+    ]
+    faults = dict(values(open_table(spark, f"{source}/refused").select("cena_id", "fault")))
+    expected = ["no time", "no time", "no box", "no JSON", "no JSON", "a band is lacking"]
+    assert faults == dict(enumerate(expected, 3))
+
+
+def test_downloaded_scenes_give_their_clear_pixels(spark, tmp_path):
+    row = [(1100, 1300, 1100, 6), (1100, 1300, 1100, 3), (0, 1300, 1100, 4), (900, 1300, 1100, 4)]
+    good, time = tiff([row]), "2024-03-01T00:00:00Z"
+    scenes = [scene(1, time, good, promised=good, dn_offset=-1000), scene(2, time)]
+    scenes += [scene(3, time, good, promised=b"another"), scene(4, time, b"<html>busy</html>")]
+    address, target = provider(tmp_path / "provider", scenes), str(tmp_path / "out")
+    catalogue = imagery_metadata_harvest(spark, "unused", address=address, target=target)
+    downloads = imagery_scene_download(catalogue, address=address, target=target)
+    statuses = dict(values(downloads.select("cena_id", "status")))
+    assert statuses == {1: "fetched", 2: "absent", 3: "mismatch", 4: "fetched"}
+
+    processed = values(imagery_scene_processing(spark, target, downloads=downloads, target=target))
+    assert processed[0][2:] == (None, 4, 1, 0.5, 0.5)
+    assert [(bool(row[2]), row[4]) for row in processed[1:]] == [(True, 0)] * 3
+
+
+def test_a_sample_scene_with_a_checksum_is_readable_just_if_it_matches(spark, medium):
+    errors = dict(imagery_scene_processing(spark, medium).select("cena_id", "error").collect())
+    listed = [own for own in table_rows(medium, "cena") if own["cena_id"] in errors]
+    is_intact = {
+        own["cena_id"]: hashlib.sha256(own["conteudo"] or b"").hexdigest() in own["item"]
+        for own in listed
+        if "file:checksum" in own["item"]
+    }
+    assert set(is_intact.values()) == {False, True}
+    for cena_id, intact in is_intact.items():
+        # An intact file may still have other bands than its item lists.
+        assert (errors[cena_id] is None or "bands" in errors[cena_id]) == intact
+
+
+def test_layers_take_medians_and_are_the_same_in_instalments(spark, tmp_path):
+    def shot(cena_id: int, day: str, *near_infrared: int) -> dict:
+        row = [(100, value, 100, 4) if value else CLOUD for value in near_infrared]
+        return scene(cena_id, f"2024-{day}T00:00:00Z", tiff([row], left=-2, top=0))
+
+    # The index is 0, 0.2, 0.5, 0.6 and 0.8 for 100, 150, 300, 400 and 900.
+    scenes = [shot(1, "07-01", 900, 900, 0), shot(2, "06-30", 300), shot(3, "07-01", 100, 0, 0)]
+    scenes += [shot(4, "08-01", 150, 400, 300), shot(5, "09-30", 900, 0, 0)]
+    target = str(tmp_path / "out")
+    publish_imagery_layers(spark, write_tables(tmp_path, cena=scenes[:2]), target=target)
+    before = open_table(spark, f"{target}/tiles")
+    tiles = publish_imagery_layers(spark, write_tables(tmp_path, cena=scenes), target=target)
+
+    def layer(name: str, tile_x: int, pixels: int, mean: float, least: float, most: float) -> list:
+        coarser = [(name, level, tile_x, -1, 1, mean, mean, mean) for level in (1, 2, 3)]
+        return [(name, 0, tile_x, -1, pixels, mean, least, most), *coarser]
+
+    expected = layer("2024-Q2", -1, 1, 0.5, 0.5, 0.5) + layer("2024-Q3", 0, 1, 0.5, 0.5, 0.5)
+    expected += layer("2024-Q3", -1, 2, 0.45, 0.2, 0.7)
+    assert values(tiles) == [pytest.approx(row) for row in sorted(expected)]
+    after = open_table(spark, f"{target}/tiles")
+    assert values(before.intersect(after).select("layer").distinct()) == [("2024-Q2",)]
+    assert values(open_table(spark, f"{target}/layers"))[1] == (
+        *("2024-Q3", date(2024, 7, 1), date(2024, 9, 30)),
+        *(-0.5, -0.5, 0.5, 0, 8),
+    )
+
+    raster = Path(urlparse(after.where("pixels = 2").first()["path"]).path).read_bytes()
+    image = np.frombuffer(zlib.decompressobj().decompress(raster[8:]), "<f4").reshape(256, 256)
+    assert (image[0, 254:].tolist(), np.isfinite(image).sum()) == (pytest.approx([0.2, 0.7]), 2)
+    assert struct.pack("<6d", 0, 0, 0, -0.5, 0, 0) in raster
+
+
+def test_scars_join_across_corners_and_scenes_within_inclusive_limits(spark, tmp_path):
+    # The scores are 500 for green, 0 for burnt, and 230 and 231 for these two.
+    just, not_quite = (100, 1230, 770, 4), (100, 1231, 769, 4)
+    reissued = [[CLOUD] * 4 + [GREEN], [GREEN, BURNT] + [CLOUD] * 3]
+    scenes = [
+        scene(1, "2024-01-01T10:00:00Z", tiff([[GREEN] * 7] * 2, left=-1, top=1)),
+        scene(2, "2024-03-31T10:00:00Z", tiff([[BURNT, GREEN, not_quite, just, BURNT]], -1, 1)),
+        scene(3, "2024-03-31T09:00:00Z", tiff(reissued, -1, 1)),
+        scene(4, "2024-04-01T10:00:00Z", tiff([[BURNT]], left=5, top=1)),
+    ]
+    times = [datetime(2024, 1, 1), datetime(2024, 3, 31, 23, 59), datetime(2024, 4, 1)]
+    fires = [{"lon": Decimal("-0.000001"), "lat": Decimal(0), "data": time} for time in times]
+    source = write_tables(tmp_path, cena=scenes, foco_calor=fires)
+    assert values(map_burn_scars(spark, source, target=source)) == [
+        (date(2024, 3, 31), 0, -1, 2, 500, date(2024, 1, 1), 2),
+        (date(2024, 3, 31), 2, 0, 1, 270, date(2024, 1, 1), 0),
     ]
-    catalogue, target = harvest(spark, tmp_path, items), str(tmp_path)
-    downloads = scenes.imagery_scene_download(catalogue, target=target, max_cloud_cover=50)
-    landed = {row.scene_id: row.error is None for row in downloads.collect()}
-    assert landed == {"good": True, "cut": True, "altered": False, "gone": False}
-
-    scenes.imagery_scene_processing(downloads, target=target, tile_pixels=3)
-    unreadable = Table(spark, tmp_path / "unreadable").read().collect()
-    assert [row.scene_id for row in unreadable] == ["cut"]
-    tiles = KeyedTable(spark, tmp_path / "tiles", ["scene_id"]).read().collect()
-    assert len(tiles) == 6
-    for layer, other_band in (("ndvi", 0), ("nbr", 2)):
-        mosaic, expected = np.zeros((5, 7)), np.full((5, 7), NO_DATA)
-        for tile in tiles:
-            top, left = round(-10 - tile.north), round(tile.west + 47)
-            pixels = np.frombuffer(tile[layer], np.int8).reshape(tile.height, tile.width)
-            mosaic[top : top + tile.height, left : left + tile.width] = pixels
-        for row, column in zip(*np.nonzero(bands.all(axis=0))):
-            near, other = int(bands[1, row, column]), int(bands[other_band, row, column])
-            expected[row, column] = round(100 * (near - other) / (near + other))
-        assert (mosaic == expected).all()
-    assert sum(tile.burned_pixels for tile in tiles) == ((NO_DATA < mosaic) & (mosaic < -10)).sum()
+    members = open_table(spark, f"{source}/burned_pixels").select("x", "y", "scar_x")
+    assert values(members) == [(-1, 0, 0), (0, -1, 0), (2, 0, 2)]
+
+
+def test_the_clearest_scenes_before_and_after_a_fire_are_fetched(spark, tmp_path):
+    def shot(cena_id: int, time: str, cloud: float | None, content=b"file", **options) -> dict:
+        return scene(cena_id, f"2024-{time}Z", content, **{"eo:cloud_cover": cloud}, **options)
+
+    scenes = [shot(1, "01-01T00:00:00", 9), shot(2, "02-29T00:00:00", None)]
+    scenes += [shot(3, "03-01T00:00:00", 0), shot(4, "03-02T00:00:00", 5)]
+    scenes += [shot(5, "03-02T00:00:00", 5, None), shot(6, "04-30T00:00:00", 5)]
+    scenes += [shot(7, "04-30T00:00:01", 0), shot(8, "03-02T00:00:00", 0, bbox=[0, 0, 0.999, 1])]
+    fire = {"id": 7, "lat": Decimal(1), "lon": Decimal(1), "data": datetime(2024, 3, 1)}
+    source = write_tables(tmp_path, foco_calor=[fire])
+    address = provider(tmp_path / "provider", scenes)
+    fetched = fetch_scenes_for_fires(spark, source, address=address, target=f"{source}/out")
+    assert values(fetched.drop("acquired_at")) == [
+        (7, "after", 5, 5, 3, "absent", None),
+        (7, "before", 1, 9, 2, "fetched", 4),
+    ]
+    assert [file.parent.name for file in (tmp_path / "out/scenes").rglob("*.tif")] == ["1"]
+
+
+def test_a_scene_counts_once_however_many_cells_or_halves_meet_a_fire(spark, as_if_huge):
+    box, noon = "west double, south double, east double, north double", datetime(2024, 1, 1, 12)
+    spans = {1: (-1.0, 3.0), 2: (0.5, 1.5), 3: (-179.0, -178.0), 4: (2.0, 2.0)}
+    fires = [(fire_id, west, 0.0, east, 2.0, noon, noon) for fire_id, (west, east) in spans.items()]
+    across = (9, 2.0, 0.0, 0.0, 2.0, datetime(2024, 1, 1), None)
+    times = "started_at timestamp_ntz, ended_at timestamp_ntz"
+    chosen = choose_scenes(
+        frame(spark, fires, f"fire_id long, {box}, {times}"),
+        frame(spark, [across], f"cena_id long, {box}, acquired_at timestamp_ntz, cloud_cover int"),
+        days=60,
+    )
+    assert values(chosen.select("fire_id", "candidates")) == [(1, 1), (3, 1), (4, 1)]

@@ -45,7 +45,8 @@ def open_archive(uri: str) -> Iterator[BinaryIO]:
     with open_file(uri) as file:
         stream = io.BufferedReader(file, 2**16)
         try:
-            yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2)[:2] == _GZIP_MAGIC else stream
+            is_compressed = stream.peek(2).startswith(_GZIP_MAGIC)
+            yield gzip.GzipFile(fileobj=stream, mode="rb") if is_compressed else stream
         except (gzip.BadGzipFile, zlib.error, EOFError) as error:
             raise DamagedArchive(f"bad compression: {error}") from error
 
@@ -133,7 +134,8 @@ class ArcRecord:
         if self.warc_type == "warcinfo":
             origin = " ".join(self.payload.decode("latin-1").split())
             about = f"format: WARC File Format 1.1\r\ndescription: from ARC {origin}\r\n"
-            return _warc_record({**fields, "Content-Type": "application/warc-fields"}, about.encode())
+            fields["Content-Type"] = "application/warc-fields"
+            return _warc_record(fields, about.encode())
 
         fields["WARC-Target-URI"] = self.url
         if self.header["IP-address"] not in ("0", "0.0.0.0", "-"):

@@ -40,7 +40,8 @@ _RECORD = """path string, record_id string, record_type string, url string, date
 
 def list_archives(spark: SparkSession, folder: str, pattern: str = "*.{arc,arc.gz}") -> DataFrame:
     """The ``path`` of each file under ``folder`` whose name fits ``pattern``."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    files = spark.read.format("binaryFile").options(**options)
     return files.load(folder).select("path")
 
 

@@ -129,7 +129,8 @@ class LanguageModel:
         points = np.frombuffer(bordered.encode("utf-32-le"), np.uint32)[: len(owners)]
 
         entries = pc.index_in(vocabulary, self.lexicon).fill_null(-1).to_numpy()
-        words, features = [np.flatnonzero(entries >= 0)], [self.lexicon_features[entries[entries >= 0]]]
+        listed = np.flatnonzero(entries >= 0)
+        words, features = [listed], [self.lexicon_features[entries[listed]]]
         grams = np.zeros(len(points) + 1, np.uint64)
         for shift in range(_LONGEST_GRAM):
             grams = scramble(grams[:-1] + points[shift:])
@@ -203,7 +204,8 @@ class LanguageModel:
 
 def _lexicon(words: _Words, labels: np.ndarray, languages: int) -> tuple[pa.Array, np.ndarray]:
     """The frequent words. Each one's feature tells its main language and whether it has others."""
-    pairs, counts = np.unique(words.numbers.astype(np.int64) * languages + labels, return_counts=True)
+    uses = words.numbers.astype(np.int64) * languages + labels
+    pairs, counts = np.unique(uses, return_counts=True)
     totals = np.bincount(words.numbers)[pairs // max(languages, 1)]
     is_entry = (totals >= _LEXICON_COUNT) & (2 * counts > totals)
     entries, main = np.divmod(pairs[is_entry], max(languages, 1))

@@ -66,7 +66,9 @@ class CirculantMinHash:
     band_rows: int
 
     @classmethod
-    def tuned(cls, threshold: float, band_rows: int, miss_rate: float, seed: int) -> CirculantMinHash:
+    def tuned(
+        cls, threshold: float, band_rows: int, miss_rate: float, seed: int
+    ) -> CirculantMinHash:
         """With enough bands that sets just at ``threshold`` share none only at ``miss_rate``."""
         agreement = min(threshold**band_rows, 1 - miss_rate)
         bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))

@@ -68,7 +68,7 @@ _BINARY_ENDINGS = ("apk", "dmg", "exe", "gif", "iso", "jpg", "mp3", "mp4", "png"
 def _host_word_globs(words: Sequence[str]) -> tuple[str, ...]:
     """A whole word of the host, between dots or hyphens, so that "roads" is not "ads"."""
     return tuple(
-        f"{before}{word}{after}**" for word in words for before in ("", "*.", "*-") for after in ".-"
+        f"{start}{word}{end}**" for word in words for start in ("", "*.", "*-") for end in ".-"
     )
 
 

@@ -57,7 +57,7 @@ def _nearest(rows: np.ndarray, columns: np.ndarray, count: int) -> np.ndarray:
     blocks = (_squared_distances(rows[part], columns) for part in _slices(len(rows), len(columns)))
     if count == 1:
         return np.concatenate([block.argmin(axis=1) for block in blocks])[:, None]
-    return np.concatenate([block.argsort(axis=1, kind="stable")[:, :count].copy() for block in blocks])
+    return np.concatenate([block.argsort(kind="stable")[:, :count].copy() for block in blocks])
 
 
 def _paired_distances(
@@ -214,16 +214,19 @@ class VectorIndex:
         layout = pa.table(
             {"list": np.arange(lists), "first": first_parts[:-1], "parts": np.diff(first_parts)}
         )
-        members = listed.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "list").select(
+        # There are fewer lists than rows in the sample.
+        layout = F.broadcast(rows.sparkSession.createDataFrame(layout))
+        members = listed.join(layout, "list").select(
             (F.col("first") + F.pmod(F.xxhash64("id"), "parts")).alias("part"), "id", "vector"
         )
         rotation, _ = np.linalg.qr(random.standard_normal((dimensions, dimensions)))
-        return cls(members, rotation, centroids, list_rows, first_parts, _recalls(sample, centroids))
+        recalls = _recalls(sample, centroids)
+        return cls(members, rotation, centroids, list_rows, first_parts, recalls)
 
     def search(
         self, queries: DataFrame, k: int = 10, *, recall: float = 0.98, epsilon: float = 2.1
     ) -> DataFrame:
-        """The ``k`` nearest found for each query (``vec_id``, ``embedding``), other than its own id.
+        """The ``k`` nearest found for each query (``vec_id``, ``embedding``), but for its own id.
 
         Each query probes as many lists as gave ``recall`` within the sample. Its nearest lists go
         first, and what they yield bounds the scan of the others. A greater ``epsilon`` abandons
@@ -247,7 +250,7 @@ class VectorIndex:
         return _top(near.drop("rank").union(far), k)
 
     def _routes(self, k: int, probes: int) -> Column:
-        """The parts of a query's nearest lists, with more than ``k`` rows, and of its other ones."""
+        """The parts of a query's nearest lists, with over ``k`` rows, and of its other ones."""
         centroids, list_rows, first_parts = self.centroids, self.list_rows, self.first_parts
 
         def parts_of(lists: np.ndarray, is_chosen: np.ndarray) -> pa.ListArray:

@@ -57,7 +57,7 @@ def test_both_versions_become_equivalent_records():
 
 @pytest.mark.parametrize(
     "content",
-    [VERSION_2[:-3], VERSION_1 + b"http://b 0 0 x -5\n", b"http://b 0 0 x 0\n", VERSION_2 + b"a 0\n"],
+    [VERSION_2[:-3], VERSION_1 + b"http://b 0 0 x -5\n", b"b 0 0 x 0\n", VERSION_2 + b"a 0\n"],
 )
 def test_damage_is_told_from_records(content):
     with pytest.raises(DamagedArchive):

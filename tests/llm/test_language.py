@@ -58,7 +58,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings(monkeypatch):
 
 
 def test_switches_are_found_and_a_shared_word_follows_its_neighbours(model):
-    text = f"{spoken('north', 200, 91)} la la {spoken('north', 98, 92)} 42 {spoken('south', 100, 93)}"
+    northern = f"{spoken('north', 200, 91)} la la {spoken('north', 98, 92)}"
+    text = f"{northern} 42 {spoken('south', 100, 93)}"
     found = pa.record_batch(model.label(pa.array([text]))).to_pylist()[0]
     assert (found["lang_pred"], found["score"]) == ("north", pytest.approx(0.75, abs=0.01))
     assert found["spans"] == [

@@ -40,7 +40,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, small):
     for row in rows:
         source = row["source"]
         largest = max(other["size"] for other in rows if other["source"] == source)
-        assert (row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert abs(taken[source] - targets[source]) <= largest / 2
         assert row["taken"] in (0, row["size"], 2 * row["size"])
 
@@ -64,7 +65,7 @@ def test_odd_rows_and_a_null_source_that_comes_last(spark, as_if_huge):
     ids = [*range(len(ODD_TEXTS)), 50, 50, None]
     sources = ["silent"] * 3 + ["B", "a", "a", "a", None, "B", "B", "B"]
     docs = documents(spark, texts, ids=ids, sources=sources)
-    clashing = docs.withColumns({name: F.lit("x") for name in ("size", "key", "weight", "_source0")})
+    clashing = docs.withColumns(dict.fromkeys(("size", "key", "weight", "_source0"), F.lit("x")))
     mixed = mix_sources(clashing, (1, 1, 1, 5), volume=0.0001, max_epochs=2)
     rows = as_rows(mixed)
     assert sorted(row["size"] for row in rows) == sorted(len(words_of(text)) for text in texts)

@@ -32,7 +32,7 @@ def test_each_stage_takes_effect_and_passes_its_columns_on(spark, small):
         docs = stage(apply(spark, docs, small))
         after[name] = Counter(row["doc_id"] for row in as_rows(docs.select("doc_id")))
 
-    assert {i: after["quality_rules"][i] for i in ids} == {**dict.fromkeys(ids, 0), 1_000: 1, 1_001: 2}
+    assert after["quality_rules"] & Counter(ids) == {1_000: 1, 1_001: 2}
     assert after["quality_rules"] - after["language_id"] == {1_000: 1}
     assert 1_001 not in after["near_dedup"] and set(after["near_dedup"].values()) == {1}
     assert set(after["source_mix"]) < set(after["near_dedup"])
@@ -43,7 +43,8 @@ def test_each_stage_takes_effect_and_passes_its_columns_on(spark, small):
 
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = documents(spark, ["words", "123", None], langs=[None] * 3)
-    assert [row["text"] for row in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()] == ["words"]
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert [row["text"] for row in as_rows(kept)] == ["words"]
 
 
 def test_no_documents(spark, tmp_path):

@@ -61,7 +61,9 @@ def test_a_bad_host_loses_its_good_documents_but_an_unlucky_small_one_does_not(s
     records |= {"farm": (10, 90), "tiny": (1, 2), None: (1, 30)}
     sources = [host for host, (good, bad) in records.items() for _ in range(good + bad)]
     texts = [
-        prose(n, 60) if n < good else "junk" for good, bad in records.values() for n in range(good + bad)
+        prose(n, 60) if n < good else "junk"
+        for good, bad in records.values()
+        for n in range(good + bad)
     ]
     docs = documents(spark, texts, ids=[None, 1, 1, *range(3, len(texts))], sources=sources)
     rows = as_rows(judge_by_host(measure_texts(docs)))

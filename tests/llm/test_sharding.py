@@ -57,7 +57,8 @@ def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
         {"weight": F.lit(float("nan")), "key": F.lit("x"), "shard": F.lit("x")}
     )
     placed = assign_shards(docs, ["lang", "weight", "n_chars"], shards=2)
-    assert sum(shard_sizes(as_rows(placed)).values()) == sum(len((t or "").encode()) + 1 for t in texts)
+    sizes = shard_sizes(as_rows(placed))
+    assert sum(sizes.values()) == sum(len((text or "").encode()) + 1 for text in texts)
 
     write_shards(docs, placed, str(tmp_path / "shards"))
     written = as_rows(spark.read.parquet(str(tmp_path / "shards")))

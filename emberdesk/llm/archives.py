@@ -8,6 +8,7 @@ import base64
 import hashlib
 import posixpath
 import re
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
@@ -60,6 +61,13 @@ def map_rows(
     return rows.mapInArrow(run, columns)
 
 
+def write_archive(members: Iterator[bytes], target: str) -> str:
+    """Land a file and return its path. ``members`` is used up even if an earlier attempt did so."""
+    path = land(members, target)["path"]
+    deque(members, maxlen=0)
+    return path
+
+
 def _dealt_by_path(rows: DataFrame) -> DataFrame:
     """A list of files is small, but each stands for much work, so all tasks get a share."""
     return rows.repartition(shuffle_tasks(rows.sparkSession), "path")
@@ -162,8 +170,8 @@ def _convert_file(path: str, revisits: Iterator[dict], target: str) -> dict:
 
     stem = re.sub(r"(\.arc)?(\.gz)?\Z", "", posixpath.basename(path))[:100]
     name = f"{stem}-{hashlib.sha1(path.encode()).hexdigest()[:16]}.warc.gz"
-    landed = land(members(), f"{target}/{name}")
-    return {**outcome, "path": landed["path"]}
+    written = write_archive(members(), f"{target}/{name}")
+    return {**outcome, "path": written}
 
 
 def read_warc_records(files: DataFrame, *, id_header: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from emberdesk.llm import archives
 from emberdesk.llm.archive_formats import (
     DamagedArchive,
     arc_record,
@@ -107,6 +108,15 @@ def test_equal_payloads_are_stored_once_across_files(spark, tmp_path, as_if_huge
     assert (stored.count(large), stored.count(limit)) == (1, 1)
 
 
+def test_a_retried_task_reports_the_same_as_the_attempt_that_wrote_the_file(tmp_path):
+    (tmp_path / "old.arc").write_bytes(VERSION_1 + b"cut")
+    first, second = (
+        archives._convert_file(str(tmp_path / "old.arc"), iter([]), str(tmp_path)) for _ in range(2)
+    )
+    assert first == second
+    assert (first["records"], bool(first["error"])) == (3, True)
+
+
 def test_no_files_and_a_used_target(spark, tmp_path):
     nothing = frame(spark, [], "path string")
     assert read_warc_records(convert_arc_to_warc(nothing, str(tmp_path))).isEmpty()

@@ -30,6 +30,9 @@ _SAMPLE_ROWS_PER_LIST = 16
 _K_MEANS_STEPS = 10
 _CALIBRATION_QUERIES = 200
 
+# By default no part holds more than one in so many rows, within these least and greatest sizes.
+_PARTS, _PART_ROWS = 256, (256, 16_384)
+
 # A task works on a matrix of at most this many numbers at a time.
 _CELLS = 2**19
 
@@ -152,11 +155,13 @@ def _scan_parts(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """The ``id`` and ``vector`` of the rows that have an id and a finite vector other than zero."""
+    """Each ``id`` that has a finite ``vector`` other than zero, with the least such one."""
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     is_not_zero = F.exists("embedding", lambda x: x != 0)
-    return rows.where(F.isnotnull("vec_id") & is_finite & is_not_zero).select(
-        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")
+    return (
+        rows.where(F.isnotnull("vec_id") & is_finite & is_not_zero)
+        .groupBy(F.col("vec_id").cast("long").alias("id"))
+        .agg(F.min("embedding").alias("vector"))
     )
 
 
@@ -170,19 +175,25 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 class VectorIndex:
     """All vectors with the ``part`` of the list that each is in, and the small model behind it.
 
+    ``layout`` has each list's ``first`` part and its number of ``parts``.
     ``recalls[n]`` is the share of the true neighbours within the sample that n + 1 probes reach.
     """
 
     members: DataFrame
+    layout: DataFrame
     rotation: np.ndarray
     centroids: np.ndarray
     list_rows: np.ndarray
-    first_parts: np.ndarray
     recalls: np.ndarray
 
     @classmethod
     def build(
-        cls, rows: DataFrame, *, sample_rows: int = 32_768, part_rows: int = 1_024, seed: int = 0
+        cls,
+        rows: DataFrame,
+        *,
+        sample_rows: int = 32_768,
+        part_rows: int | None = None,
+        seed: int = 0,
     ) -> VectorIndex:
         """Index every row (``vec_id``, ``embedding``), with centroids from ``sample_rows`` at most.
 
@@ -190,8 +201,7 @@ class VectorIndex:
         non-finite number, or is not of the commonest length. Of the rows with one id, that with
         the least vector counts. No rows give an index that finds nothing.
         """
-        usable = _usable(rows).groupBy("id").agg(F.min("vector").alias("vector"))
-        usable = stage(usable)
+        usable = stage(_usable(rows))
         lengths = usable.groupBy(F.size("vector").alias("length")).count()
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("vector") == dimensions)
@@ -210,18 +220,16 @@ class VectorIndex:
         list_rows = np.zeros(lists, np.int64)
         for number, size in listed.groupBy("list").count().collect():
             list_rows[number] = size
-        first_parts = offsets_of(-(-list_rows // part_rows))
-        layout = pa.table(
-            {"list": np.arange(lists), "first": first_parts[:-1], "parts": np.diff(first_parts)}
-        )
+        part_rows = part_rows or min(max(count // _PARTS, _PART_ROWS[0]), _PART_ROWS[1])
+        parts = -(-list_rows // part_rows)
+        layout = pa.table({"list": range(lists), "first": offsets_of(parts)[:-1], "parts": parts})
         # There are fewer lists than rows in the sample.
-        layout = F.broadcast(rows.sparkSession.createDataFrame(layout))
+        layout = F.broadcast(rows.sparkSession.createDataFrame(layout).where(F.col("parts") > 0))
         members = listed.join(layout, "list").select(
             (F.col("first") + F.pmod(F.xxhash64("id"), "parts")).alias("part"), "id", "vector"
         )
         rotation, _ = np.linalg.qr(random.standard_normal((dimensions, dimensions)))
-        recalls = _recalls(sample, centroids)
-        return cls(members, rotation, centroids, list_rows, first_parts, recalls)
+        return cls(members, layout, rotation, centroids, list_rows, _recalls(sample, centroids))
 
     def search(
         self, queries: DataFrame, k: int = 10, *, recall: float = 0.98, epsilon: float = 2.1
@@ -236,43 +244,42 @@ class VectorIndex:
         distance; ties go to the smaller id. A query gets fewer than ``k`` rows only if the index
         has no more, and none if it could not be indexed itself.
         """
-        usable = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
-        usable = usable.where(F.size("vector") == len(self.rotation))
+        usable = _usable(queries).where(F.size("vector") == len(self.rotation))
         probes = min(np.searchsorted(self.recalls, recall) + 1, len(self.centroids))
         routed = stage(with_fields(usable, self._routes(k, probes)))
 
         unbounded = routed.withColumn("bound", F.lit(math.inf))
-        near = stage(_top(self._scan(unbounded, "near_parts", k, epsilon), k))
+        near = stage(_top(self._scan(unbounded, "near_lists", k, epsilon), k))
         bounds = near.where(F.col("rank") == k).select(
             F.col("query_id").alias("id"), F.col("score").alias("bound")
         )
-        far = self._scan(routed.join(bounds, "id"), "far_parts", k, epsilon)
+        far = self._scan(routed.join(bounds, "id"), "far_lists", k, epsilon)
         return _top(near.drop("rank").union(far), k)
 
     def _routes(self, k: int, probes: int) -> Column:
-        """The parts of a query's nearest lists, with over ``k`` rows, and of its other ones."""
-        centroids, list_rows, first_parts = self.centroids, self.list_rows, self.first_parts
-
-        def parts_of(lists: np.ndarray, is_chosen: np.ndarray) -> pa.ListArray:
-            sizes = np.diff(first_parts)[lists] * is_chosen
-            shifts = first_parts[lists].ravel() - offsets_of(sizes.ravel())[:-1]
-            parts = np.repeat(shifts, sizes.ravel()) + np.arange(sizes.sum())
-            return as_lists(parts, sizes.sum(axis=1))
+        """A query's nearest lists, which have more than ``k`` rows, and the others it probes."""
+        centroids, list_rows = self.centroids, self.list_rows
 
         def route(vectors: pa.Array) -> dict:
-            near, far = [], []
+            routes = {"near_lists": [], "far_lists": []}
             for rows in _slices(len(vectors), len(centroids)):
-                lists = _nearest(_matrix(vectors[rows]), centroids, len(centroids))
+                lists = _nearest(_matrix(vectors[rows]), centroids, len(centroids)).astype(np.int32)
                 is_near = list_rows[lists].cumsum(axis=1) - list_rows[lists] <= k
-                near.append(parts_of(lists, is_near))
-                far.append(parts_of(lists, ~is_near & (np.arange(len(centroids)) < probes)))
-            return {"near_parts": pa.concat_arrays(near), "far_parts": pa.concat_arrays(far)}
+                is_far = ~is_near & (np.arange(len(centroids)) < probes)
+                for chosen, is_chosen in zip(routes.values(), (is_near, is_far)):
+                    chosen.append(as_lists(lists[is_chosen], is_chosen.sum(axis=1)))
+            return {name: pa.concat_arrays(chosen) for name, chosen in routes.items()}
 
-        return map_blocks("vector", route, "near_parts array<bigint>, far_parts array<bigint>")
+        return map_blocks("vector", route, "near_lists array<int>, far_lists array<int>")
 
-    def _scan(self, queries: DataFrame, parts: str, k: int, epsilon: float) -> DataFrame:
+    def _scan(self, queries: DataFrame, lists: str, k: int, epsilon: float) -> DataFrame:
         rotation = self.rotation
-        visits = queries.select(F.explode(parts).alias("part"), "id", "vector", "bound")
+        parts = F.sequence("first", F.col("first") + F.col("parts") - 1)
+        visits = (
+            queries.withColumn("list", F.explode(lists))
+            .join(self.layout, "list")
+            .select(F.explode(parts).alias("part"), "id", "vector", "bound")
+        )
         return (
             self.members.unionByName(visits, allowMissingColumns=True)
             .repartition(shuffle_tasks(queries.sparkSession), "part")

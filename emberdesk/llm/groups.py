@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberdesk.llm.columns import unused_name
-from emberdesk.session import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS, shuffle_tasks
+from emberdesk.session import is_broadcastable, shuffle_tasks
 from emberdesk.storage import measured_stage
 
 # Positions in a group's order lie in ``range(POSITIONS)``.
@@ -48,8 +48,7 @@ class GroupFacts:
         spark = rows.sparkSession
         facts = self.table.select(F.struct("*").alias(name))
         matches = key.eqNullSafe(F.col(name)["key"])
-        is_few = len(self) <= MAX_BROADCAST_ROWS.of(spark)
-        if is_few and self.measures["bytes"] <= MAX_BROADCAST_BYTES.of(spark):
+        if is_broadcastable(spark, self.measures):
             return rows.join(F.broadcast(facts), matches, how)
 
         # Fewer than this many groups can exceed an equal share of the rows.

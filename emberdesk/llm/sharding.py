@@ -31,6 +31,10 @@ def text_size(text: Column | str) -> Column:
     return F.zeroifnull(F.octet_length(text)).cast("long") + 1
 
 
+def _text_crc32() -> Column:
+    return F.zeroifnull(F.crc32(F.col("text").cast("binary")))
+
+
 def assign_shards(
     docs: DataFrame,
     dimensions: Sequence[str],
@@ -50,7 +54,7 @@ def assign_shards(
     of copies that would unbalance the shards can be parted, where a cut falls within it.
 
     Returns one row per row of ``docs``, repeated ones and null ids included: ``doc_id``, ``size``,
-    ``text_crc32`` (null for a null text), ``shard`` and ``slot``, both from 0. Slots follow a hash
+    ``text_crc32`` (0 for a null text), ``shard`` and ``slot``, both from 0. Slots follow a hash
     of the id, without gaps. With too few documents, some shards stay empty. Other columns are not
     read, and no rows give no rows.
     """
@@ -64,7 +68,7 @@ def assign_shards(
         docs.select(
             "doc_id",
             text_size("text").alias("weight"),
-            F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+            _text_crc32().alias("text_crc32"),
             F.xxhash64("text").alias("text_hash"),
             F.array(*values).alias("values"),
         ),
@@ -96,9 +100,7 @@ def write_shards(docs: DataFrame, placed: DataFrame, target: str) -> None:
         F.min(F.struct("shard", "slot")).alias("first")
     )
     place = F.col(name)
-    is_own = place["doc_id"].eqNullSafe(F.col("doc_id")) & place["text_crc32"].eqNullSafe(
-        F.crc32(F.col("text").cast("binary"))
-    )
+    is_own = place["doc_id"].eqNullSafe(F.col("doc_id")) & (place["text_crc32"] == _text_crc32())
     (
         docs.join(places.select(F.struct("*").alias(name)), is_own)
         .withColumns({"shard": place["first"]["shard"], "slot": place["first"]["slot"]})

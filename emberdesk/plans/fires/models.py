@@ -180,8 +180,10 @@ def _nearest_base(bases: list[tuple[float, float]]) -> dict[str, Column]:
     return {"base_id": F.array_position(distances, least).cast("int"), "distance": least}
 
 
-def _first_bases(places: DataFrame, count: int, seed: int) -> list[tuple[float, float]]:
-    """Centres by k-means over the distinct places, each weighted by its detections."""
+def _fit_bases(places: DataFrame, size: int, count: int, seed: int) -> list[tuple[float, float]]:
+    """Centres by k-means over the ``size`` distinct places, each weighted by its detections."""
+    if size <= count:
+        return sorted(map(tuple, places.select("lat", "lon").collect()))
     points = places.withColumn("features", array_to_vector(F.array("lat", "lon")))
     model = KMeans(k=count, weightCol="count", seed=seed).fit(points)
     return sorted({tuple(centre.tolist()) for centre in model.clusterCenters()})
@@ -197,10 +199,7 @@ def brigade_base_clusters(
     hotspots = read_hotspots(spark, source).where(box.contains(F.col("lat"), F.col("lon")))
     axes = [F.col(axis).cast("double").alias(axis) for axis in ("lat", "lon")]
     places, size = measured_checkpoint(hotspots.groupBy(*axes).count())
-    if size["rows"] <= count:
-        bases = sorted(map(tuple, places.select("lat", "lon").collect()))
-    else:
-        bases = _first_bases(places, count, seed)
+    bases = _fit_bases(places, size["rows"], count, seed)
     weight = F.col("count")
     middle = F.array(*[F.sum(weight * F.col(axis)) / F.sum(weight) for axis in ("lat", "lon")])
     while True:

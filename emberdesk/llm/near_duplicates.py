@@ -4,7 +4,7 @@ Two documents are linked if they share a band's bucket and their full sets are s
 bucket may hold a third of the corpus, so its pairs are never listed:
 
 1. Documents with equal sets become one node.
-2. Each node is verified against one other, the most central that it shares a bucket with.
+2. Each node is verified against one other: the most central in a typical bucket of its own.
 3. A bucket whose nodes are now connected is done. From the others, those nodes are dropped that
    have too few shingles in common with all other components together to be linked to any.
 4. What is left is compared in tiles of bounded size, each of which returns a spanning forest.
@@ -156,32 +156,22 @@ def _by_bucket(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def _with_bucket_facts(members: DataFrame, having: Column, **aggregates: Column) -> DataFrame:
-    """The ``members`` of the buckets whose ``aggregates`` meet ``having``, with these as ``facts``."""
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    buckets = members.groupBy(F.col("bucket").alias("key")).agg(F.count("*").alias("n_rows"), *named)
-    facts = GroupFacts.of(buckets.where(having))
-    return facts.attach(members, F.col("bucket"), "facts", F.col("node"))
-
-
-def _in_divided_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold more than one component."""
-    return _with_bucket_facts(
-        members,
-        F.col("is_divided"),
-        is_divided=F.min("component") < F.max("component"),
-        smallest=F.min("n_shingles"),
-        anchor=F.min("node"),
+def _bucket_facts(members: DataFrame, *aggregates: Column) -> DataFrame:
+    return members.groupBy(F.col("bucket").alias("key")).agg(
+        F.count("*").alias("n_rows"), *aggregates
     )
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """The nodes that share buckets, with these, and with how much ``company`` they have in them."""
-    members = _by_bucket(nodes.select("node", "first", "n_shingles", "buckets"))
+    """The nodes that share ``buckets``, these by size, and the ``company`` they have in them."""
+    members = _by_bucket(nodes.select("node", "buckets"))
+    by_size = F.sort_array(F.collect_list(F.struct("shared.n_rows", "bucket")))
     return (
-        _with_bucket_facts(members, F.col("n_rows") > 1)
-        .groupBy("node", "first", "n_shingles")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum("facts.n_rows").alias("company"))
+        GroupFacts.of(_bucket_facts(members).where(F.col("n_rows") > 1))
+        .attach(members, F.col("bucket"), "shared", F.col("node"))
+        .groupBy("node")
+        .agg(by_size["bucket"].alias("buckets"), F.sum("shared.n_rows").alias("company"))
+        .join(nodes.select("node", "first", "n_shingles"), "node")
     )
 
 
@@ -200,18 +190,23 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
 
 
 def _links_to_pivots(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verify each node against the node with the most company among those in its buckets."""
-    members = _by_bucket(candidates.select("node", "company", "buckets"))
+    """Verify each node against the one with the most company in its bucket of median size.
+
+    Its largest bucket may stem from boilerplate, and its smallest from a chance edit.
+    """
+    central = F.max(F.struct("company", "node"))["node"].alias("pivot")
+    typical = F.get("buckets", F.shiftright(F.size("buckets"), 1))
     pairs = stage(
-        _with_bucket_facts(members, F.lit(True), central=F.max(F.struct("company", "node")))
-        .groupBy("node")
-        .agg(F.max("facts.central")["node"].alias("pivot"))
+        GroupFacts.of(_bucket_facts(_by_bucket(candidates), central))
+        .attach(candidates, typical, "typical", F.col("node"))
+        .select("node", "typical.pivot")
         .where(F.col("node") != F.col("pivot"))
     )
     followers = pairs.groupBy(F.col("pivot").alias("key")).agg(F.count("*").alias("n_rows"))
     pivots = GroupFacts.of(followers.join(sets.withColumnRenamed("node", "key"), "key"))
     own, other = F.col("shingles"), F.col("other.shingles")
-    sizes = (F.size(shingles).cast("long") for shingles in (F.array_intersect(own, other), own, other))
+    common = F.array_intersect(own, other)
+    sizes = [F.size(shingles).cast("long") for shingles in (common, own, other)]
     return (
         pivots.attach(pairs.join(sets, "node"), F.col("pivot"), "other", F.col("node"))
         .where(is_similar(*sizes, percent))
@@ -226,34 +221,71 @@ def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _undecided(candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """The nodes that share buckets with other components, and the ``smallest`` set in those."""
-    labelled = stage(_with_components(candidates.select("node", "n_shingles", "buckets"), components))
+    """The nodes that share buckets with other components.
+
+    Each has the size of the ``smallest`` set in those buckets, and as ``anchors`` a node of each.
+    """
+    members = _by_bucket(_with_components(candidates.drop("first", "company"), components))
+    buckets = _bucket_facts(
+        members,
+        (F.min("component") < F.max("component")).alias("is_divided"),
+        F.min("n_shingles").alias("smallest"),
+        F.min("node").alias("anchor"),
+    )
     return (
-        _in_divided_buckets(_by_bucket(labelled))
+        GroupFacts.of(buckets.where("is_divided"))
+        .attach(members, F.col("bucket"), "divided", F.col("node"))
         .groupBy("node", "component", "n_shingles")
-        .agg(F.collect_list("bucket").alias("buckets"), F.min("facts.smallest").alias("smallest"))
+        .agg(
+            F.collect_set("divided.anchor").alias("anchors"),
+            F.min("divided.smallest").alias("smallest"),
+        )
     )
 
 
 def _linkable(undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The nodes with enough shingles in other components for a link to be possible.
 
-    This settles, in linear time, any number of documents that only have a passage in common.
+    A node shares at most those that are not its alone, and at most those that its component does
+    not have alone. Both are found by aggregation, so any number of documents that only have a
+    passage in common are settled in linear time.
     """
     held = (
         undecided.select("node", "component")
         .join(sets, "node")
-        .select("node", "component", F.explode("shingles").alias("bucket"))
+        .select("node", "component", F.explode("shingles").alias("shingle"))
     )
-    in_several = F.min("component") < F.max("component")
-    shared = (
-        _with_bucket_facts(held, F.col("in_several"), in_several=in_several)
-        .groupBy("node")
-        .agg(F.count("*").alias("shared"))
+    holders = ("node", "component")
+    sole = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in holders]
+    alone = stage(
+        held.groupBy("shingle").agg(*sole).dropna(subset="component").groupBy(*holders).count()
     )
-    best_partner = F.greatest("smallest", "shared")
-    return undecided.join(shared, "node").where(
-        is_similar(F.col("shared"), F.col("n_shingles"), best_partner, percent)
+    of_node = alone.dropna(subset="node").select("node", F.col("count").alias("node_alone"))
+    of_component = alone.groupBy("component").agg(F.sum("count").alias("alone"))
+
+    # A component of one node needs no count of its own.
+    sizes = undecided.groupBy(F.col("component").alias("key")).agg(F.count("*").alias("n_rows"))
+    several = GroupFacts.of(sizes.where(F.col("n_rows") > 1))
+    exposed = GroupFacts.of(
+        several.attach(undecided, F.col("component"), "several", F.col("node"))
+        .join(sets, "node")
+        .select("component", "several.n_rows", F.explode("shingles").alias("shingle"))
+        .groupBy("component", "n_rows")
+        .agg(F.count_distinct("shingle").alias("held"))
+        .join(of_component, "component", "left")
+        .select(
+            F.col("component").alias("key"),
+            "n_rows",
+            (F.col("held") - F.zeroifnull("alone")).alias("shingles"),
+        )
+    )
+    shared = F.least(F.col("n_shingles") - F.zeroifnull("node_alone"), "exposed.shingles")
+    best_partner = F.greatest("smallest", shared)
+    bounded = undecided.join(of_node, "node", "left")
+    return (
+        exposed.attach(bounded, F.col("component"), "exposed", F.col("node"), "left")
+        .where(is_similar(shared, F.col("n_shingles"), best_partner, percent))
+        .select(*undecided.columns)
     )
 
 
@@ -261,10 +293,8 @@ def _links_in_tiles(undecided: DataFrame, sets: DataFrame, similarity: Similarit
     """All links that are still missing, between components of one neighbourhood of buckets."""
     percent = similarity.percent
     linkable = stage(_linkable(undecided, sets, percent))
-    neighbourhoods = connected_components(
-        _in_divided_buckets(_by_bucket(linkable)).select("node", "facts.anchor")
-    ).toDF("node", "neighbourhood")
-    members = stage(linkable.select("node", "component", "n_shingles").join(neighbourhoods, "node"))
+    neighbourhoods = connected_components(linkable.select("node", F.explode("anchors")))
+    members = linkable.join(neighbourhoods.toDF("node", "neighbourhood"), "node")
     return (
         _deal_to_tiles(members, sets, similarity)
         .groupBy("neighbourhood", "left", "right")
@@ -277,7 +307,8 @@ def _deal_to_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity)
 
     The blocks of the largest component come last, and need not meet each other.
     """
-    load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, F.lit(1 / similarity.tile_rows))
+    least_load = F.lit(1 / similarity.tile_rows)
+    load = F.greatest(F.col("n_shingles") / similarity.tile_shingles, least_load)
     layouts = GroupFacts.of(
         members.groupBy(F.col("neighbourhood").alias("key"), "component")
         .agg(F.count("*").alias("n_rows"), F.sum(load).alias("load"))
@@ -286,8 +317,9 @@ def _deal_to_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity)
             F.sum("n_rows").alias("n_rows"),
             F.max_by("component", "load").alias("largest"),
             F.ceil(F.max("load")).alias("largest_blocks"),
-            F.greatest(F.ceil(F.sum("load") - F.max("load")), F.lit(1)).alias("other_blocks"),
+            F.ceil(F.sum("load") - F.max("load")).alias("other_blocks"),
         )
+        .where(F.col("other_blocks") > 0)
     )
     others, largest = F.col("layout.other_blocks"), F.col("layout.largest_blocks")
     in_largest, draw = F.col("component") == F.col("layout.largest"), F.xxhash64("node")
@@ -310,7 +342,7 @@ def _deal_to_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity)
 
 def _grouped_sets(nodes: DataFrame, components: DataFrame) -> GroupFacts:
     """For each set in a group of several documents, the ``first`` document of that group."""
-    labelled = stage(_with_components(nodes.select("node", "digest", "n_rows", "first"), components))
+    labelled = stage(_with_components(nodes.drop("buckets", "n_shingles"), components))
     groups = GroupFacts.of(
         labelled.groupBy(F.col("component").alias("key"))
         .agg(

@@ -11,6 +11,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterable, Mapping
+from functools import cache
 from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
@@ -163,21 +164,26 @@ class BytePairCodec:
         """Make the same merges in one long piece, in place, in n log n time."""
         ids = np.pad(piece, 1, constant_values=_NONE)
         ranks = self._pairs.ranks(ids[:-1], ids[1:])
-        before, after = np.arange(len(ids)) - 1, np.arange(len(ids)) + 1
-        pairs = np.flatnonzero(ranks != _NONE)
-        waiting = np.sort(ranks[pairs].astype(np.int64) * len(ids) + pairs).tolist()
+        pairs, size = np.flatnonzero(ranks != _NONE), len(ids)
+        waiting = np.sort(ranks[pairs].astype(np.int64) * size + pairs).tolist()
+        ids, ranks = memoryview(ids), memoryview(ranks)
+        before, after = memoryview(np.arange(size) - 1), memoryview(np.arange(size) + 1)
+
+        @cache
+        def rank_of(left: int, right: int) -> int:
+            return self._pairs.ranks(np.array([left]), np.array([right])).item()
+
         while waiting:
-            rank, at = divmod(heapq.heappop(waiting), len(ids))
+            rank, at = divmod(heapq.heappop(waiting), size)
             if ranks[at] != rank:
                 continue
             gone = after[at]
             ids[at], ids[gone], ranks[gone] = rank, _NONE, _NONE
             after[at], before[after[gone]] = after[gone], at
-            changed = [int(before[at]), at]
-            ranks[changed] = self._pairs.ranks(ids[changed], ids[after[changed]])
-            for pair in changed:
+            for pair in (before[at], at):
+                ranks[pair] = rank_of(ids[pair], ids[after[pair]])
                 if ranks[pair] != _NONE:
-                    heapq.heappush(waiting, int(ranks[pair]) * len(ids) + pair)
+                    heapq.heappush(waiting, ranks[pair] * size + pair)
         piece[:] = ids[1:-1]
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from emberdesk.functions.cells import present
 from emberdesk.plans.feeds.deliveries import expected_member, open_deliveries, scan_feeds
 from emberdesk.sinks.table import Table
-from emberdesk.sources.csv_files import files_of
 from emberdesk.sources.feeds import CELLS, YEARLY, is_feed
 from emberdesk.sources.landing import FETCH_TIMEOUT_S, extract_zip_member, fetch_files, land_files
 from emberdesk.sources.tables import Tables
@@ -43,7 +42,7 @@ def extract_yearly_archives(
 
 def inspect_feed_files(spark: SparkSession, source: str) -> DataFrame:
     """Each delivered CSV's encoding, the required columns that it lacks and its extra ones."""
-    files = files_of(open_deliveries(Tables(spark, source)["foco_arquivo"]))
+    files = open_deliveries(Tables(spark, source)["foco_arquivo"])
     return files.where(F.isnotnull("path")).select(
         "arquivo_id",
         "feed",

@@ -46,6 +46,8 @@ _ARCHIVE_ERRORS = (
     ValueError,
 )
 
+Taker = Callable[[bytes], object]
+
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -132,23 +134,25 @@ def _chunks(read: Callable[[int], bytes]) -> Iterator[bytes]:
     return iter(lambda: read(_CHUNK_BYTES), b"")
 
 
-def _measure(chunks: Iterable[bytes], write: Callable[[bytes], int] = len) -> dict:
+def _measure(chunks: Iterable[bytes], *takers: Taker) -> dict:
     digest, size = hashlib.sha256(), 0
     for chunk in chunks:
-        digest.update(chunk)
-        size += write(chunk)
+        size += len(chunk)
+        for take in (digest.update, *takers):
+            take(chunk)
     return {"size_bytes": size, "sha256": digest.hexdigest()}
 
 
-def land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> dict:
+def land(chunks: Iterable[bytes], target: str, sha256: str | None = None, *takers: Taker) -> dict:
     """Make a file appear whole or not at all. One that an earlier attempt landed is kept.
 
     If that one lacks the promised ``sha256``, the right one lands in a folder beside it.
+    The ``takers`` are shown the content on its way.
     """
     files, path = _locate(target)
     if files.get_file_info(path).is_file:
         with open_file(target) as landed:
-            measures = _measure(_chunks(landed.read))
+            measures = _measure(_chunks(landed.read), *takers)
         if sha256 in (None, measures["sha256"]):
             return {"path": target, **measures}
         folder, name = posixpath.split(target)
@@ -159,7 +163,7 @@ def land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> dic
     output = files.open_output_stream(draft, compression=None)
     try:
         with output:
-            measures = _measure(chunks, output.write)
+            measures = _measure(chunks, output.write, *takers)
         if sha256 not in (None, measures["sha256"]):
             raise SourceError(WRONG_CHECKSUM)
     except Exception:
@@ -169,9 +173,11 @@ def land(chunks: Iterable[bytes], target: str, sha256: str | None = None) -> dic
     return {"path": target, **measures}
 
 
-def save(content: bytes | None, target: str) -> dict:
+def save(content: bytes | None, target: str, *takers: Taker) -> dict:
     """Land bytes that came in a table."""
-    return {"error": "nothing was delivered"} if content is None else land([content], target)
+    if content is None:
+        return {"error": "nothing was delivered"}
+    return land(_chunks(io.BytesIO(content).read), target, None, *takers)
 
 
 def is_web_address(url: str) -> bool:
@@ -217,12 +223,14 @@ def _in_time(chunks: Iterator[bytes], timeout_s: float) -> Iterator[bytes]:
     raise SourceError(f"gave up after {timeout_s} s")
 
 
-def fetch(url: str | None, target: str, timeout_s: float, sha256: str | None = None) -> dict:
+def fetch(
+    url: str | None, target: str, timeout_s: float, sha256: str | None = None, *takers: Taker
+) -> dict:
     """Land a file from a web server or another file system."""
     if not url:
         return {"error": "no address"}
     try:
-        return land(_in_time(_download(url, timeout_s), timeout_s), target, sha256)
+        return land(_in_time(_download(url, timeout_s), timeout_s), target, sha256, *takers)
     except SourceError as error:
         return {"error": str(error)}
 
@@ -235,7 +243,7 @@ def _unpacked(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[byt
         raise SourceError(str(error)) from error
 
 
-def extract(path: str | None, wanted: str | None, target: str) -> dict:
+def extract(path: str | None, wanted: str | None, target: str, *takers: Taker) -> dict:
     """Land the first member of a ZIP archive whose path ends with ``wanted``."""
     if path is None or wanted is None:
         return {"status": "absent"}
@@ -248,39 +256,73 @@ def extract(path: str | None, wanted: str | None, target: str) -> dict:
         if member is None:
             return {"status": "no_member", "error": f"the archive holds no {wanted}"}
         try:
-            landed = land(_unpacked(archive, member), target)
+            landed = land(_unpacked(archive, member), target, None, *takers)
         except SourceError as error:
             return {"status": "corrupt", "error": f"unreadable member: {error}"}
     return {"status": "extracted", "member": member.filename, **landed}
 
 
-def _block_lines(path: str | None, start: int, length: int) -> list[bytes]:
-    """The non-blank lines that begin within a byte range, without their line ends."""
-    if path is None:
-        return []
-    with open_file(path) as file:
-        if start == 0:
-            parts = [file.read(length)]
-        else:
-            file.seek(start - 1)
-            parts = [file.read(length + 1).partition(b"\n")[2]]
-        while parts[-1] and not parts[-1].endswith(b"\n"):
-            parts.append(b"".join(file.read(65_536).partition(b"\n")[:2]))
-    block = b"".join(parts).removeprefix(codecs.BOM_UTF8 if start == 0 else b"")
+def _lines(block: bytes, start: int) -> list[bytes]:
+    """The non-blank lines of the block at ``start``, without their line ends."""
+    block = block.removeprefix(codecs.BOM_UTF8 if start == 0 else b"")
     return [line.removesuffix(b"\r") for line in block.split(b"\n") if line.strip(b" \t\r")]
 
 
-def profile_block(path: str | None, start: int, length: int) -> dict:
-    """A block's number of lines, its first line, and whether it is valid UTF-8."""
-    lines = _block_lines(path, start, length)
-    profile = {"lines": len(lines), "first_line": lines[0] if lines else None, "is_utf8": True}
-    try:
-        b"\n".join(lines).decode("utf-8")
-    except UnicodeDecodeError:
-        profile["is_utf8"] = False
-    return profile
+class _TextProfile:
+    """Cuts a text into blocks of whole lines as it streams past, and notes what reading needs."""
+
+    def __init__(self, block_bytes: int):
+        self._block_bytes, self._start, self._waiting = block_bytes, 0, bytearray()
+        self._found = {"blocks": [], "lines": 0, "first_line": None, "is_utf8": True}
+
+    def take(self, chunk: bytes) -> None:
+        self._waiting += chunk
+        while length := self._waiting.find(b"\n", self._block_bytes - 1) + 1:
+            self._close_block(length)
+
+    def finish(self) -> dict:
+        self._close_block(len(self._waiting))
+        return self._found
+
+    def _close_block(self, length: int) -> None:
+        block, found = bytes(self._waiting[:length]), self._found
+        if lines := _lines(block, self._start):
+            found["blocks"].append((self._start, length, found["lines"]))
+            found["lines"] += len(lines)
+            found["first_line"] = found["first_line"] or lines[0]
+        try:
+            block.decode("utf-8")
+        except UnicodeDecodeError:
+            found["is_utf8"] = False
+        del self._waiting[:length]
+        self._start += length
+
+
+def receive_text(
+    source: bytes | str | None,
+    target: str,
+    member: str | None,
+    member_target: str,
+    timeout_s: float,
+    block_bytes: int,
+) -> dict:
+    """Land a file from its bytes or address, unpack any ``member``, and profile the text."""
+    profile = _TextProfile(block_bytes)
+    takers = [] if member else [profile.take]
+    if isinstance(source, str):
+        landed = fetch(source, target, timeout_s, None, *takers)
+    else:
+        landed = save(source, target, *takers)
+    if "error" in landed:
+        return {"problem": "absent", "error": landed["error"]}
+    if member:
+        landed = extract(landed["path"], member, member_target, profile.take)
+    if "error" in landed:
+        return {"problem": "bad_archive", "error": landed["error"]}
+    return {"path": landed["path"], **profile.finish()}
 
 
 def decode_block(path: str, start: int, length: int, encoding: str) -> dict:
     """A block's lines as one text."""
-    return {"text": b"\n".join(_block_lines(path, start, length)).decode(encoding)}
+    with open_file(path) as file:
+        return {"text": b"\n".join(_lines(file.read_at(length, start), start)).decode(encoding)}

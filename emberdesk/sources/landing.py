@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emberdesk.operators.skew import spread
-from emberdesk.session import shuffle_tasks
+from emberdesk.session import BLOCK_BYTES, shuffle_tasks
 from emberdesk.sources import file_tasks
 from emberdesk.storage import Location, checkpoint
 
@@ -80,14 +80,35 @@ def fetch_files(manifest: DataFrame, folder: str, timeout_s: float = FETCH_TIMEO
 
 
 def land_files(deliveries: DataFrame, folder: str) -> DataFrame:
-    """Land deliveries of either kind, with the columns that ``fetch_files`` adds."""
-    if "url" in deliveries.columns:
-        return fetch_files(deliveries, folder)
+    """Land the bytes in ``conteudo``, with the columns that ``fetch_files`` adds."""
     arguments = [F.col("conteudo"), _target(deliveries, folder, F.col("nome"))]
     shared_out = spread(deliveries, "arquivo_id")
     return for_each_row(shared_out, file_tasks.save, arguments, _LANDED, drop=["conteudo"])
 
 
+def receive_texts(deliveries: DataFrame, member: Column, folder: str) -> DataFrame:
+    """Land deliveries of either kind, unpack those that have a ``member``, and profile the texts.
+
+    One task does all that for a file, in a single pass over its text. Adds a ``problem`` (absent or
+    bad_archive) and its ``error``, or else the text's ``path``, whether it ``is_utf8``, its number
+    of non-blank ``lines``, the ``first_line`` of those, and its ``blocks`` of whole lines.
+    """
+    source = "url" if "url" in deliveries.columns else "conteudo"
+    arguments = [
+        F.col(source),
+        _target(deliveries, f"{folder}/delivered", F.col("nome")),
+        member,
+        _target(deliveries, f"{folder}/unpacked", member),
+        F.lit(FETCH_TIMEOUT_S),
+        F.lit(BLOCK_BYTES.of(deliveries.sparkSession)),
+    ]
+    outcome = """
+        problem string, error string, path string, is_utf8 boolean, lines bigint, first_line binary,
+        blocks array<struct<block_start: bigint, block_bytes: bigint, lines_before: bigint>>"""
+    shared_out = share_out(deliveries) if source == "url" else spread(deliveries, "arquivo_id")
+    return for_each_row(shared_out, file_tasks.receive_text, arguments, outcome, drop=[source])
+
+
 def extract_zip_member(landed: DataFrame, wanted: Column, folder: str) -> DataFrame:
     """Unpack from each landed archive the first member whose path ends with ``wanted``.
 

@@ -72,12 +72,15 @@ def test_lines_keep_their_numbers_across_blocks(spark, as_if_huge, request, tabl
 
 @given(st.text("aé\n\r", max_size=30), st.integers(1, 12))
 def test_blocks_of_any_size_hold_every_line_once(tmp_path_factory, text, length):
-    path = tmp_path_factory.mktemp("blocks") / "file.csv"
-    size = path.write_bytes(text.encode("utf-8-sig"))
-    starts = range(0, size, length)
-    blocks = [file_tasks.decode_block(str(path), start, length, "utf-8") for start in starts]
-    expected = [line.removesuffix("\r") for line in text.split("\n") if line.strip("\r")]
-    assert "\n".join(block["text"] for block in blocks if block["text"]) == "\n".join(expected)
+    path = str(tmp_path_factory.mktemp("blocks") / "file.csv")
+    arguments = text.encode("utf-8-sig"), path, None, "", 300, length
+    profile, retried = (file_tasks.receive_text(*arguments) for _ in range(2))
+    lines = []
+    for start, size, lines_before in profile["blocks"]:
+        assert lines_before == len(lines)
+        lines += file_tasks.decode_block(path, start, size, "utf-8")["text"].split("\n")
+    assert lines == [line.removesuffix("\r") for line in text.split("\n") if line.strip("\r")]
+    assert (profile, profile["lines"]) == (retried, len(lines))
 
 
 def test_a_second_fetch_completes_the_folder(spark, tmp_path):

@@ -64,7 +64,7 @@ def stream_case_positions(
 ) -> DataFrame:
     """Stream the movement log into a table of where every case is."""
     target = target or scratch_folder(spark, "positions")
-    log, progress = follow(Tables(spark, source), "movimento_processo", batch_bytes, *areas)
+    log, progress = follow(Tables(spark, source), "movimento_processo", target, batch_bytes, *areas)
     drain(keep_case_positions(log, target, areas, progress))
     return position_table(spark, target).read()
 
@@ -142,6 +142,6 @@ def stream_unit_deadlines(
 ) -> DataFrame:
     """Stream the moves before a date into alerts for cases left in the unit for over 30 days."""
     target = target or scratch_folder(spark, "deadlines")
-    log, progress = follow(Tables(spark, source), "movimento_processo", batch_bytes, *areas)
+    log, progress = follow(Tables(spark, source), "movimento_processo", target, batch_bytes, *areas)
     drain(keep_unit_deadlines(log, target, areas, progress))
     return overdue_moves(spark, target, as_of)

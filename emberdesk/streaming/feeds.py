@@ -52,7 +52,7 @@ def stream_hotspot_files(
     table = HotspotTable(spark, target)
     table.inherit(source)
     is_new = F.col("id") > table.mark("last_id_before_stream")
-    files, progress = follow(Tables(spark, source), "foco_arquivo", batch_bytes, state)
+    files, progress = follow(Tables(spark, source), "foco_arquivo", target, batch_bytes, state)
     drain(keep_hotspots(files.where(is_feed(DAILY, MONTHLY)), target, state, progress))
     return HotspotTable(spark, target).read().select("id", *KEY, *LABELS, is_new.alias("is_new"))
 
@@ -114,7 +114,7 @@ def stream_daily_monthly_confirmation(
 ) -> DataFrame:
     """Stream both feeds to see which provisional daily lines the monthly feed confirms."""
     target = target or scratch_folder(spark, "feeds")
-    lines, progress = follow(Tables(spark, source), "foco_linha", batch_bytes, state)
+    lines, progress = follow(Tables(spark, source), "foco_linha", target, batch_bytes, state)
     daily, monthly = (lines.where(is_feed(feed)) for feed in (DAILY, MONTHLY))
     drain(keep_confirmations(daily, monthly, target, state, progress))
     return confirmation_table(spark, target).read()

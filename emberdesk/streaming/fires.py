@@ -57,7 +57,7 @@ def stream_hotspot_hourly_counts(
 ) -> DataFrame:
     """Stream the feed lines into hourly counts per cell, each detection counted once."""
     target = target or scratch_folder(spark, "hourly")
-    lines, progress = follow(Tables(spark, source), "foco_linha", batch_bytes, state)
+    lines, progress = follow(Tables(spark, source), "foco_linha", target, batch_bytes, state)
     drain(keep_hourly_counts(lines, target, state, progress))
     return count_table(spark, target).read()
 
@@ -145,6 +145,6 @@ def stream_fire_alert_episodes(
 ) -> DataFrame:
     """Stream the feed lines into one alert per spell of sustained fire activity in a cell."""
     target = target or scratch_folder(spark, "alerts")
-    lines, progress = follow(Tables(spark, source), "foco_linha", batch_bytes, state)
+    lines, progress = follow(Tables(spark, source), "foco_linha", target, batch_bytes, state)
     drain(keep_fire_alerts(lines, target, state, progress))
     return alert_table(spark, target).read()

@@ -1,6 +1,5 @@
 """Following a source table as a stream, and running streams."""
 
-import hashlib
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emberdesk.session import STATE_STORE_SETTINGS, defaults_applied
 from emberdesk.sinks.keyed_table import KeyedTable
+from emberdesk.sinks.table import Table
 from emberdesk.sources.tables import Tables, conformed
 from emberdesk.storage import scratch_scope
 
@@ -27,12 +27,12 @@ class Followed(NamedTuple):
     progress: str
 
 
-def follow(tables: Tables, name: str, batch_bytes: int, *options: object) -> Followed:
+def follow(tables: Tables, name: str, target: str, batch_bytes: int, *options: str) -> Followed:
     """Stream a table's own files, those that it has and those that are added to it.
 
     A table that is rewritten instead of added to would bring its old rows again. That shows in
-    its oldest file, after which the progress is therefore named, together with the ``options``
-    that the results depend on. If either changes, the stream starts afresh.
+    its oldest file, which is therefore noted under ``target`` together with the ``options`` that
+    the results depend on. If either changes, the stream starts afresh.
     """
     spark, (folders, stored_schema) = tables.spark, tables.stored(name)
     pattern = "{%s}" % ",".join(re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", f.name) for f in folders)
@@ -40,12 +40,14 @@ def follow(tables: Tables, name: str, batch_bytes: int, *options: object) -> Fol
     listing = spark.read.format("binaryFile").load(files)
     stamp = F.struct(F.unix_millis("modificationTime"), "path", "length")
     oldest = listing.select(F.min(stamp).cast("string")).first()[0]
-    origin = hashlib.sha256(repr((oldest, options)).encode()).hexdigest()[:16]
+    starts = Table(spark, f"{target}/stream_starts")
+    if starts.notes.get("origin") != [oldest, *options]:
+        starts.note(origin=[oldest, *options])
 
     # Files that are moved in keep their time, and Spark would skip those over a week old.
     limits = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
     rows = spark.readStream.schema(stored_schema).options(**limits).parquet(files)
-    return Followed(conformed(rows, name), f"{PROGRESS}-{origin}")
+    return Followed(conformed(rows, name), f"{PROGRESS}-{starts.version}")
 
 
 def each_batch(

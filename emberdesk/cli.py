@@ -10,6 +10,7 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
 
@@ -94,8 +95,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("emberdesk").setLevel(logging.INFO)
     job = JOBS[options.job]
-    result = job(**_arguments(job, options, SparkSession.getActiveSession() or build_session()))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    arguments = _arguments(job, options, SparkSession.getActiveSession() or build_session())
+    # A result may still read from the database while it is saved.
+    with arguments["database"].discreet() if "database" in arguments else nullcontext():
+        result = job(**arguments)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberdesk.functions.times import month_start
+from emberdesk.operators.skew import sized_join
 from emberdesk.plans.fires.detections import read_hotspots, summarise_levels
-from emberdesk.storage import checkpoint
+from emberdesk.storage import checkpoint, measured_checkpoint
 
 
 def hotspot_daily_bulletin(spark: SparkSession, source: str) -> DataFrame:
@@ -69,22 +70,26 @@ def hotspot_biome_rollup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def hotspot_top_municipalities(spark: SparkSession, source: str, *, top: int = 10) -> DataFrame:
-    """Each year's municipalities with the most detections, and where they stood the year before."""
-    year = Window.partitionBy("year")
-    # Detections without a municipality count in the year's total, but rank last.
-    ranking = year.orderBy(F.isnull("municipio"), F.desc("detections"))
+    """Each year's municipalities with the most detections, and where they stood the year before.
+
+    Only the distinct counts are ranked, of which there are few however many spellings there are.
+    """
+    by_name = read_hotspots(spark, source).groupBy("year", "municipio")
+    counts = checkpoint(by_name.agg(F.count("*").alias("detections")))
+    year, detections = Window.partitionBy("year"), F.col("detections")
+    # Detections without a municipality count in the year's total, but take no position.
+    holders, total = F.count("municipio"), F.sum(F.sum(detections)).over(year)
+    positions, size = measured_checkpoint(
+        counts.groupBy("year", detections).agg(
+            (F.sum(holders).over(year.orderBy(-detections)) - holders + 1).alias("position"),
+            (detections / total).alias("share"),
+        )
+    )
     year_before = Window.partitionBy("municipio").orderBy("year").rangeBetween(-1, -1)
     return (
-        read_hotspots(spark, source)
-        .groupBy("year", "municipio")
-        .agg(F.count("*").alias("detections"))
-        .withColumns(
-            {
-                "position": F.rank().over(ranking),
-                "share": F.col("detections") / F.sum("detections").over(year),
-            }
-        )
+        sized_join(counts, positions, size["rows"], ["year", "detections"])
         .dropna(subset="municipio")
+        .select(*counts.columns, F.col("position").cast("int"), "share")
         .withColumn("previous_position", F.max("position").over(year_before))
         .where(F.col("position") <= top)
     )

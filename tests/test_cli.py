@@ -7,7 +7,9 @@ import pytest
 from emberdesk import cli
 from emberdesk.functions.geometry import Box
 from emberdesk.jobs import JOBS
-from tests.support import assert_same_rows
+from emberdesk.sources.feeds import CELLS, DAILY
+from tests.odd_tables import feed_file
+from tests.support import assert_same_rows, write_tables
 
 
 def test_options_take_the_types_of_the_parameters():
@@ -18,6 +20,8 @@ def test_options_take_the_types_of_the_parameters():
     assert (options.run_at, options.state_code) == (datetime(2024, 5, 6, 7, 8), "BA")
     options = parse("load_hotspots_daily --source in --days 20240506".split())
     assert (options.days, options.target) == (["20240506"], None)
+    assert parse("backfill_missing_periods --source in --server a b c".split()).server == [*"abc"]
+    assert parse("publish_imagery_layers --source in --rebuild".split()).rebuild is True
 
 
 def test_every_job_explains_itself(capsys):
@@ -34,3 +38,17 @@ def test_a_job_runs_and_saves_its_result(spark, small, tmp_path):
     cli.main(["misplaced_hotspots", "--source", small, "--box", *map(str, box), "--output", output])
     expected = JOBS["misplaced_hotspots"](spark, small, box=box)
     assert_same_rows(spark.read.parquet(output), expected)
+
+
+def test_loaded_rows_go_to_the_database_without_a_copy_in_between(spark, tmp_path):
+    text = f"{','.join(CELLS)}\n1,2,2024-01-01 00:00:00,,,BAHIA,,"
+    folder = write_tables(tmp_path, foco_arquivo=[feed_file(DAILY, "20240101", text, 1)])
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", no_log)
+    (tmp_path / "maps.json").write_text('{"url": "jdbc:derby:memory:maps;create=true"}')
+    cli.main(f"load_hotspots_daily --source {folder} --target {folder}".split())
+    cli.main(
+        f"publish_hotspots_to_database --hotspots {folder}/foco_calor"
+        f" --database {folder}/maps.json --output {folder}/published".split()
+    )
+    assert spark.read.parquet(f"{folder}/published").count() == 1

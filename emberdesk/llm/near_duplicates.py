@@ -243,42 +243,47 @@ def _undecided(candidates: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _linkable(undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The nodes with enough shingles in other components for a link to be possible.
-
-    A node shares at most those that are not its alone, and at most those that its component does
-    not have alone. Both are found by aggregation, so any number of documents that only have a
-    passage in common are settled in linear time.
-    """
-    held = (
-        undecided.select("node", "component")
-        .join(sets, "node")
-        .select("node", "component", F.explode("shingles").alias("shingle"))
-    )
+def _shingles_held_alone(undecided: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``count`` of shingles in one ``component`` only, by the ``node`` if just one has them."""
     holders = ("node", "component")
     sole = [F.when(F.min(name) == F.max(name), F.min(name)).alias(name) for name in holders]
-    alone = stage(
-        held.groupBy("shingle").agg(*sole).dropna(subset="component").groupBy(*holders).count()
+    return (
+        undecided.join(sets, "node")
+        .select(*holders, F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(*sole)
+        .dropna(subset="component")
+        .groupBy(*holders)
+        .count()
     )
-    of_node = alone.dropna(subset="node").select("node", F.col("count").alias("node_alone"))
-    of_component = alone.groupBy("component").agg(F.sum("count").alias("alone"))
 
-    # A component of one node needs no count of its own.
+
+def _exposed_shingles(undecided: DataFrame, sets: DataFrame, alone: DataFrame) -> GroupFacts:
+    """For each component of several nodes, how many of its ``shingles`` others have too."""
     sizes = undecided.groupBy(F.col("component").alias("key")).agg(F.count("*").alias("n_rows"))
     several = GroupFacts.of(sizes.where(F.col("n_rows") > 1))
-    exposed = GroupFacts.of(
+    exposed = F.col("held") - F.zeroifnull("alone")
+    return GroupFacts.of(
         several.attach(undecided, F.col("component"), "several", F.col("node"))
         .join(sets, "node")
         .select("component", "several.n_rows", F.explode("shingles").alias("shingle"))
         .groupBy("component", "n_rows")
         .agg(F.count_distinct("shingle").alias("held"))
-        .join(of_component, "component", "left")
-        .select(
-            F.col("component").alias("key"),
-            "n_rows",
-            (F.col("held") - F.zeroifnull("alone")).alias("shingles"),
-        )
+        .join(alone.groupBy("component").agg(F.sum("count").alias("alone")), "component", "left")
+        .select(F.col("component").alias("key"), "n_rows", exposed.alias("shingles"))
     )
+
+
+def _linkable(undecided: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes with enough shingles in other components for a link to be possible.
+
+    A node shares at most those that are not its alone, and at most those that its component does
+    not have alone. Both are found by aggregation, so any number of documents that only have a
+    passage in common are settled in linear time.
+    """
+    alone = stage(_shingles_held_alone(undecided, sets))
+    of_node = alone.dropna(subset="node").select("node", F.col("count").alias("node_alone"))
+    exposed = _exposed_shingles(undecided, sets, alone)
     shared = F.least(F.col("n_shingles") - F.zeroifnull("node_alone"), "exposed.shingles")
     best_partner = F.greatest("smallest", shared)
     bounded = undecided.join(of_node, "node", "left")

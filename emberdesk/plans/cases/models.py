@@ -20,7 +20,7 @@ from emberdesk.storage import checkpoint, measured_checkpoint, measured_stage, s
 
 FAMILY = "familia_processo_id"
 
-# Every word counts as having been used by this many more cases of every family.
+# Every family, and every word in every family, counts as having this many more cases.
 _SMOOTHING = 0.5
 
 # What sets the length of a stay, strongest first.
@@ -113,7 +113,7 @@ def classify_case_family(
     )
     (sizes,) = cases.where(is_training).agg(by_family).first()
     scores = [
-        math.log(size)
+        math.log(size + _SMOOTHING)
         + F.zeroifnull(F.sum(F.log(own + _SMOOTHING).cast("decimal(20,12)")))
         - F.count("uses") * math.log(total + _SMOOTHING * found["rows"] or 1)
         for own, size, total in zip(uses, sizes, found["uses"])

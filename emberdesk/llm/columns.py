@@ -6,14 +6,17 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Python works on about this much text at a time, whatever the size of Arrow's batches.
-_BLOCK_BYTES = 2 * 1024 * 1024
+_BLOCK_BYTES = 1024 * 1024
+
+# Both the JVM and Python hold a whole batch, and Spark's default of 64 MB gains nothing here.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * _BLOCK_BYTES
 
 
 def word_count(text: Column | str) -> Column:
@@ -45,7 +48,13 @@ def _blocks(values: pa.Array) -> Iterator[pa.Array]:
 
 
 def map_blocks(values: Column | str, compute: Callable[[pa.Array], dict], fields: str) -> Column:
-    """A struct of ``fields``, which ``compute`` returns as arrays for each block of ``values``."""
+    """A struct of ``fields``, which ``compute`` returns as arrays for each block of ``values``.
+
+    A session that sets no limit to the bytes of an Arrow batch is given one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(fields)
     def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -6,7 +6,7 @@ size of the sample fixed in words instead of in documents.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberdesk.llm.columns import unused_name, with_fields, word_count
@@ -36,9 +36,10 @@ def mix_sources(
 
     Every document gets the whole copies that its source's target allows. For the remainder it has
     an inclusion probability in proportion to the ``preference`` of its ``size`` (by default its
-    words). Documents are ranked by random odds over inclusion odds, certain ones first, and are
-    taken once more in that order up to the point nearest to the target. A source thus misses its
-    target by half a document at most, and no text is ever cut or shuffled.
+    words). Those for which it would exceed 1 are certain, and the others share what these leave.
+    Documents are ranked by random odds over inclusion odds, certain ones first, and are taken once
+    more in that order up to the point nearest to the target. A source thus misses its target by
+    half a document at most, and no text is ever cut.
 
     Adds, or replaces, ``size``, ``source_size``, ``target``, ``taken`` (size times copies),
     ``copies`` and ``inclusion``. A null source is a source like any other. A document without
@@ -48,19 +49,15 @@ def mix_sources(
     """
     size = word_count("text") if size is None else F.zeroifnull(size).cast("long")
     sized = stage(docs.select(F.col("source").alias("key"), "doc_id", size.alias("weight")))
-    sources = sized.groupBy("key").agg(
-        F.count("*").alias("n_rows"),
-        F.sum("weight").alias("size"),
-        F.sum(F.col("weight") * preference(F.col("weight"))).alias("preferred_size"),
-    )
+    sources = sized.groupBy("key").agg(F.count("*").alias("n_rows"), F.sum("weight").alias("size"))
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "size")))
     goals = _with_targets(_with_weights(sources, weights), volume, max_epochs).withColumns(
         {"epochs": epochs, "goal": F.col("target") - epochs * F.col("size")}
     )
+    goals = _with_rates(goals, sized, preference)
 
     def inclusion(source: Column, words: Column) -> Column:
-        share = F.zeroifnull(F.try_divide(source["goal"], source["preferred_size"]))
-        return F.least(share * preference(words), F.lit(1.0))
+        return F.least(source["rate"] * preference(words), F.lit(1.0))
 
     def rank(source: Column, words: Column) -> Column:
         return _pareto_rank(F.xxhash64(F.lit(seed), "doc_id", words), inclusion(source, words))
@@ -118,6 +115,30 @@ def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFra
         level = raised
 
 
+def _with_rates(
+    goals: DataFrame, sized: DataFrame, preference: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the probability per unit of preference, ``rate``, at which a source expects its goal.
+
+    Each size is tried as the last one that is not certain. A wrong choice overrates what some
+    documents give and so asks too low a rate; the greatest is the right one. The window holds a
+    row per distinct size, and n words cannot have more of those than the root of 2n, plus one.
+    """
+    sizes = sized.groupBy(F.col("key").alias("source"), "weight").agg(
+        F.sum("weight").alias("words")
+    )
+    preferred = preference(F.col("weight"))
+    uncertain = Window.partitionBy("key").orderBy(preferred, "weight")
+    certain_words = F.col("size") - F.sum("words").over(uncertain)
+    preferred_words = F.sum(F.col("words") * preferred).over(uncertain)
+    return (
+        goals.join(sizes, F.col("key").eqNullSafe(F.col("source")))
+        .withColumn("rate", F.try_divide(F.col("goal") - certain_words, preferred_words))
+        .groupBy(*goals.columns)
+        .agg(F.zeroifnull(F.max("rate")).alias("rate"))
+    )
+
+
 def _pareto_rank(random_bits: Column, inclusion: Column) -> Column:
     """Random odds over inclusion odds, Q, as a position: Q / (1 + Q) keeps its order."""
     uniform = (F.shiftrightunsigned(random_bits, 12) + 0.5) / 2**52

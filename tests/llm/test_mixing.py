@@ -60,6 +60,19 @@ def test_documents_are_drawn_with_their_inclusion_probabilities(spark):
     assert_same_rows(mix_sources(docs.repartition(5), [1], **options), mixed)
 
 
+def test_the_others_share_what_the_certain_documents_leave(spark):
+    sizes = [10] * 4_000 + [40] * 1_000 + [2_500] * 8 + [40_000]
+    docs = frame(spark, enumerate(sizes), "doc_id bigint, words bigint")
+    docs = docs.withColumn("source", F.lit("web"))
+    mixed = as_rows(mix_sources(docs, [1], volume=0.75, size=F.col("words")))
+    # Of 105,000 words the nine long documents give 60,000, and the rest 40,000 * (p + 2p).
+    expected = {10: 0.375, 40: 0.75, 2_500: 1, 40_000: 1}
+    assert {row["size"]: row["inclusion"] for row in mixed} == pytest.approx(expected)
+    drawn = Counter(row["size"] for row in mixed if row["copies"])
+    shares = {size: drawn[size] / sizes.count(size) for size in expected}
+    assert shares == pytest.approx(expected, abs=0.03)
+
+
 def test_odd_rows_and_a_null_source_that_comes_last(spark, as_if_huge):
     texts = [*ODD_TEXTS, "a b c", "a b c", "d e"]
     ids = [*range(len(ODD_TEXTS)), 50, 50, None]

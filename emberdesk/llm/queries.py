@@ -55,11 +55,19 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each page is allowed: by the longest site ``rule``, else by the unwanted kinds."""
-    judged = filter_urls(read_table(spark, source, "pages"), [*SITES, *UNWANTED])
-    site_rule = F.when(F.col("rule").isin([rule.name for rule in SITES]), F.col("rule"))
-    return judged.select(
-        "page_id", "host", "path", site_rule.alias("rule"), "verdict", F.col("rule").alias("reason")
+    """Whether each page is allowed, and for what ``reason``.
+
+    The longest site ``rule`` that fits the URL as it is written decides. Without one, its canonical
+    form is judged by the sites and then by the unwanted kinds.
+    """
+    pages = read_table(spark, source, "pages")
+    as_written = filter_urls(pages, SITES, canonical=False).select(
+        "page_id", "url", F.when(F.isnotnull("rule"), F.struct("rule", "verdict")).alias("site")
+    )
+    return filter_urls(as_written, [*SITES, *UNWANTED]).select(
+        *("page_id", "host", "path", "site.rule"),
+        F.coalesce("site.verdict", "verdict").alias("verdict"),
+        F.coalesce("site.rule", "rule").alias("reason"),
     )
 
 

@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from emberdesk.llm.columns import map_blocks, offsets_of, with_fields
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_PORT = re.compile(r":[0-9]*\Z")
 _GLOB_TOKEN = re.compile(r"\\.|\*\*|.", re.DOTALL)
 
 # A task holds at most this many words of state: URLs times the width of the automaton.
@@ -89,6 +91,27 @@ def url_path(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, _HOST_AND_PATH, 2), F.lit(""))
 
 
+def canonical_form(host_and_path: str) -> str:
+    """One spelling for all URLs of a page, so that none of them gets past a rule.
+
+    The host loses its user, port, outer dots and capitals. Escapes are decoded. The path starts
+    with a slash and loses its empty, ``.`` and ``..`` segments. An empty text stays empty.
+    """
+    if not host_and_path:
+        return ""
+    authority, _, path = host_and_path.partition("/")
+    host = unquote(_PORT.sub("", authority.rpartition("@")[2])).replace("/", "%2f")
+    written, resolved = unquote(path).split("/"), []
+    for segment in written:
+        if segment == "..":
+            del resolved[-1:]
+        elif segment not in ("", "."):
+            resolved.append(segment)
+    if written[-1] in ("", ".", ".."):
+        resolved.append("")
+    return "/".join([host.lower().strip("."), *resolved])
+
+
 class GlobAutomaton:
     """Globs side by side in one row of bits: a start state each, then a state per character."""
 
@@ -158,24 +181,36 @@ class GlobAutomaton:
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], *, default: str = ALLOW, url: str = "url"
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    *,
+    default: str = ALLOW,
+    url: str = "url",
+    canonical: bool = True,
 ) -> DataFrame:
     """Judge each ``url`` by the first of the ``rules`` that fits its host and path.
 
-    Adds, or replaces, ``host``, ``path``, ``rule`` (its name; null if none fits) and ``verdict``
-    (then ``default``). A URL that is null or has no ``://`` has an empty host and path. URLs of
-    any length are matched whole, each row on its own, and no rows give no rows.
+    These are matched in their ``canonical_form``, or else as they are written.
+
+    Adds, or replaces, ``host`` and ``path`` (both as written), ``judged_as`` (the text that was
+    matched), ``rule`` (its name; null if none fits) and ``verdict`` (then ``default``). A URL that
+    is null or has no ``://`` has an empty host and path. URLs of any length are matched whole, each
+    row on its own, and no rows give no rows.
     """
     automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs])
     names = pa.array([rule.name for rule in rules for _ in rule.globs], pa.string())
     verdicts = pa.array([rule.verdict for rule in rules for _ in rule.globs], pa.string())
 
-    def judge(canonical: pa.Array) -> dict:
-        found = automaton.first_matches(canonical.to_pylist())
+    def judge(written: pa.Array) -> dict:
+        texts = [canonical_form(text) if canonical else text for text in written.to_pylist()]
+        found = automaton.first_matches(texts)
         glob = pa.array(found, mask=found < 0)
-        return {"rule": names.take(glob), "verdict": pc.fill_null(verdicts.take(glob), default)}
+        return {
+            "judged_as": pa.array(texts, pa.string()),
+            "rule": names.take(glob),
+            "verdict": pc.fill_null(verdicts.take(glob), default),
+        }
 
     located = pages.withColumns({"host": url_host(url), "path": url_path(url)})
-    return with_fields(
-        located, map_blocks(F.concat("host", "path"), judge, "rule string, verdict string")
-    )
+    fields = "judged_as string, rule string, verdict string"
+    return with_fields(located, map_blocks(F.concat("host", "path"), judge, fields))

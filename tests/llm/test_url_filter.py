@@ -1,12 +1,20 @@
 import re
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from emberdesk.llm.queries import SITES, url_verdicts
-from emberdesk.llm.url_filter import UNWANTED, GlobAutomaton, filter_urls, site_rules
+from emberdesk.llm.url_filter import (
+    UNWANTED,
+    GlobAutomaton,
+    canonical_form,
+    filter_urls,
+    site_rules,
+)
 from emberdesk.specifications import sql_for
 from tests.support import as_rows, assert_same_rows, frame
 
@@ -30,12 +38,15 @@ def test_the_automaton_agrees_with_regular_expressions_across_word_borders(paddi
     assert GlobAutomaton(globs).first_matches(texts).tolist() == expected
 
 
-def test_the_sample_pages_match_their_statement(spark, medium):
+def stated_verdicts(source: str) -> list[dict]:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW pages AS FROM '{medium}/pages.parquet'")
+        connection.execute(f"CREATE VIEW pages AS FROM '{source}/pages.parquet'")
         result = connection.sql(sql_for(url_verdicts))
-        expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
-    assert_same_rows(url_verdicts(spark, medium), expected)
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def test_the_sample_pages_match_their_statement(spark, medium):
+    assert_same_rows(url_verdicts(spark, medium), stated_verdicts(medium))
 
 
 # Made-up URLs with their host, path, rule and verdict.
@@ -65,11 +76,45 @@ CASES = {
 def test_odd_and_repeated_urls(spark):
     pages = frame(spark, zip([*CASES, *CASES]), "url string").withColumn("rule", F.lit(1))
     rules = [*SITES, *site_rules(("block", "test", "")), *UNWANTED]
-    rows = as_rows(filter_urls(pages, rules))
+    rows = as_rows(filter_urls(pages, rules, canonical=False))
     assert len(rows) == 2 * len(CASES)
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in rows} == CASES
 
 
+# Made-up URLs in disguise, with their canonical form and the rule that it meets.
+DISGUISED = {
+    None: ("", None),
+    "http://a.org": ("a.org/", "org/"),
+    "http://example.org:80/es/": ("example.org/es/", "example.org/es/"),
+    "http://EXAMPLE.org./%65s/a+b": ("example.org/es/a+b", "example.org/es/"),
+    "http://a.com/fr/..//de/.": ("a.com/de/", "com/de/"),
+    "http://a.com/../../de/x/..": ("a.com/de/", "com/de/"),
+    "http://guest@%43asino.net": ("casino.net/", "gambling"),
+    "http://casino.fan@a.net/": ("a.net/", None),
+    "http://[::1]:8080/setup%2Eexe": ("[::1]/setup.exe", "binary"),
+    f"http://a.com/{'x/../' * 20_000}de/": ("a.com/de/", "com/de/"),
+}
+
+
+def test_no_spelling_gets_past_a_rule(spark):
+    rows = as_rows(filter_urls(frame(spark, zip(DISGUISED), "url string"), [*SITES, *UNWANTED]))
+    assert {row["url"]: (row["judged_as"], row["rule"]) for row in rows} == DISGUISED
+
+
+def test_broken_escapes_are_harmless_and_none_ends_the_host():
+    assert canonical_form("a.org%2F.b.net/%zz%ff%") == "a.org%2f.b.net/%zz\ufffd%"
+
+
+def test_a_site_rule_for_the_url_as_written_comes_first(spark, tmp_path):
+    urls = [*CASES, *DISGUISED]
+    pq.write_table(pa.table({"page_id": range(len(urls)), "url": urls}), tmp_path / "pages.parquet")
+    rows = as_rows(url_verdicts(spark, str(tmp_path)))
+    assert_same_rows(rows, stated_verdicts(str(tmp_path)))
+    found = {urls[row["page_id"]]: (row["rule"], row["verdict"]) for row in rows}
+    assert found["http://a.com/fr/..//de/."] == ("com/fr/", "allow")
+    assert found["http://example.org:80/es/"] == (None, "block")
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(frame(spark, [], "url string"), SITES).isEmpty()
     judged = filter_urls(frame(spark, [("http://a.org/",)], "url string"), [], default="block")

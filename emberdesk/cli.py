@@ -9,7 +9,7 @@ import json
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from datetime import date, datetime
 from pathlib import Path
@@ -58,13 +58,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="emberdesk", description="Run one job.")
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, program: str = "emberdesk"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="<job>")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation is not SparkSession:
@@ -90,11 +92,15 @@ def _arguments(job: Callable, options: argparse.Namespace, spark: SparkSession)
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    program: str = "emberdesk",
+) -> None:
+    options = build_parser(jobs, program).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("emberdesk").setLevel(logging.INFO)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     arguments = _arguments(job, options, SparkSession.getActiveSession() or build_session())
     # A result may still read from the database while it is saved.
     with arguments["database"].discreet() if "database" in arguments else nullcontext():

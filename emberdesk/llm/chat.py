@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberdesk.llm.groups import GroupFacts
 from emberdesk.operators.timeline import Timeline, running_sum
 from emberdesk.storage import measured_stage
 
@@ -55,8 +56,9 @@ def rotate_perspectives(
 
     A dialogue is a series of parts, numbered from 0, of at most ``part_turns`` turns and about
     ``part_chars`` characters; nearly all have one. No turn is cut or lost, and no task holds more
-    than a part. A part is rendered for those who speak in it, so one with only system messages
-    gives no row, and no rows give no rows.
+    than a part. Every part is rendered for every participant of the dialogue, with an empty mask
+    where they are silent, so their parts in order add up to the whole of it. A dialogue with only
+    system messages has no participant and gives no row, and no rows give no rows.
 
     Turns are ordered by ``turn``, nulls last, then by speaker and a hash of the text. Repeated
     rows count once. A null speaker is called "unknown", a null text is empty, and a null
@@ -84,8 +86,14 @@ def rotate_perspectives(
         .agg(F.sort_array(F.collect_list(message)).alias("messages"))
     )
 
-    participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
-    views = parts.withColumn("participant", F.explode(participants)).withColumn(
+    dialogues = GroupFacts.of(
+        distinct.groupBy(F.col("conv_id").alias("key")).agg(
+            F.count("*").alias("n_rows"),
+            F.array_remove(F.collect_set("speaker"), SYSTEM).alias("participants"),
+        )
+    )
+    parts = dialogues.attach(parts, F.col("conv_id"), "dialogue", spread_by=F.col("part"))
+    views = parts.withColumn("participant", F.explode("dialogue.participants")).withColumn(
         "messages",
         F.transform(
             "messages",

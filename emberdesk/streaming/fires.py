@@ -18,10 +18,13 @@ from emberdesk.streaming.runs import BATCH_BYTES, PROGRESS, drain, each_batch, f
 # An episode raises its alert with this many detections.
 ALERT_DETECTIONS = 5
 
+# Progress that was saved with other state cannot be resumed, so such a stream starts afresh.
+_STATE_LAYOUT = "distinct detections"
+
 
 def _detections(lines: DataFrame, state: str) -> DataFrame:
-    """The place and time of every usable line, as often as it comes."""
-    return keyed_lines(filter_state(lines, state)).select(*KEY)
+    """The place and time of every usable line, once however often and however late it comes."""
+    return keyed_lines(filter_state(lines, state)).select(*KEY).dropDuplicates(list(KEY))
 
 
 def count_table(spark: SparkSession, target: str) -> KeyedTable:
@@ -33,18 +36,16 @@ def keep_hourly_counts(
     lines: DataFrame, target: str, state: str = STATE, progress: str = PROGRESS
 ) -> DataStreamWriter:
     """Keep the table ``counts`` under ``target``: detections per hour and one-degree cell."""
-    spark, group = lines.sparkSession, ["hour", *CELL]
-    located = _detections(lines, state).select(
-        *KEY, hour_start(F.col("data")).alias("hour"), *grid_cell(1)
+    counts = (
+        _detections(lines, state)
+        .groupBy(hour_start(F.col("data")).alias("hour"), *grid_cell(1))
+        .agg(F.count("*").alias("detections"))
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        journal = Journal(spark, f"{target}/{progress}/seen", group, epoch_day(F.col("hour")))
-        _, touched = journal.add(batch.distinct(), batch_id)
-        counts = touched.groupBy(*group).agg(F.count_distinct(*KEY).alias("detections"))
-        merge_batch(count_table(spark, target), counts, batch_id)
+    def update(changed: DataFrame, batch_id: int) -> None:
+        merge_batch(count_table(lines.sparkSession, target), changed, batch_id)
 
-    return each_batch(located, f"{target}/{progress}", update)
+    return each_batch(counts, f"{target}/{progress}", update, mode="update")
 
 
 def stream_hotspot_hourly_counts(
@@ -57,7 +58,8 @@ def stream_hotspot_hourly_counts(
 ) -> DataFrame:
     """Stream the feed lines into hourly counts per cell, each detection counted once."""
     target = target or scratch_folder(spark, "hourly")
-    lines, progress = follow(Tables(spark, source), "foco_linha", target, batch_bytes, state)
+    tables = Tables(spark, source)
+    lines, progress = follow(tables, "foco_linha", target, batch_bytes, state, _STATE_LAYOUT)
     drain(keep_hourly_counts(lines, target, state, progress))
     return count_table(spark, target).read()
 
@@ -127,9 +129,8 @@ def keep_fire_alerts(
     spark = lines.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen = Journal(spark, f"{target}/{progress}/seen", KEY, epoch_day(F.col("data")))
         summaries = Journal(spark, f"{target}/{progress}/days", CELL, F.struct(*CELL))
-        _, days = summaries.add(summarise_days(seen.first_seen(batch, batch_id)), batch_id)
+        _, days = summaries.add(summarise_days(batch), batch_id)
         merge_batch(alert_table(spark, target), find_episodes(days), batch_id)
 
     return each_batch(_detections(lines, state), f"{target}/{progress}", update)
@@ -145,6 +146,7 @@ def stream_fire_alert_episodes(
 ) -> DataFrame:
     """Stream the feed lines into one alert per spell of sustained fire activity in a cell."""
     target = target or scratch_folder(spark, "alerts")
-    lines, progress = follow(Tables(spark, source), "foco_linha", target, batch_bytes, state)
+    tables = Tables(spark, source)
+    lines, progress = follow(tables, "foco_linha", target, batch_bytes, state, _STATE_LAYOUT)
     drain(keep_fire_alerts(lines, target, state, progress))
     return alert_table(spark, target).read()

@@ -47,9 +47,3 @@ class Journal:
         nearby = journal.where(f"_shelf IN ({found['shelves'] or -1})").drop("_shelf")
         touched = own.drop("_shelf")
         return touched, sized_join(nearby, touched, found["rows"], self._keys, "left_semi")
-
-    def first_seen(self, keys: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch's keys, and return those that no earlier batch had."""
-        _, entries = self.add(keys.distinct(), batch_id)
-        firsts = entries.groupBy(*self._keys).agg(F.min("batch_id").alias("batch_id"))
-        return firsts.where(F.col("batch_id") == batch_id).drop("batch_id")

@@ -191,3 +191,23 @@ def test_a_late_line_joins_two_episodes(spark, tmp_path):
 
     assert episodes_after([0, 1, 2, 3, 4, 52, 53, 54, 55, 56]) == [5, 5]
     assert episodes_after([28, 4]) == [11]
+
+
+@pytest.mark.parametrize(
+    ("keep", "table", "operators"),
+    [
+        (fires.keep_hourly_counts, fires.count_table, [("dedupe",), ("stateStoreSave",)]),
+        (fires.keep_fire_alerts, fires.alert_table, [("dedupe",)]),
+    ],
+)
+def test_sparks_own_state_remembers_detections(spark, tmp_path, keep, table, operators):
+    inbox, target = Inbox(spark, tmp_path, "foco_linha"), str(tmp_path / "out")
+    # Made-up detections, three of which come in both deliveries.
+    place = {"lat": "-12", "lon": "-41", "estado": "BAHIA"}
+    for minutes in (range(5), range(2, 7)):
+        inbox.deliver([{**place, "data_hora_gmt": f"2024-09-01 00:0{n}:00"} for n in minutes])
+        drain(keep(inbox.stream, target))
+    assert values(table(spark, target).read().select("detections")) == [(7,)]
+    assert not Path(target, "progress", "seen").exists()
+    state = spark.read.format("state-metadata").load(f"{target}/progress/checkpoint")
+    assert values(state.select("operatorName")) == operators

@@ -13,12 +13,15 @@ from emberdesk.defaults import AS_OF, FIRST_GAZETTE_DAY
 from emberdesk.operators.skew import sized_join, spread
 from emberdesk.operators.timeline import Timeline, position, running_max, running_sum
 from emberdesk.plans.gazette.calendar import EDITION, PAGE, arrived_pages, due_editions
-from emberdesk.sinks.keyed_table import KeyedTable
-from emberdesk.sources.tables import Tables
+from emberdesk.sinks.table import Table
+from emberdesk.sources.tables import Tables, open_table
 from emberdesk.storage import checkpoint, measured_checkpoint, measured_stage, scratch_folder, stage
 
 ACT = (EDITION, "act_no")
 
+# The tables' partition, such as 202503. A day has too few editions to fill a file.
+_MONTH = "month"
+
 # The words with which the name of an issuing body begins, and the kinds of act.
 BODIES = ("INSTITUTO", "PREFEITURA", "SECRETARIA")
 ACT_KINDS = ("AVISO", "DECRETO", "EDITAL", "PORTARIA", "RESOLUÇÃO")
@@ -91,22 +94,46 @@ def summarise_acts(outline: DataFrame) -> DataFrame:
     )
 
 
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_MONTH, F.year("dia") * 100 + F.month("dia"))
+
+
+def _monthly_table(spark: SparkSession, path: str) -> Table:
+    """Open a table by month. One that is still stored as a keyed table is first converted."""
+    table = Table(spark, path, partition_by=_MONTH)
+    if table.notes.get("keys"):
+        table.replace(_with_month(open_table(spark, path)).hint("rebalance", _MONTH), keys=None)
+    return table
+
+
+def _replace_editions(table: Table, rows: DataFrame, editions: DataFrame, count: int) -> None:
+    """Put ``rows`` in place of those of the ``count`` ``editions``, rewriting only their months."""
+    rows, ids = _with_month(rows), editions.select(EDITION)
+    stored = table.read() if table.exists else rows.limit(0)
+    # An edition whose day has been corrected may be stored under another month.
+    outdated = sized_join(stored.select(EDITION, _MONTH), ids, count, [EDITION], "left_semi")
+    touched = _with_month(editions).select(_MONTH).union(outdated.select(_MONTH))
+    months = [month for (month,) in touched.distinct().collect()]
+    kept = sized_join(stored.where(F.col(_MONTH).isin(months)), ids, count, [EDITION], "left_anti")
+    table.replace_partitions(rows.unionByName(kept).hint("rebalance", _MONTH), months)
+
+
 class Gazette:
     """The tables in a folder: ``acts``, their text in ``lines``, and the collected ``editions``."""
 
     def __init__(self, spark: SparkSession, folder: str | None):
         self.folder = folder or scratch_folder(spark, "gazette")
         self._editions, self._lines, self._acts = (
-            KeyedTable(spark, f"{self.folder}/{name}", [EDITION])
+            _monthly_table(spark, f"{self.folder}/{name}")
             for name in ("editions", "lines", "acts")
         )
 
     def acts(self) -> DataFrame:
-        return self._acts.read()
+        return self._acts.read().drop(_MONTH)
 
     def bodies(self) -> DataFrame:
         """Every ``line`` under an act's heading, with the act's day, issuer and kind."""
-        return self._lines.read().where(F.col("act_line") > 0)
+        return self._lines.read().where(F.col("act_line") > 0).drop(_MONTH)
 
     def collect(self, tables: Tables, first_day: date, as_of: date, *headings: str) -> None:
         """Split the complete editions that are new, or of which a page has been delivered anew.
@@ -132,9 +159,9 @@ class Gazette:
         texts = sized_join(delivered, wanted, size["pages"], ["pagina_id"])
         lines = split_lines(texts.select("dia", *PAGE, "texto"))
         outline = stage(outline_editions(lines, *headings))
-        self._lines.upsert(outline, cleared=ready)
-        self._acts.upsert(summarise_acts(outline), cleared=ready)
-        self._editions.upsert(ready)
+        _replace_editions(self._lines, outline, ready, size["rows"])
+        _replace_editions(self._acts, summarise_acts(outline), ready, size["rows"])
+        _replace_editions(self._editions, ready, ready, size["rows"])
 
 
 def gazette_daily_acts(

@@ -32,7 +32,7 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(location.path)
     if location.name == HOTSPOTS:
         return HotspotTable(spark, location.parent.path).read()
-    if "keys" in table.notes:
+    if table.notes.get("keys"):
         return KeyedTable(spark, path, table.notes["keys"]).read()
     return table.read()
 

@@ -8,7 +8,9 @@ import pytest
 from emberdesk.plans.gazette.acts import Gazette, gazette_daily_acts
 from emberdesk.plans.gazette.calendar import gazette_collection_calendar
 from emberdesk.plans.gazette.search import gazette_case_mentions, search_gazette_acts
+from emberdesk.sinks.keyed_table import KeyedTable
 from emberdesk.sinks.table import Table
+from emberdesk.sources.tables import open_table
 from tests.support import frame, values, write_tables
 
 TUESDAY, WEDNESDAY, THURSDAY, FRIDAY, SATURDAY = (date(2025, 3, day) for day in range(4, 9))
@@ -76,6 +78,34 @@ def test_a_late_or_corrected_page_repairs_its_edition(spark, tmp_path):
     assert len(acts_after()) == 3 and Table(spark, f"{target}/lines").version == version
 
 
+def test_corrections_rewrite_only_their_months_and_leave_no_old_rows(spark, tmp_path):
+    target, came = str(tmp_path / "out"), []
+
+    def folders_after(months: list[int], *pages: tuple) -> set[str]:
+        came.extend(pages)
+        listed = [edition(n, date(2025, month, 4), 1) for n, month in enumerate(months)]
+        source = write_tables(tmp_path, diario_edicao=listed, diario_pagina=deliveries(*came))
+        gazette_daily_acts(spark, source, target=target)
+        return {folder.path for folder in Table(spark, f"{target}/acts").folders}
+
+    before = folders_after([1, 2, 2, 3, 4], *[(n, 1, "AVISO Nº 1/2025") for n in range(5)])
+    # One edition is corrected, one loses its only act, and one moves to another month.
+    corrections = (1, 1, "EDITAL Nº 1/2025"), (3, 1, "no act"), (4, 1, "DECRETO Nº 1/2025")
+    after = folders_after([1, 2, 2, 3, 5], *corrections)
+    stored = Table(spark, f"{target}/acts").read().select("edicao_id", "kind")
+    assert values(stored) == [(0, "AVISO"), (1, "EDITAL"), (2, "AVISO"), (4, "DECRETO")]
+    assert [path.rpartition("/")[2] for path in before & after] == ["month=202501"]
+
+
+def test_a_folder_of_keyed_tables_keeps_its_current_rows(spark, tmp_path):
+    path, columns = f"{tmp_path}/acts", "edicao_id bigint, dia date, kind string"
+    for rows in [(1, TUESDAY, "AVISO"), (2, FRIDAY, "AVISO")], [(1, TUESDAY, "EDITAL")]:
+        KeyedTable(spark, path, ["edicao_id"]).upsert(frame(spark, rows, columns))
+    current = [(1, TUESDAY, "EDITAL"), (2, FRIDAY, "AVISO")]
+    assert values(Gazette(spark, str(tmp_path)).acts()) == current
+    assert values(open_table(spark, path).drop("month")) == current
+
+
 def test_a_very_long_act_is_one_row_and_keeps_all_its_lines(spark, tmp_path, as_if_huge):
     lines = [f"line {number}" for number in range(5_000)]
     pages = deliveries((1, 1, "DECRETO Nº 1/2025"), (1, 2, ""), (1, 3, "\n".join(lines)))

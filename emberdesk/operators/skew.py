@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberdesk.session import MAX_BROADCAST_ROWS, MIN_HEAVY_ROWS, shuffle_tasks
+from emberdesk.session import MAX_BROADCAST_ROWS, MAX_TASK_ROWS, MIN_HEAVY_ROWS, shuffle_tasks
 from emberdesk.storage import measured_checkpoint
 
 FENCES = "_fences"
@@ -111,6 +111,18 @@ def sized_join(
     return salted_join(rows, table, keys, how)
 
 
+def sized_shuffle(rows: DataFrame, count: int, *keys: str, by_range: bool = False) -> DataFrame:
+    """Shuffle by ``keys`` for a step that sorts or groups about ``count`` narrow rows.
+
+    More rows get more tasks, so what a task holds does not grow with the input. Adaptive execution
+    would not do that: it only merges tasks, and goes by the compressed size of what is shuffled.
+    """
+    spark, shuffle = rows.sparkSession, rows.repartitionByRange if by_range else rows.repartition
+    if count <= MAX_TASK_ROWS.of(spark):
+        return shuffle(*keys)
+    return shuffle(shuffle_tasks(spark, count), *keys)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table that has too few splits to keep them all busy."""
     spark = rows.sparkSession

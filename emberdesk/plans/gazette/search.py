@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from emberdesk.defaults import AS_OF, FIRST_GAZETTE_DAY
 from emberdesk.functions.text import strip_accents
-from emberdesk.operators.skew import salted_join, sized_join
+from emberdesk.operators.skew import salted_join, sized_join, sized_shuffle
 from emberdesk.plans.gazette.acts import ACT, Gazette
+from emberdesk.session import MAX_BROADCAST_ROWS
 from emberdesk.sinks.table import Table
 from emberdesk.sources.tables import Tables
 from emberdesk.storage import measured_checkpoint, measured_stage, stage
@@ -19,6 +20,9 @@ CITATION = r"(?<![A-Za-z0-9])[0-9]{4}-[0-9]{7,}/[A-Za-z]{3}(?![A-Za-z0-9])"
 # The two constants of BM25: how soon a word's repeats stop counting, and how much length matters.
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 
+# Words are first counted in passages of this many lines, so that many tasks share a long act.
+_PASSAGE, _PASSAGE_LINES = (*ACT, "passage"), 1_000
+
 
 def gazette_case_mentions(
     spark: SparkSession,
@@ -62,6 +66,38 @@ def search_words(text: Column | str) -> Column:
     return F.regexp_extract_all(strip_accents(F.lower(text)), F.lit("[a-z0-9]+"), 0)
 
 
+def _postings(lines: DataFrame, words: int) -> DataFrame:
+    """Each word's ``occurrences`` in each act, and the act's length, sorted by word."""
+    lengths = (
+        sized_shuffle(lines.select(*_PASSAGE, "length"), words, *ACT)
+        .groupBy(*_PASSAGE)
+        .agg(F.sum("length").alias("length"))
+        .select(*_PASSAGE, F.sum("length").over(Window.partitionBy(*ACT)).alias("act_words"))
+    )
+    in_passages = (
+        sized_shuffle(lines, words, *_PASSAGE)
+        .join(sized_shuffle(lengths, words, *_PASSAGE).hint("shuffle_hash"), list(_PASSAGE))
+        .withColumn("word", F.explode(F.split("words", " ")))
+        .groupBy("word", *_PASSAGE, "act_words")
+        .count()
+    )
+    return (
+        sized_shuffle(in_passages, words, "word", *ACT, by_range=True)
+        .groupBy("word", *ACT)
+        .agg(F.sum("count").alias("occurrences"), F.max("act_words").alias("act_words"))
+        .sortWithinPartitions("word", *ACT)
+    )
+
+
+def _matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each posting with each search that has its word, those of a search and act in one task."""
+    terms, size = measured_checkpoint(terms, matches=F.zeroifnull(F.sum("holders")))
+    if size["rows"] <= MAX_BROADCAST_ROWS.of(terms.sparkSession):
+        # A common word matches every search, so the postings move before they multiply.
+        return sized_shuffle(postings, size["matches"], *ACT).join(F.broadcast(terms), "word")
+    return sized_shuffle(salted_join(postings, terms, ["word"]), size["matches"], "codigo", *ACT)
+
+
 class WordIndex:
     """A table with a row per word and act, sorted by word so that a search skips most of it."""
 
@@ -69,17 +105,15 @@ class WordIndex:
         self._table = Table(spark, path)
 
     def rebuild(self, gazette: Gazette) -> None:
-        postings, size = measured_stage(
+        passage = F.floor(F.col("act_line") / _PASSAGE_LINES).alias("passage")
+        lines, size = measured_stage(
             gazette.bodies()
-            .select(*ACT, F.explode(search_words("line")).alias("word"))
-            .groupBy("word", *ACT)
-            .agg(F.count("*").alias("occurrences")),
-            words=F.zeroifnull(F.sum("occurrences")),
+            .select(*ACT, passage, search_words("line").alias("words"))
+            .withColumns({"length": F.size("words"), "words": F.array_join("words", " ")}),
+            words=F.zeroifnull(F.sum("length")),
         )
-        acts = gazette.acts().count()
-        lengths = postings.groupBy(*ACT).agg(F.sum("occurrences").alias("act_words"))
-        entries = sized_join(postings, lengths, acts, ACT).orderBy("word", *ACT)
-        self._table.replace(entries, acts=acts, words=size["words"])
+        postings = _postings(lines.where(F.col("length") > 0), size["words"])
+        self._table.replace(postings, acts=gazette.acts().count(), words=size["words"])
 
     def search(self, searches: DataFrame, top: int) -> DataFrame:
         """The ``top`` acts by BM25 for each search, which is a ``codigo`` and a text, ``nome``."""
@@ -94,12 +128,12 @@ class WordIndex:
         acts, words = self._table.notes["acts"], self._table.notes["words"]
         holders, occurrences = F.count("*"), F.col("occurrences")
         rarity = F.log(1 + (acts - holders + 0.5) / (holders + 0.5)).alias("rarity")
-        weighted = terms.join(postings.groupBy("word").agg(rarity), "word")
+        weighted = terms.join(postings.groupBy("word").agg(rarity, holders.alias("holders")), "word")
         length = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("act_words") * acts / max(words, 1)
         frequency = (_SATURATION + 1) * occurrences / (occurrences + _SATURATION * length)
         best_first = Window.partitionBy("codigo").orderBy(F.round("score", 6).desc(), *ACT)
         return (
-            sized_join(postings, weighted, size["rows"], ["word"])
+            _matches(postings, weighted)
             .groupBy("codigo", *ACT)
             .agg(
                 F.count("*").cast("int").alias("matched_words"),

@@ -1,5 +1,6 @@
 """The recommended session, and the size limits that operators read from it."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -53,9 +54,10 @@ def defaults_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """Into how many tasks the session splits a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_tasks(spark: SparkSession, rows: int = 0) -> int:
+    """Into how many tasks the session splits a shuffle; more if so many ``rows`` need them."""
+    needed = math.ceil(rows / MAX_TASK_ROWS.of(spark))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,9 @@ class Limit:
 # A key with fewer rows is not worth splitting, however large its share.
 MIN_HEAVY_ROWS = Limit("spark.emberdesk.minHeavyRows", 50_000)
 
+# A shuffle gets more tasks than the session's rather than have each sort or group more rows.
+MAX_TASK_ROWS = Limit("spark.emberdesk.maxTaskRows", 1_000_000)
+
 # A table with more rows is shuffled with salt instead of being broadcast.
 MAX_BROADCAST_ROWS = Limit("spark.emberdesk.maxBroadcastRows", 200_000)
 

@@ -177,7 +177,8 @@ def map_burn_scars(
     """
     tables, scenes = Tables(spark, source), ProcessedScenes(spark, target)
     scenes.update(tables, downloads)
-    members = stage(_with_scars(stage(burned_pixels(scenes.clear_pixels(), least_drop, most_days))))
+    clear = scenes.clear_pixels().rows()
+    members = stage(_with_scars(stage(burned_pixels(clear, least_drop, most_days))))
     corner = F.min(F.struct("y", "x"))
     scars, size = measured_stage(
         members.groupBy("scar", "seen_on").agg(

@@ -6,56 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberdesk.plans.imagery.catalogue import SCENE
+from emberdesk.plans.imagery.patch_tasks import blend_patches, contrast
 from emberdesk.plans.imagery.raster_tasks import PIXELS_PER_DEGREE, TILE_PIXELS, write_tile
-from emberdesk.plans.imagery.scenes import PIXEL, ProcessedScenes
+from emberdesk.plans.imagery.scenes import ClearPixels, ProcessedScenes, in_tasks
 from emberdesk.sinks.table import Table
 from emberdesk.sources.landing import for_each_row
 from emberdesk.sources.tables import Tables
 from emberdesk.storage import Location
 
-LEVELS = 4
 TILE = ("layer", "level", "tile_x", "tile_y")
 
 _TILES = """level int, tile_x int, tile_y int, pixels bigint,
     mean_ndvi double, min_ndvi double, max_ndvi double, path string, layer string"""
+_PIECES = "layer string, level int, tile_x int, tile_y int, places array<int>, ndvi array<double>"
 
 
-def mosaic(pixels: DataFrame) -> DataFrame:
-    """Each layer's pixels at every level: at level 0 their median, above it the mean of those.
+def mosaic(pixels: ClearPixels) -> DataFrame:
+    """Each layer's tiles with their pixels: at level 0 their median, above it the mean of those.
 
-    Rows are shuffled once, by the pixel of the coarsest level that they lie in. That spreads even
+    Observations meet by patch, the pixel of the coarsest level that they lie in. That spreads even
     a single place with very many scenes over many tasks.
     """
-    patch = F.xxhash64(*[F.shiftright(axis, LEVELS - 1) for axis in PIXEL])
-    group = ["layer", "patch"]
-    coarser = [F.expr(f"shiftright({axis}, level)").alias(axis) for axis in PIXEL]
+    observed = pixels.stack(pixels.patches(contrast, "nir", "red"), "acquired_at", "layer")
     return (
-        pixels.withColumn("patch", patch)
-        .repartition(*group)
-        .groupBy(*group, *PIXEL, "acquired_at")
-        .agg(F.max_by("ndvi", SCENE).alias("ndvi"))
-        .groupBy(*group, *PIXEL)
-        .agg(F.median("ndvi").alias("ndvi"))
-        .withColumn("level", F.explode(F.lit(list(range(LEVELS)))))
-        .groupBy(*group, "level", *coarser)
-        .agg(F.avg("ndvi").alias("ndvi"))
+        pixels.shuffle(in_tasks(observed, blend_patches, _PIECES), *TILE)
+        .groupBy(*TILE)
+        .agg(F.collect_list(F.struct("places", "ndvi")).alias("pieces"))
+        .select(*TILE, *[F.flatten(f"pieces.{name}").alias(name) for name in ("places", "ndvi")])
     )
 
 
-def write_tiles(pixels: DataFrame, folder: str) -> DataFrame:
+def write_tiles(tiles: DataFrame, folder: str) -> DataFrame:
     """Write a mosaic as ``<layer>/<level>/<x>/<y>.tif``, and describe each tile."""
-    place = (TILE_PIXELS - 1 - F.pmod("y", TILE_PIXELS)) * TILE_PIXELS + F.pmod("x", TILE_PIXELS)
-    tile = [F.floor(F.col(axis) / TILE_PIXELS).cast("int").alias(f"tile_{axis}") for axis in PIXEL]
-    tiles = pixels.groupBy("layer", "level", *tile).agg(
-        F.count("*").alias("pixels"),
-        F.avg("ndvi").alias("mean_ndvi"),
-        F.min("ndvi").alias("min_ndvi"),
-        F.max("ndvi").alias("max_ndvi"),
-        F.collect_list(F.struct(place.alias("place"), "ndvi")).alias("cells"),
+    described = tiles.withColumns(
+        {
+            "pixels": F.size("ndvi").cast("bigint"),
+            "mean_ndvi": F.aggregate("ndvi", F.lit(0.0), lambda a, b: a + b) / F.size("ndvi"),
+            "min_ndvi": F.array_min("ndvi"),
+            "max_ndvi": F.array_max("ndvi"),
+        }
     )
     path = F.format_string("%s/%s/%d/%d/%d.tif", F.lit(folder), *TILE)
-    arguments = [path, *map(F.col, (*TILE[1:], "cells.place", "cells.ndvi"))]
-    return for_each_row(tiles, write_tile, arguments, "path string", drop=["cells"])
+    arguments = [path, *map(F.col, (*TILE[1:], "places", "ndvi"))]
+    return for_each_row(described, write_tile, arguments, "path string", drop=["places", "ndvi"])
 
 
 def _index(tiles: DataFrame) -> DataFrame:
@@ -97,8 +90,7 @@ def publish_imagery_layers(
     counts, built = dict(read.collect()), tiles.notes.get("scenes", {})
     if due := [layer for layer, count in counts.items() if rebuild or count != built.get(layer)]:
         folder = Location(spark, scenes.folder) / "rasters" / uuid4().hex
-        pixels = scenes.clear_pixels().where(F.col("layer").isin(due))
-        written = write_tiles(mosaic(pixels), folder.uri)
+        written = write_tiles(mosaic(scenes.clear_pixels(due)), folder.uri)
         tiles.replace_partitions(written.select(*tiles.read().columns), due, scenes=counts)
     Table(spark, f"{scenes.folder}/layers").replace(_index(tiles.read()))
     return tiles.read().select(*TILE, "pixels", "mean_ndvi", "min_ndvi", "max_ndvi")

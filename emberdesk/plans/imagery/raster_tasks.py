@@ -77,7 +77,7 @@ def decode_scenes(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Itera
 
 
 def write_tile(
-    target: str, level: int, tile_x: int, tile_y: int, places: list[int], values: list[float]
+    target: str, level: int, tile_x: int, tile_y: int, places: np.ndarray, values: np.ndarray
 ) -> dict:
     """Land a tile whose ``places`` count its pixels row by row from the upper left."""
     image = np.full(TILE_PIXELS**2, np.nan)

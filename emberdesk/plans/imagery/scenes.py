@@ -4,6 +4,7 @@ A pixel is clear if it is classed as vegetation, bare ground or water, and all t
 are present and above zero. Its ``x`` and ``y`` count 512ths of a degree east and north.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberdesk.operators.skew import sized_join, spread
+from emberdesk.operators.skew import sized_join, sized_shuffle, spread
 from emberdesk.plans.imagery.catalogue import SCENE, describe_items
+from emberdesk.plans.imagery.patch_tasks import PATCH, Index, cut_patches
 from emberdesk.plans.imagery.raster_tasks import REFLECTANCES, decode_scenes
+from emberdesk.session import MAX_TASK_ROWS
 from emberdesk.sinks.table import Table
 from emberdesk.sources.file_tasks import WRONG_CHECKSUM
 from emberdesk.sources.landing import share_out
@@ -30,6 +33,11 @@ _WINDOW = ", ".join(
         "layer string",
     ]
 )
+_PATCHES = """patch_x bigint, patch_y bigint, places array<tinyint>, values array<double>,
+    cena_id bigint, acquired_at timestamp_ntz, layer string"""
+
+# So many pixels in arrays take about the room of one narrow row.
+_PIXELS_PER_ROW = 4
 
 
 def _contrast(high: str, low: str) -> Column:
@@ -41,6 +49,51 @@ def _with_indexes(pixels: DataFrame) -> DataFrame:
     return pixels.withColumns({"ndvi": _contrast("nir", "red"), "nbr": _contrast("nir", "swir")})
 
 
+def in_tasks(rows: DataFrame, task: Callable, columns: str, **arguments) -> DataFrame:
+    """Run ``task`` on the Arrow batches of each partition. It gets ``columns`` as ``schema``."""
+    schema = StructType.fromDDL(columns)
+    return rows.mapInArrow(partial(task, schema=to_arrow_schema(schema), **arguments), schema)
+
+
+def _in_shares(scenes: DataFrame, size: Column, deal_few: Callable) -> DataFrame:
+    """Give each task files of a limited ``size``, since it sorts their pixels to write them.
+
+    A compressed file is taken to hold a pixel per byte. ``deal_few`` is for scenes that would not
+    fill a task for every core.
+    """
+    spark = scenes.sparkSession
+    share = F.least(F.zeroifnull(size) / (MAX_TASK_ROWS.of(spark) * _PIXELS_PER_ROW), F.lit(1))
+    (tasks,) = scenes.agg(F.ceil(F.zeroifnull(F.sum(share)))).first()
+    is_few = tasks <= spark.sparkContext.defaultParallelism
+    return deal_few(scenes) if is_few else scenes.repartition(tasks)
+
+
+class ClearPixels:
+    """The clear pixels of some windows. They are shuffled a patch to a row, not one by one."""
+
+    def __init__(self, windows: DataFrame):
+        self._windows = windows
+        (self._count,) = windows.agg(F.zeroifnull(F.sum("pixels"))).first()
+
+    def rows(self) -> DataFrame:
+        """A row per scene and clear pixel."""
+        return self._windows.select(SCENE, "acquired_at", F.inline(F.arrays_zip(*_ARRAYS)))
+
+    def patches(self, index: Index, high: str, low: str) -> DataFrame:
+        """A row per window and patch, whose ``values`` are the ``index`` of two bands."""
+        bands = F.col(high).alias("high"), F.col(low).alias("low")
+        windows = self._windows.select(SCENE, "acquired_at", "layer", "pixels", *PIXEL, *bands)
+        return in_tasks(windows.where(F.size("x") > 0), cut_patches, _PATCHES, index=index)
+
+    def shuffle(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Shuffle rows that hold these pixels in arrays, to as many tasks as their number needs."""
+        return sized_shuffle(rows, self._count // _PIXELS_PER_ROW, *keys)
+
+    def stack(self, patches: DataFrame, time: str, *keys: str) -> DataFrame:
+        """Bring the rows of each patch and ``keys`` together, in order of ``time`` and scene."""
+        return self.shuffle(patches, *PATCH, *keys).sortWithinPartitions(*PATCH, *keys, time, SCENE)
+
+
 class ProcessedScenes:
     """The table ``pixels`` in a folder: a row per window of a scene, with arrays of clear pixels.
 
@@ -55,10 +108,10 @@ class ProcessedScenes:
     def windows(self) -> DataFrame:
         return self._table.read()
 
-    def clear_pixels(self) -> DataFrame:
-        """A row per scene and clear pixel."""
-        pixel = F.inline(F.arrays_zip(*_ARRAYS))
-        return _with_indexes(self.windows().select(SCENE, "acquired_at", "layer", pixel))
+    def clear_pixels(self, layers: Sequence[str] | None = None) -> ClearPixels:
+        """The clear pixels of all scenes, or of those in some ``layers``."""
+        windows = self.windows()
+        return ClearPixels(windows if layers is None else windows.where(windows.layer.isin(layers)))
 
     def update(self, tables: Tables, downloads: DataFrame | None = None) -> None:
         """Decode the scenes that have not been read yet, and add them in one step.
@@ -69,19 +122,20 @@ class ProcessedScenes:
             digest = F.sha2("conteudo", 256)
             is_altered = digest != F.col("sha256")
             error = F.when(F.isnull("conteudo"), "no file").when(is_altered, WRONG_CHECKSUM)
-            described = describe_items(spread(self._unread(tables["cena"]), SCENE))
+            unread, size = self._unread(tables["cena"]), F.octet_length("conteudo")
+            described = describe_items(_in_shares(unread, size, lambda few: spread(few, SCENE)))
             scenes = described.where(F.isnull("fault")).withColumns(
                 {"error": error, "path": F.lit(None).cast("string")}
             )
         else:
             no_bytes = F.lit(None).cast("binary")
-            scenes = share_out(self._unread(downloads)).withColumn("conteudo", no_bytes)
+            shares = _in_shares(self._unread(downloads), F.col("size_bytes"), share_out)
+            scenes = shares.withColumn("conteudo", no_bytes)
 
         layer = F.format_string("%d-Q%d", F.year("acquired_at"), F.quarter("acquired_at"))
         needed = [SCENE, "acquired_at", "bands", "dn_offset", "conteudo", "path", "error"]
-        schema = StructType.fromDDL(_WINDOW)
-        decode = partial(decode_scenes, schema=to_arrow_schema(schema))
-        self._table.append(scenes.select(*needed, layer.alias("layer")).mapInArrow(decode, schema))
+        files = scenes.select(*needed, layer.alias("layer"))
+        self._table.append(in_tasks(files, decode_scenes, _WINDOW))
 
     def _unread(self, scenes: DataFrame) -> DataFrame:
         """The ids are compared first, so that a few new scenes need no shuffle of all files."""

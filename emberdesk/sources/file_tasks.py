@@ -93,6 +93,14 @@ def _weight(value: object) -> int:
     return sum(map(_weight, value)) if isinstance(value, list) else sys.getsizeof(value)
 
 
+def _argument(value: pa.Scalar) -> object:
+    """The value for Python. A list of numbers becomes an array, which needs no object for each."""
+    is_list = isinstance(value, pa.ListScalar) and value.is_valid and not value.values.null_count
+    if is_list and value.values.type in (pa.int32(), pa.float64()):
+        return value.values.to_numpy()
+    return value.as_py()
+
+
 def apply_to_rows(
     batches: Iterator[pa.RecordBatch],
     action: Callable[..., dict],
@@ -104,7 +112,7 @@ def apply_to_rows(
     for batch in batches:
         done, outcomes, held = 0, [], 0
         for row in range(batch.num_rows):
-            outcomes.append(action(*[batch.column(name)[row].as_py() for name in arguments]))
+            outcomes.append(action(*[_argument(batch.column(name)[row]) for name in arguments]))
             held += _weight(outcomes[-1])
             if held >= _BATCH_BYTES or row == batch.num_rows - 1:
                 old = batch.select(kept).slice(done, len(outcomes))

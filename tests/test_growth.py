@@ -1,14 +1,18 @@
 """More input gets more tasks. All moves, pages and scenes here are made up for the tests."""
 
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberdesk.plans.gazette.search import search_gazette_acts
+from emberdesk.plans.imagery.layers import publish_imagery_layers
 from emberdesk.sources.tables import open_table
-from tests.support import frame, plan_of, settings, values, write_tables
+from tests.support import assert_values, frame, plan_of, settings, values, write_tables
 from tests.test_gazette import TUESDAY, deliveries, edition
+from tests.test_imagery import CLOUD, scene, tiff
 
 
 @pytest.fixture(autouse=True)
@@ -39,3 +43,28 @@ def test_many_words_are_indexed_and_scored_in_many_tasks(spark, tmp_path):
     assert ", 11), REPARTITION_BY_NUM" in plan_of(found)
     assert plan_of(found).count("Exchange hashpartitioning") == 2
     assert values(found.select("codigo", "act_no")) == [(code, 1_001) for code in "abcde"]
+
+
+def test_many_pixels_become_tiles_in_many_tasks(spark, tmp_path):
+    near_infrared = np.random.default_rng(0).integers(100, 900, size=(4, 20, 20))
+    shots = [
+        [[(100, value, 100, 4) if value > 400 else CLOUD for value in row] for row in image]
+        for image in near_infrared
+    ]
+    scenes = [
+        scene(n, f"2024-07-{n:02}T00:00:00Z", tiff(shot, left=2_048 * place - 11, top=5))
+        for n, (place, shot) in enumerate(product(range(7), shots), 1)
+    ]
+    source = write_tables(tmp_path, cena=scenes)
+    tiles = publish_imagery_layers(spark, source, target=source)
+    assert most_rows_of_a_task(open_table(spark, f"{source}/tiles")) < 7 * 16 / 3
+    assert most_rows_of_a_task(open_table(spark, f"{source}/pixels")) <= 4
+
+    ndvi = np.ma.masked_where(near_infrared <= 400, (near_infrared - 100) / (near_infrared + 100))
+    covered = {}
+    for (row, column), median in np.ma.ndenumerate(np.ma.median(ndvi, axis=0)):
+        for place, level in product(range(7), range(4)):
+            x, y = (2_048 * place - 11 + column) >> level, (4 - row) >> level
+            covered.setdefault((level, x >> 8, y >> 8), {}).setdefault((x, y), []).append(median)
+    means = sorted((tile, [*map(np.mean, pixels.values())]) for tile, pixels in covered.items())
+    assert_values(tiles, [("2024-Q3", *at, len(m), np.mean(m), min(m), max(m)) for at, m in means])

@@ -17,21 +17,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Links = dict[Hashable, list[tuple[Hashable, float]]]
 
 
-def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn edges (``a``, ``b``) into (``node``, ``component``) by hooking and pointer jumping."""
-    frames = list(batches)
-    if not frames:
-        return
-    edges = pd.concat(frames)
-    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = np.split(codes, 2)
-    root = np.arange(len(nodes))
+def component_roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node that each of ``count`` nodes reaches, by hooking and pointer jumping."""
+    root = np.arange(count)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, jumped := root[root]):
             root = jumped
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn edges (``a``, ``b``) into (``node``, ``component``)."""
+    frames = list(batches)
+    if not frames:
+        return
+    edges = pd.concat(frames)
+    codes, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
+    root = component_roots(len(nodes), *np.split(codes, 2))
     yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 

@@ -3,13 +3,13 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberdesk.functions.geometry import floor_div
 from emberdesk.functions.times import DAY, epoch_day
 from emberdesk.operators.components import connected_components
-from emberdesk.operators.skew import sized_join
+from emberdesk.operators.skew import sized_join, sized_shuffle
 from emberdesk.plans.fires.proximity import fire_events
 from emberdesk.plans.imagery.catalogue import (
     SCENE,
@@ -17,8 +17,16 @@ from emberdesk.plans.imagery.catalogue import (
     imagery_metadata_harvest,
     imagery_scene_download,
 )
+from emberdesk.plans.imagery.patch_tasks import (
+    BLOCK,
+    BLOCK_PIXELS,
+    NEIGHBOURS,
+    find_drops,
+    join_in_blocks,
+    thousandths,
+)
 from emberdesk.plans.imagery.raster_tasks import PIXELS_PER_DEGREE
-from emberdesk.plans.imagery.scenes import PIXEL, ProcessedScenes
+from emberdesk.plans.imagery.scenes import PIXEL, ClearPixels, ProcessedScenes, in_tasks
 from emberdesk.sinks.table import Table
 from emberdesk.sources.tables import Tables
 from emberdesk.storage import measured_stage, scratch_folder, stage
@@ -26,8 +34,8 @@ from emberdesk.storage import measured_stage, scratch_folder, stage
 # Fires and scenes meet in cells of this many degrees. Beyond the limit, all is one cell.
 _CELL_DEGREES, _DEGREE_LIMIT = 0.5, 180
 
-# Half of a pixel's eight neighbours, since touching is mutual.
-_NEIGHBOURS = ((1, 0), (-1, 1), (0, 1), (1, 1))
+_BURNED = "seen_on date, x int, y int, drop int, previous_on date"
+_IN_BLOCKS = f"{_BURNED}, block_x bigint, block_y bigint, first_x int, first_y int"
 
 
 def _cell(degrees: Column) -> Column:
@@ -122,42 +130,37 @@ def fetch_scenes_for_fires(
     )
 
 
-def burned_pixels(pixels: DataFrame, least_drop: int, most_days: int) -> DataFrame:
+def burned_pixels(pixels: ClearPixels, least_drop: int, most_days: int) -> DataFrame:
     """The pixels whose burn ratio, in thousandths, has dropped since they were last seen."""
-    score = floor_div(1000 * (F.col("nir") - F.col("swir")), F.col("nir") + F.col("swir"))
-    in_time = Window.partitionBy(*PIXEL).orderBy("seen_on")
-    return (
-        pixels.withColumns({"seen_on": F.col("acquired_at").cast("date"), "score": score})
-        .repartition(*PIXEL)
-        .groupBy(*PIXEL, "seen_on")
-        .agg(F.max_by("score", SCENE).alias("score"))
-        .select(
-            "seen_on",
-            *[F.col(axis).cast("int") for axis in PIXEL],
-            (F.lag("score").over(in_time) - F.col("score")).cast("int").alias("drop"),
-            F.lag("seen_on").over(in_time).alias("previous_on"),
-        )
-        .where((F.col("drop") >= least_drop) & (F.datediff("seen_on", "previous_on") <= most_days))
-    )
+    scores = pixels.patches(thousandths, "nir", "swir")
+    dated = scores.withColumn("seen_on", F.col("acquired_at").cast("date"))
+    in_time = pixels.stack(dated.drop("acquired_at", "layer"), "seen_on")
+    return in_tasks(in_time, find_drops, _BURNED, least_drop=least_drop, most_days=most_days)
 
 
 def _with_scars(burned: DataFrame) -> DataFrame:
     """Label the pixels that touch with one ``scar``.
 
-    The four pixels of a square all touch, so the graph's nodes are squares.
+    Pixels that are joined within a block are one node of the graph, so that only those on the
+    edges of blocks are left to link.
     """
-    halved = [F.shiftright(axis, 1) for axis in PIXEL]
-    square = F.concat_ws(" ", epoch_day(F.col("seen_on")), *halved)
-    burned = burned.withColumn("node", square)
+    burned, size = measured_stage(burned)
+    blocks = {f"block_{axis}": floor_div(F.col(axis), BLOCK_PIXELS) for axis in PIXEL}
+    in_blocks = sized_shuffle(burned.withColumns(blocks), size["rows"], *BLOCK)
+    joined = in_tasks(in_blocks.sortWithinPartitions(*BLOCK, "y", "x"), join_in_blocks, _IN_BLOCKS)
+    node = F.concat_ws(" ", epoch_day(F.col("seen_on")), "first_x", "first_y")
+    burned = stage(joined.select(*burned.columns, node.alias("node")))
+
+    on_side, on_end = (F.pmod(axis, BLOCK_PIXELS).isin(0, BLOCK_PIXELS - 1) for axis in PIXEL)
+    edge = burned.where(on_side | on_end)
     beside = [
         F.struct((F.col("x") + east).alias("x"), (F.col("y") + north).alias("y"))
-        for east, north in _NEIGHBOURS
+        for east, north in NEIGHBOURS
     ]
-    reaching = burned.select("seen_on", F.inline(F.array(*beside)), F.col("node").alias("other"))
-    scars = connected_components(reaching.join(burned, ["seen_on", *PIXEL]).select("node", "other"))
-    scar = F.coalesce("component", "node")
-    labelled = burned.join(scars, "node", "left").withColumn("scar", scar)
-    return labelled.drop("node", "component")
+    reaching = edge.select("seen_on", F.inline(F.array(*beside)), F.col("node").alias("other"))
+    scars = connected_components(reaching.join(edge, ["seen_on", *PIXEL]).select("node", "other"))
+    labelled = sized_join(burned, scars, scars.count(), ["node"], "left")
+    return labelled.withColumn("scar", F.coalesce("component", "node")).drop("node", "component")
 
 
 def map_burn_scars(
@@ -177,8 +180,7 @@ def map_burn_scars(
     """
     tables, scenes = Tables(spark, source), ProcessedScenes(spark, target)
     scenes.update(tables, downloads)
-    clear = scenes.clear_pixels().rows()
-    members = stage(_with_scars(stage(burned_pixels(clear, least_drop, most_days))))
+    members = stage(_with_scars(burned_pixels(scenes.clear_pixels(), least_drop, most_days)))
     corner = F.min(F.struct("y", "x"))
     scars, size = measured_stage(
         members.groupBy("scar", "seen_on").agg(

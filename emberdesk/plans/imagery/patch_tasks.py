@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from emberdesk.operators.graph_tasks import component_roots
 from emberdesk.plans.imagery.raster_tasks import TILE_PIXELS, WINDOW_PIXELS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -100,3 +101,42 @@ def blend_patches(batches: Batches, schema: pa.Schema) -> Batches:
             starts = np.flatnonzero(_opens(patch))
             tile = [patches["layer"], np.full(len(starts), level), tile_x[starts], tile_y[starts]]
             yield pa.record_batch([*tile, _lists(starts, places), _lists(starts, means)], schema)
+
+
+# Burned pixels that touch are first joined within blocks of this many pixels a side.
+BLOCK, BLOCK_PIXELS = ("seen_on", "block_x", "block_y"), 256
+
+# Half of a pixel's eight neighbours, since touching is mutual.
+NEIGHBOURS = ((1, 0), (-1, 1), (0, 1), (1, 1))
+
+
+def thousandths(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Exactly 1000 times the contrast, rounded toward minus infinity."""
+    return (1000 * (high - low) // (high + low)).astype(float)
+
+
+def find_drops(batches: Batches, schema: pa.Schema, least_drop: int, most_days: int) -> Batches:
+    """The pixels of each patch whose value has dropped since they were last seen."""
+    for rows, group in _whole_groups(batches, PATCH):
+        row, pixel, values = _observations(rows, group, "seen_on")
+        day, drop = np.asarray(rows["seen_on"])[row], -np.diff(values).astype(np.int32)
+        is_soon = np.diff(day).astype(int) <= most_days
+        before = np.flatnonzero((np.diff(pixel) == 0) & is_soon & (drop >= least_drop))
+        north, east = np.divmod(pixel[before] % PATCH_PIXELS**2, PATCH_PIXELS)
+        left, bottom = (rows[axis].to_numpy()[row[before]] * PATCH_PIXELS for axis in PATCH)
+        columns = [day[before + 1], left + east, bottom + north, drop[before], day[before]]
+        yield pa.record_batch(columns, schema)
+
+
+def join_in_blocks(batches: Batches, schema: pa.Schema) -> Batches:
+    """Add to each pixel the first one that it reaches in its block, sorted by ``y`` and ``x``."""
+    # A spare row and column keep the pixels of an edge from touching those of the opposite one.
+    side = BLOCK_PIXELS + 1
+    for rows, group in _whole_groups(batches, BLOCK):
+        x, y = rows["x"].to_numpy(), rows["y"].to_numpy()
+        cells = (group * side + y % BLOCK_PIXELS) * side + x % BLOCK_PIXELS
+        beside = cells[:, None] + [north * side + east for east, north in NEIGHBOURS]
+        found = np.searchsorted(cells, beside) % len(cells)
+        touches = cells[found] == beside
+        first = component_roots(len(cells), np.nonzero(touches)[0], found[touches])
+        yield pa.record_batch([*rows.columns, x[first], y[first]], schema)

@@ -75,10 +75,6 @@ class ClearPixels:
         self._windows = windows
         (self._count,) = windows.agg(F.zeroifnull(F.sum("pixels"))).first()
 
-    def rows(self) -> DataFrame:
-        """A row per scene and clear pixel."""
-        return self._windows.select(SCENE, "acquired_at", F.inline(F.arrays_zip(*_ARRAYS)))
-
     def patches(self, index: Index, high: str, low: str) -> DataFrame:
         """A row per window and patch, whose ``values`` are the ``index`` of two bands."""
         bands = F.col(high).alias("high"), F.col(low).alias("low")

@@ -1,5 +1,6 @@
 """More input gets more tasks. All moves, pages and scenes here are made up for the tests."""
 
+from datetime import date
 from itertools import product
 
 import numpy as np
@@ -7,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberdesk.operators.components import connected_components
 from emberdesk.plans.gazette.search import search_gazette_acts
+from emberdesk.plans.imagery import burns
 from emberdesk.plans.imagery.layers import publish_imagery_layers
 from emberdesk.sources.tables import open_table
 from tests.support import assert_values, frame, plan_of, settings, values, write_tables
 from tests.test_gazette import TUESDAY, deliveries, edition
-from tests.test_imagery import CLOUD, scene, tiff
+from tests.test_imagery import BURNT, CLOUD, GREEN, scene, tiff
 
 
 @pytest.fixture(autouse=True)
@@ -68,3 +71,23 @@ def test_many_pixels_become_tiles_in_many_tasks(spark, tmp_path):
             covered.setdefault((level, x >> 8, y >> 8), {}).setdefault((x, y), []).append(median)
     means = sorted((tile, [*map(np.mean, pixels.values())]) for tile, pixels in covered.items())
     assert_values(tiles, [("2024-Q3", *at, len(m), np.mean(m), min(m), max(m)) for at, m in means])
+
+
+def test_large_scars_need_few_links(spark, tmp_path, monkeypatch):
+    links = []
+
+    def counting(edges: DataFrame) -> DataFrame:
+        links.append(edges.where("node != other").distinct().count())
+        return connected_components(edges)
+
+    monkeypatch.setattr(burns, "connected_components", counting)
+    y, x = np.mgrid[29:-31:-1, -30:530]
+    # A square over four blocks, both diagonals through corners of blocks, and two opposite edges.
+    is_burnt = (abs(x) < 20) & (abs(y) < 20) | (x - 256 == y) | (x - 512 == -y - 1)
+    is_burnt |= np.isin(x, [0, 255]) & np.isin(y, [25, 26])
+    images = [np.where(is_burnt[..., None], pixel, GREEN) for pixel in (GREEN, BURNT)]
+    scenes = [scene(n, f"2024-01-0{n}T00:00:00Z", tiff(images[n - 1], -30, 30)) for n in (1, 2)]
+    scars = burns.map_burn_scars(spark, write_tables(tmp_path, cena=scenes))
+    expected = [(-19, -19, 39 * 39), (0, 25, 2), (226, -30, 60), (255, 25, 2), (529, -18, 48)]
+    assert values(scars) == [(date(2024, 1, 2), *own, 500, date(2024, 1, 1), 0) for own in expected]
+    assert sum(links) < 20

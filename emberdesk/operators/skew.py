@@ -27,10 +27,17 @@ def heavy_keys(
 
     ``count`` is the number of rows, if it is already known.
     """
+    return weigh_keys(rows, keys, order, count)[0]
+
+
+def weigh_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None
+) -> tuple[DataFrame | None, int]:
+    """The ``heavy_keys`` and the ``count``, which is estimated from the same sample if unknown."""
     spark = rows.sparkSession
     least_heavy = MIN_HEAVY_ROWS.of(spark)
     if count is not None and count < least_heavy:
-        return None
+        return None, count
 
     # The only pass over the rows samples at the rate that the smallest slices would need.
     least_slice = max(least_heavy // 2, 1)
@@ -39,10 +46,12 @@ def heavy_keys(
     sample, size = measured_checkpoint(
         rows.select(*keys, position.alias("_position")).sample(stride / least_slice, seed=0)
     )
+    if count is None:
+        count = size["rows"] * least_slice // stride
     if size["rows"] < 2 * stride:
-        return None
+        return None, count
 
-    slices = min(shuffle_tasks(spark) * _SLICES_PER_TASK, _MAX_SLICES)
+    slices = min(shuffle_tasks(spark, count) * _SLICES_PER_TASK, _MAX_SLICES)
     heavy = (
         sample.sample(min(slices * stride / size["rows"], 1.0), seed=1)
         .groupBy(*keys)
@@ -51,7 +60,7 @@ def heavy_keys(
         .select(*keys, F.filter("_sample", lambda _, i: (i > 0) & (i % stride == 0)).alias(FENCES))
     )
     found = heavy.toArrow()
-    return spark.createDataFrame(found, heavy.schema) if found.num_rows else None
+    return (spark.createDataFrame(found, heavy.schema) if found.num_rows else None), count
 
 
 def attach_bounded(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from emberdesk.operators.skew import FENCES, attach_bounded, heavy_keys
+from emberdesk.operators.skew import FENCES, attach_bounded, sized_shuffle, weigh_keys
+from emberdesk.session import MAX_TASK_ROWS
 
 _SLICE = "_slice"
 
@@ -154,6 +155,8 @@ class Timeline:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _heavy: DataFrame | None
+    _count: int
+    _is_shuffled: bool = False
 
     @classmethod
     def of(
@@ -163,9 +166,9 @@ class Timeline:
 
         The rows are counted and sampled at once, so a costly input should be checkpointed.
         """
-        heavy = heavy_keys(rows, keys, order, count)
+        heavy, count = weigh_keys(rows, keys, order, count)
         sliced = rows if heavy is None else _slice(rows, heavy, keys, order)
-        return cls(sliced, tuple(keys), tuple(order), heavy)
+        return cls(sliced, tuple(keys), tuple(order), heavy, count)
 
     @property
     def rows(self) -> DataFrame:
@@ -176,6 +179,13 @@ class Timeline:
         """The columns by which the rows are shuffled."""
         return self._keys if self._heavy is None else (*self._keys, _SLICE, _IS_HEAVY)
 
+    @property
+    def _shuffled(self) -> DataFrame:
+        """The rows, in enough tasks for their number. Few rows are left to Spark's own shuffle."""
+        if self._is_shuffled or self._count <= MAX_TASK_ROWS.of(self._sliced.sparkSession):
+            return self._sliced
+        return sized_shuffle(self._sliced, self._count, *self._groups)
+
     def where(self, condition: Column) -> Timeline:
         """Keep some rows. Further measures see only those, and need no new shuffle."""
         return replace(self, _sliced=self._sliced.where(condition))
@@ -189,12 +199,14 @@ class Timeline:
                 F.explode(slices).alias(_SLICE),
                 F.isnotnull(FENCES).alias(_IS_HEAVY),
             )
-        return replace(self, _sliced=self._sliced.join(table, list(self._groups), "left"))
+        joined = self._shuffled.join(table, list(self._groups), "left")
+        return replace(self, _sliced=joined, _is_shuffled=True)
 
     def annotate(self, **measures: Measure) -> Timeline:
         """Add one column per measure."""
         ordering = _Ordering(self._groups, self._order)
-        rows = self._sliced.withColumns({name: m.within(ordering) for name, m in measures.items()})
+        within = {name: m.within(ordering) for name, m in measures.items()}
+        rows = self._shuffled.withColumns(within)
         if self._heavy is not None:
             rows = attach_bounded(rows, self._carry_overs(measures, ordering), self._groups)
 
@@ -202,7 +214,7 @@ class Timeline:
             return F.lit(None) if self._heavy is None else F.col("_carried")[name]
 
         final = {name: m.combine(F.col(name), carried(name)) for name, m in measures.items()}
-        return replace(self, _sliced=rows.withColumns(final).drop("_carried"))
+        return replace(self, _sliced=rows.withColumns(final).drop("_carried"), _is_shuffled=True)
 
     def runs(self, label: Column, **measures: Measure) -> DataFrame:
         """The first row of each longest stretch of rows with one ``label``, null equal to null.
@@ -211,12 +223,14 @@ class Timeline:
         ``measures`` are taken over the first rows, so ``following`` looks at the next run.
         """
         wrapped = F.struct(label.alias("label"))
+        ends_before = F.coalesce("_next_start", F.col("_rows") + 1)
+        # All measures look forwards, so that one sort serves them all.
         return (
-            self.annotate(_label_before=previous(wrapped), _rows_left=position(backwards=True))
-            .where(~wrapped.eqNullSafe(F.col("_label_before")))
-            .annotate(run_no=position(), _left_after=following("_rows_left"), **measures)
-            .rows.withColumn("run_length", F.col("_rows_left") - F.zeroifnull("_left_after"))
-            .drop("_label_before", "_rows_left", "_left_after")
+            self.annotate(_before=previous(wrapped), _start=position(), _rows=group_sum(F.lit(1)))
+            .where(~wrapped.eqNullSafe(F.col("_before")))
+            .annotate(run_no=position(), _next_start=following("_start"), **measures)
+            .rows.withColumn("run_length", ends_before - F.col("_start"))
+            .drop("_before", "_start", "_rows", "_next_start")
         )
 
     def _carry_overs(self, measures: dict[str, Measure], rows: _Ordering) -> DataFrame:

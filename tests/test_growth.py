@@ -1,7 +1,7 @@
 """More input gets more tasks. All moves, pages and scenes here are made up for the tests."""
 
-from datetime import date
-from itertools import product
+from datetime import date, datetime, timedelta
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberdesk.operators.components import connected_components
+from emberdesk.plans.cases.history import case_status_intervals
 from emberdesk.plans.gazette.search import search_gazette_acts
 from emberdesk.plans.imagery import burns
 from emberdesk.plans.imagery.layers import publish_imagery_layers
@@ -91,3 +92,16 @@ def test_large_scars_need_few_links(spark, tmp_path, monkeypatch):
     expected = [(-19, -19, 39 * 39), (0, 25, 2), (226, -30, 60), (255, 25, 2), (529, -18, 48)]
     assert values(scars) == [(date(2024, 1, 2), *own, 500, date(2024, 1, 1), 0) for own in expected]
     assert sum(links) < 20
+
+
+def test_a_long_log_becomes_periods_in_many_tasks(spark, tmp_path):
+    def move(n: int) -> dict:
+        case, time = "standing" if n % 2 else str(n // 20), datetime(2024, 1, 1) + timedelta(n)
+        return dict(move_id=n, processo_id=case, data_hora=time, status_processo_id=str(n // 3))
+
+    moves = [{**move(n), "excluido": 0} for n in range(10_000)]
+    periods = case_status_intervals(spark, write_tables(tmp_path, movimento_processo=moves))
+    assert most_rows_of_a_task(periods) <= 1_000
+    lengths = [len([*run]) for _, run in groupby(own["status_processo_id"] for own in moves[1::2])]
+    standing = periods.where("processo_id = 'standing'").select("version", "moves")
+    assert values(standing) == list(enumerate(lengths, 1))

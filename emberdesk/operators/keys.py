@@ -17,12 +17,13 @@ _ROW_BITS = 33
 def dedupe_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ``order``, nulls first.
 
-    Every task passes on one row per key, so a key may repeat any number of times.
+    Every task passes on one row per key, so a key may repeat any number of times. A row is its
+    own sort key, so that no column is shuffled twice; ties go by the other columns.
     """
-    others = [name for name in rows.columns if name not in keys]
+    compared = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
     return (
         rows.groupBy(*keys)
-        .agg(F.min_by(F.struct(*others), F.struct(*order)).alias("_first"))
+        .agg(F.min(F.struct(*compared)).alias("_first"))
         .select(*keys, "_first.*")
         .select(*rows.columns)
     )

@@ -130,7 +130,8 @@ class HotspotTable:
 
     def rebuild(self, batch: DataFrame, order: Sequence[str]) -> DataFrame:
         """Replace the whole table, unless that would leave an existing one empty."""
-        rows, count = _number(dedupe_first(batch, KEY, order), after=0)
+        numbered, count = _number(dedupe_first(_toggle_blanks(batch), KEY, order), after=0)
+        rows = _toggle_blanks(numbered)
         if count or not self.exists:
             self._table.replace(rows, last_id=count, inherited=None, mirrors=None)
         else:
@@ -214,6 +215,19 @@ def _conformed(rows: DataFrame, *leading: str) -> DataFrame:
     return rows.select(*leading, *KEY, *LABELS, "geom", *origin, F.year("data").alias("year"))
 
 
+def _toggle_blanks(rows: DataFrame) -> DataFrame:
+    """Blank the point's coordinates that equal the key's, and fill the blank ones from the key.
+
+    A second call undoes the first. In between, shuffles carry only the coordinates that have
+    more places than the key, and zeros, whose sign the key lacks.
+    """
+    geom = F.col("geom")
+    for axis, degrees in (("x", "lon"), ("y", "lat")):
+        own, of_key = F.col("geom")[axis], F.nullifzero(F.col(degrees).cast("double"))
+        geom = geom.withField(axis, F.when(own.isNull(), of_key).otherwise(F.nullif(own, of_key)))
+    return rows.withColumn("geom", geom)
+
+
 def _arranged(rows: DataFrame) -> DataFrame:
     """Rows that have ids, in the table's schema and order."""
     return _conformed(rows, "id").orderBy(*_layout())

case_route_variants: shuffle the moves once, by case

Symptom: Finding the routes in a 35 MB movement log wrote and read 89 MB of shuffle.
Evidence: The log was shuffled by case and area (37 MB) and then again by case (45 MB). The first shuffle still left 1.5 million rows, as most cases seldom return to an area.
Fix: Both groupings share one shuffle by case, whose tasks grow in number with the log. Cases large enough to fill a task are first cut to their first and last move per area.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 402 -> 399 s, shuffle 0.96 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.60 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 235 -> 72 MB; at 6 GB of input CPU 1211 -> 930 s, shuffle 6.10 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 3.55 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 470 -> 134 MB; with hot keys, at 1 GB of input CPU 369 -> 381 s, shuffle 0.83 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.59 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -9,6 +9,7 @@ from emberdesk.defaults import UNIT_AREAS
 from emberdesk.functions.times import DAY, elapsed
 from emberdesk.operators.fixed_point import fixed_point
 from emberdesk.operators.routes import best_routes
+from emberdesk.operators.skew import sized_shuffle, weigh_keys
 from emberdesk.operators.timeline import following
 from emberdesk.plans.cases.lookups import area_acronyms, with_names
 from emberdesk.plans.cases.moves import (
@@ -16,15 +17,20 @@ from emberdesk.plans.cases.moves import (
     MOVE_ORDER,
     case_timeline,
     is_undeleted,
+    live_moves,
     read_moves,
     routed_moves,
     timed_moves,
 )
+from emberdesk.session import MIN_HEAVY_ROWS, defaults_applied
 from emberdesk.sources.tables import Tables
 from emberdesk.storage import checkpoint, measured_checkpoint, stage
 
 LINK = ("from_area_id", "to_area_id")
 
+# Reducing a case needs no slices or carry-overs, so it pays long before splitting one would.
+_MIN_REDUCED_MOVES = 1_000
+
 
 def count_links(moves: DataFrame) -> DataFrame:
     """Per origin and destination, its ``moves`` and all of the origin's ``moves_out``."""
@@ -140,12 +146,35 @@ def unit_reach_probability(
     )
 
 
+def _route_moves_by_case(log: DataFrame) -> DataFrame:
+    """The moves that make up each case's route and duration, shuffled by case.
+
+    Most cases seldom return to an area, so a shuffle to reduce them first would not pay. Only
+    the standing cases, which would fill a task, are cut to their first and last move per area.
+    """
+    with defaults_applied(log.sparkSession, {MIN_HEAVY_ROWS.setting: str(_MIN_REDUCED_MOVES)}):
+        # Sampling the live moves reads just two narrow columns.
+        standing, count = weigh_keys(live_moves(log), [CASE], order=(), count=None)
+    moves = routed_moves(log).select(CASE, "to_area_id", *MOVE_ORDER)
+    if standing is not None:
+        is_standing = F.col(CASE).isin([case for (case,) in standing.select(CASE).collect()])
+        move = F.struct(*MOVE_ORDER)
+        ends = (
+            moves.where(is_standing)
+            .groupBy(CASE, "to_area_id")
+            .agg(F.array(F.min(move), F.max(move)).alias("ends"))
+            .select(CASE, "to_area_id", F.inline("ends"))
+        )
+        moves = moves.where(~is_standing).unionByName(ends)
+    return sized_shuffle(moves, count, CASE)
+
+
 def case_route_variants(spark: SparkSession, source: str) -> DataFrame:
     """The routes that cases take, as areas in order of first arrival: how common and how long."""
     # One entry per area, so the list is no longer than the route that it spells.
     first_arrivals = F.sort_array(F.collect_list(F.struct("first", "to_area_id")))
     routes, totals = measured_checkpoint(
-        routed_moves(read_moves(spark, source))
+        _route_moves_by_case(read_moves(spark, source))
         .groupBy(CASE, "to_area_id")
         .agg(F.min(F.struct(*MOVE_ORDER)).alias("first"), F.max("moved_at").alias("last_at"))
         .groupBy(CASE)

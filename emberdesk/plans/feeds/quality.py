@@ -88,6 +88,30 @@ def feed_arrival_delay(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """The rows of ``lines.distinct()``, from a shuffle that carries a line's cells as one text.
+
+    Shuffled apart, short cells cost about as much in offsets and padding as in content. Only a
+    line whose text would not split back into the same cells keeps them apart.
+    """
+    separator, null = "\x1f", "\x00"
+    others = [name for name in lines.columns if name not in CELLS]
+    cells, content = F.array(*CELLS), F.concat_ws(" ", *CELLS)
+    splits_back = F.is_valid_utf8(content) & ~content.contains(separator) & ~content.contains(null)
+    restored = {
+        name: F.coalesce(F.col("apart")[at], F.nullif(F.col("split")[at], F.lit(null)))
+        for at, name in enumerate(CELLS)
+    }
+    return (
+        lines.withColumn("text", F.when(splits_back, F.array_join(cells, separator, null)))
+        .select(*others, "text", F.when(F.isnull("text"), cells).alias("apart"))
+        .distinct()
+        .withColumn("split", F.split("text", separator))
+        .withColumns(restored)
+        .select(*lines.columns)
+    )
+
+
 def feed_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Per feed and raw column: missing and padded cells, distinct, longest and commonest value."""
     value, count = F.col("value"), F.col("count")
@@ -99,7 +123,7 @@ def feed_column_profile(spark: SparkSession, source: str) -> DataFrame:
     return (
         Tables(spark, source)["foco_linha"]
         .select("linha_id", "feed", *CELLS)
-        .distinct()
+        .transform(_distinct_lines)
         .unpivot("feed", list(CELLS), "column_name", "cell")
         .groupBy("feed", "column_name", present(F.col("cell")).alias("value"))
         .count()
